@@ -52,23 +52,20 @@ class Dimensions:
         shops: ``shop_id``, ``city_name`` and ``city``.
         categories: ``item_category_id``, ``major_name`` and ``major_category``.
         items: ``item_id``, ``item_category_id`` and ``major_category``.
-        category_count: How many categories the items refer to, listed or not.
     """
 
     shops: DataFrame
     categories: DataFrame
     items: DataFrame
-    category_count: int
 
     @classmethod
     def prepare(cls, listings: Listings, settings: Settings = DEFAULTS) -> Dimensions:
         """Code the lists. Fails if one of them repeats an id."""
         keyed = {SHOP: listings.shops, ITEM: listings.items, CATEGORY: listings.categories}
-        _, shops, categories, category_count = together(
+        _, shops, categories = together(
             lambda: require_unique(keyed),
             lambda: shop_cities(listings.shops),
             lambda: major_categories(listings.categories, settings),
-            lambda: listings.items.select(CATEGORY).distinct().count(),
         )
         items = listings.items.join(categories, CATEGORY, "left")
-        return cls(shops, categories, items.select(ITEM, CATEGORY, MAJOR_CATEGORY), category_count)
+        return cls(shops, categories, items.select(ITEM, CATEGORY, MAJOR_CATEGORY))

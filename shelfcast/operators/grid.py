@@ -30,9 +30,12 @@ MIN_BUCKET_ROWS = 100_000
 MAX_BUCKET_ROWS = 8_000_000
 
 
-def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left join two frames that derive from one ``Grid.by_item``, without moving either."""
-    return rows.join(table.hint("merge"), [*keys, BUCKET], "left")
+def attach(rows: DataFrame, table: DataFrame, *more_keys: str) -> DataFrame:
+    """Left join by item, and further keys, two frames from ``Grid.by_item`` without moving either.
+
+    The item comes first because a sort is fastest when its first key has many values.
+    """
+    return rows.join(table.hint("merge"), [ITEM, *more_keys, BUCKET], "left")
 
 
 class Grid:
@@ -43,10 +46,6 @@ class Grid:
             rows per cell; ``cells`` and ``lagged_cells`` need monthly totals.
         shop_attributes: One row per ``shop_id``, with columns to group or describe shops by.
         item_attributes: The same per ``item_id``.
-
-    Attributes:
-        shops: Each month's active shops with their attributes.
-        shop_months: The number of rows in ``shops``.
     """
 
     def __init__(
@@ -56,12 +55,21 @@ class Grid:
         item_attributes: DataFrame | None = None,
     ) -> None:
         self.sales = sales
+        self._shop_attributes = shop_attributes
         self._item_attributes = item_attributes
-        shops = sales.select(MONTH, SHOP).distinct()
-        if shop_attributes is not None:
-            shops = shops.join(shop_attributes, SHOP, "left")
-        self.shops = stage(shops, "active-shops")
-        self.shop_months = self.shops.count()
+
+    @cached_property
+    def shops(self) -> DataFrame:
+        """Each month's active shops with their attributes."""
+        shops = self.sales.select(MONTH, SHOP).distinct()
+        if self._shop_attributes is not None:
+            shops = shops.join(self._shop_attributes, SHOP, "left")
+        return stage(shops, "active-shops")
+
+    @cached_property
+    def shop_months(self) -> int:
+        """The number of rows in ``shops``, which decides whether they are broadcast."""
+        return self.shops.count()
 
     @cached_property
     def bucket_count(self) -> int:
@@ -132,7 +140,7 @@ class Grid:
         sold = self._sold_units(keys)
         if ITEM in keys:
             groups = self.expand(self.by_item(items), shops, [MONTH])
-            filled = attach(groups, self.by_item(sold), [*keys, MONTH])
+            filled = attach(groups, self.by_item(sold), MONTH, *(k for k in keys if k != ITEM))
         else:
             filled = self.expand(items, shops, [MONTH]).join(sold, [MONTH, *keys], "left")
         return _with_means(filled, keys, F.col("shop_count") * F.col("item_count"))
@@ -162,13 +170,14 @@ class Grid:
         sales = self.sales if months is None else self.sales.filter(in_months(months))
         items = self.by_item(sales).select(MONTH, ITEM, BUCKET).distinct()
         if self._item_attributes is not None:
-            items = attach(items, self.by_item(self._item_attributes), [ITEM])
-        cells = attach(self.expand(items, self.shops, [MONTH]), values, [MONTH, ITEM, SHOP])
+            items = attach(items, self.by_item(self._item_attributes))
+        cells = attach(self.expand(items, self.shops, [MONTH]), values, MONTH, SHOP)
         return cells.fillna(0, subset=list(names)).drop(BUCKET)
 
     def _split(self, keys: Sequence[str]) -> tuple[list[str], list[str]]:
+        shop_columns = [SHOP] if self._shop_attributes is None else self._shop_attributes.columns
         item_columns = [ITEM] if self._item_attributes is None else self._item_attributes.columns
-        shop_keys = [key for key in keys if key in self.shops.columns]
+        shop_keys = [key for key in keys if key in shop_columns]
         item_keys = [key for key in keys if key in item_columns]
         if sorted(shop_keys + item_keys) != sorted(keys):
             raise ValueError(f"each of {list(keys)} must describe either shops or items")

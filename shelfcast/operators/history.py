@@ -19,6 +19,7 @@ from shelfcast.operators.lags import lag_column, lag_table, source_months
 from shelfcast.parallel import together
 from shelfcast.settings import Settings
 from shelfcast.sources.files import Location
+from shelfcast.sources.scratch import stage
 from shelfcast.sources.tables import Table
 
 # Each lagged measure in terms of the joined lag tables, for an offset of k months. The shop counts
@@ -76,24 +77,23 @@ class SalesHistory:
         items = add_first_sale(dimensions.items, first_sales, settings.forecast_month)
         grid = Grid(totals, shops, dimensions.items)
 
-        counts = {
-            "chain_shops": F.count("*").over(Window.partitionBy(MONTH)),
-            "city_shops": F.count("*").over(Window.partitionBy(MONTH, CITY)),
-        }
-        shop_lags = lag_table(grid.shops.withColumns(counts), list(counts), [SHOP], offsets, months)
-        category_means = grid.sold_means([SHOP, CATEGORY])
-        category_lags = lag_table(category_means, ["mean_units"], [SHOP, CATEGORY], offsets, months)
-        shop_rows = grid.shop_months * len(offsets)
-        return cls(
-            grid,
-            totals,
-            shops,
-            items,
-            as_lookup(shop_lags, "shop-lags", shop_rows),
-            as_lookup(category_lags, "category-lags", shop_rows * dimensions.category_count),
-            frozenset(months),
-            offsets,
+        def shop_lags() -> DataFrame:
+            counts = {
+                "chain_shops": F.count("*").over(Window.partitionBy(MONTH)),
+                "city_shops": F.count("*").over(Window.partitionBy(MONTH, CITY)),
+            }
+            lags = lag_table(grid.shops.withColumns(counts), list(counts), [SHOP], offsets, months)
+            return broadcast_if_few(stage(lags, "shop-lags"), grid.shop_months * len(offsets))
+
+        def category_lags() -> DataFrame:
+            means = grid.sold_means([SHOP, CATEGORY])
+            lags = lag_table(means, ["mean_units"], [SHOP, CATEGORY], offsets, months)
+            return as_lookup(lags, "category-lags")
+
+        *lookups, _ = together(
+            lambda: stage(items, "items"), shop_lags, category_lags, lambda: grid.bucket_count
         )
+        return cls(grid, totals, shops, *lookups, frozenset(months), offsets)
 
     def stored(self, folder: Location) -> SalesHistory:
         """The same history read from tables in ``folder``, for answering many small lookups."""
@@ -122,11 +122,11 @@ class SalesHistory:
         shops = grid.shops.fillna({CITY: _NO_CITY})
 
         rows = item_lags.filter(F.col(lag_column("item_units", 0)).isNotNull())
-        rows = attach(rows, grid.by_item(self.items), [ITEM])
+        rows = attach(rows, grid.by_item(self.items))
         rows = grid.expand(rows, shops.select(MONTH, CITY).distinct(), [MONTH])
-        rows = attach(rows, city_lags, [MONTH, ITEM, CITY])
+        rows = attach(rows, city_lags, MONTH, CITY)
         rows = grid.expand(rows, shops, [MONTH, CITY]).replace(_NO_CITY, None, CITY)
-        rows = attach(rows, cell_lags, [MONTH, ITEM, SHOP])
+        rows = attach(rows, cell_lags, MONTH, SHOP)
         own = {name: F.col(lag_column(name, 0)) for name in MEASURES}
         return self._finish(rows.withColumns(own))
 
@@ -137,10 +137,10 @@ class SalesHistory:
         """
         item_lags, city_lags, cell_lags = self._item_side_lags([month], own_month=False)
         rows = pairs.select(SHOP, ITEM).distinct().join(self.shops, SHOP, "left")
-        rows = attach(self.grid.by_item(rows), self.grid.by_item(self.items), [ITEM])
-        rows = attach(rows, item_lags.drop(MONTH), [ITEM])
-        rows = attach(rows, city_lags.drop(MONTH), [ITEM, CITY])
-        rows = attach(rows, cell_lags.drop(MONTH), [ITEM, SHOP])
+        rows = attach(self.grid.by_item(rows), self.grid.by_item(self.items))
+        rows = attach(rows, item_lags.drop(MONTH))
+        rows = attach(rows, city_lags.drop(MONTH), CITY)
+        rows = attach(rows, cell_lags.drop(MONTH), SHOP)
         own = {name: F.lit(0).cast(self.totals.schema[name].dataType) for name in MEASURES}
         rows = self._finish(rows.withColumns({MONTH: F.lit(month), **own}))
         return pairs.join(rows.drop(PAIR_ID), [SHOP, ITEM]).selectExpr(*rows.columns)

@@ -19,15 +19,12 @@ def broadcast_if_few(frame: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(frame) if row_count <= BROADCAST_ROWS else frame
 
 
-def as_lookup(frame: DataFrame, label: str, max_rows: int | None = None) -> DataFrame:
-    """Prepare an aggregate for being joined back to many rows.
+def as_lookup(frame: DataFrame, label: str) -> DataFrame:
+    """Compute an aggregate once, for being joined back to many rows.
 
-    It is broadcast if ``max_rows``, a proven bound, or else a count shows it to be small. A large
-    one is read from storage and shuffled afresh, which lets adaptive execution split a hot key; it
-    cannot do so for a join directly above an aggregate.
+    A small one is broadcast. A large one is read from storage and shuffled afresh, which lets
+    adaptive execution split a hot key; it cannot do so for a join directly above an aggregate.
     """
-    if max_rows is not None and max_rows <= BROADCAST_ROWS:
-        return F.broadcast(frame)
     staged = stage(frame, label)
     return broadcast_if_few(staged, staged.count())
 

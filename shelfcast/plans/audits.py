@@ -12,7 +12,7 @@ from shelfcast.functions.numeric import nan_to_null
 from shelfcast.operators import audits
 from shelfcast.operators.cleaning import KEPT, clean, cleaning_outcome, merge_shops
 from shelfcast.operators.profiling import quantiles
-from shelfcast.plans.preparation import read_clean_sales
+from shelfcast.plans.reading import read_clean_sales
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.inputs import Inputs, read_input, read_loaded_sales
 from shelfcast.sources.tables import Table, output_folder

@@ -14,8 +14,7 @@ from shelfcast.model.evaluation import baseline_errors
 from shelfcast.model.runs import Run, log_runs
 from shelfcast.operators.grid import Grid
 from shelfcast.operators.lags import lag_column
-from shelfcast.plans.features import feature_rows
-from shelfcast.plans.panel import monthly_sales
+from shelfcast.plans.reading import read_features, read_totals
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.scratch import stage, summary_frame
 from shelfcast.sources.tables import output_folder
@@ -26,7 +25,7 @@ def last_month_metrics(
 ) -> DataFrame:
     """Score "same as last month" on the validation month, and record it in the runs table."""
     month = settings.validation_month
-    totals = monthly_sales(spark, data_dir, settings).filter(in_months([month - 1, month]))
+    totals = read_totals(spark, data_dir, settings).filter(in_months([month - 1, month]))
     cells = Grid(_staged_labels(totals, settings)).lagged_cells(UNITS, [1], [month])
     errors = error_metrics(F.col(UNITS), F.col(lag_column(UNITS, 1)))
     scores = cells.agg(F.count("*").alias("cell_count"), *errors).first()
@@ -39,14 +38,14 @@ def baseline_backtest(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Score four forecasts that need no model in every month that has labels."""
-    return baseline_errors(feature_rows(spark, data_dir, settings, settings.labelled_months))
+    return baseline_errors(read_features(spark, data_dir, settings, settings.labelled_months))
 
 
 def additive_effects_baseline(
     spark: SparkSession, data_dir: str, sweeps: int = 10, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Explain the training months' labels as a sum of item, shop and season effects."""
-    totals = monthly_sales(spark, data_dir, settings).filter(in_months(settings.train_months))
+    totals = read_totals(spark, data_dir, settings).filter(in_months(settings.train_months))
     return additive_effects(_staged_labels(totals, settings), settings.train_months, sweeps)
 
 

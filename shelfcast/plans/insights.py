@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.columns import ITEM, PAIR_ID, SHOP, UNITS
 from shelfcast.operators import demand, profiling
 from shelfcast.operators.splits import TRAIN, split_name
-from shelfcast.plans.features import feature_rows
-from shelfcast.plans.panel import staged_units
+from shelfcast.plans.reading import read_features, read_units
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.inputs import read_input
 
@@ -17,7 +16,7 @@ def profile_feature_table(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Describe the label and each feature: rows, filled values, zeros, range and mean."""
-    rows = feature_rows(spark, data_dir, settings).drop(PAIR_ID)
+    rows = read_features(spark, data_dir, settings).drop(PAIR_ID)
     return profiling.describe_columns(rows, rows.columns)
 
 
@@ -25,7 +24,7 @@ def preview_feature_rows(
     spark: SparkSession, data_dir: str, count: int = 5, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Show the validation month's first rows, by shop and item, with one line per column."""
-    rows = feature_rows(spark, data_dir, settings, [settings.validation_month]).drop(PAIR_ID)
+    rows = read_features(spark, data_dir, settings, [settings.validation_month]).drop(PAIR_ID)
     return profiling.first_rows_sideways(rows, rows.columns, [SHOP, ITEM], count)
 
 
@@ -33,7 +32,7 @@ def feature_label_correlations(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Measure how closely each numeric feature follows the label in the training months."""
-    train = feature_rows(spark, data_dir, settings, settings.train_months)
+    train = read_features(spark, data_dir, settings, settings.train_months)
     return profiling.correlations(train, settings.numeric_features, UNITS)
 
 
@@ -42,7 +41,7 @@ def feature_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
     Some shift is built in: past months hold only items that sold, while pairs are asked for.
     """
-    rows = feature_rows(spark, data_dir, settings).withColumn("split_name", split_name(settings))
+    rows = read_features(spark, data_dir, settings).withColumn("split_name", split_name(settings))
     return profiling.drift(rows, settings.numeric_features, "split_name", TRAIN)
 
 
@@ -50,7 +49,7 @@ def approx_feature_quantiles(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Estimate each numeric feature's percentiles in the training months, to choose caps or bins."""
-    train = feature_rows(spark, data_dir, settings, settings.train_months)
+    train = read_features(spark, data_dir, settings, settings.train_months)
     found = profiling.quantiles(train, settings.numeric_features, range(1, 100), 100, "feature_name")
     return found.withColumnRenamed("level", "percentile_no")
 
@@ -70,6 +69,6 @@ def item_launch_curve(
 
 
 def _item_months(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    totals = staged_units(spark, data_dir, settings)
+    totals = read_units(spark, data_dir, settings)
     items = read_input(spark, data_dir, "catalog_items")
     return demand.capped_item_months(totals, items, settings.unit_cap)

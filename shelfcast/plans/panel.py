@@ -16,7 +16,7 @@ from shelfcast.operators.dimensions import shop_cities
 from shelfcast.operators.grid import Grid
 from shelfcast.operators.lags import add_lags, lag_column
 from shelfcast.operators.totals import monthly_totals
-from shelfcast.plans.preparation import read_clean_sales
+from shelfcast.plans.reading import read_clean_sales, read_totals, read_units
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.inputs import read_input
 from shelfcast.sources.scratch import stage
@@ -27,7 +27,7 @@ _SHORT_NAMES = {UNITS: "units", c.PRICE: "price", c.SALE_ROWS: "rows"}
 
 def monthly_sales(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Total the clean sales per month, shop and item, without filling in zeros."""
-    return monthly_totals(read_clean_sales(spark, data_dir, settings))
+    return read_totals(spark, data_dir, settings)
 
 
 def monthly_panel(
@@ -35,7 +35,7 @@ def monthly_panel(
 ) -> DataFrame:
     """Store every cell of the grid, zeros included, followed by the pairs to forecast."""
     closed = F.col(MONTH) < settings.forecast_month
-    totals = stage(monthly_sales(spark, data_dir, settings).filter(closed), "totals")
+    totals = stage(read_totals(spark, data_dir, settings).filter(closed), "totals")
     pairs = merge_shops(read_input(spark, data_dir, "forecast_pairs"), settings)
     future = pairs.withColumn(MONTH, F.lit(settings.forecast_month))
     panel = Grid(totals).cells(MEASURES).unionByName(future, allowMissingColumns=True)
@@ -78,7 +78,7 @@ def shop_category_month_means(
 ) -> DataFrame:
     """Average each shop's monthly units over a category's active items, with earlier values."""
     items = read_input(spark, data_dir, "catalog_items").select(ITEM, CATEGORY)
-    grid = Grid(staged_units(spark, data_dir, settings), item_attributes=items)
+    grid = Grid(read_units(spark, data_dir, settings), item_attributes=items)
     means = grid.means([SHOP, CATEGORY]).withColumn("mean", F.col("mean_units"))
     return add_lags(means, "mean", [SHOP, CATEGORY], settings.lag_offsets).drop("mean")
 
@@ -96,7 +96,7 @@ def mean_encode_panel(
     """
     cities = shop_cities(read_input(spark, data_dir, "shops")).select(SHOP, CITY)
     items = read_input(spark, data_dir, "catalog_items").select(ITEM, CATEGORY)
-    grid = Grid(staged_units(spark, data_dir, settings), cities, items)
+    grid = Grid(read_units(spark, data_dir, settings), cities, items)
     encoded = grid.add_means(grid.cells([UNITS]), key_lists)
     return encoded.select(*CELL_KEY, UNITS, *(c.mean_name(keys[1:]) for keys in key_lists))
 
@@ -126,11 +126,6 @@ def period_lags(
     return lagged.select(*totals.columns, *names).withColumnsRenamed(names)
 
 
-def staged_units(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    """The units per month, shop and item, stored for jobs that read them several times."""
-    return stage(monthly_sales(spark, data_dir, settings).select(*CELL_KEY, UNITS), "units")
-
-
 def _daily_units(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     sales = read_clean_sales(spark, data_dir, settings)
     return sales.select(*CELL_KEY, F.col("item_cnt").alias(UNITS))

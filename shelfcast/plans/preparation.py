@@ -11,7 +11,7 @@ from shelfcast.columns import CATEGORY, ITEM, MONTH, SHOP
 from shelfcast.functions.numeric import or_zero
 from shelfcast.functions.text import first_word
 from shelfcast.operators.checks import require_unique
-from shelfcast.operators.cleaning import clean, is_clean
+from shelfcast.operators.cleaning import is_clean
 from shelfcast.operators.dimensions import (
     add_first_sale,
     first_sales,
@@ -19,15 +19,12 @@ from shelfcast.operators.dimensions import (
     shop_cities,
 )
 from shelfcast.operators.encoding import pool_and_code, sorted_dictionary
+from shelfcast.plans.reading import read_clean_sales
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.inputs import read_input
 from shelfcast.sources.tables import Table, output_folder
 
 
-def read_clean_sales(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    return clean(read_input(spark, data_dir, "daily_sales"), settings)
-
-
 def clean_sales(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -2,9 +2,16 @@
 
 from shelfcast.settings import DEFAULTS
 
+# DuckDB also takes NaN, Infinity and trailing commas, none of which are JSON.
+_IS_JSON = r"""
+json_valid(payload) AND NOT regexp_matches(
+    regexp_replace(payload, '"([^"\\]|\\.)*"', '""', 'g'), '(?i)nan|inf|,\s*[\]}]'
+)
+"""
+
 REQUEST_OUTCOMES = f"""
 WITH documents AS (
-    SELECT request_id, sent_at, if(json_valid(payload), payload, NULL)::JSON AS document
+    SELECT request_id, sent_at, if({_IS_JSON}, payload, NULL)::JSON AS document
     FROM (SELECT DISTINCT * FROM score_requests)
 ), parts AS (
     SELECT *, json_extract_string(document, '$.columns[*]') AS names,
