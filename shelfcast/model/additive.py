@@ -1,6 +1,6 @@
 """An explainable baseline: units = overall mean + item effect + shop effect + season effect.
 
-It is fitted by backfitting: each factor in turn takes the mean of what the others leave unexplained.
+It is fitted by backfitting: each factor in turn takes the mean of what the others leave over.
 A month's grid is all its shops by all its items, so an item meets the other factors only through
 their sums per month. Each sweep therefore reads one row per item and per shop, never the grid, and
 hands on one number per month.

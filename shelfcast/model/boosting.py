@@ -61,7 +61,8 @@ class DemandModel:
         return replace(self, trees=GBTRegressionModel(shortened.copy(full.extractParamMap())))
 
     def save(self, folder: Location) -> None:
-        together(lambda: self.trees.save((folder / "trees").path), lambda: self.encoder.save(folder))
+        self.trees.save((folder / "trees").path)
+        self.encoder.save(folder)
 
     @classmethod
     def load(cls, folder: Location) -> DemandModel:
@@ -121,16 +122,18 @@ class TrainingSet:
             raise DataError("there are no validation rows to choose the number of rounds with")
         # Spark cuts the lineage of long fits with checkpoints, if it has a folder for them.
         shared_folder(self.rows.sparkSession)
-        trees = self._learner(boosting).fit(_examples(self.encoder, self.rows))
-        fit = Fit(DemandModel(self.encoder, trees), boosting, self)
         if boosting.patience is None:
-            return fit
-        curve = fit.model.error_curve(valid)
-        best, last = stopping_rounds(curve, boosting.patience)
-        return replace(fit, model=fit.model.first_rounds(best), valid_curve=curve[:last])
-
-    def _learner(self, boosting: Boosting) -> GBTRegressor:
-        return GBTRegressor(
+            return Fit(self._grow(boosting), boosting, self)
+        for rounds in trial_budgets(boosting.max_rounds, boosting.patience):
+            model = self._grow(replace(boosting, max_rounds=rounds))
+            curve = model.error_curve(valid)
+            best, last = stopping_rounds(curve, boosting.patience)
+            if last - best >= boosting.patience:
+                break
+        return Fit(model.first_rounds(best), boosting, self, curve[:last])
+
+    def _grow(self, boosting: Boosting) -> DemandModel:
+        learner = GBTRegressor(
             lossType="squared",
             maxIter=boosting.max_rounds,
             # Spark grows trees level by level; this is the deepest that respects the leaf limit.
@@ -143,6 +146,19 @@ class TrainingSet:
             maxBins=max([boosting.max_bins, *self.encoder.category_counts.values()]),
             seed=boosting.seed,
         )
+        return DemandModel(self.encoder, learner.fit(_examples(self.encoder, self.rows)))
+
+
+def trial_budgets(max_rounds: int, patience: int) -> list[int]:
+    """The numbers of rounds to fit in turn, until patience runs out within one of them.
+
+    Spark cannot continue a fit, but with one seed a longer fit repeats the trees of a shorter one.
+    Growing fourfold, the trials cost at most a third extra, and an early stop saves the rest.
+    """
+    budgets = [max_rounds]
+    while budgets[0] // 4 >= 2 * patience:
+        budgets.insert(0, budgets[0] // 4)
+    return budgets
 
 
 def stopping_rounds(errors: Sequence[float], patience: int) -> tuple[int, int]:

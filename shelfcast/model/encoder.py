@@ -50,8 +50,9 @@ class FeatureEncoder:
     @classmethod
     def fit(cls, train: DataFrame, features: Sequence[str]) -> FeatureEncoder:
         combinations = train.select(*CATEGORICAL_FEATURES).distinct()
-        values = combinations.unpivot([], list(CATEGORICAL_FEATURES), "feature_name", "value")
-        numbered = sorted_dictionary(values.withColumn("value", values.value.cast("bigint")), "code")
+        columns = [F.col(name).cast("bigint").alias(name) for name in CATEGORICAL_FEATURES]
+        values = combinations.unpivot([], columns, "feature_name", "value")
+        numbered = sorted_dictionary(values, "code")
         counts = dict(numbered.groupBy("feature_name").count().collect())
         sizes = {name: counts.get(name, 0) for name in CATEGORICAL_FEATURES}
         earlier_values = sum(
@@ -92,12 +93,10 @@ class FeatureEncoder:
 
     def _slot_attributes(self) -> dict:
         """Spark ML's column metadata, which tells trees which slots are categorical."""
-        counts = self.category_counts
-        slots = [{"idx": slot, "name": name} for slot, name in enumerate(self.features)]
-        kinds = {
-            "numeric": [slot for slot in slots if slot["name"] not in counts],
-            "nominal": [
-                {**slot, "num_vals": counts[slot["name"]]} for slot in slots if slot["name"] in counts
-            ],
-        }
-        return {"ml_attr": {"attrs": kinds, "num_attrs": len(slots)}}
+        counts, kinds = self.category_counts, {"numeric": [], "nominal": []}
+        for slot, name in enumerate(self.features):
+            if name in counts:
+                kinds["nominal"].append({"idx": slot, "name": name, "num_vals": counts[name]})
+            else:
+                kinds["numeric"].append({"idx": slot, "name": name})
+        return {"ml_attr": {"attrs": kinds, "num_attrs": len(self.features)}}

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.columns import CATEGORY, CELL_KEY, ITEM, MONTH, PAIR_ID, SHOP
+from shelfcast.columns import CATEGORY, CELL_KEY, ITEM, MONTH, PAIR_ID, SHOP, UNITS
 from shelfcast.functions.numeric import clip, or_zero
 from shelfcast.functions.periods import running_month
 from shelfcast.operators.cleaning import cleaning_outcome, is_clean, merge_shops, merged_shop
@@ -62,7 +62,8 @@ def repeat_impact(sales: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         F.sum(F.col("copies") * F.col("item_cnt")).alias("units_all"),
         F.sum("item_cnt").alias("units_once"),
     )
-    label_all, label_once = (clip(F.col(name), settings.unit_cap) for name in ("units_all", "units_once"))
+    label_all = clip(F.col("units_all"), settings.unit_cap)
+    label_once = clip(F.col("units_once"), settings.unit_cap)
     inflated = totals.filter(F.col("surplus_rows") > 0)
     return inflated.withColumn("label_changes", label_all != label_once)
 
@@ -99,7 +100,8 @@ def pair_coverage(pairs: DataFrame, clean_sales: DataFrame) -> DataFrame:
     items = sold.groupBy(ITEM).agg(F.max("pair_last_month").alias("item_last_month"))
     shops = sold.groupBy(SHOP).agg(F.max("pair_last_month").alias("shop_last_month"))
     items, shops = together(lambda: as_lookup(items, "items"), lambda: as_lookup(shops, "shops"))
-    known = pairs.join(sold, [SHOP, ITEM], "left").join(items, ITEM, "left").join(shops, SHOP, "left")
+    known = pairs.join(sold, [SHOP, ITEM], "left")
+    known = known.join(items, ITEM, "left").join(shops, SHOP, "left")
     coverage = (
         F.when(F.col("pair_last_month").isNotNull(), "pair_sold")
         .when(F.col("item_last_month").isNotNull(), "sold_elsewhere")
@@ -139,3 +141,22 @@ def arrival_delays(clean_sales: DataFrame, settings: Settings = DEFAULTS) -> Dat
     so_far = arrivals.withColumn("known", F.sum("units").over(month.orderBy("months_late")))
     share = F.col("known") / F.max_by("known", "months_late").over(month)
     return so_far.withColumn("known_share", share).drop("known")
+
+
+def sudden_zeros(totals: DataFrame, min_units: float) -> DataFrame:
+    """Months in which an open shop sold none of an item that sold well just before and after."""
+    series = Window.partitionBy(ITEM, SHOP).orderBy(MONTH)
+    skips_one_month = F.lead(MONTH).over(series) == F.col(MONTH) + 2
+    strong = totals.select(
+        (F.col(MONTH) + 1).alias(MONTH),
+        SHOP,
+        ITEM,
+        F.col(UNITS).alias("units_before"),
+        F.when(skips_one_month, F.lead(UNITS).over(series)).alias("units_after"),
+    ).filter((F.col("units_before") >= min_units) & (F.col("units_after") >= min_units))
+
+    open_shops = totals.select(MONTH, SHOP).distinct()
+    sold_items = totals.groupBy(MONTH, ITEM).agg(F.count("*").alias("selling_shops"))
+    zeros = strong.join(as_lookup(open_shops, "open-shops"), [MONTH, SHOP], "left_semi")
+    compared = zeros.join(sold_items, [MONTH, ITEM], "left")
+    return compared.select(*strong.columns, or_zero("selling_shops").alias("selling_shops"))

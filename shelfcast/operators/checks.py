@@ -33,4 +33,4 @@ def require_one_each(expected: DataFrame, rows: DataFrame, key: str) -> None:
     wrong = counts.filter((F.col("found") != 1) | (F.col("marks") != 2)).first()
     if wrong:
         asked = wrong.marks - wrong.found
-        raise DataError(f"{key} {wrong[key]} is expected {asked} times and found {wrong.found} times")
+        raise DataError(f"{key} {wrong[key]} has {wrong.found} rows instead of {asked}")

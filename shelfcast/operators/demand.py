@@ -1,11 +1,11 @@
-"""Summaries of the grid that follow from sales and counts, without building its empty cells."""
+"""Summaries of demand that follow from sales and counts, without building the empty cells."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.columns import CATEGORY, CELL_KEY, FIRST_SALE, ITEM, MONTH, SHOP, UNITS
+from shelfcast.columns import CATEGORY, CELL_KEY, FIRST_SALE, ITEM, MONTH, PRICE, SHOP, UNITS
 from shelfcast.functions.numeric import clip
 from shelfcast.functions.periods import month_of_year
 from shelfcast.operators.grid import Grid
@@ -75,3 +75,29 @@ def launch_curve(item_months: DataFrame) -> DataFrame:
         F.sum("cells").alias("cell_count"),
         (F.sum("units") / F.sum("cells")).alias("mean_units"),
     )
+
+
+def price_elasticities(totals: DataFrame, items: DataFrame, min_change: float) -> DataFrame:
+    """Per category, the least-squares slope of log unit changes on log price changes.
+
+    Changes are taken between successive months of one shop and item, which leaves out that dear
+    items and small shops sell less anyway. The slope runs through the origin.
+    """
+    series = Window.partitionBy(ITEM, SHOP).orderBy(MONTH)
+
+    def change(measure: str) -> Column:
+        successive = F.lag(MONTH).over(series) == F.col(MONTH) - 1
+        return F.when(successive, F.log(measure) - F.log(F.lag(measure).over(series)))
+
+    price, units = F.col("price"), F.col("units")
+    steps = totals.select(ITEM, change(PRICE).alias("price"), change(UNITS).alias("units"))
+    repriced = steps.filter(F.abs(price) > min_change)
+    return (
+        repriced.join(items.select(ITEM, CATEGORY).dropna(), ITEM)
+        .groupBy(CATEGORY)
+        .agg(
+            F.count_if(price < 0).alias("price_cuts"),
+            F.count_if(price > 0).alias("price_rises"),
+            (F.sum(price * units) / F.sum(price * price)).alias("elasticity"),
+        )
+    )

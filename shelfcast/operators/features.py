@@ -120,3 +120,6 @@ class FeatureBuilder:
     def rows(self, months: Collection[int] | None = None) -> DataFrame:
         """Finished rows: the key, ``id``, the label and the features."""
         return finish_features(self.lagged_rows(months), self.settings)
+
+    def for_monthly_files(self, rows: DataFrame) -> DataFrame:
+        return self.history.grid.for_monthly_files(rows)

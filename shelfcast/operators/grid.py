@@ -1,6 +1,6 @@
 """The zero-filled grid: in each month, every shop that sold anything by every item that sold.
 
-The grid is many times larger than the sales in it, so its rows are never shuffled. Means over it
+The grid is many times larger than the sales in it, so it is built without a shuffle. Means over it
 come from sums of sales and counts of shops and items. To build its rows, the sales are divided into
 buckets of items; each task expands its own items to the month's shops and joins them to the sales
 of the same bucket. However much an item sells, it holds at most one row per month and shop.
@@ -27,7 +27,10 @@ BUCKET = "item_bucket"
 
 # Grid rows per task: enough to be worth a task, and few enough to sort with little spilling.
 MIN_BUCKET_ROWS = 100_000
-MAX_BUCKET_ROWS = 8_000_000
+MAX_BUCKET_ROWS = 4_000_000
+
+# Every bucket writes a file into every month. Beyond this many, the files outweigh a shuffle.
+MAX_FILES_PER_MONTH = 1_000
 
 
 def attach(rows: DataFrame, table: DataFrame, *more_keys: str) -> DataFrame:
@@ -89,6 +92,10 @@ class Grid:
         bucket = F.pmod(F.xxhash64(ITEM), F.lit(self.bucket_count)).cast("int")
         return rows.withColumn(BUCKET, bucket).repartitionById(self.bucket_count, BUCKET)
 
+    def for_monthly_files(self, rows: DataFrame) -> DataFrame:
+        """Arrange finished rows of this grid for being stored in a table divided by month."""
+        return rows.hint("rebalance", MONTH) if self.bucket_count > MAX_FILES_PER_MONTH else rows
+
     def expand(self, rows: DataFrame, shop_side: DataFrame, on: Sequence[str]) -> DataFrame:
         """Pair rows about items with ``self.shops``, or with a summary of it, in the same month."""
         return fan_out(rows, shop_side, on, self.shop_months)

@@ -121,7 +121,8 @@ def first_rows_sideways(
     rows: DataFrame, columns: Sequence[str], order: Sequence[str], count: int
 ) -> DataFrame:
     """The first ``count`` rows as ``row_1``, ``row_2``, ..., with one line per column."""
-    record = F.struct(*order, F.array(*(F.col(name).cast("double") for name in columns)).alias("values"))
+    values = F.array(*(F.col(name).cast("double") for name in columns))
+    record = F.struct(*order, values.alias("values"))
     head = rows.orderBy(*order).limit(count).agg(F.sort_array(F.collect_list(record)).alias("head"))
     lines = head.select("head", F.posexplode(F.lit(list(columns))).alias("position", "column_name"))
     places = [F.get("head", place)["values"][F.col("position")] for place in range(count)]

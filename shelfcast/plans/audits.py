@@ -12,7 +12,7 @@ from shelfcast.functions.numeric import nan_to_null
 from shelfcast.operators import audits
 from shelfcast.operators.cleaning import KEPT, clean, cleaning_outcome, merge_shops
 from shelfcast.operators.profiling import quantiles
-from shelfcast.plans.reading import read_clean_sales
+from shelfcast.plans.reading import read_clean_sales, read_units
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.inputs import Inputs, read_input, read_loaded_sales
 from shelfcast.sources.tables import Table, output_folder
@@ -21,9 +21,10 @@ from shelfcast.sources.tables import Table, output_folder
 def sales_rejection_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Show per month how many rows each cleaning rule drops, and store them as ``rejected_sales``."""
+    """Show per month how many rows each cleaning rule drops, and store those rows."""
     sales = read_input(spark, data_dir, "daily_sales")
-    dropped = sales.withColumn("outcome", cleaning_outcome(settings)).filter(F.col("outcome") != KEPT)
+    judged = sales.withColumn("outcome", cleaning_outcome(settings))
+    dropped = judged.filter(F.col("outcome") != KEPT)
     Table(output_folder(spark, out_dir) / "rejected_sales").replace(dropped)
     return audits.outcome_shares(sales, settings)
 
@@ -62,6 +63,17 @@ def series_gap_profile(
     return audits.series_gaps(read_clean_sales(spark, data_dir, settings))
 
 
+def suspected_stockouts(
+    spark: SparkSession, data_dir: str, min_units: float = 3, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Find the zeros that more likely mean an empty shelf than no demand.
+
+    The shop was open, and sold at least ``min_units`` of the item in both neighbouring months.
+    ``selling_shops`` tells a local gap from one across the chain, where it is 0.
+    """
+    return audits.sudden_zeros(read_units(spark, data_dir, settings), min_units)
+
+
 def late_sales_report(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """The results of ``audits`` under the default settings, in DuckDB SQL."""
 
-from shelfcast.plans.panel_sql import GRID
+from shelfcast.plans.panel_sql import GRID, MONTHLY_SALES
 from shelfcast.plans.preparation_sql import CLEAN_LOADED_SALES, CLEAN_SALES, IS_CLEAN, MERGED_SHOP
 
 REJECTION_SHARES = """
@@ -21,7 +21,8 @@ FROM (
 
 UNLISTED_KEYS = " UNION ALL ".join(
     f"""
-    SELECT '{table}' AS table_name, '{key}' AS column_name, {key} AS missing_id, count(*) AS row_count
+    SELECT '{table}' AS table_name, '{key}' AS column_name, {key} AS missing_id,
+           count(*) AS row_count
     FROM {table} ANTI JOIN {listing} USING ({key})
     GROUP BY {key}
     """
@@ -69,7 +70,8 @@ GROUP BY month_id, raw_rows, clean_rows, remapped_rows
 
 PAIR_COVERAGE = f"""
 WITH sales AS MATERIALIZED ({CLEAN_SALES})
-SELECT id, pair_last_month, item_last_month, shop_last_month, coalesce(months, 0)::INT AS pair_months,
+SELECT id, pair_last_month, item_last_month, shop_last_month,
+       coalesce(months, 0)::INT AS pair_months,
        CASE WHEN months > 0 THEN 'pair_sold' WHEN item_last_month IS NULL THEN 'new_item'
             ELSE 'sold_elsewhere' END AS coverage
 FROM (SELECT id, {MERGED_SHOP} AS shop_id, item_id FROM forecast_pairs)
@@ -82,7 +84,8 @@ LEFT JOIN (SELECT shop_id, max(month_id) AS shop_last_month FROM sales GROUP BY
 """
 
 SERIES_GAPS = f"""
-SELECT shop_id, item_id, sold[1] AS first_month, sold[-1] AS last_month, len(sold)::INT AS months_sold,
+SELECT shop_id, item_id, sold[1] AS first_month, sold[-1] AS last_month,
+       len(sold)::INT AS months_sold,
        len([gap FOR gap IN gaps IF gap > 0])::INT AS gap_count,
        coalesce(list_max(gaps), 0)::INT AS longest_gap
 FROM (
@@ -94,6 +97,20 @@ FROM (
 )
 """
 
+SUDDEN_ZEROS = f"""
+WITH sold AS MATERIALIZED ({MONTHLY_SALES}), between_strong_months AS (
+    SELECT a.month_id + 1 AS month_id, shop_id, item_id,
+           a.item_cnt_month AS units_before, b.item_cnt_month AS units_after
+    FROM sold a JOIN sold b USING (shop_id, item_id)
+    WHERE b.month_id = a.month_id + 2 AND least(a.item_cnt_month, b.item_cnt_month) >= 3
+)
+SELECT *, (SELECT count(*) FROM sold s WHERE s.month_id = z.month_id AND s.item_id = z.item_id)
+          AS selling_shops
+FROM between_strong_months z
+ANTI JOIN sold own USING (month_id, shop_id, item_id)
+SEMI JOIN sold others USING (month_id, shop_id)
+"""
+
 ARRIVAL_DELAYS = f"""
 SELECT *, sum(units) OVER (PARTITION BY month_id ORDER BY months_late)
           / sum(units) OVER (PARTITION BY month_id) AS known_share

@@ -94,7 +94,8 @@ FEATURE_TABLE = feature_table(LAGGED_PANEL)
 FREQUENCY_POOLED_FEATURES = feature_table(lagged_panel(MAJOR_CATEGORIES_BY_FREQUENCY, (1, 3, 6)))
 
 SPLIT_FEATURES = f"""
-SELECT *, CASE month_id WHEN 34 THEN 'horizon' WHEN 33 THEN 'validation' ELSE 'train' END AS split_name
+SELECT *, CASE month_id WHEN 34 THEN 'horizon' WHEN 33 THEN 'validation' ELSE 'train' END
+          AS split_name
 FROM ({FEATURE_TABLE})
 """
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.columns import ITEM, PAIR_ID, SHOP, UNITS
 from shelfcast.operators import demand, profiling
 from shelfcast.operators.splits import TRAIN, split_name
-from shelfcast.plans.reading import read_features, read_units
+from shelfcast.plans.reading import read_features, read_totals, read_units
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.inputs import read_input
 
@@ -48,9 +48,10 @@ def feature_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 def approx_feature_quantiles(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Estimate each numeric feature's percentiles in the training months, to choose caps or bins."""
+    """Estimate each numeric feature's percentiles in the training months, to choose caps."""
     train = read_features(spark, data_dir, settings, settings.train_months)
-    found = profiling.quantiles(train, settings.numeric_features, range(1, 100), 100, "feature_name")
+    percentiles = range(1, 100)
+    found = profiling.quantiles(train, settings.numeric_features, percentiles, 100, "feature_name")
     return found.withColumnRenamed("level", "percentile_no")
 
 
@@ -68,6 +69,19 @@ def item_launch_curve(
     return demand.launch_curve(_item_months(spark, data_dir, settings))
 
 
+def category_price_response(
+    spark: SparkSession, data_dir: str, min_change: float = 0.05, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Show by how many percent each category's units move when a price moves by one percent.
+
+    The model sees only past prices, so this tells planners which forecasts to adjust for a planned
+    price change. Log price changes up to ``min_change`` are ignored as noise. The figure describes
+    what went together; it does not prove that the price was the cause.
+    """
+    items = read_input(spark, data_dir, "catalog_items")
+    return demand.price_elasticities(read_totals(spark, data_dir, settings), items, min_change)
+
+
 def _item_months(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     totals = read_units(spark, data_dir, settings)
     items = read_input(spark, data_dir, "catalog_items")

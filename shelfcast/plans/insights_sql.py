@@ -1,7 +1,7 @@
 """The results of ``insights`` under the default settings, in DuckDB SQL."""
 
 from shelfcast.plans.features_sql import SPLIT_FEATURES
-from shelfcast.plans.panel_sql import GRID
+from shelfcast.plans.panel_sql import GRID, MONTHLY_SALES
 from shelfcast.settings import DEFAULTS
 
 _ALL_COLUMNS = ["item_cnt_month", *DEFAULTS.features]
@@ -10,7 +10,9 @@ _ALL_COLUMNS = ["item_cnt_month", *DEFAULTS.features]
 def _values(rows: str, columns: list[str], carried: str) -> str:
     """One row per row and column, with its ``name`` and ``value``."""
     numbers = ", ".join(f"{name}::DOUBLE" for name in columns)
-    return f"SELECT {carried}, unnest({columns}) AS name, unnest([{numbers}]) AS value FROM ({rows})"
+    return f"""
+    SELECT {carried}, unnest({columns}) AS name, unnest([{numbers}]) AS value FROM ({rows})
+    """
 
 
 NUMERIC_FEATURE_VALUES = _values(
@@ -81,3 +83,18 @@ FROM (SELECT *, min(month_id) OVER (PARTITION BY item_id) AS launch FROM ({_CATE
 WHERE launch > 0
 GROUP BY ALL
 """
+
+PRICE_ELASTICITIES = f"""
+WITH sold AS MATERIALIZED ({MONTHLY_SALES}), steps AS (
+    SELECT item_id, ln(b.avg_item_price / a.avg_item_price) AS price,
+           ln(b.item_cnt_month / a.item_cnt_month) AS units
+    FROM sold a JOIN sold b USING (shop_id, item_id)
+    WHERE b.month_id = a.month_id + 1
+)
+SELECT item_category_id, count(*) FILTER (price < 0) AS price_cuts,
+       count(*) FILTER (price > 0) AS price_rises,
+       sum(price * units) / sum(price * price) AS elasticity
+FROM steps JOIN catalog_items USING (item_id)
+WHERE abs(price) > 0.05 AND item_category_id IS NOT NULL
+GROUP BY item_category_id
+"""

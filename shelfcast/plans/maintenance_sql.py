@@ -20,7 +20,8 @@ FROM catalog_items ANTI JOIN winners USING (item_id)
 TOTALS_BY_LOAD = f"""
 SELECT month_id, shop_id, item_id, sum(item_cnt) AS item_cnt_month,
        avg(item_price) AS avg_item_price, count(*) AS item_cnt,
-       count(DISTINCT greatest(date_trunc('month', loaded_at), DATE '2023-08-01'))::INT AS load_count
+       count(DISTINCT greatest(date_trunc('month', loaded_at), DATE '2023-08-01'))::INT
+           AS load_count
 FROM ({CLEAN_LOADED_SALES})
 GROUP BY month_id, shop_id, item_id
 """

@@ -22,6 +22,7 @@ from shelfcast.sources.inputs import read_input
 from shelfcast.sources.scratch import stage
 from shelfcast.sources.tables import Table, output_folder
 
+_USUAL_KEY_LISTS = ((MONTH, SHOP), (MONTH, CATEGORY), (MONTH, CATEGORY, CITY))
 _SHORT_NAMES = {UNITS: "units", c.PRICE: "price", c.SALE_ROWS: "rows"}
 
 
@@ -35,11 +36,11 @@ def monthly_panel(
 ) -> DataFrame:
     """Store every cell of the grid, zeros included, followed by the pairs to forecast."""
     closed = F.col(MONTH) < settings.forecast_month
-    totals = stage(read_totals(spark, data_dir, settings).filter(closed), "totals")
+    grid = Grid(stage(read_totals(spark, data_dir, settings).filter(closed), "totals"))
     pairs = merge_shops(read_input(spark, data_dir, "forecast_pairs"), settings)
     future = pairs.withColumn(MONTH, F.lit(settings.forecast_month))
-    panel = Grid(totals).cells(MEASURES).unionByName(future, allowMissingColumns=True)
-    panel = panel.fillna(0, subset=MEASURES).select(*c.ROW_KEY, *MEASURES)
+    panel = grid.cells(MEASURES).unionByName(future, allowMissingColumns=True)
+    panel = grid.for_monthly_files(panel.fillna(0, subset=MEASURES).select(*c.ROW_KEY, *MEASURES))
     return Table(output_folder(spark, out_dir) / "monthly_panel", MONTH).replace(panel).read()
 
 
@@ -61,7 +62,8 @@ def item_month_means(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Average each item's monthly units over all active shops, zeros included."""
-    return Grid(_daily_units(spark, data_dir, settings)).means([ITEM])
+    sales = read_clean_sales(spark, data_dir, settings)
+    return Grid(sales.withColumnRenamed("item_cnt", UNITS)).means([ITEM])
 
 
 def item_city_month_means(
@@ -70,7 +72,7 @@ def item_city_month_means(
     """Average each item's monthly units over each city's active shops, zeros included."""
     shops = read_input(spark, data_dir, "shops")
     cities = shops.select(SHOP, city_name("shop_name").alias("city_name"))
-    return Grid(_daily_units(spark, data_dir, settings), cities).means([ITEM, "city_name"])
+    return Grid(read_units(spark, data_dir, settings), cities).means([ITEM, "city_name"])
 
 
 def shop_category_month_means(
@@ -86,7 +88,7 @@ def shop_category_month_means(
 def mean_encode_panel(
     spark: SparkSession,
     data_dir: str,
-    key_lists: Sequence[Sequence[str]] = ((MONTH, SHOP), (MONTH, CATEGORY), (MONTH, CATEGORY, CITY)),
+    key_lists: Sequence[Sequence[str]] = _USUAL_KEY_LISTS,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Attach to every cell the mean units of each of the monthly groups that it belongs to.
@@ -124,8 +126,3 @@ def period_lags(
         lagged = add_lags(totals, measure, series, offsets)
     names = {lag_column(measure, k): lag_column(_SHORT_NAMES[measure], k) for k in offsets}
     return lagged.select(*totals.columns, *names).withColumnsRenamed(names)
-
-
-def _daily_units(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    sales = read_clean_sales(spark, data_dir, settings)
-    return sales.select(*CELL_KEY, F.col("item_cnt").alias(UNITS))

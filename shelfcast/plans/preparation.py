@@ -84,7 +84,8 @@ def major_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(first_word("item_category_name").alias("first_word"))
         .agg(F.count("*").alias("category_count"), or_zero(F.sum("count")).alias("item_count"))
     )
-    ranked = sorted_dictionary(words.select((-F.col("category_count")).alias("rarity"), "*"), "place")
+    rarity = (-F.col("category_count")).alias("rarity")
+    ranked = sorted_dictionary(words.select(rarity, "*"), "place")
     return ranked.select(*words.columns, (F.col("place") + 1).alias("frequency_rank"))
 
 

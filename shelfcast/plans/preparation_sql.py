@@ -20,7 +20,8 @@ CLEAN_SALES = f"SELECT * EXCLUDE (loaded_at) FROM ({CLEAN_LOADED_SALES})"
 
 def _coded(rows: str, name: str, code: str) -> str:
     return f"""
-    SELECT *, if({name} IS NULL, NULL, dense_rank() OVER (ORDER BY {name} NULLS LAST) - 1)::INT AS {code}
+    SELECT *, if({name} IS NULL, NULL, dense_rank() OVER (ORDER BY {name} NULLS LAST) - 1)::INT
+              AS {code}
     FROM ({rows})
     """
 
@@ -31,7 +32,8 @@ def _first_words(table: str, key: str, name: str) -> str:
 
 def _pooled(words: str, measure: str, name: str) -> str:
     return f"""
-    SELECT * EXCLUDE (word), if(word IS NULL OR {measure} >= 5, word, 'etc') AS {name} FROM ({words})
+    SELECT * EXCLUDE (word), if(word IS NULL OR {measure} >= 5, word, 'etc') AS {name}
+    FROM ({words})
     """
 
 
@@ -72,7 +74,8 @@ GROUP BY item_id, item_category_id
 MAJOR_CATEGORY_COUNTS = f"""
 SELECT word AS first_word, count(DISTINCT item_category_id) AS category_count,
        count(item_id) AS item_count,
-       row_number() OVER (ORDER BY count(DISTINCT item_category_id) DESC, word)::INT AS frequency_rank
+       row_number() OVER (ORDER BY count(DISTINCT item_category_id) DESC, word)::INT
+           AS frequency_rank
 FROM ({_CATEGORY_WORDS}) LEFT JOIN catalog_items USING (item_category_id)
 WHERE word IS NOT NULL
 GROUP BY word

@@ -29,13 +29,18 @@ def read_units(spark: SparkSession, data_dir: str, settings: Settings) -> DataFr
     return stage(read_totals(spark, data_dir, settings).select(*CELL_KEY, UNITS), "units")
 
 
+def read_builder(
+    spark: SparkSession, data_dir: str, settings: Settings, months: Collection[int] | None = None
+) -> FeatureBuilder:
+    return FeatureBuilder.from_inputs(Inputs.read(spark, data_dir), settings, months)
+
+
 def read_features(
     spark: SparkSession, data_dir: str, settings: Settings, months: Collection[int] | None = None
 ) -> DataFrame:
     """The feature rows of some months, or of all, without storing them."""
-    return FeatureBuilder.from_inputs(Inputs.read(spark, data_dir), settings, months).rows()
+    return read_builder(spark, data_dir, settings, months).rows()
 
 
 def read_study(spark: SparkSession, data_dir: str, settings: Settings) -> Study:
-    inputs = Inputs.read(spark, data_dir)
-    return Study.build(FeatureBuilder.from_inputs(inputs, settings, settings.labelled_months))
+    return Study.build(read_builder(spark, data_dir, settings, settings.labelled_months))

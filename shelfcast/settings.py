@@ -126,4 +126,4 @@ class Boosting:
 DEFAULTS = Settings()
 
 # A budget for reports and trial runs: a few small trees that take large steps.
-QUICK_BOOSTING = Boosting(max_rounds=10, patience=3, max_leaves=32, learning_rate=0.3)
+QUICK_BOOSTING = Boosting(max_rounds=10, patience=3, max_leaves=16, learning_rate=0.3)

@@ -25,27 +25,27 @@ class Location:
         return self.path.rpartition("/")[2]
 
     def exists(self) -> bool:
-        system, path = self._open()
+        system, path = self.on_hadoop()
         return system.exists(path)
 
     def is_folder(self) -> bool:
-        system, path = self._open()
+        system, path = self.on_hadoop()
         return system.isDirectory(path)
 
     def size(self) -> int:
         """The bytes in the file or under the folder; 0 if it does not exist."""
-        system, path = self._open()
+        system, path = self.on_hadoop()
         return system.getContentSummary(path).getLength() if system.exists(path) else 0
 
     def names(self) -> list[str]:
         """What the folder holds, sorted; nothing if it does not exist."""
-        system, path = self._open()
+        system, path = self.on_hadoop()
         if not system.exists(path):
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(path))
 
     def read_json(self) -> Any:
-        system, path = self._open()
+        system, path = self.on_hadoop()
         stream = system.open(path)
         try:
             return json.loads(stream.readAllBytes())
@@ -54,7 +54,7 @@ class Location:
 
     def create_json(self, content: Any) -> None:
         """Make a new file appear whole or not at all."""
-        system, path = self._open()
+        system, path = self.on_hadoop()
         draft = path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = system.create(draft, False)
         try:
@@ -68,20 +68,27 @@ class Location:
         """A place in this folder that no other run uses."""
         return self / f"{label}-{uuid.uuid4().hex[:16]}"
 
-    def new_temporary_child(self, label: str) -> Location:
-        """Make a new folder in this one, to be removed when the Spark application ends."""
-        child = self.new_child(label)
-        system, path = child._open()
-        system.mkdirs(path)
-        system.deleteOnExit(path)
-        return child
-
-    def _open(self) -> tuple[Any, Any]:
+    def on_hadoop(self) -> tuple[Any, Any]:
+        """The JVM's file system and path objects."""
         context = self.spark.sparkContext
         path = context._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(context._jsc.hadoopConfiguration()), path
 
 
+class TemporaryFolder:
+    """A newly made folder, removed on request or else when the Spark application ends."""
+
+    def __init__(self, parent: Location, label: str) -> None:
+        self.location = parent.new_child(label)
+        self._system, self._path = self.location.on_hadoop()
+        self._system.mkdirs(self._path)
+        self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)
+
+
 @dataclass(frozen=True)
 class Journal:
     """Numbered JSON files of which the newest counts, so a state changes in one step."""

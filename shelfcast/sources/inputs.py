@@ -52,7 +52,7 @@ def ddl(columns: Mapping[str, str]) -> str:
 
 
 def conform(frame: DataFrame, table: str, columns: Mapping[str, str]) -> DataFrame:
-    """Keep the declared columns, renamed and widened; fail if one is missing or cannot be widened."""
+    """Keep the declared columns, renamed and widened; fail on a missing or mistyped one."""
     frame = frame.withColumnsRenamed(RENAMES)
     found = dict(frame.dtypes)
     wanted = {RENAMES.get(name, name): kind for name, kind in columns.items()}

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfcast.sources.files import Location
+from shelfcast.sources.files import Location, TemporaryFolder
 
 
 def shared_folder(spark: SparkSession) -> Location:
@@ -36,20 +36,22 @@ def stage(frame: DataFrame, label: str) -> DataFrame:
 
     Later readers prune its columns, see its true size and never repeat the work behind it.
     """
-    spark = frame.sparkSession
-    folder = shared_folder(spark).new_temporary_child(label)
-    frame.write.mode("append").parquet(folder.path)
-    return spark.read.schema(frame.schema).parquet(folder.path)
+    return _write_and_scan(frame, TemporaryFolder(shared_folder(frame.sparkSession), label))
 
 
 @contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame for the length of a block. A lost part is recomputed from its source."""
-    frame.persist()
+def staged(frame: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like ``stage``, for the length of a block: for steps that are repeated many times."""
+    folder = TemporaryFolder(shared_folder(frame.sparkSession), label)
     try:
-        yield frame
+        yield _write_and_scan(frame, folder)
     finally:
-        frame.unpersist()
+        folder.remove()
+
+
+def _write_and_scan(frame: DataFrame, folder: TemporaryFolder) -> DataFrame:
+    frame.write.mode("append").parquet(folder.location.path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder.location.path)
 
 
 def summary_frame(spark: SparkSession, rows: Iterable[Sequence | dict], schema: str) -> DataFrame:
@@ -58,8 +60,9 @@ def summary_frame(spark: SparkSession, rows: Iterable[Sequence | dict], schema:
     Arrow hands the rows over without starting Python workers.
     """
     fields = StructType.fromDDL(schema)
-    ordered = ([row[name] for name in fields.names] if isinstance(row, dict) else row for row in rows)
-    records = [dict(zip(fields.names, row, strict=True)) for row in ordered]
+    names = fields.names
+    ordered = ([row[name] for name in names] if isinstance(row, dict) else row for row in rows)
+    records = [dict(zip(names, row, strict=True)) for row in ordered]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 

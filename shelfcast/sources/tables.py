@@ -115,9 +115,10 @@ class Table:
         added = self._folders_of(target.name)
         written = {basename(folder) for folder in added}
         kept = [folder for folder in state.get("folders", []) if stays(basename(folder), written)]
-        if kept and StructType.fromJson(state["schema"]).simpleString() != rows.schema.simpleString():
+        schema = rows.schema
+        if kept and StructType.fromJson(state["schema"]).simpleString() != schema.simpleString():
             raise ValueError(f"the new rows' columns differ from those of {self.location.path}")
         deliveries = state.get("deliveries", {}) | dict([delivery] if delivery else [])
-        entry = {"schema": rows.schema.jsonValue(), "folders": kept + added, "deliveries": deliveries}
+        entry = {"schema": schema.jsonValue(), "folders": kept + added, "deliveries": deliveries}
         self._journal.add(number + 1, entry)
         return self

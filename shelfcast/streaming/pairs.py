@@ -9,7 +9,7 @@ from shelfcast.operators.cleaning import merge_shops
 from shelfcast.operators.features import FeatureBuilder, finish_features
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.inputs import Inputs, Listings, read_input, stream_input
-from shelfcast.sources.scratch import cached
+from shelfcast.sources.scratch import staged
 from shelfcast.sources.tables import Delivery, Table, output_folder
 from shelfcast.streaming.runner import FILES_PER_BATCH, drain
 
@@ -21,14 +21,14 @@ def stream_pair_features(
     files_per_batch: int = FILES_PER_BATCH,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Append the forecast month's features of each arriving pair, from history stored beforehand."""
+    """Append the forecast month's features of each arriving pair, from stored history."""
     out, month = output_folder(spark, out_dir), settings.forecast_month
     inputs = Inputs(read_input(spark, data_dir, "daily_sales"), Listings.read(spark, data_dir))
     history = FeatureBuilder.from_inputs(inputs, settings, [month]).history.stored(out / "history")
     features = Table(out / "pair_features")
 
-    def store(pairs: DataFrame, delivery: Delivery) -> None:
-        with cached(pairs):
+    def store(batch: DataFrame, delivery: Delivery) -> None:
+        with staged(batch, "pairs") as pairs:
             rows = finish_features(history.of_items(pairs).pair_rows(pairs, month), settings)
             features.append(rows.select(PAIR_ID, *settings.features), delivery)
 

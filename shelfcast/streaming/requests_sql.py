@@ -27,8 +27,8 @@ SELECT request_id, sent_at, names, data, CASE
          <> {sorted(DEFAULTS.features)} THEN 'bad_columns'
     WHEN len(data) = 0
       OR list_distinct([json_array_length(line) FOR line IN data]) <> [len(names)]
-      OR NOT list_has_all(['BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'], json_type(document, '$.data[*][*]'))
-      THEN 'bad_rows'
+      OR NOT list_has_all(['BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'],
+                          json_type(document, '$.data[*][*]')) THEN 'bad_rows'
     ELSE 'valid' END AS outcome
 FROM parts
 """

@@ -15,7 +15,7 @@ from shelfcast.operators.joins import broadcast_if_few
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.csv_lines import MALFORMED, SALES_LINE, quarantined
 from shelfcast.sources.inputs import read_input, stream_input
-from shelfcast.sources.scratch import cached
+from shelfcast.sources.scratch import staged
 from shelfcast.sources.tables import Delivery, Table, output_folder
 from shelfcast.streaming.runner import FILES_PER_BATCH, drain
 
@@ -33,14 +33,15 @@ def stream_ingest_sales(
     reason = F.when(F.col("accepted"), "out_of_bounds").otherwise(MALFORMED)
 
     def store(batch: DataFrame, delivery: Delivery) -> None:
-        with cached(batch):
-            dropped = batch.filter(~is_clean(settings).eqNullSafe(True))
-            quarantine.append(quarantined(dropped, reason), delivery)
-            kept = clean(batch, settings).select("line_id", *CELL_KEY, "item_price", "item_cnt")
+        is_dropped = ~is_clean(settings).eqNullSafe(True)
+        parsed = SALES_LINE.parse(batch)
+        parsed = parsed.withColumn("line_text", F.when(is_dropped, F.col("line_text")))
+        with staged(parsed, "lines") as lines:
+            quarantine.append(quarantined(lines.filter(is_dropped), reason), delivery)
+            kept = clean(lines, settings).select("line_id", *CELL_KEY, "item_price", "item_cnt")
             sales.append(kept, delivery)
 
-    lines = stream_input(spark, data_dir, "sales_csv_lines", files_per_batch)
-    drain(SALES_LINE.parse(lines), sales, store)
+    drain(stream_input(spark, data_dir, "sales_csv_lines", files_per_batch), sales, store)
     return sales.read()
 
 
@@ -103,21 +104,24 @@ def stream_item_month_means(
     means, shops = Table(out / "item_month_means", MONTH), Table(out / "active_shops")
 
     def store(batch: DataFrame, delivery: Delivery) -> None:
-        with cached(batch):
-            months = upserts.partition_values(batch, MONTH)
-            seen = batch.select(MONTH, SHOP)
+        sold = batch.groupBy(*CELL_KEY).agg(F.sum("item_cnt").alias("units"))
+        with staged(sold, "units") as cells:
+            seen = cells.select(MONTH, SHOP)
             shops.replace((seen.union(shops.read()) if shops.exists() else seen).distinct())
-            counts = shops.read().filter(in_months(months)).groupBy(MONTH)
-            counts = counts.agg(F.count("*").alias("active_shops"))
 
-            units = batch.select(MONTH, ITEM, "units")
+            months = upserts.partition_values(cells, MONTH)
+            units = cells.drop(SHOP)
             if means.exists():
                 units = units.union(means.read().filter(in_months(months)).select(*units.columns))
-            rows = units.groupBy(MONTH, ITEM).agg(*upserts.sums("units"))
-            rows = rows.join(broadcast_if_few(counts, len(months)), MONTH)
-            rows = rows.withColumn("mean_units", F.col("units") / F.col("active_shops"))
-            means.replace_partitions(rows, delivery=delivery)
+            means.replace_partitions(_item_means(units, shops.read(), months), delivery=delivery)
 
     sales = clean(stream_input(spark, data_dir, "daily_sales", files_per_batch), settings)
-    drain(sales.select(*CELL_KEY, F.col("item_cnt").alias("units")), means, store)
+    drain(sales.select(*CELL_KEY, "item_cnt"), means, store)
     return means.read()
+
+
+def _item_means(units: DataFrame, shops: DataFrame, months: list[int]) -> DataFrame:
+    counts = shops.filter(in_months(months)).groupBy(MONTH).agg(F.count("*").alias("active_shops"))
+    items = units.groupBy(MONTH, ITEM).agg(F.sum("units").alias("units"))
+    rows = items.join(broadcast_if_few(counts, len(months)), MONTH)
+    return rows.withColumn("mean_units", F.col("units") / F.col("active_shops"))

@@ -25,7 +25,8 @@ _ARROW_TYPES = {
 def write_inputs(folder, **tables) -> str:
     """Add one Parquet file of rows to each named table in the folder."""
     for table, rows in tables.items():
-        columns = SCHEMAS[table] | ({"loaded_at": "timestamp_ntz"} if table == "daily_sales" else {})
+        arrival = {"loaded_at": "timestamp_ntz"} if table == "daily_sales" else {}
+        columns = SCHEMAS[table] | arrival
         schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in columns.items()])
         target = Path(folder) / f"{table}.parquet"
         target.mkdir(parents=True, exist_ok=True)
@@ -54,11 +55,11 @@ def payload(*rows, columns=DEFAULTS.features):
 SHOPS = [
     (0, "!North mall"),
     (57, "North mall"),
-    (58, "North yard"),
+    (58, "North\u00a0yard"),
     (2, "  South\tmarket"),
     (3, "south market"),
     (4, None),
-    (5, "  "),
+    (5, " \u2003"),
     (6, "! kiosk"),
     (7, '!!Юг "Б", 5'),
     (-8, "South\u0085pier"),
@@ -68,7 +69,7 @@ SHOPS = [
 
 _CATEGORY_NAMES = [
     *(f"Toys - {number}" for number in range(5)),
-    *(f"Tickets　{number}" for number in range(4)),
+    *(f"Tickets\u3000{number}" for number in range(4)),
     *("😀😀😀 x", "😀😀😀😀😀", "￠ight", "etc", "", None),
 ]
 
@@ -96,11 +97,12 @@ SALES_LINES = [
 CATALOG_LINES = [
     *("old,1,2", "newer,1,", '"a, ""b""",2,3', ",3,4", '"",900,"7"', " back\\slash ,901,1"),
     '"' + 'long ""name"", ' * 3000 + '",902,1',
-    *("broken,1,x", "a,b,4,5", '"open,5,6', '"a"b,5,6', "no id,,6", "big,6,99999999999999999999", ""),
+    *("broken,1,x", "a,b,4,5", '"open,5,6', '"a"b,5,6', "no id,,6", "big,6," + "9" * 20, ""),
 ]
 
 PAYLOADS = {
     "valid": [
+        '{"seal": "x", "note": {"data": 1}, ' + payload({})[1:],
         payload({}),
         payload({"item_cnt_month_time_gap1": 7.5}, {"item_cnt_month_time_gap1": None}),
         payload({"item_cnt_month_time_gap1": 3}, columns=["x", "x", *DEFAULTS.features[::-1]]),
@@ -114,6 +116,7 @@ PAYLOADS = {
         *('{"columns": ["a"], "data": [1]}', '{"columns": ["a"], "data": [[1], null]}'),
         *('{"columns": "a", "data": [[1]]}', '{"Columns": ["a"], "data": [[1]]}'),
         *("{'columns': ['a'], 'data': [[1]]}", '{"columns": ["a"], "data": "[[1]]"}'),
+        payload({}) + ',{"seal":0}]',
     ],
     "bad_columns": [
         '{"columns": [], "data": []}',
@@ -125,7 +128,8 @@ PAYLOADS = {
     "bad_rows": [
         payload(),
         json.dumps({"columns": DEFAULTS.features, "data": [[1] * 30, [1] * 29]}),
-        *(payload({}, {"city": value}) for value in ("3", True, [1], {"a": 1})),
+        *(payload({}, {"city": value}) for value in ("3", "", "NaN", True, [1], {"a": 1})),
+        payload({"month_id": "x", "city": {"data": [[1] * 30]}}),
     ],
 }
 

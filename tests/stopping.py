@@ -15,8 +15,8 @@ def stops_before_commit(table: str, number: int):
 
     def failing(journal, entry_number, entry):
         if journal.folder.path.endswith(f"/{table}/_journal") and entry_number == number:
-            raise OSError("stopped by the test")
+            raise OSError("planned stop")
         add(journal, entry_number, entry)
 
-    with patch.object(Journal, "add", failing), pytest.raises(Exception, match="stopped by the test"):
+    with patch.object(Journal, "add", failing), pytest.raises(Exception, match="planned stop"):
         yield

@@ -12,7 +12,8 @@ def test_a_job_runs_with_options_and_a_config_file(spark, tmp_path, out_dir):
     folder = write_inputs(tmp_path, daily_sales=[sale(0, 5, 1, units=2), sale(2, 6, 1, units=3)])
     config = tmp_path / "chain.toml"
     config.write_text("[settings]\nshop_aliases = { 5 = 6 }\n")
-    cli.main(["period_lags", folder, "--offsets", "[2]", "--config", str(config), "--save", out_dir])
+    options = ["--offsets", "[2]", "--config", str(config), "--save", out_dir]
+    cli.main(["period_lags", folder, *options])
     assert sorted(spark.read.parquet(out_dir).collect()) == [(0, 6, 1, 2, 0), (2, 6, 1, 3, 2)]
 
 

@@ -12,7 +12,7 @@ from tests.comparing import run_sql
 
 def assert_rank(values, found, share, slack):
     """``found`` is one of the sorted values, at a position near that share of them."""
-    first, last = np.searchsorted(values, found, "left") + 1, np.searchsorted(values, found, "right")
+    first, last = values.searchsorted(found, "left") + 1, values.searchsorted(found, "right")
     margin = slack * len(values) + 1
     assert first <= last
     assert first - margin <= share * len(values) <= last + margin
@@ -29,7 +29,8 @@ def test_outlier_quantiles(spark, awkward_dir):
         awkward_dir,
         """
         SELECT item_category_id, name, value
-        FROM (UNPIVOT daily_sales ON item_price, item_cnt_day) LEFT JOIN catalog_items USING (item_id)
+        FROM (UNPIVOT daily_sales ON item_price, item_cnt_day)
+        LEFT JOIN catalog_items USING (item_id)
         WHERE NOT isnan(value)
         """,
     )

@@ -98,7 +98,7 @@ def executed_plan(frame):
     ],
     ids=["lags", "means"],
 )
-def test_same_rows_when_lookups_are_too_large_to_broadcast(spark, awkward_dir, monkeypatch, job, sql):
+def test_same_rows_without_broadcasts(spark, awkward_dir, monkeypatch, job, sql):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
     monkeypatch.setattr(grid, "MAX_BUCKET_ROWS", 1500)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
@@ -159,6 +159,13 @@ def test_unfit_key_lists_are_refused(spark, awkward_dir, keys):
         panel.mean_encode_panel(spark, awkward_dir, [keys])
 
 
+def test_very_many_buckets_do_not_make_as_many_files(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(grid, "MAX_BUCKET_ROWS", 400)
+    monkeypatch.setattr(grid, "MAX_FILES_PER_MONTH", 5)
+    rows = panel.monthly_panel(spark, awkward_dir)
+    assert len(rows.inputFiles()) == rows.select("month_id").distinct().count()
+
+
 def test_a_rerun_replaces_the_panel(spark, tmp_path, out_dir):
     folder = write_inputs(tmp_path, **WORKED_EXAMPLE)
     panel.monthly_panel(spark, folder, out_dir)

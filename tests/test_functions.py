@@ -16,14 +16,14 @@ def evaluate(spark, expression, rows, schema):
 
 
 def test_first_word_splits_at_any_white_space(spark):
-    words = {"  a b": "a", "a\tb": "a", "a b": "a", " a\nb": "a", "a​b": "a​b"}
-    words |= {"": None, "  ": None, None: None}
-    assert evaluate(spark, first_word(A), [(n,) for n in words], "a string") == list(words.values())
+    words = {"  a b": "a", "a\tb": "a", "a b": "a", " a\nb": "a"}
+    words |= {"a\u200bb": "a\u200bb", "": None, "  ": None, None: None}
+    assert evaluate(spark, first_word(A), zip(words), "a string") == list(words.values())
 
 
 def test_city_loses_one_leading_mark(spark):
     cities = {"!Юг 1": "Юг", "!!Юг": "!Юг", "Юг!": "Юг!", "! Юг": None, None: None}
-    assert evaluate(spark, city_name(A), [(n,) for n in cities], "a string") == list(cities.values())
+    assert evaluate(spark, city_name(A), zip(cities), "a string") == list(cities.values())
 
 
 def test_clip_keeps_null(spark):

@@ -1,7 +1,6 @@
 """CSV folders, single CSV lines, request payloads and narrow types. All content is made up."""
 
 import random
-from datetime import datetime
 
 import numpy as np
 import pytest
@@ -85,7 +84,8 @@ def test_sales_lines_are_stored_once_and_bad_ones_set_aside(spark, tmp_path, out
         ("x", 1, 2, 3, 5, -1),
     ]
     quarantine = sorted(Table(Location(spark, out_dir) / "sales_quarantine").read().collect())
-    assert [(row.line_no, row.line_text) for row in quarantine] == list(enumerate(SALES_LINES, 2))[6:]
+    malformed = list(enumerate(SALES_LINES, 2))[6:]
+    assert [(row.line_no, row.line_text) for row in quarantine] == malformed
 
 
 def split_by_hand(line):
@@ -111,8 +111,9 @@ def split_by_hand(line):
 
 def parse_by_hand(line):
     fields = split_by_hand(line) or []
-    if len(fields) == 3 and all(f.removeprefix("-").isdigit() for f in (fields[1], fields[2] or "0")):
-        return (True, fields[0] or None, int(fields[1]), int(fields[2]) if fields[2] else None)
+    name, item, category = fields if len(fields) == 3 else ("", "", "")
+    if all(number.removeprefix("-").isdigit() for number in (item, category or "0")):
+        return (True, name or None, int(item), int(category) if category else None)
     return (False, None, None, None)
 
 
@@ -132,8 +133,8 @@ def test_random_catalog_lines_parse_as_by_hand(spark, tmp_path):
 
 
 def test_requests_get_the_first_outcome_that_applies(spark):
-    rows = [(name, datetime(2023, 11, 1), text) for name, texts in PAYLOADS.items() for text in texts]
-    requests = spark.createDataFrame(rows, "expected string, sent_at timestamp_ntz, payload string")
+    rows = [(name, text) for name, texts in PAYLOADS.items() for text in texts]
+    requests = spark.createDataFrame(rows, "expected string, payload string")
     judged = classify_requests(requests, DEFAULTS.features).collect()
     assert [(row.payload, row.outcome) for row in judged if row.outcome != row.expected] == []
 
@@ -167,4 +168,5 @@ def test_narrow_types_hold_every_value(spark):
 def test_narrowed_inputs_read_back_unchanged(spark, awkward_dir, out_dir):
     ingest.narrow_column_types(spark, awkward_dir, out_dir)
     for table in ("daily_sales", "catalog_items", "forecast_pairs"):
-        assert_same_rows(*(read_input(spark, folder, table) for folder in (out_dir, awkward_dir)), 1e-7)
+        original = read_input(spark, awkward_dir, table)
+        assert_same_rows(read_input(spark, out_dir, table), original, 1e-7)

@@ -3,14 +3,16 @@
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shelfcast import Boosting
 from shelfcast.columns import UNITS
 from shelfcast.errors import DataError
 from shelfcast.model import encoder
-from shelfcast.model.boosting import stopping_rounds
+from shelfcast.model.boosting import stopping_rounds, trial_budgets
 from shelfcast.model.evaluation import evaluate
+from shelfcast.model.intervals import add_intervals
 from shelfcast.model.registry import PRODUCTION, STAGING, ModelRegistry
 from shelfcast.plans.reading import read_study
 from shelfcast.settings import DEFAULTS
@@ -48,6 +50,13 @@ def test_patience_counts_from_the_last_strict_gain(errors, expected):
     assert stopping_rounds(errors, patience=2) == expected
 
 
+def test_short_trials_come_first_and_change_no_result(study, fit):
+    assert (trial_budgets(1500, 150), trial_budgets(10, 3)) == ([375, 1500], [10])
+    longer = fit.train.fit(replace(SMALL, max_rounds=8, patience=1), study.validation)
+    shorter = fit.model.error_curve(study.validation)
+    assert longer.valid_curve[:4] == pytest.approx(shorter[: len(longer.valid_curve)])
+
+
 def test_the_model_beats_the_mean_on_the_held_out_month(study, fit):
     metrics = evaluate(fit, study.validation)
     assert metrics["last_train_month"] == 32
@@ -99,3 +108,19 @@ def test_empty_sets_fail_before_any_tree_is_grown(study, fit):
         study.training_set(before=3)
     with pytest.raises(DataError, match="no validation rows"):
         fit.train.fit(replace(SMALL, patience=2), study.months([]))
+
+
+def test_intervals_cover_new_outcomes_at_every_level(spark):
+    def outcomes(seed, levels):
+        draw = np.random.default_rng(seed)
+        predictions = draw.uniform(*levels, 30_000)
+        units = draw.poisson(predictions).clip(0, 20).astype(float)
+        return spark.createDataFrame(pa.table({"prediction": predictions, UNITS: units}))
+
+    ranged = add_intervals(outcomes(1, (0, 12)), outcomes(2, (0, 10)), 0.8, 20).toPandas()
+    ranged["covered"] = ranged[UNITS].between(ranged.low_units, ranged.high_units)
+    for levels in ((0.7, 2.5), (2.5, 5), (5, 10)):
+        covered = ranged[ranged.prediction.between(*levels)].covered
+        assert covered.mean() == pytest.approx(0.8, abs=0.02)
+    never_seen = ranged.query("prediction > 10")
+    assert set(zip(never_seen.low_units, never_seen.high_units, strict=True)) == {(0, 20)}
