@@ -64,12 +64,20 @@ def read_csv_folder(folder: Location, layout: str = "tables") -> dict[str, DataF
 def _read(source: Location, table: str, header: str) -> DataFrame:
     columns = SCHEMAS[table]
     fields = {name: columns[_HEADER_SPELLINGS.get(name, name)] for name in header.split(",")}
-    reader = source.spark.read.schema(ddl(fields)).options(**DIALECT, **_STRICT)
+    doubles = {name: _double(name) for name, kind in fields.items() if kind == "double"}
+    schema = ddl(fields | dict.fromkeys(doubles, "string"))
+    reader = source.spark.read.schema(schema).options(**DIALECT, **_STRICT)
     rows = reader.option("multiLine", _has_records_over_several_lines(source)).csv(source.path)
-    doubles = {name: nan_to_null(F.col(name)) for name, kind in fields.items() if kind == "double"}
     return conform(rows.withColumns(doubles).withColumnsRenamed(_HEADER_SPELLINGS), table, columns)
 
 
+def _double(name: str) -> Column:
+    """Tools spell NaN in several ways. The CSV reader knows one of them, and a cast all."""
+    text = F.col(name)
+    failure = F.raise_error(F.concat(F.lit(f"{name} is not a number: "), text))
+    return nan_to_null(F.coalesce(text.try_cast("double"), F.when(text.isNotNull(), failure)))
+
+
 def _has_records_over_several_lines(source: Location) -> bool:
     """Whether some line leaves a quote open.
 

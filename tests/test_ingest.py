@@ -21,9 +21,9 @@ from tests.made_up import INF, NAN, PAYLOADS, SALES_LINES, numbered_lines, write
 EXPORT = {
     "sales_train.csv": (
         "date,date_block_num,shop_id,item_id,item_price,item_cnt_day\r\n"
-        "02.01.2021,0,0,7,10.0,1.0\r\n02.01.2021,0,0,7,10.0,1.0\r\n,0,2,7,NaN,\r\n"
+        "02.01.2021,0,0,7,10.0,1.0\r\n02.01.2021,0,0,7,10.0,1.0\r\n,0,2,7,NaN,nan\r\n"
     ),
-    "shops.csv": 'shop_name,shop_id\n"Город ""Б"", 5",2\n" a\\",3\n"two\r\nlines\n",4\n"",5\n',
+    "shops.csv": 'shop_name,shop_id\n"Город ""Б"", 5",2\n" a\0\\",3\n"two\r\nlines\n",4\n"",5\n',
     "items.csv": "item_name,item_id,item_category_id\n#1 \t,7,\n",
     "item_categories.csv": "item_category_name,item_category_id\n",
     "test.csv": "ID,shop_id,item_id\n0,2,7\n",
@@ -47,7 +47,7 @@ def test_loaded_tables_feed_the_other_jobs(spark, tmp_path, out_dir):
     assert counts["item_categories", "item_category_name"] == (0, 0, 0, 0)
 
     names = dict(read_input(spark, out_dir, "shops").collect())
-    assert names == {2: 'Город "Б", 5', 3: " a\\", 4: "two\r\nlines\n", 5: None}
+    assert names == {2: 'Город "Б", 5', 3: " a\0\\", 4: "two\r\nlines\n", 5: None}
     assert read_input(spark, out_dir, "catalog_items").collect() == [(7, "#1 \t", None)]
     assert panel.monthly_sales(spark, out_dir).collect() == [(0, 57, 7, 2, 10, 2)]
 
@@ -55,6 +55,7 @@ def test_loaded_tables_feed_the_other_jobs(spark, tmp_path, out_dir):
 @pytest.mark.parametrize(
     "damage",
     [
+        {"sales_train.csv": EXPORT["sales_train.csv"].replace("nan", "many")},
         {"test.csv": None},
         {"test.csv": ""},
         {"test.csv": "ID,item_id,shop_id\n0,2,7\n"},
