@@ -1,4 +1,4 @@
-"""Expressions over the running month number."""
+"""Expressions over running month numbers and times."""
 
 from __future__ import annotations
 
@@ -24,3 +24,9 @@ def month_of_year(month: Column | str) -> Column:
 def running_month(moment: Column | str, first_year: int) -> Column:
     """The running month in which a date or timestamp falls."""
     return (F.year(moment) - first_year) * 12 + F.month(moment) - 1
+
+
+def microseconds(moment: Column) -> Column:
+    """A time without a zone as a number that rises with it, whatever the session's zone."""
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_diff("MICROSECOND", epoch, moment.cast("timestamp_ntz"))

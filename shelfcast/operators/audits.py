@@ -11,8 +11,7 @@ from shelfcast.columns import CATEGORY, CELL_KEY, ITEM, MONTH, PAIR_ID, SHOP, UN
 from shelfcast.functions.numeric import clip, or_zero
 from shelfcast.functions.periods import running_month
 from shelfcast.operators.cleaning import cleaning_outcome, is_clean, merge_shops, merged_shop
-from shelfcast.operators.joins import as_lookup
-from shelfcast.parallel import together
+from shelfcast.operators.joins import as_lookup, look_up
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.scratch import stage
@@ -99,15 +98,17 @@ def pair_coverage(pairs: DataFrame, clean_sales: DataFrame) -> DataFrame:
     sold = stage(months, "pair-months")
     items = sold.groupBy(ITEM).agg(F.max("pair_last_month").alias("item_last_month"))
     shops = sold.groupBy(SHOP).agg(F.max("pair_last_month").alias("shop_last_month"))
-    items, shops = together(lambda: as_lookup(items, "items"), lambda: as_lookup(shops, "shops"))
-    known = pairs.join(sold, [SHOP, ITEM], "left")
-    known = known.join(items, ITEM, "left").join(shops, SHOP, "left")
+
+    def describe(rows: DataFrame) -> DataFrame:
+        rows = rows.join(sold, [SHOP, ITEM], "left").join(items, ITEM, "left")
+        return rows.join(as_lookup(shops, "shops"), SHOP, "left")
+
     coverage = (
         F.when(F.col("pair_last_month").isNotNull(), "pair_sold")
         .when(F.col("item_last_month").isNotNull(), "sold_elsewhere")
         .otherwise("new_item")
     )
-    return known.select(
+    return look_up(pairs, [ITEM, SHOP], PAIR_ID, describe).select(
         PAIR_ID,
         "pair_last_month",
         "item_last_month",

@@ -11,9 +11,11 @@ from shelfcast.columns import CATEGORY, CITY, FIRST_SALE, ITEM, MAJOR_CATEGORY,
 from shelfcast.functions.text import city_name, first_word, pool_unless
 from shelfcast.operators.checks import require_unique
 from shelfcast.operators.encoding import add_codes, pool_and_code
+from shelfcast.operators.joins import as_lookup
 from shelfcast.parallel import together
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.inputs import Listings
+from shelfcast.sources.scratch import stage
 
 
 def shop_cities(shops: DataFrame) -> DataFrame:
@@ -62,10 +64,16 @@ class Dimensions:
     def prepare(cls, listings: Listings, settings: Settings = DEFAULTS) -> Dimensions:
         """Code the lists. Fails if one of them repeats an id."""
         keyed = {SHOP: listings.shops, ITEM: listings.items, CATEGORY: listings.categories}
-        _, shops, categories = together(
+
+        def categories_and_items() -> tuple[DataFrame, DataFrame]:
+            categories = as_lookup(major_categories(listings.categories, settings), "categories")
+            items = listings.items.join(categories, CATEGORY, "left")
+            # Spark overrates the size of a join, and would broadcast the sales instead of this.
+            return categories, stage(items.select(ITEM, CATEGORY, MAJOR_CATEGORY), "items")
+
+        _, shops, (categories, items) = together(
             lambda: require_unique(keyed),
-            lambda: shop_cities(listings.shops),
-            lambda: major_categories(listings.categories, settings),
+            lambda: as_lookup(shop_cities(listings.shops), "shops"),
+            categories_and_items,
         )
-        items = listings.items.join(categories, CATEGORY, "left")
-        return cls(shops, categories, items.select(ITEM, CATEGORY, MAJOR_CATEGORY))
+        return cls(shops, categories, items)

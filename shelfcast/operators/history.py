@@ -14,7 +14,7 @@ from shelfcast.columns import CATEGORY, CITY, ITEM, MEASURES, MONTH, PAIR_ID, SH
 from shelfcast.functions.periods import in_months
 from shelfcast.operators.dimensions import Dimensions, add_first_sale
 from shelfcast.operators.grid import BUCKET, Grid, attach
-from shelfcast.operators.joins import as_lookup, broadcast_if_few
+from shelfcast.operators.joins import as_lookup, broadcast_if_few, look_up
 from shelfcast.operators.lags import lag_column, lag_table, source_months
 from shelfcast.parallel import together
 from shelfcast.settings import Settings
@@ -97,12 +97,13 @@ class SalesHistory:
 
     def stored(self, folder: Location) -> SalesHistory:
         """The same history read from tables in ``folder``, for answering many small lookups."""
+        by_item = ("totals", "items")
+        names = (*by_item, "shops", "shop_lags", "category_lags")
 
         def store(name: str) -> DataFrame:
             rows = Table(folder / name).replace(getattr(self, name)).read()
-            return broadcast_if_few(rows, rows.count()) if name.endswith("_lags") else rows
+            return rows if name in by_item else broadcast_if_few(rows, rows.count())
 
-        names = ("totals", "shops", "items", "shop_lags", "category_lags")
         frames = together(*(partial(store, name) for name in names))
         return replace(self, **dict(zip(names, frames, strict=True)))
 
@@ -128,22 +129,25 @@ class SalesHistory:
         rows = grid.expand(rows, shops, [MONTH, CITY]).replace(_NO_CITY, None, CITY)
         rows = attach(rows, cell_lags, MONTH, SHOP)
         own = {name: F.col(lag_column(name, 0)) for name in MEASURES}
-        return self._finish(rows.withColumns(own))
+        return self._finish(rows.withColumns({PAIR_ID: F.lit(None).cast("bigint"), **own}))
 
     def pair_rows(self, pairs: DataFrame, month: int) -> DataFrame:
         """A row like those of ``grid_rows`` for each ``id``, ``shop_id`` and ``item_id``.
 
-        The month's own measures are 0. A pair is looked up once, however many ids ask for it.
+        The month's own measures are 0.
         """
         item_lags, city_lags, cell_lags = self._item_side_lags([month], own_month=False)
-        rows = pairs.select(SHOP, ITEM).distinct().join(self.shops, SHOP, "left")
-        rows = attach(self.grid.by_item(rows), self.grid.by_item(self.items))
-        rows = attach(rows, item_lags.drop(MONTH))
-        rows = attach(rows, city_lags.drop(MONTH), CITY)
-        rows = attach(rows, cell_lags.drop(MONTH), SHOP)
         own = {name: F.lit(0).cast(self.totals.schema[name].dataType) for name in MEASURES}
-        rows = self._finish(rows.withColumns({MONTH: F.lit(month), **own}))
-        return pairs.join(rows.drop(PAIR_ID), [SHOP, ITEM]).selectExpr(*rows.columns)
+
+        def describe(rows: DataFrame) -> DataFrame:
+            rows = self.grid.by_item(rows.join(self.shops, SHOP, "left"))
+            rows = attach(rows, self.grid.by_item(self.items))
+            rows = attach(rows, item_lags.drop(MONTH))
+            rows = attach(rows, city_lags.drop(MONTH), CITY)
+            return attach(rows, cell_lags.drop(MONTH), SHOP)
+
+        rows = look_up(pairs, [ITEM, SHOP], PAIR_ID, describe)
+        return self._finish(rows.withColumns({MONTH: F.lit(month), **own}))
 
     def _item_side_lags(
         self, months: Collection[int], own_month: bool
@@ -168,10 +172,6 @@ class SalesHistory:
             for measure in c.LAGGED_MEASURES
             for name, offset in zip(c.lag_names(measure, len(self.offsets)), self.offsets)
         ]
-        return rows.selectExpr(
-            *c.CELL_KEY,
-            f"CAST(NULL AS bigint) AS {PAIR_ID}",
-            *(f"coalesce({name}, 0) AS {name}" for name in MEASURES),
-            *(CITY, CATEGORY, c.FIRST_SALE, c.MAJOR_CATEGORY),
-            *lags,
-        )
+        measures = [f"coalesce({name}, 0) AS {name}" for name in MEASURES]
+        attributes = [CITY, CATEGORY, c.FIRST_SALE, c.MAJOR_CATEGORY]
+        return rows.selectExpr(*c.ROW_KEY, *measures, *attributes, *lags)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from shelfcast.sources.scratch import stage
 # The most rows to broadcast. Callers pass a few numeric columns, so this is about 100 MB in memory.
 BROADCAST_ROWS = 1_000_000
 MAX_SALTS = 256
+SALT = "salt"
 
 
 def broadcast_if_few(frame: DataFrame, row_count: int) -> DataFrame:
@@ -40,6 +41,19 @@ def fan_out(
     if partner_count <= BROADCAST_ROWS:
         return rows.join(F.broadcast(partners), list(on))
     salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
-    salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), F.lit(salts)))
-    repeated = partners.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted.join(repeated, [*on, "salt"]).drop("salt")
+    salted = rows.withColumn("share", F.pmod(F.hash(*rows.columns), F.lit(salts)))
+    repeated = partners.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted.join(repeated, [*on, "share"]).drop("share")
+
+
+def look_up(
+    rows: DataFrame, keys: Sequence[str], row_id: str, describe: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Add to each row what ``describe`` adds to its keys, even if most rows share the same ones.
+
+    Rows are salted by their id. ``describe`` gets the distinct keys with the salts that occur, and
+    must keep the ``salt`` column. So only keys that many rows have are repeated.
+    """
+    salted = rows.withColumn(SALT, F.pmod(F.hash(row_id), F.lit(MAX_SALTS)))
+    described = describe(salted.select(*keys, SALT).distinct())
+    return salted.join(described.hint("merge"), [*keys, SALT]).drop(SALT)

@@ -11,6 +11,7 @@ from shelfcast.columns import CATEGORY, ITEM
 from shelfcast.functions.numeric import nan_to_null
 from shelfcast.operators import audits
 from shelfcast.operators.cleaning import KEPT, clean, cleaning_outcome, merge_shops
+from shelfcast.operators.joins import broadcast_if_few
 from shelfcast.operators.profiling import quantiles
 from shelfcast.plans.reading import read_clean_sales, read_units
 from shelfcast.settings import DEFAULTS, Settings
@@ -86,7 +87,9 @@ def approx_outlier_quantiles(
 ) -> DataFrame:
     """Estimate the quantiles of raw prices and quantities per category, to judge the bounds."""
     sales = read_input(spark, data_dir, "daily_sales")
-    values = sales.join(read_input(spark, data_dir, "catalog_items"), ITEM, "left").select(
+    items = read_input(spark, data_dir, "catalog_items").select(ITEM, CATEGORY)
+    # A catalog too large to broadcast is shuffled, and adaptive execution splits a hot item.
+    values = sales.join(broadcast_if_few(items, items.count()), ITEM, "left").select(
         CATEGORY,
         nan_to_null(F.col("item_price")).alias("item_price"),
         nan_to_null(F.col("item_cnt")).alias("item_cnt_day"),

@@ -44,6 +44,12 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(path))
 
+    def last_match(self, pattern: str) -> Location | None:
+        """The file in this folder that matches a glob pattern and sorts last, if any matches."""
+        system, path = (self / pattern).on_hadoop()
+        matches = system.globStatus(path)
+        return self / matches[-1].getPath().getName() if matches else None
+
     def read_json(self) -> Any:
         system, path = self.on_hadoop()
         stream = system.open(path)
@@ -97,10 +103,8 @@ class Journal:
 
     def latest(self) -> tuple[int, dict]:
         """The newest entry and its number; ``(0, {})`` before the first."""
-        names = [name for name in self.folder.names() if name.endswith(".json")]
-        if not names:
-            return 0, {}
-        return int(names[-1].removesuffix(".json")), (self.folder / names[-1]).read_json()
+        newest = self.folder.last_match("*.json")
+        return (int(newest.name.removesuffix(".json")), newest.read_json()) if newest else (0, {})
 
     def add(self, number: int, entry: dict) -> None:
         """Write entry ``number``. Fails if another job has written it in the meantime."""

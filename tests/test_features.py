@@ -120,6 +120,19 @@ def test_grid_rows_are_never_shuffled(spark, awkward_dir, monkeypatch):
     assert not re.search("Cartesian|NestedLoop|Python|Window", plan)
 
 
+def test_a_pair_asked_for_very_often_is_spread_and_looked_up_a_few_times(spark):
+    pairs = spark.range(30_000).selectExpr("id", "if(id < 100, id, -1) AS item_id")
+    asked = []
+
+    def describe(keys):
+        asked.append(keys.count())
+        return keys.withColumn("twice", F.col("item_id") * 2)
+
+    described = joins.look_up(pairs, ["item_id"], "id", describe)
+    assert described.filter("twice = 2 * item_id").count() == 30_000
+    assert asked == [100 + joins.MAX_SALTS]
+
+
 def test_without_clean_sales_only_the_pairs_remain(spark, tmp_path):
     folder = write_inputs(tmp_path, **WORKED_EXAMPLE | {"daily_sales": [sale(5, 1, 1, units=-1)]})
     rows = features.feature_table(spark, folder).select("id", c.LAST_MONTH_UNITS, "is_new_item")
