@@ -41,6 +41,12 @@ def attach(rows: DataFrame, table: DataFrame, *more_keys: str) -> DataFrame:
     return rows.join(table.hint("merge"), [ITEM, *more_keys, BUCKET], "left")
 
 
+def check_key_lists(key_lists: Sequence[Sequence[str]]) -> None:
+    for keys in key_lists:
+        if len(keys) not in (2, 3) or keys[0] != MONTH or len(set(keys)) < len(keys):
+            raise ValueError(f"expected {MONTH} and one or two more keys, got {list(keys)}")
+
+
 class Grid:
     """The grid that some sales span.
 
@@ -81,7 +87,9 @@ class Grid:
         months = self.sales.groupBy(MONTH).agg((sides[0] * sides[1]).alias("rows"))
         rows = months.agg(F.sum("rows")).first()[0] or 1
         cores = self.sales.sparkSession.sparkContext.defaultParallelism
-        return max(math.ceil(rows / MAX_BUCKET_ROWS), min(cores, math.ceil(rows / MIN_BUCKET_ROWS)))
+        worthwhile = min(cores, math.ceil(rows / MIN_BUCKET_ROWS))
+        # Spark plans a single partition differently; with two, small inputs run the usual plan.
+        return max(math.ceil(rows / MAX_BUCKET_ROWS), worthwhile, 2)
 
     def by_item(self, rows: DataFrame) -> DataFrame:
         """Send rows to their item's bucket. Groupings and joins that include it need no shuffle.
@@ -157,9 +165,7 @@ class Grid:
 
         Each key list is ``month_id`` followed by one or two shop or item columns.
         """
-        for keys in key_lists:
-            if len(keys) not in (2, 3) or keys[0] != MONTH or len(set(keys)) < len(keys):
-                raise ValueError(f"expected {MONTH} and one or two more keys, got {list(keys)}")
+        check_key_lists(key_lists)
         means = [self.sold_means(keys[1:]).drop("cell_count") for keys in key_lists]
         lookups = together(*(partial(as_lookup, frame, "means") for frame in means))
         for keys, lookup in zip(key_lists, lookups, strict=True):

@@ -65,7 +65,7 @@ class SalesHistory:
     def build(
         cls,
         totals: DataFrame,
-        first_sales: DataFrame,
+        first_months: DataFrame,
         dimensions: Dimensions,
         settings: Settings,
         months: Collection[int],
@@ -74,7 +74,7 @@ class SalesHistory:
         offsets = tuple(settings.lag_offsets)
         totals = totals.filter(in_months(source_months(months, (0, *offsets))))
         shops = dimensions.shops.select(SHOP, CITY)
-        items = add_first_sale(dimensions.items, first_sales, settings.forecast_month)
+        items = add_first_sale(dimensions.items, first_months, settings.forecast_month)
         grid = Grid(totals, shops, dimensions.items)
 
         def shop_lags() -> DataFrame:

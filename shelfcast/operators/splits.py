@@ -1,4 +1,4 @@
-"""Dividing feature rows by time, so that a model is judged on months after those it learnt from."""
+"""Dividing feature rows by time, so that a model is tested on months after those it learnt from."""
 
 from __future__ import annotations
 

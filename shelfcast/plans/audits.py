@@ -24,8 +24,8 @@ def sales_rejection_report(
 ) -> DataFrame:
     """Show per month how many rows each cleaning rule drops, and store those rows."""
     sales = read_input(spark, data_dir, "daily_sales")
-    judged = sales.withColumn("outcome", cleaning_outcome(settings))
-    dropped = judged.filter(F.col("outcome") != KEPT)
+    marked = sales.withColumn("outcome", cleaning_outcome(settings))
+    dropped = marked.filter(F.col("outcome") != KEPT)
     Table(output_folder(spark, out_dir) / "rejected_sales").replace(dropped)
     return audits.outcome_shares(sales, settings)
 
@@ -85,7 +85,7 @@ def late_sales_report(
 def approx_outlier_quantiles(
     spark: SparkSession, data_dir: str, per_mille: Sequence[int] = (10, 500, 900, 990, 999)
 ) -> DataFrame:
-    """Estimate the quantiles of raw prices and quantities per category, to judge the bounds."""
+    """Estimate the quantiles of raw prices and quantities per category, to check the bounds."""
     sales = read_input(spark, data_dir, "daily_sales")
     items = read_input(spark, data_dir, "catalog_items").select(ITEM, CATEGORY)
     # A catalog too large to broadcast is shuffled, and adaptive execution splits a hot item.

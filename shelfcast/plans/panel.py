@@ -13,7 +13,7 @@ from shelfcast.functions.text import city_name
 from shelfcast.operators import demand
 from shelfcast.operators.cleaning import merge_shops
 from shelfcast.operators.dimensions import shop_cities
-from shelfcast.operators.grid import Grid
+from shelfcast.operators.grid import Grid, check_key_lists
 from shelfcast.operators.lags import add_lags, lag_column
 from shelfcast.operators.totals import monthly_totals
 from shelfcast.plans.reading import read_clean_sales, read_totals, read_units
@@ -96,6 +96,7 @@ def mean_encode_panel(
     A key list is ``month_id`` followed by one or two of ``shop_id``, ``city``, ``item_id`` and
     ``item_category_id``.
     """
+    check_key_lists(key_lists)
     cities = shop_cities(read_input(spark, data_dir, "shops")).select(SHOP, CITY)
     items = read_input(spark, data_dir, "catalog_items").select(ITEM, CATEGORY)
     grid = Grid(read_units(spark, data_dir, settings), cities, items)

@@ -6,6 +6,17 @@ from pyspark.sql import SparkSession
 
 from tests import made_up
 
+# The tests run thousands of jobs on a few rows each, so fixed costs decide how long they take.
+MANY_TINY_JOBS = {
+    "spark.buffer.pageSize": "1m",
+    "spark.python.sql.dataFrameDebugging.enabled": False,
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": 10,
+    "spark.sql.codegen.cache.maxEntries": 2000,
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": 1000,
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": 10,
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -14,10 +25,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "4g")
-        # The tests run the same plans many times, so keep their generated code.
-        .config("spark.sql.codegen.cache.maxEntries", "5000")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=MANY_TINY_JOBS)
         # Far from UTC, so that a job that shifts timestamps without a zone is caught.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .getOrCreate()

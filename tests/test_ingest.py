@@ -136,8 +136,8 @@ def test_random_catalog_lines_parse_as_by_hand(spark, tmp_path):
 def test_requests_get_the_first_outcome_that_applies(spark):
     rows = [(name, text) for name, texts in PAYLOADS.items() for text in texts]
     requests = spark.createDataFrame(rows, "expected string, payload string")
-    judged = classify_requests(requests, DEFAULTS.features).collect()
-    assert [(row.payload, row.outcome) for row in judged if row.outcome != row.expected] == []
+    found = classify_requests(requests, DEFAULTS.features).collect()
+    assert [(row.payload, row.outcome) for row in found if row.outcome != row.expected] == []
 
 
 NARROWEST = [
