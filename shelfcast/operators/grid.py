@@ -87,9 +87,9 @@ class Grid:
         months = self.sales.groupBy(MONTH).agg((sides[0] * sides[1]).alias("rows"))
         rows = months.agg(F.sum("rows")).first()[0] or 1
         cores = self.sales.sparkSession.sparkContext.defaultParallelism
-        worthwhile = min(cores, math.ceil(rows / MIN_BUCKET_ROWS))
+        in_whole_waves = cores * math.ceil(rows / MAX_BUCKET_ROWS / cores)
         # Spark plans a single partition differently; with two, small inputs run the usual plan.
-        return max(math.ceil(rows / MAX_BUCKET_ROWS), worthwhile, 2)
+        return max(min(in_whole_waves, math.ceil(rows / MIN_BUCKET_ROWS)), 2)
 
     def by_item(self, rows: DataFrame) -> DataFrame:
         """Send rows to their item's bucket. Groupings and joins that include it need no shuffle.

@@ -38,6 +38,11 @@ WORKED_EXAMPLE = {
 }
 
 
+def use_small_buckets(monkeypatch, rows):
+    monkeypatch.setattr(grid, "MIN_BUCKET_ROWS", rows)
+    monkeypatch.setattr(grid, "MAX_BUCKET_ROWS", rows)
+
+
 def test_example_worked_out_by_hand(spark, tmp_path):
     table = features.feature_table(spark, write_inputs(tmp_path, **WORKED_EXAMPLE))
     rows = {row[:3]: row[3:] for row in table.collect()}
@@ -72,7 +77,7 @@ def test_no_feature_sees_its_own_or_a_later_month(spark, awkward_dir, tmp_path):
 
 
 def test_other_offsets_and_many_buckets(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(grid, "MAX_BUCKET_ROWS", 400)
+    use_small_buckets(monkeypatch, 400)
     rows = read_features(spark, awkward_dir, Settings(lag_offsets=(2, 1, 12)))
     lagged = features_sql.lagged_panel(preparation_sql.MAJOR_CATEGORIES_BY_LENGTH, (2, 1, 12))
     assert_same_rows(rows, run_sql(awkward_dir, features_sql.feature_table(lagged)))
@@ -100,7 +105,7 @@ def executed_plan(frame):
 )
 def test_same_rows_without_broadcasts(spark, awkward_dir, monkeypatch, job, sql):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
-    monkeypatch.setattr(grid, "MAX_BUCKET_ROWS", 1500)
+    use_small_buckets(monkeypatch, 1500)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     try:
         assert_same_rows(job(spark, awkward_dir), run_sql(awkward_dir, sql))
@@ -109,7 +114,7 @@ def test_same_rows_without_broadcasts(spark, awkward_dir, monkeypatch, job, sql)
 
 
 def test_grid_rows_are_never_shuffled(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(grid, "MAX_BUCKET_ROWS", 1500)
+    use_small_buckets(monkeypatch, 1500)
     plan = executed_plan(read_features(spark, awkward_dir, DEFAULTS, DEFAULTS.labelled_months))
     lines = plan.splitlines()
     shuffles = [number for number, line in enumerate(lines) if "- Exchange " in line]
@@ -173,7 +178,7 @@ def test_unfit_key_lists_are_refused(spark, awkward_dir, keys):
 
 
 def test_very_many_buckets_do_not_make_as_many_files(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(grid, "MAX_BUCKET_ROWS", 400)
+    use_small_buckets(monkeypatch, 400)
     monkeypatch.setattr(grid, "MAX_FILES_PER_MONTH", 5)
     rows = panel.monthly_panel(spark, awkward_dir)
     assert len(rows.inputFiles()) == rows.select("month_id").distinct().count()
