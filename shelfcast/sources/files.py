@@ -44,12 +44,6 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(path))
 
-    def last_match(self, pattern: str) -> Location | None:
-        """The file in this folder that matches a glob pattern and sorts last, if any matches."""
-        system, path = (self / pattern).on_hadoop()
-        matches = system.globStatus(path)
-        return self / matches[-1].getPath().getName() if matches else None
-
     def read_json(self) -> Any:
         system, path = self.on_hadoop()
         stream = system.open(path)
@@ -77,7 +71,8 @@ class Location:
     def on_hadoop(self) -> tuple[Any, Any]:
         """The JVM's file system and path objects."""
         context = self.spark.sparkContext
-        path = context._jvm.org.apache.hadoop.fs.Path(self.path)
+        # Naming the class in full takes one call to the JVM, instead of one for each package.
+        path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(context._jsc.hadoopConfiguration()), path
 
 
@@ -103,9 +98,21 @@ class Journal:
 
     def latest(self) -> tuple[int, dict]:
         """The newest entry and its number; ``(0, {})`` before the first."""
-        newest = self.folder.last_match("*.json")
-        return (int(newest.name.removesuffix(".json")), newest.read_json()) if newest else (0, {})
+        # Entries are numbered without holes, so a few probes find the last of any number of them.
+        present, absent = 0, 1
+        while self._entry(absent).exists():
+            present, absent = absent, 2 * absent
+        while absent - present > 1:
+            middle = (present + absent) // 2
+            if self._entry(middle).exists():
+                present = middle
+            else:
+                absent = middle
+        return present, self._entry(present).read_json() if present else {}
 
     def add(self, number: int, entry: dict) -> None:
         """Write entry ``number``. Fails if another job has written it in the meantime."""
-        (self.folder / f"{number:010d}.json").create_json(entry)
+        self._entry(number).create_json(entry)
+
+    def _entry(self, number: int) -> Location:
+        return self.folder / f"{number:010d}.json"

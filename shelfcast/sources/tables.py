@@ -7,7 +7,8 @@ keeps its files, because nothing is overwritten. A table takes one writer at a t
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from posixpath import basename
 from typing import NamedTuple
@@ -20,6 +21,9 @@ from shelfcast.sources.scratch import empty_frame, shared_folder
 
 _FORMAT_OPTIONS = {"parquet": {}, "csv": {"header": True}}
 
+# Once appends have spread a partition over more folders than this, the small ones are combined.
+MAX_FOLDERS = 16
+
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> Location:
     """Where a job stores its results: ``out_dir``, or a new folder in the shared one."""
@@ -27,10 +31,14 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> Location:
 
 
 class Delivery(NamedTuple):
-    """Names a change, so that a table can ignore it the second time. A source's numbers rise."""
+    """Names a change, so that a table can ignore it the second time. A source's numbers rise.
+
+    ``notes`` are stored in the same step as the rows, for the next run to read.
+    """
 
     source: str
     number: int = 0
+    notes: Mapping | None = None
 
 
 @dataclass(frozen=True)
@@ -49,12 +57,7 @@ class Table:
         _, state = self._journal.latest()
         if not state:
             raise FileNotFoundError(f"no table has been written to {self.location.path}")
-        spark, schema = self.location.spark, StructType.fromJson(state["schema"])
-        if not state["folders"]:
-            return empty_frame(spark, schema)
-        paths = [(self.location / folder).path for folder in state["folders"]]
-        options = {"basePath": self.location.path, **_FORMAT_OPTIONS[self.file_format]}
-        return spark.read.load(paths, self.file_format, schema, **options).select(*schema.names)
+        return self._read(state["folders"], state)
 
     def folders(self) -> list[str]:
         """The paths that hold the table's files now, for tools that read them directly."""
@@ -69,24 +72,46 @@ class Table:
         """The last number applied from each source."""
         return self._journal.latest()[1].get("deliveries", {})
 
+    def notes(self) -> dict:
+        """Those of the last delivery that had any."""
+        return self._journal.latest()[1].get("notes") or {}
+
     def has_applied(self, delivery: Delivery | None) -> bool:
         return bool(delivery) and self.deliveries().get(delivery.source, -1) >= delivery.number
 
-    def replace(self, rows: DataFrame) -> Table:
+    def replace(self, rows: DataFrame, delivery: Delivery | None = None) -> Table:
         """Make ``rows`` the whole table."""
-        return self._commit(rows, None, lambda partition, written: False)
-
-    def append(self, rows: DataFrame, delivery: Delivery | None = None) -> Table:
-        return self._commit(rows, delivery, lambda partition, written: True)
+        return self.prepare_replacement(rows, delivery)()
+
+    def prepare_replacement(
+        self, rows: DataFrame, delivery: Delivery | None = None
+    ) -> Callable[[], Table]:
+        """Write ``rows`` now, and make them the whole table when the result is called."""
+        return self._write(rows, delivery, lambda folder, written: False)
+
+    def append(
+        self,
+        rows: DataFrame,
+        delivery: Delivery | None = None,
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> Table:
+        """Add ``rows``. When small folders are combined, ``merge`` may condense their rows."""
+        self._write(rows, delivery, lambda folder, written: True)()
+        _, state = self._journal.latest()
+        if small := self._small_folders(state["folders"]):
+            keys = [self.partition_by] if self.partition_by else []
+            combined = merge(self._read(small, state)).hint("rebalance", *keys)
+            self._write(combined, None, lambda folder, written: folder not in small)()
+        return self
 
     def replace_partitions(
         self, rows: DataFrame, values: Iterable = (), delivery: Delivery | None = None
     ) -> Table:
         """Replace the partitions that ``rows`` fall into, and those in ``values`` even if empty."""
         emptied = {f"{self.partition_by}={value}" for value in values}
-        return self._commit(
-            rows, delivery, lambda partition, written: partition not in written | emptied
-        )
+        return self._write(
+            rows, delivery, lambda folder, written: basename(folder) not in written | emptied
+        )()
 
     def unused_folders(self) -> list[str]:
         """Paths of replaced or abandoned data, for a retention job to expire while no job runs."""
@@ -102,11 +127,35 @@ class Table:
         partitions = [name for name in (self.location / write).names() if "=" in name]
         return [f"{write}/{name}" for name in partitions] if self.partition_by else [write]
 
-    def _commit(
+    def _read(self, folders: list[str], state: dict) -> DataFrame:
+        spark, schema = self.location.spark, StructType.fromJson(state["schema"])
+        if not folders:
+            return empty_frame(spark, schema)
+        paths = [(self.location / folder).path for folder in folders]
+        options = {"basePath": self.location.path, **_FORMAT_OPTIONS[self.file_format]}
+        quoted = ("`{}`".format(name.replace("`", "``")) for name in schema.names)
+        return spark.read.load(paths, self.file_format, schema, **options).select(*quoted)
+
+    def _small_folders(self, folders: list[str]) -> list[str]:
+        """In crowded partitions, all folders but the old ones that outweigh everything after them.
+
+        A row is thus rewritten only when its folder at least doubles.
+        """
+        by_partition, small = defaultdict(list), []
+        for folder in folders:
+            by_partition[folder.partition("/")[2]].append(folder)
+        for crowd in (own for own in by_partition.values() if len(own) > MAX_FOLDERS):
+            sizes = [(self.location / folder).size() for folder in crowd]
+            outweighed = (n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :]))
+            small += crowd[next(outweighed, len(crowd)) :]
+        return small
+
+    def _write(
         self, rows: DataFrame, delivery: Delivery | None, stays: Callable[[str, set[str]], bool]
-    ) -> Table:
+    ) -> Callable[[], Table]:
+        """Write the rows' files, and return the step that makes them part of the table."""
         if self.has_applied(delivery):
-            return self
+            return lambda: self
         number, state = self._journal.latest()
         target = self.location.new_child(f"write={number + 1:06d}")
         options = _FORMAT_OPTIONS[self.file_format]
@@ -114,11 +163,17 @@ class Table:
 
         added = self._folders_of(target.name)
         written = {basename(folder) for folder in added}
-        kept = [folder for folder in state.get("folders", []) if stays(basename(folder), written)]
+        kept = [folder for folder in state.get("folders", []) if stays(folder, written)]
         schema = rows.schema
         if kept and StructType.fromJson(state["schema"]).simpleString() != schema.simpleString():
             raise ValueError(f"the new rows' columns differ from those of {self.location.path}")
-        deliveries = state.get("deliveries", {}) | dict([delivery] if delivery else [])
-        entry = {"schema": schema.jsonValue(), "folders": kept + added, "deliveries": deliveries}
-        self._journal.add(number + 1, entry)
-        return self
+        entry = state | {"schema": schema.jsonValue(), "folders": kept + added}
+        if delivery:
+            entry["deliveries"] = state.get("deliveries", {}) | {delivery.source: delivery.number}
+            entry["notes"] = delivery.notes or state.get("notes")
+
+        def commit() -> Table:
+            self._journal.add(number + 1, entry)
+            return self
+
+        return commit
