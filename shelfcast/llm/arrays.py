@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 
 BLOCK_BYTES = 4 << 20
 # What a row counts towards a block besides its text, so that blocks of empty texts end too.
@@ -20,12 +21,12 @@ _SCRAMBLE = np.uint64(0xBF58476D1CE4E5B9)
 
 
 def text_blocks(
-    batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES
+    batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES, column: str = "text"
 ) -> Iterator[pa.RecordBatch]:
-    """Regroup rows into blocks that end with the first ``text`` to reach ``block_bytes``."""
+    """Regroup rows into blocks that end with the first text to reach ``block_bytes``."""
     held, room = [], block_bytes
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).to_numpy()
+        sizes = pc.binary_length(batch[column]).to_numpy()
         bounds, start = bounds_of(sizes + _ROW_BYTES), 0
         while start < len(batch):
             stop = min(np.searchsorted(bounds, bounds[start] + room), len(batch))
@@ -49,6 +50,22 @@ def as_lists(bounds: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def as_rows(matrix: np.ndarray) -> pa.ListArray:
+    return as_lists(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
+def pack(numbers: np.ndarray) -> bytes:
+    """Non-negative integers, compressed one byte plane after the other."""
+    narrow = numbers.astype(np.min_scalar_type(int(numbers.max(initial=0))))
+    planes = narrow.view(np.uint8).reshape(-1, narrow.itemsize).T
+    return bytes([narrow.itemsize]) + zstandard.compress(planes.tobytes(), 1)
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
+    return np.frombuffer(planes.T.tobytes(), f"u{packed[0]}")
+
+
 def run_starts(ordered: np.ndarray) -> np.ndarray:
     """Marks each value that differs from the one before it."""
     marks = np.ones(len(ordered), bool)

@@ -82,7 +82,7 @@ def chain_scores(runs: Sequence[Run], seed_words: int) -> tuple[list[float], lis
     """
     source_ends = sorted({run.source_at + run.reach for run in runs})
     ended = PrefixMaxima(len(source_ends), floor=(float("-inf"), -1))
-    waiting = sorted(((run.at + run.reach, number) for number, run in enumerate(runs)), reverse=True)
+    waiting = sorted((run.at + run.reach, number) for number, run in enumerate(runs))[::-1]
     scores, previous = [], []
     for run in runs:
         while waiting[-1][0] < run.at:

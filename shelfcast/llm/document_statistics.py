@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shelfcast.llm.arrays import (
-    as_lists,
+    as_rows,
     distinct,
     run_starts,
     split_words,
@@ -51,10 +51,9 @@ def document_statistics(docs: DataFrame) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes = np.array([_character_class(chr(code)) for code in range(1 << 16)], np.uint8)
         for block in text_blocks(batches):
-            texts = zip(block["text"].to_pylist(), split_words(block["text"]).by_text(), strict=True)
-            values = np.concatenate([_statistics(text, words, classes) for text, words in texts])
-            bounds = np.arange(len(block) + 1) * len(STATISTICS)
-            yield pa.record_batch({"doc_id": block["doc_id"], "statistics": as_lists(bounds, values)})
+            texts = zip(block["text"], split_words(block["text"]).by_text(), strict=True)
+            values = np.array([_statistics(text.as_py(), words, classes) for text, words in texts])
+            yield pa.record_batch({"doc_id": block["doc_id"], "statistics": as_rows(values)})
 
     return id_and_text(docs).mapInArrow(describe, "doc_id long, statistics array<double>")
 

@@ -134,7 +134,7 @@ def _regions(nodes: list[Node], measures: dict[int, Measures]) -> tuple[list[int
         path.append(nodes[path[-1]].parent)
     threshold = min(measures[number].density for number in path)
     for number in path:
-        if nodes[number].tag in ("article", "main") or nodes[number].attributes.get("role") == "main":
+        if {nodes[number].tag, nodes[number].attributes.get("role")} & {"article", "main"}:
             return [number], threshold
 
     above = set(path[1:])
@@ -198,7 +198,7 @@ def _outside_furniture(nodes: list[Node]) -> Iterator[int]:
 def _wrappers(nodes: list[Node]) -> set[int]:
     """Elements that hold the article whatever they are called, such as a form around the page.
 
-    These are the ones around ``main``, and those around an ``h1`` that have most of the page's text.
+    These are the ones around ``main``, and those around an ``h1`` that have most of the text.
     """
     chars_before = [0]
     for node in nodes:

@@ -49,8 +49,8 @@ def fit_shared_accuracies(
     """One accuracy per labeler, with a given share of positive rows.
 
     This suits labelers that vote one way or abstain, whose votes cannot reveal that share. They are
-    fitted at even odds, so that a vote which nobody seconds or opposes leaves its labeler's accuracy
-    as it is. No labeler is taken to be worse than chance.
+    fitted at even odds, so that a vote which nobody seconds or opposes leaves its labeler's
+    accuracy as it is. No labeler is taken to be worse than chance.
     """
     model = LabelModel(0.5, np.full((votes.shape[1], 2), _FIRST_ACCURACY))
     for _ in range(max_rounds):
@@ -74,7 +74,7 @@ def fit_class_accuracies(
     This suits rules that each know one kind of fault: passing such a rule says little, while
     failing it says much. Rows with more than one vote against are the first guess at the negative
     class. No rule is taken to vote against more than ``max_false_alarms`` of the positive rows, or
-    a common fault could pass for a class of good rows. A rule worse than chance carries no evidence.
+    a common fault could pass for a class of good rows. A rule worse than chance is ignored.
     """
     positive = np.where((votes < 0).sum(1) > 1, 0.0, 1.0)
     for _ in range(max_rounds):

@@ -1,4 +1,4 @@
-"""Scoring texts with an n-gram model smoothed by deleted interpolation (Jelinek and Mercer, 1980)."""
+"""Scoring texts with n-grams mixed by deleted interpolation (Jelinek and Mercer, 1980)."""
 
 from __future__ import annotations
 
@@ -26,7 +26,9 @@ from shelfcast.llm.workspace import Workspace
 
 # Contexts are bucketed by the binary logarithm of their count; the last bucket takes all above.
 _COUNT_BUCKETS = 24
-_SCORES = "doc_id long, trained boolean, n_tokens long, n_known long, base_score double, score double"
+_SCORES = (
+    "doc_id long, trained boolean, n_tokens long, n_known long, base_score double, score double"
+)
 
 
 class Corpus(NamedTuple):
@@ -53,7 +55,8 @@ def score_documents(
     maximum-likelihood estimates of every order up to ``order``. The weights depend on the longest
     context seen in training and on how often it was seen. To learn them, ``deleted_share`` of the
     training documents are predicted from the counts of the others, and expectation-maximisation
-    runs until the mean log-likelihood gains less than ``tolerance``. Scores use all training counts.
+    runs until the mean log-likelihood gains less than ``tolerance``. The scores then use the counts
+    of all training documents.
 
     Returns per row ``doc_id``, whether it was ``trained`` on, ``n_tokens``, the ``n_known`` of them
     that occur in training, ``train_tokens``, the text's log10 probability as ``score``, and as
@@ -138,15 +141,17 @@ def _estimates(
     return buckets, estimates
 
 
-def _deleted_events(blocks: DataFrame, replies: DataFrame, retained: Corpus, order: int) -> DataFrame:
+def _deleted_events(
+    blocks: DataFrame, replies: DataFrame, retained: Corpus, order: int
+) -> DataFrame:
     """The deleted documents' tokens as the retained ones predict them, equal ones counted."""
     names = [f"p{k}" for k in range(order + 1)]
 
     def events(block: dict, answers: pa.Table) -> pa.Table:
         buckets, estimates = _estimates(Tokens.of(block), answers, "retained", retained, order)
         table = pa.table([buckets, *estimates], ["bucket", *names])
-        counted = table.group_by(table.column_names, use_threads=False).aggregate([([], "count_all")])
-        return counted.rename_columns({"count_all": "n"})
+        equal = table.group_by(table.column_names, use_threads=False)
+        return equal.aggregate([([], "count_all")]).rename_columns({"count_all": "n"})
 
     schema = ", ".join(["bucket int", *(f"{name} double" for name in names), "n long"])
     deleted = blocks.where(F.col("role") == DELETED)

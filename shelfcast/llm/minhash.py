@@ -77,7 +77,8 @@ class MinHasher:
             others = one + 1 + np.flatnonzero(labels[one + 1 :] != labels[one])
             others = others[(buckets[others] == buckets[one]).any(axis=1)]
             agreement = (signatures[others] == signatures[one]).sum(axis=1)
-            others = overlaps.similar(one, others[agreement >= self.least_agreement], self.threshold)
+            others = others[agreement >= self.least_agreement]
+            others = overlaps.similar(one, others, self.threshold)
             if len(others):
                 merged = np.append(labels[others], labels[one])
                 labels[np.isin(labels, merged)] = merged.min()

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import as_lists, text_blocks
+from shelfcast.llm.arrays import as_rows, text_blocks
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.expressions import id_and_text
 from shelfcast.llm.minhash import MinHasher
@@ -26,6 +26,7 @@ from shelfcast.llm.workspace import Workspace
 
 # A document weighs its shingles plus this, which bounds the documents in a block as well.
 _DOCUMENT_WEIGHT = 1_000
+_SKETCHES = "doc_id long, n_shingles long, digest binary, buckets array<long>"
 _TILE = ["leader", "tile"]
 
 
@@ -93,17 +94,16 @@ def _sketch(texts: DataFrame, hasher: MinHasher) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             sets = hasher.shingle_sets(block["text"])
-            buckets = hasher.buckets(hasher.signatures(sets))
             yield pa.record_batch(
                 {
                     "doc_id": block["doc_id"],
                     "n_shingles": [len(shingles) for shingles in sets],
                     "digest": [xxhash.xxh3_128_digest(shingles) for shingles in sets],
-                    "buckets": as_lists(np.arange(len(sets) + 1) * buckets.shape[1], buckets.ravel()),
+                    "buckets": as_rows(hasher.buckets(hasher.signatures(sets))),
                 }
             )
 
-    return texts.mapInArrow(sketch, "doc_id long, n_shingles long, digest binary, buckets array<long>")
+    return texts.mapInArrow(sketch, _SKETCHES)
 
 
 def _copies(sketches: DataFrame) -> DataFrame:
@@ -135,7 +135,8 @@ def _with_leaders(rows: DataFrame, key: str) -> DataFrame:
 
 def _labelled(rows: DataFrame, stars: DataFrame) -> DataFrame:
     roots = stars.select(F.col("high").alias("doc_id"), "low")
-    return rows.join(roots, "doc_id", "left").withColumn("label", F.coalesce("low", "doc_id")).drop("low")
+    label = F.coalesce("low", "doc_id")
+    return rows.join(roots, "doc_id", "left").withColumn("label", label).drop("low")
 
 
 def _block(blocks: Column, draw: int = 0) -> Column:
@@ -151,7 +152,7 @@ def _overlapping_blocks(members: DataFrame, block_weight: int) -> DataFrame:
 
 
 def _remaining_tiles(members: DataFrame, block_weight: int) -> DataFrame:
-    """Tiles in which each member outside its neighbourhood's heaviest component meets all others."""
+    """Tiles in which each member outside the heaviest component, the bulk, meets all others."""
     weighed = with_group_values(
         members, ["leader", "label"], {"label_weight": F.sum("weight")}, spread_by="doc_id"
     )

@@ -16,11 +16,18 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import bounds_of, extend_hash, scramble, split_words, text_blocks
+from shelfcast.llm.arrays import (
+    bounds_of,
+    extend_hash,
+    pack,
+    scramble,
+    split_words,
+    text_blocks,
+    unpack,
+)
 from shelfcast.llm.skew import shuffle_partitions
 from shelfcast.llm.workspace import Workspace
 
@@ -37,18 +44,6 @@ _REQUESTS = "shard int, block long, role int, hashes binary, counts binary"
 _REPLIES = "block long, shard int, trained binary, retained binary, n_distinct long"
 
 
-def pack(numbers: np.ndarray) -> bytes:
-    """Non-negative integers, compressed one byte plane after the other."""
-    narrow = numbers.astype(np.min_scalar_type(int(numbers.max(initial=0))))
-    planes = narrow.view(np.uint8).reshape(-1, narrow.itemsize).T
-    return bytes([narrow.itemsize]) + zstandard.compress(planes.tobytes(), 1)
-
-
-def unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
-    return np.frombuffer(planes.T.tobytes(), f"u{packed[0]}")
-
-
 class Tokens(NamedTuple):
     """The hashed tokens of a block's texts, end to end, and where each text starts."""
 

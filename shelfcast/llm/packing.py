@@ -32,8 +32,8 @@ def pack_pieces(
     are packed once each, and an empty table gives an empty one.
 
     Full pieces are sequences already. The others are dealt by hash into partitions of about
-    ``partition_pieces``, and each is packed by best-fit decreasing. A partition that meets its lower
-    bound is optimal, and its pieces are ``certified``. Partitions with a gap keep their full
+    ``partition_pieces``, and each is packed by best-fit decreasing. A partition that meets its
+    lower bound is optimal, and its pieces are ``certified``. Partitions with a gap keep their full
     sequences and exchange the rest, which are dealt anew and repacked wherever that saves a
     sequence. This ends when an exchange saves none or only one partition is left. Only lengths are
     shuffled while packing.
@@ -42,10 +42,10 @@ def pack_pieces(
     row = unused_name(pieces, "row")
     with Workspace(pieces.sparkSession) as work:
         pieces = work.keep(pieces.withColumn(row, F.monotonically_increasing_id()), "pieces")
-        if not pieces.where(~F.coalesce(F.col("length").between(1, capacity), F.lit(False))).isEmpty():
+        if not pieces.where(~F.col("length").between(1, capacity).eqNullSafe(True)).isEmpty():
             raise ValueError(f"every piece must have a length from 1 to {capacity}")
         is_full = F.col("length") == capacity
-        alone = {"sequence_id": F.col(row), "offset": F.lit(0).cast("long"), "certified": F.lit(True)}
+        alone = dict(zip(_PLACE, (F.col(row), F.lit(0).cast("long"), F.lit(True)), strict=True))
 
         # Until it is packed, each piece is a sequence of its own.
         tiebreak = F.xxhash64("doc_id", "piece")
@@ -72,7 +72,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
         "sequence_id",
         F.col("pieces.doc_id").alias("doc_ids"),
         F.col("pieces.length").alias("lengths"),
-        F.aggregate("pieces.ids", F.lit(b""), lambda left, right: F.concat(left, right)).alias("ids"),
+        F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
     )
 
 

@@ -48,8 +48,8 @@ _PASSAGES = pa.schema(
 class Matching:
     """A passage has ``min_words`` or more, and at least ``min_identity`` of them need no edit.
 
-    A seed is a run of ``seed_words`` with the smallest hash among ``window`` consecutive ones. Equal
-    stretches of ``seed_words + window - 1`` words therefore always share a seed.
+    A seed is a run of ``seed_words`` with the smallest hash among ``window`` consecutive ones.
+    Equal stretches of ``seed_words + window - 1`` words therefore always share a seed.
     """
 
     min_words: int = 50
@@ -103,7 +103,7 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
 def _seeds(texts: DataFrame, matching: Matching) -> DataFrame:
     def seed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
-            found = [select_seeds(words, matching) for words in split_words(block["text"]).by_text()]
+            found = [select_seeds(own, matching) for own in split_words(block["text"]).by_text()]
             hashes, places = zip(*found, strict=True)
             yield pa.record_batch(
                 {
@@ -215,7 +215,7 @@ def _passage_rows(block: pa.RecordBatch, matching: Matching) -> Iterator[dict]:
         words, found = hashes.tolist(), set()
         for chain in doc["chains"]:
             source, offset = next(stretches).tolist(), chain["offset"]
-            runs = [Run(run["at"], run["source_at"] - offset, run["reach"]) for run in chain["runs"]]
+            runs = [Run(**run | {"source_at": run["source_at"] - offset}) for run in chain["runs"]]
             # Seeds can lie outside these texts only if an id has several texts.
             if runs[-1].reach >= min(len(words) - runs[-1].at, len(source) - runs[-1].source_at):
                 continue

@@ -21,7 +21,7 @@ from shelfcast.llm.expressions import id_and_text, let, replace_spans, running_t
 from shelfcast.llm.label_model import fit_logistic, fit_shared_accuracies
 from shelfcast.llm.pii_kinds import IMPERSONAL_CUES, KINDS, Kind
 
-# What can be observed of a span, and the vote that it casts. The last two only inform the classifier.
+# What can be seen of a span, and the vote that it casts. The last two only inform the classifier.
 SIGNALS = {
     "layout": 1,
     "checksum": 1,
@@ -52,7 +52,8 @@ class SpanClassifier:
         def is_personal(candidate: Column) -> Column:
             weights = F.from_json(F.lit(json.dumps(self.weights)), "array<array<double>>")
             present = candidate["signals"] + (1 << len(SIGNALS))
-            terms = F.transform(weights[candidate["kind"]], lambda w, bit: w * F.getbit(present, bit))
+            own = weights[candidate["kind"]]
+            terms = F.transform(own, lambda weight, bit: weight * F.getbit(present, bit))
             log_odds = F.aggregate(terms, F.lit(0.0), operator.add)
             return candidate["strict"] | (log_odds > 0)
 
@@ -150,7 +151,8 @@ def _proposals(text: Column, number: int, pattern: str) -> Column:
         def candidate(match: Column, place: Column) -> Column:
             before = F.right(gaps[place], F.lit(_CONTEXT_CHARS))
             after = F.left(gaps[place + 1], F.lit(1))
-            strict = F.lit(pattern == kind.strict) & (kind.valid(match) if kind.valid else F.lit(True))
+            is_strict = pattern == kind.strict
+            strict = kind.valid(match) if is_strict and kind.valid else F.lit(is_strict)
             return F.struct(
                 F.lit(number).alias("kind"),
                 (ends[place] - F.length(match)).alias("start"),
@@ -163,7 +165,7 @@ def _proposals(text: Column, number: int, pattern: str) -> Column:
 
     def locate(matches: Column) -> Column:
         def with_gaps(gaps: Column) -> Column:
-            steps = F.transform(matches, lambda match, place: F.length(gaps[place]) + F.length(match))
+            steps = F.transform(matches, lambda match, at: F.length(gaps[at]) + F.length(match))
             return let(running_totals(steps), lambda ends: describe(matches, gaps, ends))
 
         located = let(F.split(text, pattern), with_gaps)

@@ -23,16 +23,18 @@ def _any_of(words: str) -> str:
 GIVEN_NAMES = _any_of(
     "Alejandro Alexander Alice Amanda Ana Andrea Andreas Andrew Anna Anne Anthony Antonio Barbara "
     "Bob Brian Camille Carlos Carmen Carol Catherine Charles Christian Christopher Claire Claudia "
-    "Daniel David Diego Elena Elizabeth Emily Emma Eric Francisco François Frank George Hannah Hans "
-    "Helen Isabel Isabelle Jacques James Jane Javier Jean Jennifer Jessica John Jorge Jose Joseph "
-    "José Juan Julia Jürgen Karen Karl Kevin Klaus Laura Linda Lisa Louis Lucas Lucía Luis Lukas "
-    "Manuel Margaret Maria Marie Mark Martin Mary María Matthew Michael Michel Michelle Miguel "
-    "Monika Nancy Nathalie Nicolas Olivia Pablo Patricia Paul Pedro Peter Petra Philippe Pierre "
-    "Richard Robert Sabine Sandra Sarah Sofia Sophie Stefan Steven Susan Thomas Ursula William "
-    "Wolfgang"
+    "Daniel David Diego Elena Elizabeth Emily Emma Eric Francisco François Frank George Hannah "
+    "Hans Helen Isabel Isabelle Jacques James Jane Javier Jean Jennifer Jessica John Jorge Jose "
+    "Joseph José Juan Julia Jürgen Karen Karl Kevin Klaus Laura Linda Lisa Louis Lucas Lucía Luis "
+    "Lukas Manuel Margaret Maria Marie Mark Martin Mary María Matthew Michael Michel Michelle "
+    "Miguel Monika Nancy Nathalie Nicolas Olivia Pablo Patricia Paul Pedro Peter Petra Philippe "
+    "Pierre Richard Robert Sabine Sandra Sarah Sofia Sophie Stefan Steven Susan Thomas Ursula "
+    "William Wolfgang"
 )
 # Forms of address and greetings that stand before a name.
-TITLES = _any_of("Mr Mrs Ms Miss Dr Prof Herr Frau Mme Mlle Monsieur Madame Sr Sra Señor Señora Dear")
+TITLES = _any_of(
+    "Mr Mrs Ms Miss Dr Prof Herr Frau Mme Mlle Monsieur Madame Sr Sra Señor Señora Dear"
+)
 # Capitalised words that open a sentence before a name.
 OPENERS = _any_of("Ask By Call Contact Email From Hello Hi Meet Name Please Thanks The To With")
 # Words that make a capitalised phrase an institution, a place or a work.
@@ -149,11 +151,12 @@ KINDS = (
     Kind(
         "phone",
         trace="[0-9]",
-        cues=_any_of("call cell fax mobile móvil phone tel telefon telephone teléfono tél téléphone"),
+        cues=_any_of("call cell fax mobile móvil phone t[eé]l telefon t[eé]l[eé]phone teléfono"),
         strict=r"\+[0-9][ ().0-9-]+[0-9]",
         loose=(
             rf"(?<![\w+.-])(?:{_PHONE_GROUPS}"
-            r"|(?<![0-9)] )(?:0[0-9]{1,4}(?:[ /.-][0-9]{2,8}){1,4}|[0-9]{3} ?[0-9]{3} ?[0-9]{4}))(?!\w)"
+            r"|(?<![0-9)] )(?:0[0-9]{1,4}(?:[ /.-][0-9]{2,8}){1,4}"
+            r"|[0-9]{3} ?[0-9]{3} ?[0-9]{4}))(?!\w)"
         ),
         valid=is_phone_number,
         layout=rf"{_PHONE_GROUPS}|\+(?:[ ().-]{{0,2}}[0-9]){{9,15}}|0[1-9](?:[ .][0-9]{{2}}){{4}}",

@@ -1,4 +1,4 @@
-"""Document quality by kernel ridge regression on random Fourier features (Rahimi and Recht, 2007)."""
+"""Document quality by ridge regression on random Fourier features (Rahimi and Recht, 2007)."""
 
 from __future__ import annotations
 
@@ -128,7 +128,9 @@ def _matrix(statistics: pa.Array) -> np.ndarray:
     return statistics.flatten().to_numpy().reshape(-1, len(STATISTICS))
 
 
-def _ridge_scores(statistics: pa.Array, features: FourierFeatures, weights: np.ndarray) -> np.ndarray:
+def _ridge_scores(
+    statistics: pa.Array, features: FourierFeatures, weights: np.ndarray
+) -> np.ndarray:
     parts = np.array_split(_matrix(statistics), len(statistics) // _ROWS_AT_ONCE + 1)
     return np.concatenate([features(part) @ weights for part in parts])
 
@@ -176,4 +178,5 @@ def _held_out_scores(
 
     scored = examples.select(held_out("statistics", _fold()).alias("score"), "label")
     steps = scored.groupBy(F.floor(F.col("score") * _SCORE_STEPS))
-    return [row[1:] for row in sorted(steps.agg(F.avg("score"), F.avg("label"), F.count("*")).collect())]
+    means = steps.agg(F.avg("score"), F.avg("label"), F.count("*"))
+    return [row[1:] for row in sorted(means.collect())]

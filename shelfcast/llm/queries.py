@@ -80,7 +80,8 @@ def text_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     passages = find_repeated_passages(docs)
     summary = passages.groupBy("doc_id").agg(
-        F.count("*").alias("n_passages"), F.sort_array(F.collect_set("source_id")).alias("source_ids")
+        F.count("*").alias("n_passages"),
+        F.sort_array(F.collect_set("source_id")).alias("source_ids"),
     )
     cut = remove_passages(docs.withColumn("n_chars", F.length("text")), passages)
     removed = F.coalesce(F.col("n_chars") - F.length("text"), F.lit(0))

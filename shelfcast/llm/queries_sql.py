@@ -29,7 +29,8 @@ WORD_AND_REPEAT_COUNTS = rf"""
 WITH split AS (
     SELECT doc_id, coalesce(text, '') AS text, {_WORDS} AS words,
         list_filter(
-            string_split(coalesce(text, ''), chr(10)), lambda l: regexp_matches(l, '[^\x20\x09-\x0D]')
+            string_split(coalesce(text, ''), chr(10)),
+            lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')
         ) AS lines
     FROM documents
 ), windows AS (

@@ -54,7 +54,7 @@ def search_top_k(
     block against another, so neither side has to fit anywhere. Only ``k`` hits per query leave a
     tile, to be merged.
     """
-    queries, candidates = (rows.select("vec_id", "terms").dropna() for rows in (queries, candidates))
+    queries, candidates = (rows["vec_id", "terms"].dropna() for rows in (queries, candidates))
     query_blocks = max(math.ceil(queries.count() / tile_rows), 1)
     candidate_blocks = max(
         math.ceil(candidates.count() / tile_rows),
@@ -82,8 +82,8 @@ def search_top_k(
         .applyInArrow(search_tile, "query_id long, vec_id long, score long")
     )
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = hits.select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= k)
+    rank = F.row_number().over(best_first).alias("rank")
+    return hits.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
 
 
 class Postings(NamedTuple):
@@ -153,7 +153,7 @@ def _best_per_id(ids: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def _select(scores: np.ndarray, allowed: np.ndarray, k: int) -> np.ndarray:
-    """The ``k`` allowed places with the highest scores, the earliest among ties, without sorting."""
+    """The ``k`` allowed places with the highest scores, the earliest among ties."""
     if len(allowed) <= k:
         return allowed
     values = scores[allowed]

@@ -23,7 +23,10 @@ def words(seed: int, count: int) -> list[str]:
 def prose(seed: int, count: int) -> str:
     """Lines of sentences with function words."""
     chance = random.Random(seed)
-    mixed = [chance.choice(FUNCTION_WORDS) if chance.random() < 0.3 else w for w in words(seed, count)]
+    mixed = [
+        chance.choice(FUNCTION_WORDS) if chance.random() < 0.3 else word
+        for word in words(seed, count)
+    ]
     sentences = [" ".join(mixed[at : at + 9]).capitalize() + "." for at in range(0, count, 9)]
     return "\n".join(" ".join(sentences[at : at + 4]) for at in range(0, len(sentences), 4))
 

@@ -84,7 +84,7 @@ def test_an_absurd_character_reference_is_replaced():
 
 def test_odd_rows(spark):
     long = " ".join(words(5, 100_000))
-    rows = [(1, None, "x"), (2, "", "x"), (None, "<p>a", None), (None, "<p>a", None), (3, long, "x")]
+    rows = [(1, None, "x"), (2, "", "x"), *[(None, "<p>a", None)] * 2, (3, long, "x")]
     pages = spark.createDataFrame(rows, "page_id long, html string, text string")
     assert [row.text for row in extract_main_text(pages).collect()] == ["", "", "a", "a", long]
     assert extract_main_text(pages.limit(0)).count() == 0

@@ -40,7 +40,7 @@ def fewest_bins(lengths, capacity, bins=()):
     if not lengths:
         return len(bins)
     first, *rest = lengths
-    fitted = {tuple(sorted((*bins[:n], used + first, *bins[n + 1 :]))) for n, used in enumerate(bins)}
+    fitted = [(*bins[:n], used + first, *bins[n + 1 :]) for n, used in enumerate(bins)]
     options = [option for option in fitted if max(option) <= capacity] + [(*bins, first)]
     return min(fewest_bins(rest, capacity, option) for option in options)
 
@@ -70,8 +70,8 @@ def test_chunks_split_as_their_texts_do(texts):
     chunks = split_chunks(pa.array(["skipped", *texts]).slice(1))
     spelled = chunks.distinct.take(chunks.codes).to_pylist()
     for text, start, stop in zip(texts, chunks.bounds, chunks.bounds[1:]):
-        apart = [word for chunk in spelled[start:stop] for word in regex.findall(SPLIT_PATTERN, chunk)]
-        assert apart == regex.findall(SPLIT_PATTERN, text)
+        apart = [regex.findall(SPLIT_PATTERN, chunk) for chunk in spelled[start:stop]]
+        assert sum(apart, []) == regex.findall(SPLIT_PATTERN, text)
 
 
 def test_odd_documents_survive_cutting_packing_and_assembly(spark, ids_of):
@@ -114,7 +114,7 @@ def test_pieces_that_cannot_fit_and_other_tokenizers_are_refused(spark):
 
 def test_the_sample_packs_close_to_its_volume(spark, sample_dir, ids_of):
     placed = packing_plan(spark, sample_dir).collect()
-    ids = {doc_id: np.array(ids_of(text), "<u4") for doc_id, text in sample_texts(sample_dir).items()}
+    ids = {n: np.array(ids_of(text), "<u4") for n, text in sample_texts(sample_dir).items()}
     for row in placed:
         assert row.ids_crc32 == zlib.crc32(ids[row.doc_id][row.start : row.start + row.length])
     volume = sum(map(len, ids.values()))

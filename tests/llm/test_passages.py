@@ -41,7 +41,9 @@ def test_chain_scores_equal_those_from_all_pairs(matches):
 
 def test_a_passage_in_many_documents_stays_only_in_the_first(spark):
     passage, short = words(1, 50), words(2, 49)
-    texts = [[*words(100 + n, n), f"a{n}", *passage, f"b{n}", *words(300 + n, 20)] for n in range(90)]
+    texts = [
+        [*words(100 + n, n), f"a{n}", *passage, f"b{n}", *words(300 + n, 20)] for n in range(90)
+    ]
     texts += [[f"c{n}", *short, f"d{n}", *words(500 + n, 30)] for n in range(5)]
     cleaned, passages = cut(spark, texts)
     for n, row in by_id(cleaned).items():

@@ -11,6 +11,7 @@ from shelfcast.llm.label_model import fit_shared_accuracies
 from shelfcast.llm.pii import find_pii, fit_span_classifier, redact_pii
 from shelfcast.llm.queries import personal_data_spans, read_table
 from tests.llm.corpus import by_id, documents, prose, sample_texts
+from tests.planning import physical_plan
 
 
 def strict_spans(text):
@@ -51,8 +52,8 @@ def test_reliabilities_are_recovered_from_votes_alone():
 
 def test_strict_spans_equal_plain_regular_expressions(spark, classifier):
     chance = random.Random(1)
-    parts = ["a@b.c", "@", ".", "-", " ", "+", "_", "(1)", "0", "255", "256", "10.0.01.1", "😀", "\n"]
-    parts += ["4111 1111 1111 1111", "378282246310005", "+1 (202) 555-0143", "x", "é"]
+    parts = ["a@b.c", "@", ".", "-", " ", "+", "_", "(1)", "0", "255", "256", "10.0.01.1"]
+    parts += ["4111 1111 1111 1111", "378282246310005", "+1 (202) 555-0143", "x", "é", "😀", "\n"]
     texts = ["".join(chance.choices(parts, k=chance.randint(1, 14))) for _ in range(1_500)]
     texts += [None, "", "a@b.c_d@e.f", "1.2.3.999.4.5.6.7", " x 10.1.2.3" * 3_000]
     for doc_id, row in by_id(find_pii(documents(spark, texts), classifier)).items():
@@ -101,7 +102,7 @@ def test_an_empty_table_has_no_spans(spark):
 
 def test_the_sample_keeps_its_strict_spans_and_needs_no_python(spark, large_sample_dir):
     frame = personal_data_spans(spark, large_sample_dir)
-    assert not re.search("Python|Arrow|Exchange", frame._jdf.queryExecution().executedPlan().toString())
+    assert not re.search("Python|Arrow|Exchange", physical_plan(frame))
     rows = by_id(frame)
     for doc_id, text in sample_texts(large_sample_dir).items():
         row, strict = rows[doc_id], strict_spans(text)
@@ -109,4 +110,5 @@ def test_the_sample_keeps_its_strict_spans_and_needs_no_python(spark, large_samp
         assert row.base_sha256 == sha256(",".join(spelled).encode()).hexdigest()
         assert sum(row[1:5]) == len(strict) and set(spelled) <= set(row.spans.split(","))
         assert bool(row.spans) == bool(re.search(r"@|\d{4}|\d+(\.\d+){3}|token = ", text))
-        assert all("card:%d:%d" % card.span() in row.spans for card in re.finditer(r"\b\d{16}\b", text))
+        for card in re.finditer(r"\b\d{16}\b", text):
+            assert f"card:{card.start()}:{card.end()}" in row.spans

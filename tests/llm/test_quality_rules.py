@@ -8,6 +8,7 @@ from shelfcast.llm.label_model import fit_class_accuracies
 from shelfcast.llm.quality_rules import judge_by_rules, measure_documents
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import by_id, documents, junk, prose, run_sql
+from tests.planning import physical_plan
 
 
 def test_counts_worked_out_by_hand(spark):
@@ -44,7 +45,7 @@ def test_one_failed_rule_does_not_sink_good_prose(spark):
     judged = judge_by_rules(documents(spark, rows))
     found = by_id(judged)
     assert judged.count() == len(rows)
-    assert [found[n].quality_probability > 0.5 for n in range(200)] == [n % 5 > 0 for n in range(200)]
+    assert [n for n in range(200) if found[n].quality_probability <= 0.5] == list(range(0, 200, 5))
     assert found[200].failed_rules == ["repeated_lines"] and found[200].quality_probability > 0.9
     assert found[201].quality_probability == found[202].quality_probability == 0
     assert judge_by_rules(documents(spark, [])).count() == 0
@@ -58,7 +59,7 @@ def test_a_corpus_of_one_sort_is_not_split_in_two(spark):
 
 def test_measuring_needs_neither_python_nor_a_shuffle(spark, sample_dir):
     measured = measure_documents(queries.read_table(spark, sample_dir, "documents"))
-    assert not re.search("Python|Arrow|Exchange", measured._jdf.queryExecution().toString())
+    assert not re.search("Python|Arrow|Exchange", physical_plan(measured))
 
 
 def test_the_sample_agrees_with_sql_and_with_its_labels(spark, large_sample_dir):

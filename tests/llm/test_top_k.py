@@ -28,7 +28,7 @@ def test_sparse_rows_in_many_tiles_match_brute_force(spark):
 
 
 def test_odd_vectors(spark):
-    rows = [(0, [1.0, -0.001]), (0, [1.0, -0.001]), (1, None), (2, [None, 1.0]), (3, [math.nan, 1.0])]
+    rows = [*[(0, [1.0, -0.001])] * 2, (1, None), (2, [None, 1.0]), (3, [math.nan, 1.0])]
     rows += [(4, [-math.inf, 1.0]), (None, [9.0, 9.0]), (5, []), (6, [-1.0]), (7, [0.5, 1.0, 3.0])]
     rows += [(7, [0.5, 1.0, 3.0]), (8, [3e38, 0.0]), (9, [2.0**30, 0.0])]
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
