@@ -25,16 +25,18 @@ def load_csv_folder(
     """Store the five CSV inputs as typed tables and report, per column, what arrived.
 
     Every other batch job accepts ``out_dir`` as its input folder afterwards. A missing file, a
-    wrong header or a malformed record fails the job, and that table stays as it was.
+    wrong header or a malformed record fails the job. All five tables then stay as they were,
+    because none is switched over until all are written.
     """
     out = output_folder(spark, out_dir)
     tables = read_csv_folder(Location(spark, str(data_dir)), layout)
-
-    def store(name: str) -> DataFrame:
-        stored = Table(out / name).replace(tables[name]).read()
-        return count_values(stored).select(F.lit(name).alias("table_name"), "*")
-
-    return reduce(DataFrame.union, together(*(partial(store, name) for name in tables)))
+    writes = (partial(Table(out / name).prepare_replacement, rows) for name, rows in tables.items())
+    stored = [commit() for commit in together(*writes)]
+    reports = (
+        count_values(table.read()).select(F.lit(table.location.name).alias("table_name"), "*")
+        for table in stored
+    )
+    return reduce(DataFrame.union, reports)
 
 
 def ingest_sales_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

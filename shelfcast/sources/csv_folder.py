@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.errors import DataError
 from shelfcast.functions.numeric import nan_to_null
+from shelfcast.parallel import together
+from shelfcast.sources.csv_records import read_fields, toggles_quotes
 from shelfcast.sources.files import Location
 from shelfcast.sources.inputs import CORE_TABLES, SCHEMAS, conform, ddl
 
@@ -58,31 +61,26 @@ def read_csv_folder(folder: Location, layout: str = "tables") -> dict[str, DataF
     missing = [file.name for file in files.values() if not (folder / file.name).size()]
     if missing:
         raise DataError(f"missing or empty in {folder.path}: {', '.join(missing)}")
-    return {table: _read(folder / file.name, table, file.header) for table, file in files.items()}
+    reads = (partial(_read, folder / name, table, head) for table, (name, head) in files.items())
+    return dict(zip(files, together(*reads), strict=True))
 
 
 def _read(source: Location, table: str, header: str) -> DataFrame:
     columns = SCHEMAS[table]
     fields = {name: columns[_HEADER_SPELLINGS.get(name, name)] for name in header.split(",")}
-    doubles = {name: _double(name) for name, kind in fields.items() if kind == "double"}
-    schema = ddl(fields | dict.fromkeys(doubles, "string"))
-    reader = source.spark.read.schema(schema).options(**DIALECT, **_STRICT)
-    rows = reader.option("multiLine", _has_records_over_several_lines(source)).csv(source.path)
-    return conform(rows.withColumns(doubles).withColumnsRenamed(_HEADER_SPELLINGS), table, columns)
-
-
-def _double(name: str) -> Column:
-    """Tools spell NaN in several ways. The CSV reader knows one of them, and a cast all."""
+    if source.spark.read.text(source.path).filter(toggles_quotes(F.col("value"))).isEmpty():
+        # Tools spell NaN in several ways. The CSV reader knows one of them, and a cast all.
+        as_read = {name: "string" if kind == "double" else kind for name, kind in fields.items()}
+        rows = source.spark.read.schema(ddl(as_read)).options(**DIALECT, **_STRICT).csv(source.path)
+    else:
+        rows = read_fields(source, list(fields))
+    unparsed = [name for name, kind in rows.dtypes if kind != fields[name]]
+    numbers = {name: _number(name, fields[name]) for name in unparsed}
+    return conform(rows.withColumns(numbers).withColumnsRenamed(_HEADER_SPELLINGS), table, columns)
+
+
+def _number(name: str, kind: str) -> Column:
     text = F.col(name)
     failure = F.raise_error(F.concat(F.lit(f"{name} is not a number: "), text))
-    return nan_to_null(F.coalesce(text.try_cast("double"), F.when(text.isNotNull(), failure)))
-
-
-def _has_records_over_several_lines(source: Location) -> bool:
-    """Whether some line leaves a quote open.
-
-    Only such files need Spark's multi-line reader, which cannot split a file among tasks. This
-    scan can, and keeps a huge sales file from being parsed by a single task.
-    """
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return not source.spark.read.text(source.path).filter(quotes % 2 == 1).isEmpty()
+    number = F.coalesce(text.try_cast(kind), F.when(text.isNotNull(), failure))
+    return nan_to_null(number) if kind == "double" else number

@@ -11,12 +11,14 @@ from shelfcast.errors import DataError
 from shelfcast.operators.narrowing import fit_types, narrow
 from shelfcast.plans import ingest, panel
 from shelfcast.settings import DEFAULTS
+from shelfcast.sources.csv_records import read_fields
 from shelfcast.sources.files import Location
-from shelfcast.sources.inputs import read_input
+from shelfcast.sources.inputs import CORE_TABLES, read_input
 from shelfcast.sources.requests import classify_requests
 from shelfcast.sources.tables import Table
 from tests.comparing import assert_same_rows
 from tests.made_up import INF, NAN, PAYLOADS, SALES_LINES, numbered_lines, write_inputs
+from tests.planning import spark_settings
 
 EXPORT = {
     "sales_train.csv": (
@@ -64,6 +66,10 @@ def test_loaded_tables_feed_the_other_jobs(spark, tmp_path, out_dir):
         {"test.csv": "ID,shop_id,item_id\n0,two,7\n"},
         {"shops.csv": 'shop_name,shop_id\n"a"b",2\n'},
         {"shops.csv": 'shop_name,shop_id\n"open,2\nnext,3\n'},
+        {"shops.csv": 'shop_id,shop_name\n"two\nlines",2\n'},
+        {"shops.csv": 'shop_name,shop_id\n"two\nlines",2,3\n'},
+        {"shops.csv": 'shop_name,shop_id\n"two\nlines"x,2\n'},
+        {"shops.csv": 'shop_name,shop_id\n"two\nlines",2.5\n'},
     ],
 )
 def test_a_damaged_folder_fails_the_load(spark, tmp_path, damage):
@@ -72,6 +78,29 @@ def test_a_damaged_folder_fails_the_load(spark, tmp_path, damage):
         ingest.load_csv_folder(spark, folder, layout="export")
 
 
+def test_a_failed_load_leaves_all_five_tables_as_they_were(spark, tmp_path, out_dir):
+    ingest.load_csv_folder(spark, write_csv(tmp_path / "good", EXPORT), out_dir, layout="export")
+    tables = [Table(Location(spark, out_dir) / name) for name in CORE_TABLES]
+    before = [table.folders() for table in tables]
+    damaged = EXPORT | {"sales_train.csv": EXPORT["sales_train.csv"] + "cut,0\n"}
+    folder = write_csv(tmp_path / "bad", damaged)
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        ingest.load_csv_folder(spark, folder, out_dir, layout="export")
+    assert [table.folders() for table in tables] == before
+
+
+def test_a_file_with_quoted_line_breaks_is_read_in_many_splits(spark, tmp_path):
+    chance = random.Random(3)
+    names = ["".join(chance.choices('a😀 ,"\n\r\uffff', k=1 + n % 40)) for n in range(300)]
+    names[100] = "spans several splits\n" * 200
+    records = ['"{}",{}\r\n'.format(name.replace('"', '""'), n) for n, name in enumerate(names)]
+    folder = write_csv(tmp_path / "csv", {"shops.csv": "\ufeffname,id\r\n" + "".join(records)})
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        rows = read_fields(Location(spark, folder), ["name", "id"])
+    assert len(rows.inputFiles()) > 10
+    assert sorted((int(row.id), row.name) for row in rows.collect()) == list(enumerate(names))
+
+
 def test_sales_lines_are_stored_once_and_bad_ones_set_aside(spark, tmp_path, out_dir):
     folder = write_inputs(tmp_path, sales_csv_lines=numbered_lines(SALES_LINES))
     for _ in range(2):
