@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import clip, or_zero
+from shelfcast.operators.joins import MAX_SALTS, SALT
 
 Statistics = Callable[[Column], Mapping[str, Column]]
 
-# Quantile sketches place a value within 1/ACCURACY of the rows from its true position.
+# Estimated quantiles place a value within 1/ACCURACY of the rows from its true position.
 QUANTILE_ACCURACY = 5_000
 
 
@@ -96,25 +97,44 @@ def drift(rows: DataFrame, columns: Sequence[str], group: str, baseline: str) ->
     return summary.select("feature_name", group, *measures, shift.alias("mean_shift"))
 
 
-def quantiles(
-    rows: DataFrame,
-    columns: Sequence[str],
-    levels: Sequence[int],
-    out_of: int,
-    label: str,
-    by: Sequence[str] = (),
+def value_counts(
+    rows: DataFrame, columns: Sequence[str], label: str, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Approximate ``quantile_value`` at each ``level`` (such as 99 out of 100), without nulls."""
-    shares = F.lit([level / out_of for level in levels])
+    """How often each ``value`` occurs in each column, named under ``label``; not null or NaN."""
+    numbers = [F.col(name).cast("double") for name in columns]
+    values = rows.select(*by, F.posexplode(F.array(*numbers)).alias(label, "value"))
+    counted = values.dropna(subset="value").groupBy(*by, label, "value").count()
+    return counted.withColumn(label, F.lit(list(columns))[F.col(label)])
 
-    def statistics(value: Column) -> dict[str, Column]:
-        found = F.percentile_approx(value, shares, QUANTILE_ACCURACY)
-        return {"value_count": F.count(value), "found": found}
 
-    summary = per_column(rows, columns, statistics, label, by)
-    spread = summary.select("*", F.posexplode("found").alias("position", "quantile_value"))
-    level = F.lit(list(levels))[F.col("position")].alias("level")
-    return spread.select(*by, label, level, "value_count", "quantile_value")
+def quantiles(
+    counted: DataFrame, by: Sequence[str], levels: Sequence[int], out_of: int
+) -> DataFrame:
+    """Each group's approximate ``quantile_value`` at each ``level``, such as 99 out of 100.
+
+    ``counted`` has a ``value`` and its ``count``. A group's values are dealt into parts, and each
+    part is thinned to at most ``QUANTILE_ACCURACY`` values that carry the counts of those just
+    below them. Only these meet in one task, however many rows and tasks there were.
+    """
+    count = F.col("count")
+
+    def with_positions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        group = Window.partitionBy(*keys)
+        so_far = group.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        below, total = F.sum(count).over(so_far) - count, F.sum(count).over(group)
+        return rows.withColumns({"below": below, "value_count": total})
+
+    def falls_here(level: Column) -> Column:
+        position = F.greatest(F.ceil(F.col("value_count") * level / out_of), F.lit(1))
+        return position.between(F.col("below") + 1, F.col("below") + count)
+
+    parts = counted.withColumn(SALT, F.pmod(F.hash(*counted.columns), F.lit(MAX_SALTS)))
+    step = F.floor(F.col("below") / F.col("value_count") * QUANTILE_ACCURACY)
+    steps = with_positions(parts, [*by, SALT]).groupBy(*by, SALT, step)
+    thinned = steps.agg(F.max("value").alias("value"), F.sum(count).alias("count"))
+    level = F.explode(F.filter(F.lit(list(levels)), falls_here)).alias("level")
+    found = with_positions(thinned, by).withColumnRenamed("value", "quantile_value")
+    return found.select(*by, level, "value_count", "quantile_value")
 
 
 def first_rows_sideways(

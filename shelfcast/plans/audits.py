@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.columns import CATEGORY, ITEM
-from shelfcast.functions.numeric import nan_to_null
 from shelfcast.operators import audits
 from shelfcast.operators.cleaning import KEPT, clean, cleaning_outcome, merge_shops
 from shelfcast.operators.joins import broadcast_if_few
-from shelfcast.operators.profiling import quantiles
+from shelfcast.operators.profiling import quantiles, value_counts
 from shelfcast.plans.reading import read_clean_sales, read_units
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.inputs import Inputs, read_input, read_loaded_sales
@@ -86,13 +85,10 @@ def approx_outlier_quantiles(
     spark: SparkSession, data_dir: str, per_mille: Sequence[int] = (10, 500, 900, 990, 999)
 ) -> DataFrame:
     """Estimate the quantiles of raw prices and quantities per category, to check the bounds."""
-    sales = read_input(spark, data_dir, "daily_sales")
+    sales = read_input(spark, data_dir, "daily_sales").withColumnRenamed("item_cnt", "item_cnt_day")
     items = read_input(spark, data_dir, "catalog_items").select(ITEM, CATEGORY)
-    # A catalog too large to broadcast is shuffled, and adaptive execution splits a hot item.
-    values = sales.join(broadcast_if_few(items, items.count()), ITEM, "left").select(
-        CATEGORY,
-        nan_to_null(F.col("item_price")).alias("item_price"),
-        nan_to_null(F.col("item_cnt")).alias("item_cnt_day"),
-    )
-    found = quantiles(values, values.columns[1:], per_mille, 1000, "measure_name", [CATEGORY])
+    # However much an item sells, it comes to the join with one row for each distinct value.
+    counted = value_counts(sales, ["item_price", "item_cnt_day"], "measure_name", [ITEM])
+    described = counted.join(broadcast_if_few(items, items.count()), ITEM, "left")
+    found = quantiles(described, [CATEGORY, "measure_name"], per_mille, 1000)
     return found.withColumnRenamed("level", "per_mille")

@@ -50,8 +50,8 @@ def approx_feature_quantiles(
 ) -> DataFrame:
     """Estimate each numeric feature's percentiles in the training months, to choose caps."""
     train = read_features(spark, data_dir, settings, settings.train_months)
-    percentiles = range(1, 100)
-    found = profiling.quantiles(train, settings.numeric_features, percentiles, 100, "feature_name")
+    counted = profiling.value_counts(train, settings.numeric_features, "feature_name")
+    found = profiling.quantiles(counted, ["feature_name"], range(1, 100), 100)
     return found.withColumnRenamed("level", "percentile_no")
 
 

@@ -4,10 +4,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.operators import joins, profiling
 from shelfcast.operators.demand import estimated_grid_sizes, grid_sizes
-from shelfcast.operators.profiling import quantiles
+from shelfcast.operators.profiling import quantiles, value_counts
 from shelfcast.plans import audits, insights, insights_sql, panel, panel_sql
 from tests.comparing import run_sql
+from tests.planning import physical_plan, spark_settings
 
 
 def assert_rank(values, found, share, slack):
@@ -61,12 +63,30 @@ def test_quantiles_of_many_values_merged_from_many_tasks(spark):
         F.randn(1).alias("signed"), F.greatest(F.randn(2) - 1, F.lit(0.0)).alias("mostly_zero")
     )
     values = {name: np.sort(column) for name, column in rows.toArrow().to_pydict().items()}
-    found = quantiles(rows, rows.columns, range(1, 1000), 1000, "name").collect()
+    counted = value_counts(rows, rows.columns, "name")
+    found = quantiles(counted, ["name"], range(1, 1000), 1000).collect()
     assert len(found) == 2 * 999
     for row in found:
         assert_rank(values[row.name], row.quantile_value, row.level / 1000, 0.0005)
 
 
+def test_thinned_parts_keep_the_promised_accuracy(spark, monkeypatch):
+    monkeypatch.setattr(profiling, "QUANTILE_ACCURACY", 50)
+    rows = spark.range(200_000).select(F.round(F.exp(F.randn(1)), 4).alias("skewed"))
+    values = np.sort(rows.toArrow()["skewed"])
+    counted = value_counts(rows, ["skewed"], "name")
+    for row in quantiles(counted, ["name"], range(101), 100).collect():
+        assert_rank(values, row.quantile_value, row.level / 100, 1 / 50)
+
+
+def test_raw_sales_are_counted_before_any_shuffle(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(audits.approx_outlier_quantiles(spark, awkward_dir))
+    above_sales = plan[: plan.index("FileScan")]
+    assert "Broadcast" not in plan and "partial_count" in above_sales.rpartition("Exchange")[2]
+
+
 def test_grid_estimates_of_few_rows(spark, awkward_dir):
     exact = {row["month_id"]: row for row in run_sql(awkward_dir, panel_sql.GRID_SIZES).to_pylist()}
     estimates = panel.approx_grid_sizes(spark, awkward_dir).collect()
