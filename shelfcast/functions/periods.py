@@ -26,7 +26,6 @@ def running_month(moment: Column | str, first_year: int) -> Column:
     return (F.year(moment) - first_year) * 12 + F.month(moment) - 1
 
 
-def microseconds(moment: Column) -> Column:
-    """A time without a zone as a number that rises with it, whatever the session's zone."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_diff("MICROSECOND", epoch, moment.cast("timestamp_ntz"))
+def moment(text: str) -> Column:
+    """A date or time without a zone, as a constant that filters can carry into the scan."""
+    return F.lit(text).cast("timestamp_ntz")

@@ -20,7 +20,6 @@ from shelfcast.parallel import together
 from shelfcast.settings import Settings
 from shelfcast.sources.files import Location
 from shelfcast.sources.scratch import stage
-from shelfcast.sources.tables import Table
 
 # Each lagged measure in terms of the joined lag tables, for an offset of k months. The shop counts
 # are null for a month in which the shop itself sold nothing: it then has no cell to look back at,
@@ -35,6 +34,9 @@ _LAG_EXPRESSIONS = {
 # Stands for "no city" while rows are joined by city. Real codes start at 0.
 _NO_CITY = -1
 
+_BY_ITEM = ("totals", "items")
+_LOOKUPS = ("shops", "shop_lags", "category_lags")
+
 
 @dataclass(frozen=True)
 class SalesHistory:
@@ -95,17 +97,28 @@ class SalesHistory:
         )
         return cls(grid, totals, shops, *lookups, frozenset(months), offsets)
 
-    def stored(self, folder: Location) -> SalesHistory:
-        """The same history read from tables in ``folder``, for answering many small lookups."""
-        by_item = ("totals", "items")
-        names = (*by_item, "shops", "shop_lags", "category_lags")
+    def save(self, folder: Location) -> None:
+        """Write the history into a new folder, for answering many small lookups."""
+
+        def write(name: str) -> None:
+            getattr(self, name).write.parquet((folder / name).path)
 
-        def store(name: str) -> DataFrame:
-            rows = Table(folder / name).replace(getattr(self, name)).read()
-            return rows if name in by_item else broadcast_if_few(rows, rows.count())
+        together(*(partial(write, name) for name in (*_BY_ITEM, *_LOOKUPS)))
+        shape = {"months": sorted(self.months), "offsets": self.offsets}
+        (folder / "history.json").create_json(shape | {"buckets": self.grid.bucket_count})
 
-        frames = together(*(partial(store, name) for name in names))
-        return replace(self, **dict(zip(names, frames, strict=True)))
+    @classmethod
+    def load(cls, folder: Location) -> SalesHistory:
+        def read(name: str) -> DataFrame:
+            rows = folder.spark.read.parquet((folder / name).path)
+            return rows if name in _BY_ITEM else broadcast_if_few(rows, rows.count())
+
+        saved, names = (folder / "history.json").read_json(), (*_BY_ITEM, *_LOOKUPS)
+        frames = dict(zip(names, together(*(partial(read, name) for name in names)), strict=True))
+        grid = Grid(frames["totals"], frames["shops"], frames["items"])
+        grid.bucket_count = saved["buckets"]
+        months, offsets = frozenset(saved["months"]), tuple(saved["offsets"])
+        return cls(grid, months=months, offsets=offsets, **frames)
 
     def of_items(self, items: DataFrame) -> SalesHistory:
         """The part of the history that rows about the given ``item_id`` values need."""

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.columns import PAIR_ID
 from shelfcast.operators.cleaning import merge_shops
 from shelfcast.operators.features import FeatureBuilder, finish_features
+from shelfcast.operators.history import SalesHistory
 from shelfcast.settings import DEFAULTS, Settings
+from shelfcast.sources.files import Journal, Location
 from shelfcast.sources.inputs import Inputs, Listings, read_input, stream_input
 from shelfcast.sources.scratch import staged
 from shelfcast.sources.tables import Delivery, Table, output_folder
@@ -19,12 +21,16 @@ def stream_pair_features(
     data_dir: str,
     out_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    refresh: bool = False,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Append the forecast month's features of each arriving pair, from stored history."""
+    """Append the forecast month's features of each arriving pair, from stored history.
+
+    The history is built from the sales and lists on the first start, and again only on ``refresh``
+    or with other settings. Pairs that were answered before keep their rows.
+    """
     out, month = output_folder(spark, out_dir), settings.forecast_month
-    inputs = Inputs(read_input(spark, data_dir, "daily_sales"), Listings.read(spark, data_dir))
-    history = FeatureBuilder.from_inputs(inputs, settings, [month]).history.stored(out / "history")
+    history = _stored_history(out / "history", data_dir, settings, refresh)
     features = Table(out / "pair_features")
 
     def store(batch: DataFrame, delivery: Delivery) -> None:
@@ -35,3 +41,17 @@ def stream_pair_features(
     arriving = stream_input(spark, data_dir, "forecast_pairs", files_per_batch)
     drain(merge_shops(arriving, settings), features, store)
     return features.read()
+
+
+def _stored_history(
+    folder: Location, data_dir: str, settings: Settings, refresh: bool
+) -> SalesHistory:
+    spark, journal = folder.spark, Journal(folder / "_journal")
+    number, saved = journal.latest()
+    if refresh or saved.get("settings") != repr(settings):
+        inputs = Inputs(read_input(spark, data_dir, "daily_sales"), Listings.read(spark, data_dir))
+        target = folder.new_child("history")
+        FeatureBuilder.from_inputs(inputs, settings, [settings.forecast_month]).history.save(target)
+        saved = {"folder": target.name, "settings": repr(settings)}
+        journal.add(number + 1, saved)
+    return SalesHistory.load(folder / saved["folder"])

@@ -69,23 +69,25 @@ def stream_first_sale_month(
     """Track each listed item's first and last month of sales, correcting both for late rows.
 
     Unlisted items are tracked too, so that one that joins the catalog later has its history.
+    A batch appends one row for each of its items; an item's rows are merged on reading.
     """
-    spans = Table(output_folder(spark, out_dir) / "item_spans", upserts.ITEM_GROUP)
-    merged = [
-        F.min(FIRST_SALE).alias(FIRST_SALE),
-        F.max("last_sell_month").alias("last_sell_month"),
-        F.sum("sale_rows").alias("sale_rows"),
-    ]
+    spans = Table(output_folder(spark, out_dir) / "item_spans")
+
+    def merge(parts: DataFrame) -> DataFrame:
+        return parts.groupBy(ITEM).agg(
+            F.min(FIRST_SALE).alias(FIRST_SALE),
+            F.max("last_sell_month").alias("last_sell_month"),
+            F.sum("sale_rows").alias("sale_rows"),
+        )
 
     def store(batch: DataFrame, delivery: Delivery) -> None:
-        changes = upserts.with_item_group(batch.groupBy(ITEM).agg(*merged))
-        upserts.upsert(spans, changes, [ITEM, upserts.ITEM_GROUP], merged, delivery)
+        spans.append(merge(batch), delivery, merge)
 
     sales = clean(stream_input(spark, data_dir, "daily_sales", files_per_batch), settings)
     span = {FIRST_SALE: F.col(MONTH), "last_sell_month": F.col(MONTH), "sale_rows": F.lit(1)}
     drain(sales.withColumns(span).select(ITEM, *span), spans, store)
     items = read_input(spark, data_dir, "catalog_items")
-    return items.join(spans.read(), ITEM).select(ITEM, CATEGORY, *span)
+    return items.join(merge(spans.read()), ITEM).select(ITEM, CATEGORY, *span)
 
 
 def stream_item_month_means(
