@@ -28,11 +28,10 @@ from shelfcast.functions.periods import month_of_year
 from shelfcast.operators.cleaning import clean, merge_shops
 from shelfcast.operators.dimensions import Dimensions, first_sales
 from shelfcast.operators.history import SalesHistory
-from shelfcast.operators.totals import monthly_totals
+from shelfcast.operators.totals import monthly_totals, stage_closed_months
 from shelfcast.parallel import together
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.inputs import Inputs
-from shelfcast.sources.scratch import stage
 
 _MEASURED_IN_UNITS = (UNITS, ITEM_MEAN, ITEM_CITY_MEAN, SHOP_CATEGORY_MEAN)
 
@@ -80,9 +79,9 @@ class FeatureBuilder:
         cls, inputs: Inputs, settings: Settings = DEFAULTS, months: Collection[int] | None = None
     ) -> FeatureBuilder:
         """Clean and total the raw sales, reading them once. ``months`` defaults to all."""
-        sales = clean(inputs.sales, settings).filter(F.col(MONTH) < settings.forecast_month)
+        sales = clean(inputs.sales, settings)
         totals, dimensions = together(
-            lambda: stage(monthly_totals(sales), "totals"),
+            lambda: stage_closed_months(monthly_totals(sales), settings.forecast_month),
             lambda: Dimensions.prepare(inputs.listings, settings),
         )
         return cls.from_totals(totals, dimensions, inputs.pairs, settings, months)

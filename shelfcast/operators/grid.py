@@ -9,16 +9,16 @@ of the same bucket. However much an item sells, it holds at most one row per mon
 from __future__ import annotations
 
 import math
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.columns import ITEM, MONTH, SHOP, UNITS, mean_name
+from shelfcast.columns import ITEM, MONTH, PAIR_ID, SHOP, UNITS, mean_name
 from shelfcast.functions.numeric import or_zero
 from shelfcast.functions.periods import in_months
-from shelfcast.operators.joins import as_lookup, broadcast_if_few, fan_out
+from shelfcast.operators.joins import as_lookup, broadcast_if_few, fan_out, look_up
 from shelfcast.operators.lags import lag_column, lag_table
 from shelfcast.parallel import together
 from shelfcast.sources.scratch import stage
@@ -177,15 +177,61 @@ class Grid:
             )
         return cells
 
+    def series_lags(
+        self,
+        series: Mapping[str, Sequence[str]],
+        offsets: Collection[int],
+        pairs: DataFrame,
+        pair_month: int,
+    ) -> DataFrame:
+        """Every cell, and ``pairs`` as rows of ``pair_month``, with their series' earlier means.
+
+        ``series`` gives the keys for each name, and the lags are called ``<name>_lag_<offset>``.
+        A lag is 0 where a key is null or the series had no cells in that month.
+        """
+        names = [lag_column(name, offset) for name in series for offset in offsets]
+
+        def lags_of(name: str, keys: Sequence[str]) -> DataFrame:
+            months = range(pair_month + 1)
+            lags = lag_table(self.sold_means(keys), ["mean_units"], keys, offsets, months)
+            lags = lags.toDF(*(column.replace("mean_units", name) for column in lags.columns))
+            return self.by_item(stage(lags, "lags")) if ITEM in keys else as_lookup(lags, "lags")
+
+        tables = [lags_of(name, keys) for name, keys in series.items()]
+
+        def with_lags(rows: DataFrame) -> DataFrame:
+            for keys, lags in zip(series.values(), tables, strict=True):
+                others = [MONTH, *(key for key in keys if key != ITEM)]
+                if ITEM in keys:
+                    rows = attach(rows, lags, *others)
+                else:
+                    rows = rows.join(lags, others, "left")
+            return rows.fillna(0, subset=names).drop(BUCKET)
+
+        def describe(keys: DataFrame) -> DataFrame:
+            if self._shop_attributes is not None:
+                keys = keys.join(self._shop_attributes, SHOP, "left")
+            rows = self.by_item(keys.withColumn(MONTH, F.lit(pair_month)))
+            return with_lags(self._with_item_attributes(rows))
+
+        future = look_up(pairs, [ITEM, SHOP], PAIR_ID, describe)
+        return with_lags(self._bare_cells()).unionByName(future, allowMissingColumns=True)
+
     def _filled(
         self, values: DataFrame, names: Sequence[str], months: Collection[int] | None = None
     ) -> DataFrame:
+        cells = attach(self._bare_cells(months), values, MONTH, SHOP)
+        return cells.fillna(0, subset=list(names)).drop(BUCKET)
+
+    def _bare_cells(self, months: Collection[int] | None = None) -> DataFrame:
         sales = self.sales if months is None else self.sales.filter(in_months(months))
         items = self.by_item(sales).select(MONTH, ITEM, BUCKET).distinct()
-        if self._item_attributes is not None:
-            items = attach(items, self.by_item(self._item_attributes))
-        cells = attach(self.expand(items, self.shops, [MONTH]), values, MONTH, SHOP)
-        return cells.fillna(0, subset=list(names)).drop(BUCKET)
+        return self.expand(self._with_item_attributes(items), self.shops, [MONTH])
+
+    def _with_item_attributes(self, rows: DataFrame) -> DataFrame:
+        if self._item_attributes is None:
+            return rows
+        return attach(rows, self.by_item(self._item_attributes))
 
     def _split(self, keys: Sequence[str]) -> tuple[list[str], list[str]]:
         shop_columns = [SHOP] if self._shop_attributes is None else self._shop_attributes.columns

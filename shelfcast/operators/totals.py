@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.columns import ITEM, MONTH, PRICE, SALE_ROWS, SHOP, UNITS
+from shelfcast.columns import CELL_KEY, ITEM, MONTH, PRICE, SALE_ROWS, SHOP, UNITS
+from shelfcast.sources.scratch import stage
 
 
 def monthly_totals(sales: DataFrame, series: Sequence[str] = (SHOP, ITEM)) -> DataFrame:
@@ -17,3 +19,20 @@ def monthly_totals(sales: DataFrame, series: Sequence[str] = (SHOP, ITEM)) -> Da
         F.avg("item_price").alias(PRICE),
         F.count("*").alias(SALE_ROWS),
     )
+
+
+def combine_totals(totals: DataFrame, more: DataFrame) -> DataFrame:
+    """The monthly totals of two sets of sales together, from those of each."""
+    rows = F.sum(SALE_ROWS)
+    price = F.sum(F.col(PRICE) * F.col(SALE_ROWS)) / rows
+    cells = totals.unionByName(more).groupBy(*CELL_KEY)
+    return cells.agg(F.sum(UNITS).alias(UNITS), price.alias(PRICE), rows.alias(SALE_ROWS))
+
+
+def stage_closed_months(totals: DataFrame, forecast_month: int) -> DataFrame:
+    """Stage the totals and keep those before the forecast month, with a warning if others exist."""
+    totals, is_closed = stage(totals, "totals"), F.col(MONTH) < forecast_month
+    if not totals.filter(~is_closed).isEmpty():
+        message = "sales from month %d on are left out; raise forecast_month to use them"
+        logging.getLogger(__name__).warning(message, forecast_month)
+    return totals.filter(is_closed)

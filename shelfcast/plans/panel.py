@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +14,9 @@ from shelfcast.operators import demand
 from shelfcast.operators.cleaning import merge_shops
 from shelfcast.operators.dimensions import shop_cities
 from shelfcast.operators.grid import Grid, check_key_lists
+from shelfcast.operators.joins import as_lookup
 from shelfcast.operators.lags import add_lags, lag_column
-from shelfcast.operators.totals import monthly_totals
+from shelfcast.operators.totals import monthly_totals, stage_closed_months
 from shelfcast.plans.reading import read_clean_sales, read_totals, read_units
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.inputs import read_input
@@ -24,6 +25,7 @@ from shelfcast.sources.tables import Table, output_folder
 
 _USUAL_KEY_LISTS = ((MONTH, SHOP), (MONTH, CATEGORY), (MONTH, CATEGORY, CITY))
 _SHORT_NAMES = {UNITS: "units", c.PRICE: "price", c.SALE_ROWS: "rows"}
+_KEY_NAMES = {SHOP: "shop", CITY: "city", ITEM: "item", CATEGORY: "category"}
 
 
 def monthly_sales(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -35,8 +37,8 @@ def monthly_panel(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store every cell of the grid, zeros included, followed by the pairs to forecast."""
-    closed = F.col(MONTH) < settings.forecast_month
-    grid = Grid(stage(read_totals(spark, data_dir, settings).filter(closed), "totals"))
+    totals = read_totals(spark, data_dir, settings)
+    grid = Grid(stage_closed_months(totals, settings.forecast_month))
     pairs = merge_shops(read_input(spark, data_dir, "forecast_pairs"), settings)
     future = pairs.withColumn(MONTH, F.lit(settings.forecast_month))
     panel = grid.cells(MEASURES).unionByName(future, allowMissingColumns=True)
@@ -62,8 +64,7 @@ def item_month_means(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Average each item's monthly units over all active shops, zeros included."""
-    sales = read_clean_sales(spark, data_dir, settings)
-    return Grid(sales.withColumnRenamed("item_cnt", UNITS)).means([ITEM])
+    return Grid(read_units(spark, data_dir, settings)).means([ITEM])
 
 
 def item_city_month_means(
@@ -115,10 +116,10 @@ def period_lags(
     """Put a monthly measure beside its values some months earlier, or 0 where there is none.
 
     Series of a shop and an item cover the whole grid; series of just shops or just items cover the
-    months in which they sold.
+    months in which they sold. For series by city or category, see ``attribute_series_lags``.
     """
-    if measure not in _SHORT_NAMES:
-        raise ValueError(f"measure must be one of {list(_SHORT_NAMES)}")
+    _require_among([measure], _SHORT_NAMES)
+    _require_among(series, (SHOP, ITEM))
     totals = monthly_totals(read_clean_sales(spark, data_dir, settings), series)
     totals = totals.select(MONTH, *series, measure)
     if set(series) == {SHOP, ITEM}:
@@ -127,3 +128,37 @@ def period_lags(
         lagged = add_lags(totals, measure, series, offsets)
     names = {lag_column(measure, k): lag_column(_SHORT_NAMES[measure], k) for k in offsets}
     return lagged.select(*totals.columns, *names).withColumnsRenamed(names)
+
+
+def attribute_series_lags(
+    spark: SparkSession,
+    data_dir: str,
+    measure: str = UNITS,
+    series: Sequence[Sequence[str]] = ((SHOP, CATEGORY), (ITEM, CITY)),
+    offsets: Sequence[int] = (1, 2, 3, 12),
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Give each panel row the earlier means of its groups, so new items and shops have a history.
+
+    A series is keyed by some of ``shop_id``, ``city``, ``item_id`` and ``item_category_id``. Its
+    value in a month is the mean measure of its cells, zeros included, whether or not the row's own
+    pair was among them.
+    """
+    _require_among([measure], _SHORT_NAMES)
+    _require_among([key for keys in series for key in keys], _KEY_NAMES)
+    named = {"_".join(_KEY_NAMES[key] for key in keys): list(keys) for keys in series}
+    totals = read_totals(spark, data_dir, settings).select(*CELL_KEY, F.col(measure).alias(UNITS))
+    grid = Grid(
+        stage_closed_months(totals, settings.forecast_month),
+        as_lookup(shop_cities(read_input(spark, data_dir, "shops")).select(SHOP, CITY), "shops"),
+        read_input(spark, data_dir, "catalog_items").select(ITEM, CATEGORY),
+    )
+    pairs = merge_shops(read_input(spark, data_dir, "forecast_pairs"), settings)
+    lagged = grid.series_lags(named, offsets, pairs, settings.forecast_month)
+    lags = [lag_column(name, offset) for name in named for offset in offsets]
+    return lagged.select(*c.ROW_KEY, CATEGORY, CITY, *lags)
+
+
+def _require_among(names: Sequence[str], allowed: Collection[str]) -> None:
+    if unknown := [name for name in names if name not in allowed]:
+        raise ValueError(f"{', '.join(unknown)} must be one of {list(allowed)}")

@@ -89,3 +89,30 @@ SELECT month_id, shop_id, item_id, item_cnt_month,
        {_earlier("item_cnt_month", "shop_id, item_id", 12)} AS units_lag_12
 FROM ({GRID})
 """
+
+_SERIES = {"shop_category": ("shop_id", "item_category_id"), "item_city": ("item_id", "city")}
+_SERIES_LAGS = {
+    f"{name}_lag_{offset}": (offset, ", ".join(keys))
+    for name, keys in _SERIES.items()
+    for offset in (1, 2, 3, 12)
+}
+_SERIES_JOINS = "\n".join(
+    f"""
+    LEFT JOIN (
+        SELECT month_id + {offset} AS month_id, {keys}, avg(item_cnt_month) AS {lag}
+        FROM described GROUP BY ALL
+    ) USING (month_id, {keys})
+    """
+    for lag, (offset, keys) in _SERIES_LAGS.items()
+)
+
+ATTRIBUTE_SERIES_LAGS = f"""
+WITH described AS MATERIALIZED (
+    FROM ({MONTHLY_PANEL})
+    LEFT JOIN (SELECT item_id, item_category_id FROM catalog_items) USING (item_id)
+    LEFT JOIN ({SHOP_CITIES}) USING (shop_id)
+)
+SELECT month_id, shop_id, item_id, id, item_category_id, city,
+       {", ".join(f"coalesce({lag}, 0) AS {lag}" for lag in _SERIES_LAGS)}
+FROM described {_SERIES_JOINS}
+"""
