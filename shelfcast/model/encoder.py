@@ -24,9 +24,6 @@ INDEX_COLUMNS = {
     "month": "month_index",
 }
 
-# Trees keep statistics per node and category. An index with more values is split like a number.
-MAX_CATEGORIES = 4_096
-
 # Stands in for a missing number: an age that no item can have, and otherwise "sold nothing".
 _MISSING = {"passed_month": -1}
 
@@ -63,8 +60,8 @@ class FeatureEncoder:
 
     @property
     def category_counts(self) -> dict[str, int]:
-        """The slots that trees treat as categorical, and how many indexes each can hold."""
-        return {name: size + 1 for name, size in self.sizes.items() if 0 < size < MAX_CATEGORIES}
+        """How many indexes each of the five categorical slots can hold."""
+        return {name: size + 1 for name, size in self.sizes.items()}
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the five index columns and the vector. No row is dropped, whatever it lacks."""

@@ -6,44 +6,60 @@ error of a forecast of ten units is far larger than that of a forecast of almost
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import PREDICTION, UNITS
 from shelfcast.functions.numeric import clip
-from shelfcast.operators.joins import broadcast_if_few
 from shelfcast.operators.profiling import QUANTILE_ACCURACY
+from shelfcast.sources.scratch import stage
 
 # From the cap downwards, each band holds predictions half as large; the last takes all the rest.
 BANDS = 9
 
-# A band with fewer held-out rows than this says too little, and gets the whole range.
-MIN_BAND_ROWS = 30
-
 
 def add_intervals(
     forecasts: DataFrame, held_out: DataFrame, coverage: float, cap: float
 ) -> DataFrame:
     """Add ``low_units`` and ``high_units``, which should hold about ``coverage`` of the outcomes.
 
-    Both frames have predictions within [0, cap], and ``held_out`` has the label as well.
+    Both frames have predictions within [0, cap], and ``held_out`` has the label as well. Of a
+    band's n errors, given as ``calibration_rows``, the range takes the k-th smallest and the k-th
+    largest, where k is ``(n + 1) * (1 - coverage) / 2`` rounded down. Where k is 0, no observed
+    error can promise the coverage, and the range is all of [0, cap].
     """
     if not 0 < coverage < 1:
         raise ValueError("coverage must lie strictly between 0 and 1")
-    prediction, tails = F.col(PREDICTION), [(1 - coverage) / 2, (1 + coverage) / 2]
-    quantiles = F.percentile_approx(F.col(UNITS) - prediction, tails, QUANTILE_ACCURACY)
-    errors = F.when(F.count("*") >= MIN_BAND_ROWS, quantiles).alias("errors")
-    bands = held_out.groupBy(_band(cap).alias("band")).agg(errors)
-
-    banded = forecasts.withColumn("band", _band(cap))
-    low, high = (clip(prediction + F.col("errors")[side], cap) for side in (0, 1))
-    return banded.join(broadcast_if_few(bands, BANDS), "band", "left").select(
-        *forecasts.columns,
-        F.least(F.coalesce(low, F.lit(0.0)), prediction).alias("low_units"),
-        F.greatest(F.coalesce(high, F.lit(cap)), prediction).alias("high_units"),
+    prediction, band = F.col(PREDICTION), _band(cap).alias("band")
+    errors = stage(held_out.select(band, (F.col(UNITS) - prediction).alias("error")), "errors")
+    sizes = dict(errors.groupBy("band").count().collect())
+    ranges = [_error_range(number, sizes.get(number, 0), coverage, cap) for number in range(BANDS)]
+    found = errors.agg(F.count("*"), *ranges).first()[1:]
+
+    def of_band(values: list) -> Column:
+        return F.lit(values)[_band(cap).cast("int")]
+
+    low, high = (clip(prediction + of_band(list(side)), cap) for side in zip(*found, strict=True))
+    return forecasts.withColumns(
+        {
+            "low_units": F.least(low, prediction),
+            "high_units": F.greatest(high, prediction),
+            "calibration_rows": of_band([sizes.get(n, 0) for n in range(BANDS)]).cast("bigint"),
+        }
     )
 
 
+def _error_range(band: int, size: int, coverage: float, cap: float) -> Column:
+    rank = math.floor(round((size + 1) * (1 - coverage) / 2, 9))
+    if not rank:
+        return F.lit([-float(cap), float(cap)])
+    shares = [(rank - 0.5) / size, (size - rank + 0.5) / size]
+    own = F.when(F.col("band") == band, F.col("error"))
+    return F.percentile_approx(own, shares, QUANTILE_ACCURACY)
+
+
 def _band(cap: float) -> Column:
     smallest = cap / 2 ** (BANDS - 1)
     return F.floor(F.log2(cap / F.greatest(F.col(PREDICTION), F.lit(smallest))))

@@ -7,10 +7,9 @@ import pyarrow as pa
 import pytest
 
 from shelfcast import Boosting
-from shelfcast.columns import UNITS
+from shelfcast.columns import CATEGORICAL_FEATURES, UNITS
 from shelfcast.errors import DataError
-from shelfcast.model import encoder
-from shelfcast.model.boosting import stopping_rounds, trial_budgets
+from shelfcast.model.boosting import TrainingSet, stopping_rounds, trial_budgets
 from shelfcast.model.evaluation import evaluate
 from shelfcast.model.intervals import add_intervals
 from shelfcast.model.registry import PRODUCTION, STAGING, ModelRegistry
@@ -96,11 +95,20 @@ def test_marks_move_only_on_promotion(spark, fit, out_dir):
         registry.promote(3)
 
 
-def test_too_many_categories_are_split_like_numbers(study, fit, monkeypatch):
-    monkeypatch.setattr(encoder, "MAX_CATEGORIES", 20)
-    assert "shop_id" not in fit.train.encoder.category_counts
-    model = fit.train.fit(replace(SMALL, max_rounds=1, max_bins=8)).model
-    assert np.isfinite(rmse_by_hand(model, study.validation))
+def test_all_five_slots_stay_categorical_with_thousands_of_shops(spark):
+    values = dict.fromkeys(DEFAULTS.features, "0")
+    values |= {"shop_id": "id % 5000", "city": "int(NULL)", UNITS: "double(id % 2 * 10)"}
+    rows = spark.range(10_000, numPartitions=2).selectExpr(
+        *(f"{value} AS {name}" for name, value in values.items())
+    )
+    train = TrainingSet.prepare(rows, DEFAULTS.features)
+    slots = train.encoder.transform(rows).schema["features"].metadata["ml_attr"]["attrs"]
+    assert [slot["name"] for slot in slots["nominal"]] == list(CATEGORICAL_FEATURES)
+    # Only a split by sets of shops can tell even from odd ids in one step.
+    stump = replace(SMALL, max_rounds=1, max_leaves=2, row_fraction=1, feature_fraction=1)
+    assert rmse_by_hand(train.fit(stump).model, rows) == 0
+    with pytest.raises(DataError, match="more training rows than shop_id"):
+        TrainingSet.prepare(rows.limit(10), DEFAULTS.features)
 
 
 def test_empty_sets_fail_before_any_tree_is_grown(study, fit):
@@ -124,3 +132,10 @@ def test_intervals_cover_new_outcomes_at_every_level(spark):
         assert covered.mean() == pytest.approx(0.8, abs=0.02)
     never_seen = ranged.query("prediction > 10")
     assert set(zip(never_seen.low_units, never_seen.high_units, strict=True)) == {(0, 20)}
+
+
+@pytest.mark.parametrize(("coverage", "expected"), [(0.5, (4, 10)), (0.8, (3, 11)), (0.9, (0, 20))])
+def test_a_thin_band_gives_what_its_rows_can_promise(spark, coverage, expected):
+    held_out = spark.range(3, 12).selectExpr("7d AS prediction", f"double(id) AS {UNITS}")
+    [ranged] = add_intervals(held_out.limit(1), held_out, coverage, 20).collect()
+    assert (ranged.low_units, ranged.high_units, ranged.calibration_rows) == (*expected, 9)
