@@ -1,5 +1,5 @@
 """Monthly demand forecasting for a retail chain, on Spark."""
 
-from shelfcast.settings import QUICK_BOOSTING, Boosting, Settings
+from shelfcast.settings import FULL_BOOSTING, QUICK_BOOSTING, Boosting, Settings
 
-__all__ = ["QUICK_BOOSTING", "Boosting", "Settings"]
+__all__ = ["FULL_BOOSTING", "QUICK_BOOSTING", "Boosting", "Settings"]

@@ -27,14 +27,15 @@ from shelfcast.plans import (
     maintenance,
     panel,
     preparation,
+    scoring,
     training,
 )
-from shelfcast.settings import DEFAULTS, QUICK_BOOSTING, Boosting
+from shelfcast.settings import DEFAULTS, FULL_BOOSTING, QUICK_BOOSTING
 from shelfcast.streaming import pairs, requests, sales
 
 _JOB_MODULES = (
     *(ingest, audits, preparation, panel, features, insights, maintenance),
-    *(baselines, training, experiments, forecasting, sales, pairs, requests),
+    *(baselines, training, experiments, forecasting, scoring, sales, pairs, requests),
 )
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -97,7 +98,7 @@ def _job_arguments(job: Callable[..., DataFrame], options: dict) -> dict:
     """Turn ``--config`` and ``--quick`` into the job's ``settings`` and ``boosting``."""
     path = options.pop("config", None)
     config = tomllib.loads(path.read_text(encoding="utf-8")) if path else {}
-    budget = QUICK_BOOSTING if options.pop("quick", False) else Boosting()
+    budget = QUICK_BOOSTING if options.pop("quick", False) else FULL_BOOSTING
     settings = config.pop("settings", {})
     if "shop_aliases" in settings:
         settings["shop_aliases"] = {int(old): new for old, new in settings["shop_aliases"].items()}

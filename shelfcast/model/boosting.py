@@ -75,12 +75,18 @@ class Fit:
 
     Attributes:
         valid_curve: The validation RMSE up to the stopping round; empty without patience.
+        stopped: The model at the stopping round, with the trees after the best one.
     """
 
     model: DemandModel
     boosting: Boosting
     train: TrainingSet
     valid_curve: Sequence[float] = ()
+    stopped: DemandModel | None = None
+
+    def train_curve(self) -> list[float]:
+        """The training RMSE up to the stopping round, from one more pass over the rows."""
+        return (self.stopped or self.model).error_curve(self.train.rows)
 
     @property
     def figures(self) -> dict[str, int]:
@@ -114,6 +120,9 @@ class TrainingSet:
         )
         if not row_count:
             raise DataError("there are no rows to train on")
+        for name, count in encoder.category_counts.items():
+            if count > row_count:
+                raise DataError(f"Spark's trees need more training rows than {name} has values")
         return cls(rows, encoder, row_count, label_mean, last_month)
 
     def fit(self, boosting: Boosting, valid: DataFrame | None = None) -> Fit:
@@ -124,13 +133,14 @@ class TrainingSet:
         shared_folder(self.rows.sparkSession)
         if boosting.patience is None:
             return Fit(self._grow(boosting), boosting, self)
-        for rounds in trial_budgets(boosting.max_rounds, boosting.patience):
+        budgets = trial_budgets(boosting.max_rounds, boosting.patience)
+        for rounds in budgets if boosting.trial_fits else budgets[-1:]:
             model = self._grow(replace(boosting, max_rounds=rounds))
             curve = model.error_curve(valid)
             best, last = stopping_rounds(curve, boosting.patience)
             if last - best >= boosting.patience:
                 break
-        return Fit(model.first_rounds(best), boosting, self, curve[:last])
+        return Fit(model.first_rounds(best), boosting, self, curve[:last], model.first_rounds(last))
 
     def _grow(self, boosting: Boosting) -> DemandModel:
         learner = GBTRegressor(

@@ -4,12 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from shelfcast.errors import DataError
 from shelfcast.model.boosting import DemandModel
 from shelfcast.sources.files import Journal, Location
 
 STAGING, PRODUCTION = "Staging", "Production"
 
 
+class UnknownVersion(DataError, LookupError):
+    """No saved model has the mark or number that was asked for."""
+
+
 class ModelRegistry:
     """Versions are numbered from 1 and never change. One exists only once it is saved in full."""
 
@@ -48,6 +53,10 @@ class ModelRegistry:
         """The version that carries a mark, if any does."""
         return self._state()[1]["marks"].get(mark)
 
+    def resolve(self, version: int | str) -> int:
+        """The number of an existing version, given as a mark, a number or its digits."""
+        return self._number(self._state()[1], version)
+
     def metrics(self, version: int | str) -> dict[str, float]:
         return self._entry(self._state()[1], version)["metrics"]
 
@@ -60,7 +69,10 @@ class ModelRegistry:
         return number, state or {"versions": [], "marks": {}}
 
     def _entry(self, state: dict, version: int | str) -> dict:
-        number = state["marks"].get(version, version)
+        return state["versions"][self._number(state, version) - 1]
+
+    def _number(self, state: dict, version: int | str) -> int:
+        number = int(version) if str(version).isdecimal() else state["marks"].get(version)
         if number not in range(1, len(state["versions"]) + 1):
-            raise LookupError(f"{self._folder.path} holds no model version {version}")
-        return state["versions"][number - 1]
+            raise UnknownVersion(f"{self._folder.path} holds no model version {version}")
+        return number

@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any, NamedTuple
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.errors import DataError
 from shelfcast.sources.files import Location
 from shelfcast.sources.scratch import summary_frame
 from shelfcast.sources.tables import Table
 
 _SCHEMA = (
     "run_id string, predictor string, model_version int, "
-    "settings map<string, string>, metrics map<string, double>"
+    "settings map<string, string>, metrics map<string, double>, "
+    "train_curve array<double>, valid_curve array<double>"
 )
 
 
@@ -23,14 +26,16 @@ class Run(NamedTuple):
     settings: Mapping[str, Any]
     metrics: Mapping[str, float | None]
     model_version: int | None = None
+    train_curve: Sequence[float] = ()
+    valid_curve: Sequence[float] = ()
 
 
 def runs_table(out: Location) -> Table:
     return Table(out / "runs")
 
 
-def log_runs(out: Location, *runs: Run) -> None:
-    """Append the runs under new ids. Call this last, so that a stopped job records no success."""
+def log_runs(out: Location, *runs: Run) -> list[str]:
+    """Append the runs and return their new ids. Call this last, so a stopped job records none."""
     rows = [
         (
             uuid.uuid4().hex,
@@ -38,8 +43,33 @@ def log_runs(out: Location, *runs: Run) -> None:
             run.model_version,
             {name: str(value) for name, value in run.settings.items()},
             dict(run.metrics),
+            list(run.train_curve),
+            list(run.valid_curve),
         )
         for run in runs
     ]
     frame = summary_frame(out.spark, rows, _SCHEMA).withColumn("logged_at", F.current_timestamp())
     runs_table(out).append(frame)
+    return [run_id for run_id, *_ in rows]
+
+
+def read_curve(out: Location, run_id: str) -> DataFrame:
+    """A recorded run's errors by round, each row with the run's main figures.
+
+    ``train_rmse`` is null if the run did not record it.
+    """
+    table = runs_table(out)
+    if not table.exists() or (run := table.read().filter(F.col("run_id") == run_id)).isEmpty():
+        raise DataError(f"{table.location.path} holds no run {run_id}")
+    return run.select("*", F.posexplode("valid_curve").alias("place", "valid_rmse")).selectExpr(
+        "place + 1 AS round_no",
+        "get(train_curve, place) AS train_rmse",
+        "valid_rmse",
+        "int(settings.max_rounds) AS max_rounds",
+        "int(settings.patience) AS patience",
+        "bigint(metrics.train_rows) AS train_rows",
+        "bigint(metrics.valid_rows) AS valid_rows",
+        "metrics.mean_rmse AS mean_rmse",
+        "int(metrics.rounds) AS logged_rounds",
+        "metrics.rmse AS logged_rmse",
+    )

@@ -47,4 +47,4 @@ class Study:
     def run(self, fit: Fit, metrics: dict, version: int | None = None, **notes: object) -> Run:
         """The record of a fit for the runs table, with all the settings that shaped it."""
         settings = asdict(self.settings) | asdict(fit.boosting) | notes
-        return Run("boosted_trees", settings, metrics, version)
+        return Run("boosted_trees", settings, metrics, version, valid_curve=fit.valid_curve)

@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType
 
 from shelfcast.errors import DataError
 
 
+def require_numbers(rows: DataFrame, columns: Sequence[str]) -> None:
+    """Fail unless each of the columns is there and holds numbers or truth values."""
+    kinds = {field.name: field.dataType for field in rows.schema}
+    unfit = [name for name in columns if not isinstance(kinds.get(name), NumericType | BooleanType)]
+    if unfit:
+        raise DataError(f"missing or not numeric: {', '.join(unfit)}")
+
+
 def require_unique(tables: Mapping[str, DataFrame]) -> None:
     """Fail if a table repeats a value of the key column that it is listed under.
 

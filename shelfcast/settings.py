@@ -103,6 +103,8 @@ class Boosting:
         min_leaf_rows: The fewest rows in a leaf.
         max_bins: The most thresholds tried for a numeric feature.
         seed: Seed of the row and feature draws.
+        trial_fits: Whether to fit a quarter of the rounds first. That saves the rest if patience
+            runs out within it, and is wasted if not, because Spark cannot continue a fit.
     """
 
     max_rounds: int = 1500
@@ -114,6 +116,7 @@ class Boosting:
     min_leaf_rows: int = 20
     max_bins: int = 255
     seed: int = 42
+    trial_fits: bool = False
 
     def __post_init__(self) -> None:
         _require(self.max_rounds >= 1, "max_rounds must be at least 1")
@@ -124,6 +127,7 @@ class Boosting:
 
 
 DEFAULTS = Settings()
+FULL_BOOSTING = Boosting()
 
 # A budget for reports and trial runs: a few small trees that take large steps.
 QUICK_BOOSTING = Boosting(max_rounds=10, patience=3, max_leaves=16, learning_rate=0.3)
