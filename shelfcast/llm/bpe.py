@@ -1,8 +1,7 @@
 """Byte-level BPE encoding and decoding with Spark's higher-order functions.
 
-The vocabulary is part of the plan, as literals, so nothing is joined or shuffled. Arrow splits each
-block of texts into words and numbers the distinct ones. Spark folds the ranked merges over those
-words' bytes, and then looks each text's words up by number.
+The vocabulary is part of the plan, as literals. The ranked merges are folded over the bytes of each
+distinct word of the corpus, and a text's ids are those of its words.
 """
 
 from __future__ import annotations
@@ -10,22 +9,17 @@ from __future__ import annotations
 import base64
 import json
 import zlib
-from collections.abc import Iterator, Mapping
-from itertools import chain
+from collections.abc import Mapping
 from pathlib import Path
 
-import numpy as np
-import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import as_lists, bounds_of, text_blocks
-from shelfcast.llm.expressions import id_and_text, let
-from shelfcast.llm.tokenizing import SPLIT_PATTERN, split_chunks
+from shelfcast.llm.expressions import let
+from shelfcast.llm.word_exchange import ids_by_word
 
-_BLOCKS = "words array<binary>, docs array<struct<doc_id: long, words: array<int>>>"
-_NO_MERGE = 2**31 - 1
+# The low bits of a token's CRC choose its part of the rank map.
+_BUCKET_MASK = (1 << 16) - 1
 # From this length on, a step of the fold applies its merge everywhere in the word.
 _LONG_WORD_BYTES = 2_000
 
@@ -44,24 +38,17 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], block_bytes: int = 12 <<
 
     Each match of ``SPLIT_PATTERN`` is a word. A word that is a token is that token. In any other,
     the adjacent pieces that form the lowest-ranked token are merged, leftmost first, until none do.
-    A null or empty text has no ids. A word is encoded once per ``block_bytes`` of text.
+    A null or empty text has no ids, and ids may be null or repeated. ``block_bytes`` is how much
+    text a task holds at once.
     """
 
-    def number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(_number_words, text_blocks(batches, block_bytes))
+    def encode_words(words: Column) -> Column:
+        def with_ranks(rank_map: Column) -> Column:
+            return F.transform(words, lambda word: _encode_word(word, rank_map))
 
-    def encode_docs(word_ids: Column) -> Column:
-        def encode_doc(doc: Column) -> Column:
-            ids = F.flatten(F.transform(doc["words"], lambda number: word_ids[number]))
-            return F.struct(doc["doc_id"].alias("doc_id"), ids.alias("ids"))
+        return let(_rank_map(ranks), with_ranks)
 
-        return F.transform("docs", encode_doc)
-
-    def encode_words(rank_map: Column) -> Column:
-        return F.transform("words", lambda word: _encode_word(word, rank_map))
-
-    blocks = id_and_text(docs).mapInArrow(number_words, _BLOCKS)
-    return blocks.select(F.inline(let(let(_rank_map(ranks), encode_words), encode_docs)))
+    return ids_by_word(docs, encode_words, block_bytes)
 
 
 def decode(ids: Column, ranks: Mapping[bytes, int]) -> Column:
@@ -77,119 +64,94 @@ def concatenate(ids: Column, pieces: Mapping[int, bytes]) -> Column:
     return F.array_join(F.transform(ids, lambda number: F.get(table, number)), "").cast("binary")
 
 
-def _number_words(block: pa.RecordBatch) -> pa.RecordBatch:
-    """A single row with the block's distinct words, and each text as numbers of those."""
-    chunks = split_chunks(block["text"])
-    split = regex.compile(SPLIT_PATTERN).findall
-    matches = [split(chunk) for chunk in chunks.distinct.to_numpy(zero_copy_only=False)]
-    words = pa.array(chain.from_iterable(matches), pa.string()).dictionary_encode()
-    numbers = as_lists(bounds_of([len(found) for found in matches]), words.indices)
-    in_order = numbers.take(chunks.codes)
-    by_doc = as_lists(in_order.offsets.to_numpy()[chunks.bounds], in_order.values)
-    docs = pa.StructArray.from_arrays([block["doc_id"], by_doc], ["doc_id", "words"])
-    whole = {"words": words.dictionary.cast(pa.binary()), "docs": docs}
-    return pa.record_batch(
-        {name: as_lists(np.array([0, len(values)]), values) for name, values in whole.items()}
-    )
-
-
 def _rank_map(ranks: Mapping[bytes, int]) -> Column:
-    """The ranks as one literal. Spark scans a map for a key, so it is cut into tiny maps by CRC."""
-    buckets = [[] for _ in range(len(ranks))]
+    """The ranks as one literal. Spark scans a map for a key, so it is cut into tiny maps."""
+    buckets = [[] for _ in range(_BUCKET_MASK + 1)]
     for token, rank in ranks.items():
-        buckets[zlib.crc32(token) % len(buckets)].append({"key": _base64(token), "value": rank})
-    entries = F.from_json(F.lit(json.dumps(buckets)), "array<array<struct<key: binary, value: int>>>")
-    return F.transform(entries, lambda bucket: F.map_from_entries(bucket))
+        buckets[zlib.crc32(token) & _BUCKET_MASK].append({"key": _base64(token), "value": rank})
+    schema = "array<array<struct<key: binary, value: int>>>"
+    return F.transform(F.from_json(F.lit(json.dumps(buckets)), schema), F.map_from_entries)
 
 
 def _rank(piece: Column, rank_map: Column) -> Column:
-    bucket = rank_map[(F.crc32(piece) % F.size(rank_map)).cast("int")]
-    return F.coalesce(F.try_element_at(bucket, piece), F.lit(_NO_MERGE))
+    """The rank of a piece, or null if it is no token."""
+    return let(piece, lambda key: rank_map[F.crc32(key).bitwiseAND(_BUCKET_MASK)][key])
 
 
 def _encode_word(word: Column, rank_map: Column) -> Column:
     def unless_token(rank: Column) -> Column:
-        return (
-            F.when(rank != _NO_MERGE, F.array(rank))
-            .when(F.length(word) < _LONG_WORD_BYTES, _merge_one_by_one(word, rank_map))
-            .otherwise(_merge_rank_by_rank(word, rank_map))
-        )
+        pieces = F.when(F.length(word) < _LONG_WORD_BYTES, _merge_one_by_one(word, rank_map))
+        pieces = pieces.otherwise(_merge_rank_by_rank(word, rank_map))
+        merged = F.transform(pieces, lambda piece: _rank(piece, rank_map))
+        return F.when(rank.isNull(), merged).otherwise(F.array(rank))
 
     return let(_rank(word, rank_map), unless_token)
 
 
 def _merge_one_by_one(word: Column, rank_map: Column) -> Column:
-    """The state is the cuts between pieces, and the rank that removing each inner cut would give."""
+    """A word's final pieces. The state also has the rank of each piece joined with the next."""
 
-    def rank_between(start: Column, end: Column) -> Column:
-        return _rank(F.substring(word, start, end - start), rank_map)
+    def joined_rank(pieces: Column, place: Column) -> Column:
+        return _rank(F.concat(pieces[place], F.get(pieces, place + 1)), rank_map)
 
     def merge_at(state: Column, pair: Column) -> Column:
-        """Merge pieces ``pair`` and ``pair + 1``, counted from 1, and rank their new neighbours."""
-        cuts, ranks = state["cuts"], state["ranks"]
-        count = F.size(ranks)
-        left = F.array(rank_between(cuts[pair - 2], cuts[pair + 1]))
-        right = F.array(rank_between(cuts[pair - 1], cuts[pair + 2]))
-        none = F.array().cast("array<int>")
-        before = F.when(pair > 1, F.concat(F.slice(ranks, 1, pair - 2), left)).otherwise(none)
-        after = F.when(pair < count, F.concat(right, F.slice(ranks, pair + 2, count))).otherwise(none)
-        return F.struct(
-            F.array_remove(cuts, cuts[pair]).alias("cuts"), F.concat(before, after).alias("ranks")
-        )
+        def grown(piece: Column, place: Column) -> Column:
+            return F.when(place == pair, F.concat(state["pieces"][pair], piece)).otherwise(piece)
 
-    def step(state: Column, _: Column) -> Column:
-        def merge_lowest(lowest: Column) -> Column:
-            pair = F.array_position(state["ranks"], lowest).cast("int")
-            merged = let(pair, lambda place: merge_at(state, place))
-            return F.when(lowest != _NO_MERGE, merged).otherwise(state)
+        def ranked(pieces: Column) -> Column:
+            def rank_at(_: Column, place: Column) -> Column:
+                known = F.when(place > pair, state["ranks"][place + 1])
+                known = known.when(place < pair - 1, state["ranks"][place])
+                return known.otherwise(joined_rank(pieces, place))
 
-        return let(F.array_min(state["ranks"]), merge_lowest)
+            return F.struct(pieces.alias("pieces"), F.transform(pieces, rank_at).alias("ranks"))
 
-    def ids(state: Column) -> Column:
-        cuts = state["cuts"]
-        ends = F.slice(cuts, 2, F.size(cuts))
-        return F.transform(ends, lambda end, piece: rank_between(cuts[piece], end))
+        others = F.filter(state["pieces"], lambda _, place: place != pair)
+        return let(F.transform(others, grown), ranked)
 
-    pairs = F.sequence(F.lit(1), F.length(word) - 1)
-    single_bytes = F.struct(
-        F.sequence(F.lit(1), F.length(word) + 1).cast("array<int>").alias("cuts"),
-        F.transform(pairs, lambda at: rank_between(at, at + 2)).cast("array<int>").alias("ranks"),
-    )
-    return F.aggregate(pairs, single_bytes, step, ids)
+    def step(state: Column, _: Column) -> Column:
+        lowest = F.array_position(state["ranks"], F.array_min(state["ranks"])).cast("int") - 1
+        return let(lowest, lambda at: F.when(at.isNull(), state).otherwise(merge_at(state, at)))
+
+    def fold(pieces: Column) -> Column:
+        ranks = F.transform(pieces, lambda _, place: joined_rank(pieces, place))
+        start = F.struct(pieces.alias("pieces"), ranks.alias("ranks"))
+        return F.aggregate(pieces, start, step, lambda state: state["pieces"])
+
+    places = F.sequence(F.lit(1), F.length(word))
+    return let(F.transform(places, lambda place: F.substring(word, place, 1)), fold)
 
 
 def _merge_rank_by_rank(word: Column, rank_map: Column) -> Column:
-    """The same ids in as many steps as the word needs distinct merges, however long it is.
+    """The same pieces in as many steps as the word needs distinct merges, however long it is.
 
     The state spells the pieces in hexadecimal, each in brackets, so that one ``replace`` merges all
-    occurrences of a pair from left to right.
+    occurrences of a pair from left to right. That agrees with merging them one by one because a
+    trained vocabulary ranks every token after its parts.
     """
 
-    def rank_of(spelled: Column) -> Column:
-        return let(F.unhex(F.translate(spelled, "<>", "")), lambda piece: _rank(piece, rank_map))
+    def piece_of(spelled: Column) -> Column:
+        return F.unhex(F.translate(spelled, "<>", ""))
 
-    def state_of(spelled: Column, done: Column) -> Column:
-        return F.struct(spelled.alias("spelled"), done.alias("done")).cast(
-            "struct<spelled: string, done: boolean>"
-        )
+    def ranked(pair: Column) -> Column:
+        return F.struct(_rank(piece_of(pair), rank_map).alias("rank"), pair.alias("pair"))
 
     def step(state: Column, _: Column) -> Column:
+        def merge(pair: Column) -> Column:
+            merged = F.coalesce(F.replace(spelled, pair, F.replace(pair, F.lit("><"))), spelled)
+            return F.struct(merged.alias("spelled"), pair.isNull().alias("done"))
+
         spelled = state["spelled"]
         pairs = F.array_distinct(F.regexp_extract_all(spelled, F.lit(r"(?=(<\w+><\w+>))"), 1))
-        ranked = F.transform(pairs, lambda pair: F.struct(rank_of(pair).alias("rank"), pair.alias("pair")))
-
-        def merge(lowest: Column) -> Column:
-            merged = F.replace(spelled, lowest["pair"], F.replace(lowest["pair"], F.lit("><")))
-            finished = state_of(spelled, F.lit(True))
-            return F.when(lowest["rank"] != _NO_MERGE, state_of(merged, F.lit(False))).otherwise(finished)
-
-        return F.when(state["done"], state).otherwise(let(F.array_min(ranked), merge))
+        merges = F.filter(F.transform(pairs, ranked), lambda pair: pair["rank"].isNotNull())
+        return F.when(state["done"], state).otherwise(let(F.array_min(merges)["pair"], merge))
 
-    def ids(state: Column) -> Column:
-        return F.transform(F.regexp_extract_all(state["spelled"], F.lit(r"\w+"), 0), rank_of)
+    def pieces(state: Column) -> Column:
+        return F.transform(F.split(state["spelled"], "><"), piece_of)
 
-    single_bytes = state_of(F.regexp_replace(F.hex(word), "..", "<$0>"), F.lit(False))
-    return F.aggregate(F.sequence(F.lit(1), F.length(word)), single_bytes, step, ids)
+    single_bytes = F.regexp_replace(F.hex(word), "..", "<$0>")
+    start = F.struct(single_bytes.alias("spelled"), F.lit(False).alias("done"))
+    return F.aggregate(F.sequence(F.lit(1), F.length(word)), start, step, pieces)
 
 
 def _base64(data: bytes) -> str:

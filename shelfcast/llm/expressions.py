@@ -27,7 +27,8 @@ def unused_name(frame: DataFrame, name: str) -> str:
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once, however often the body's lambdas use it."""
-    return F.transform(F.array(value), body)[0]
+    # A fold over nothing binds the value. Unlike ``transform``, it does not copy the result.
+    return F.aggregate(F.array(), value, lambda bound, _: bound, body)
 
 
 def total(numbers: Column) -> Column:
@@ -67,7 +68,7 @@ def replace_spans(text: Column, spans: Column, filler: Callable[[Column], Column
         def between(start: Column, end: Column) -> Column:
             return F.array_join(F.slice(chars, start + 1, end - start), "")
 
-        # With starts and ends sorted apart, text is uncovered just where an end meets a later start.
+        # With starts and ends sorted apart, text is uncovered where an end meets a later start.
         def up_to(span: Column, place: Column) -> Column:
             kept = F.concat(between(ends[place], span["start"]), filler(span))
             return F.when(span["start"] >= ends[place], kept)

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from hashlib import sha256
 
 import numpy as np
@@ -31,18 +32,18 @@ def test_odd_texts_encode_as_in_the_library_and_decode_to_themselves(spark, rank
     rows = [*enumerate(texts), (3, "a"), (None, "no id")]
     encoded = bpe.encode(documents(spark, rows), ranks, block_bytes=20_000)
     found = encoded.withColumn("decoded", bpe.decode(F.col("ids"), ranks)).collect()
-    assert [row.doc_id for row in found] == [doc_id for doc_id, _ in rows]
-    for row, (_, text) in zip(found, rows, strict=True):
-        assert row.ids == library.encode_ordinary(text or "")
-        assert row.decoded == (text or "").encode()
+    assert Counter(row.doc_id for row in found) == Counter(doc_id for doc_id, _ in rows)
+    for row in found:
+        text = dict(rows)[row.doc_id] or ""
+        assert (row.ids, row.decoded) == (library.encode_ordinary(text), text.encode())
 
 
 def test_the_lowest_rank_merges_first_and_a_whole_token_needs_no_merges(spark):
     ranks = {bytes([byte]): byte for byte in range(256)}
     ranks |= {b"bc": 256, b"ab": 257, b"aa": 258, b"xyz": 259}
-    docs = documents(spark, ["abc", "aaa", "xyz", "xyzx"])
-    found = [row.ids for row in bpe.encode(docs, ranks).collect()]
-    assert found == [[97, 256], [258, 97], [259], [120, 121, 122, 120]]
+    docs = documents(spark, ["abc", "aaa", "xyz", "xyzx", ""])
+    found = [row.ids for row in sorted(bpe.encode(docs, ranks).collect())]
+    assert found == [[97, 256], [258, 97], [259], [120, 121, 122, 120], []]
     assert bpe.encode(docs.limit(0), ranks).count() == 0
     ids = spark.createDataFrame([([259, 999, 33],), (None,)], "ids array<int>")
     assert ids.select(bpe.decode(F.col("ids"), ranks)).collect() == [(b"xyz!",), (None,)]
