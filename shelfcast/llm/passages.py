@@ -23,7 +23,7 @@ from shelfcast.llm.arrays import (
 )
 from shelfcast.llm.chaining import Run, align_chain, best_chains, diagonal_runs
 from shelfcast.llm.expressions import WORD, id_and_text, replace_spans, unused_name
-from shelfcast.llm.skew import filter_by_ids, salted, shuffle_partitions, with_group_values
+from shelfcast.llm.skew import filter_by_ids, join_counted, salted, shuffle_partitions
 from shelfcast.llm.workspace import Workspace
 from shelfcast.operators.joins import SALT, broadcast_if_few
 
@@ -84,7 +84,8 @@ def find_repeated_passages(docs: DataFrame, matching: Matching = Matching()) ->
     with Workspace(docs.sparkSession) as work:
         with Workspace(docs.sparkSession) as seeding:
             seeds = seeding.hold(_seeds(texts, matching), "seeds")
-            chains = work.hold(_chains(seeds, matching), "chains")
+            matches = join_counted(seeds, seeding.hold(_origins(seeds), "origins"), "seed")
+            chains = work.hold(_chains(matches, matching), "chains")
         evidence = _with_source_words(chains, texts, matching)
         return work.keep(_align(filter_by_ids(texts, chains), evidence, matching), "passages")
 
@@ -110,10 +111,11 @@ def _seeds(texts: DataFrame, matching: Matching) -> DataFrame:
                     "doc_id": np.repeat(block["doc_id"].to_numpy(), [len(own) for own in places]),
                     "seed": np.concatenate(hashes).view(np.int64),
                     "at": np.concatenate(places).astype(np.int32),
+                    "is_first": np.concatenate([run_starts(own) for own in hashes]),
                 }
             )
 
-    return texts.mapInArrow(seed, "doc_id long, seed long, at int")
+    return texts.mapInArrow(seed, "doc_id long, seed long, at int, is_first boolean")
 
 
 def select_seeds(words: np.ndarray, matching: Matching) -> tuple[np.ndarray, np.ndarray]:
@@ -121,6 +123,7 @@ def select_seeds(words: np.ndarray, matching: Matching) -> tuple[np.ndarray, np.
 
     A seed that recurs in the text also counts in a second form that says which recurrence it is.
     That lets periodic passages line up, whose seeds would otherwise all point at one place.
+    Equal seeds are listed together, in the order of their places.
     """
     if len(words) < max(matching.min_words * matching.min_identity, matching.seed_words):
         return np.empty(0, np.uint64), np.empty(0, np.int64)
@@ -145,16 +148,24 @@ def _places_in_runs(values: np.ndarray) -> np.ndarray:
     return places - np.maximum.accumulate(places * run_starts(values))
 
 
-def _chains(seeds: DataFrame, matching: Matching) -> DataFrame:
-    origin = {"origin": F.min(F.struct("doc_id", "at")), "last": F.max("doc_id")}
-    is_shared = F.col("origin.doc_id") < F.col("last")
-    shared = with_group_values(seeds, ["seed"], origin, spread_by="doc_id", having=is_shared)
+def _origins(seeds: DataFrame) -> DataFrame:
+    """The first occurrence and the ``count`` of each seed that several documents have."""
+    summary = seeds.groupBy("seed").agg(
+        F.min("doc_id").alias("source_id"),
+        F.min_by("at", F.when(F.col("is_first"), F.col("doc_id"))).alias("source_at"),
+        F.max("doc_id").alias("last"),
+        F.count("*").alias("count"),
+    )
+    return summary.where(F.col("source_id") < F.col("last")).drop("last")
+
+
+def _chains(matches: DataFrame, matching: Matching) -> DataFrame:
     # A document has at most two matches per word, which bounds these lists.
     pairs = (
-        shared.where(F.col("doc_id") > F.col("origin.doc_id"))
-        .repartition(shuffle_partitions(seeds), "doc_id")
-        .groupBy("doc_id", F.col("origin.doc_id").alias("source_id"))
-        .agg(F.collect_list(F.struct("at", F.col("origin.at").alias("source_at"))).alias("matches"))
+        matches.where(F.col("doc_id") > F.col("source_id"))
+        .repartition(shuffle_partitions(matches), "doc_id")
+        .groupBy("doc_id", "source_id")
+        .agg(F.collect_list(F.struct("at", "source_at")).alias("matches"))
         .where(F.array_max("matches.at") - F.array_min("matches.at") >= matching.min_reach)
     )
 
@@ -181,7 +192,7 @@ def _with_source_words(chains: DataFrame, texts: DataFrame, matching: Matching)
     chains = salted(chains, "doc_id")
     wanted = chains.groupBy(F.col("source_id").alias("doc_id")).agg(F.collect_set(SALT).alias(SALT))
     sources = (
-        filter_by_ids(texts, chains.select(F.col("source_id").alias("doc_id")))
+        filter_by_ids(texts, wanted)
         .join(wanted, "doc_id")
         .select(F.col("doc_id").alias("source_id"), F.explode(SALT).alias(SALT), "text")
         .repartition(shuffle_partitions(chains), "source_id", SALT)

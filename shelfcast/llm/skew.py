@@ -7,7 +7,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.joins import SALT, broadcast_if_few
+from shelfcast.operators.joins import BROADCAST_ROWS, SALT, broadcast_if_few
+
+# Every task reports the salts that it saw for a key, so their number has to stay modest.
+_MAX_SALTS = 1_024
 
 
 def shuffle_partitions(frame: DataFrame) -> int:
@@ -15,8 +18,8 @@ def shuffle_partitions(frame: DataFrame) -> int:
 
 
 def salted(rows: DataFrame, spread_by: str) -> DataFrame:
-    """Add a salt that cuts a key with a third of all rows into parts below an average task."""
-    salts = max(shuffle_partitions(rows) // 2, 1)
+    """Add a salt that deals a key's rows to half as many parts as there are tasks, at most."""
+    salts = min(max(shuffle_partitions(rows) // 2, 1), _MAX_SALTS)
     return rows.withColumn(SALT, F.pmod(F.hash(spread_by), F.lit(salts)))
 
 
@@ -40,6 +43,20 @@ def with_group_values(
     return rows.join(groups.withColumn(SALT, F.explode(SALT)), [*keys, SALT]).drop(SALT)
 
 
+def join_counted(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """Inner join with one row per key, which has the ``count`` of the key's rows.
+
+    A key with more than a quarter of a task's share is joined where its rows lie. There cannot be
+    more than four such keys per task, so they can be broadcast. This takes more steps than
+    ``with_group_values``, but much less time where nearly all of very many keys are rare.
+    """
+    most_hot_keys = min(4 * shuffle_partitions(rows), BROADCAST_ROWS)
+    is_hot = F.col("count") > rows.count() // most_hot_keys
+    hot = F.broadcast(groups.where(is_hot))
+    others = rows.join(hot, key, "left_anti").join(groups.where(~is_hot), key)
+    return rows.join(hot, key).unionByName(others)
+
+
 def filter_by_ids(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
     """Semi or anti join on ``doc_id``. The ids are counted; if few, the texts are not shuffled."""
     ids = ids.select("doc_id")
