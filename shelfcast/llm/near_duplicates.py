@@ -86,8 +86,8 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, **options) ->
     repeated = affected.where("kept")
     if repeated.isEmpty():
         return survivors
-    rows = filter_by_ids(docs, repeated).groupBy("doc_id").agg(F.min(F.struct("*")).alias("row"))
-    return survivors.union(rows.select("row.*"))
+    one = F.max_by(F.struct("*"), F.struct("text")).alias("row")
+    return survivors.union(filter_by_ids(docs, repeated).groupBy("doc_id").agg(one).select("row.*"))
 
 
 def _sketch(texts: DataFrame, hasher: MinHasher) -> DataFrame:
