@@ -124,17 +124,19 @@ def quantiles(
         below, total = F.sum(count).over(so_far) - count, F.sum(count).over(group)
         return rows.withColumns({"below": below, "value_count": total})
 
-    def falls_here(level: Column) -> Column:
-        position = F.greatest(F.ceil(F.col("value_count") * level / out_of), F.lit(1))
-        return position.between(F.col("below") + 1, F.col("below") + count)
+    def level_at(position: Column) -> Column:
+        return F.call_function("div", position * out_of, F.col("value_count"))
 
     parts = counted.withColumn(SALT, F.pmod(F.hash(*counted.columns), F.lit(MAX_SALTS)))
     step = F.floor(F.col("below") / F.col("value_count") * QUANTILE_ACCURACY)
     steps = with_positions(parts, [*by, SALT]).groupBy(*by, SALT, step)
     thinned = steps.agg(F.max("value").alias("value"), F.sum(count).alias("count"))
-    level = F.explode(F.filter(F.lit(list(levels)), falls_here)).alias("level")
-    found = with_positions(thinned, by).withColumnRenamed("value", "quantile_value")
-    return found.select(*by, level, "value_count", "quantile_value")
+    first = F.when(F.col("below") > 0, level_at(F.col("below")) + 1).otherwise(0)
+    last = level_at(F.col("below") + count)
+    found = with_positions(thinned, by).filter(first <= last)
+    level = F.explode(F.filter(F.lit(list(levels)), lambda wanted: wanted.between(first, last)))
+    value = F.col("value").alias("quantile_value")
+    return found.select(*by, level.alias("level"), "value_count", value)
 
 
 def first_rows_sideways(
