@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.text import POOLED, pool_unless
+from shelfcast.operators.joins import MAX_SALTS, SALT
 from shelfcast.sources.scratch import stage, summary_frame
 
 # Up to this many distinct values are numbered in memory; more are numbered by a distributed sort.
@@ -17,12 +18,17 @@ SMALL_DICTIONARY = 2_000
 def sorted_dictionary(values: DataFrame, code: str) -> DataFrame:
     """Number the distinct rows without nulls from 0, in ascending order; text by code point."""
     distinct = values.dropna().distinct()
+    small = _number_if_few(distinct, code)
+    return _number_by_range(distinct, code) if small is None else small
+
+
+def _number_if_few(distinct: DataFrame, code: str) -> DataFrame | None:
     head = distinct.limit(SMALL_DICTIONARY + 1).toArrow()
     if head.num_rows > SMALL_DICTIONARY:
-        return _number_by_range(distinct, code)
+        return None
     ordered = head.sort_by([(name, "ascending") for name in head.column_names])
     numbered = ordered.append_column(code, pa.array(np.arange(head.num_rows, dtype="int32")))
-    return F.broadcast(values.sparkSession.createDataFrame(numbered))
+    return F.broadcast(distinct.sparkSession.createDataFrame(numbered))
 
 
 def _number_by_range(distinct: DataFrame, code: str) -> DataFrame:
@@ -42,9 +48,22 @@ def _number_by_range(distinct: DataFrame, code: str) -> DataFrame:
     return ordered.join(F.broadcast(one_per_range), "part").select(*distinct.columns, number)
 
 
+def _join_codes(
+    rows: DataFrame, values: DataFrame, column: str, code: str
+) -> tuple[DataFrame, DataFrame]:
+    """The rows with the codes of ``values``, and the dictionary, which is salted if large."""
+    distinct = values.dropna().distinct()
+    if (small := _number_if_few(distinct, code)) is not None:
+        return rows.join(small, column, "left"), small
+    dictionary = _number_by_range(distinct, code)
+    salted = rows.withColumn(SALT, F.pmod(F.hash(*rows.columns), F.lit(MAX_SALTS)))
+    needed = salted.select(column, SALT).distinct().join(dictionary, column)
+    return salted.join(needed, [column, SALT], "left").drop(SALT), dictionary
+
+
 def add_codes(rows: DataFrame, column: str, code: str) -> DataFrame:
     """Add each value's position among the column's sorted distinct values; null stays null."""
-    return rows.join(sorted_dictionary(rows.select(column), code), column, "left")
+    return _join_codes(rows, rows.select(column), column, code)[0]
 
 
 def pool_and_code(rows: DataFrame, column: str, code: str, min_rows: int) -> DataFrame:
@@ -56,9 +75,9 @@ def pool_and_code(rows: DataFrame, column: str, code: str, min_rows: int) -> Dat
     value = F.col(column)
     counts = rows.groupBy(column).count()
     classes = counts.select(pool_unless(value, F.col("count") >= min_rows).alias(column))
-    dictionary = sorted_dictionary(classes, code)
+    coded, dictionary = _join_codes(rows, classes, column, code)
     pooled_code = dictionary.filter(value == POOLED).select(F.max(code)).scalar()
-    return rows.join(dictionary, column, "left").withColumns(
+    return coded.withColumns(
         {
             column: pool_unless(value, F.col(code).isNotNull()),
             code: F.when(value.isNotNull(), F.coalesce(code, pooled_code)),
