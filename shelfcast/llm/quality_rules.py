@@ -7,13 +7,15 @@ whole corpus how accurate each rule is, and the verdict is the posterior probabi
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.expressions import WORD, id_and_text, let
+from shelfcast.llm.expressions import WORD, id_and_text
 from shelfcast.llm.label_model import LabelModel, fit_class_accuracies
 from shelfcast.sources.scratch import stage
 
@@ -25,6 +27,8 @@ STOP_WORDS = (
     *("con", "del", "el", "las", "los", "por", "que", "se", "una", "y"),
 )
 
+# Marks that prose does not double or leave standing alone.
+_MARKS = "!#$%&*=|~"
 _FIRST_GOOD_SHARE = 0.8
 
 
@@ -35,34 +39,39 @@ def measure_documents(docs: DataFrame) -> DataFrame:
     characters among ``#*$%&|<>``, ``n_dup_lines`` the lines with a word that equal an earlier
     line, and ``n_repeat_words`` the words within a three-word window that occurs more than once.
     """
-    text, words, lines = F.col("text"), F.col("words"), F.col("lines")
-    split = id_and_text(docs).withColumns(
-        {
-            "words": F.regexp_extract_all(text, F.lit(WORD), 0),
-            "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)),
-        }
+    # Regular expressions and arrays of strings would take several times as long as the plain
+    # searches and the 64-bit word hashes that are used here.
+    text, parts, words, lines = map(F.col, ("text", "parts", "words", "lines"))
+    spaced = F.when(_has_any(text, "\t\v\f\r"), F.translate(text, "\t\v\f\r", "    "))
+    between_spaces = F.split(F.replace(spaced.otherwise(text), F.lit("\n"), F.lit(" ")), " ")
+    stray_marks = rf"[{_MARKS}](?:[{_MARKS}]++|(?<!\S.)(?!\S))"
+    split = id_and_text(docs).select(
+        "doc_id",
+        F.transform(between_spaces, lambda part: F.xxhash64(part)).alias("parts"),
+        F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
+        F.length(text).alias("n_chars"),
+        _occurrences(text, "#*$%&|<>").alias("n_symbols"),
+        _occurrences(text, "AEIO").alias("n_capital_vowels"),
+        _occurrences(text, ".,;?").alias("n_sentence_marks"),
+        F.when(_has_any(text, _MARKS), F.regexp_count(text, F.lit(stray_marks))).alias("stray"),
     )
-
-    def occurrences(ascii_class: str) -> Column:
-        return F.octet_length(text) - F.octet_length(F.regexp_replace(text, f"{ascii_class}++", ""))
-
+    split = split.withColumn("words", F.array_remove(parts, F.xxhash64(F.lit(""))))
+    stop_words = F.array(*(F.xxhash64(F.lit(word)) for word in STOP_WORDS))
     counts = {
         "n_words": F.size(words),
-        "word_chars": F.length(F.array_join(words, "")),
-        "n_symbols": occurrences("[#*$%&|<>]"),
+        "word_chars": F.col("n_chars") - (F.size(parts) - 1),
+        "n_symbols": F.col("n_symbols"),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": _repeated_words(words),
+        "n_repeat_words": _covered_words(F.col("repeated")),
         "n_lines": F.size(lines),
-        "n_distinct_words": F.size("vocabulary"),
-        "n_doubled_words": F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
-        "n_stop_words": F.size(F.array_intersect("vocabulary", F.lit(list(STOP_WORDS)))),
-        "n_shouted_words": F.regexp_count(text, F.lit(r"\p{Lu}{2,}+")),
-        "n_sentence_marks": F.regexp_count(text, F.lit(r"[.,;:?!](?<![.,;:?!]{2})(?!\S)")),
-        "n_stray_marks": F.regexp_count(
-            text, F.lit(r"[!#-&*+/<-@^_|~](?:[!#-&*+/<-@^_|~]++|(?<!\S.)(?!\S))")
-        ),
+        "n_distinct_words": F.size(F.array_distinct(words)),
+        "n_stutters": F.size(F.filter("repeats", lambda at: at["later"] == at["earlier"] + 1)),
+        "n_stop_words": F.size(F.array_intersect(words, stop_words)),
+        "n_capital_vowels": F.col("n_capital_vowels"),
+        "n_sentence_marks": F.col("n_sentence_marks"),
+        "n_stray_marks": F.coalesce("stray", F.lit(0)),
     }
-    measured = split.withColumn("vocabulary", F.array_distinct(words))
+    measured = _with_repeats(split)
     return measured.select("doc_id", *(n.cast("long").alias(name) for name, n in counts.items()))
 
 
@@ -83,14 +92,16 @@ def rule_votes() -> dict[str, Column]:
     length, marks = per_word("word_chars"), per_word("n_sentence_marks")
     # The vocabulary of prose grows faster than the square root of its length.
     richness = F.try_divide("n_distinct_words", F.sqrt("n_words"))
-    unusual = sum(map(per_word, ["n_stray_marks", "n_shouted_words", "n_doubled_words"]))
+    # A word in capitals has about two capital vowels.
+    shouted = per_word("n_capital_vowels") / 2
+    unusual = per_word("n_stray_marks") + per_word("n_stutters") + shouted
     return {
         "ordinary_words": at_most(unusual, 0.1, 0.3),
-        "doubled_words": at_most(per_word("n_doubled_words"), 0.05, 0.2),
+        "stutters": at_most(per_word("n_stutters"), 0.05, 0.2),
         "word_length": vote(length.between(3.5, 8), ~length.between(3, 10)),
         "symbols": at_most(per_word("n_symbols"), 0.02, 0.1),
         "stray_marks": at_most(per_word("n_stray_marks"), 0.02, 0.1),
-        "shouting": at_most(per_word("n_shouted_words"), 0.1, 0.3),
+        "shouting": at_most(shouted, 0.1, 0.3),
         "repeated_lines": at_most(F.try_divide("n_dup_lines", "n_lines"), 0.1, 0.3),
         "repeated_phrases": at_most(per_word("n_repeat_words"), 0.2, 0.5),
         "vocabulary": vote(richness >= 5, is_long & (richness < 3.5)),
@@ -126,26 +137,55 @@ def judge_by_rules(docs: DataFrame, rules: Mapping[str, Column] | None = None) -
     return measured.withColumns({"failed_rules": failed, "quality_probability": probability})
 
 
-def _repeated_words(words: Column) -> Column:
-    """Sorting the windows puts equal ones side by side, so long texts cost no more than n log n."""
-    count = F.size(words) - 2
+def _has_any(text: Column, chars: str) -> Column:
+    return reduce(operator.or_, map(text.contains, chars))
+
 
-    def covered(ordered: Column) -> Column:
-        def equals_previous(window: Column, rank: Column) -> Column:
-            return window["0"] == F.get(ordered, rank - 1)["0"]
+def _occurrences(text: Column, ascii_chars: str) -> Column:
+    def of(char: str) -> Column:
+        removed = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(char)))
+        return F.when(text.contains(char), removed).otherwise(0)
 
-        def words_of(place: Column) -> Column:
-            return F.array(place, place + 1, place + 2)
+    return reduce(operator.add, map(of, ascii_chars))
 
-        def both(window: Column, rank: Column) -> Column:
-            pair = F.concat(words_of(window["1"]), words_of(ordered[rank - 1]["1"]))
-            return F.when(equals_previous(window, rank), pair)
 
-        return F.size(F.array_distinct(F.flatten(F.array_compact(F.transform(ordered, both)))))
+def _with_repeats(rows: DataFrame) -> DataFrame:
+    """Add the ``repeats`` among three-word windows as pairs of places, and the ``repeated`` places.
+
+    A window becomes one number, its hash with its place in the low bits. Sorting these puts equal
+    windows side by side, so long texts cost no more than n log n.
+    """
+    words, keys, hash_bits = map(F.col, ("words", "keys", "hash_bits"))
+
+    def window(at: Column) -> Column:
+        later = F.shiftrightunsigned(words[at + 1], 1).bitwiseXOR(F.shiftleft(words[at + 2], 1))
+        return words[at].bitwiseXOR(later)
+
+    def counting_to(count: Column) -> Column:
+        return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
+
+    def is_like_next(rank: Column) -> Column:
+        return keys[rank].bitwiseXOR(keys[rank + 1]).bitwiseAND(hash_bits) == 0
+
+    def places(rank: Column) -> Column:
+        earlier, later = (keys[r].bitwiseAND(F.bitwise_not(hash_bits)) for r in (rank, rank + 1))
+        return F.struct(earlier.alias("earlier"), later.alias("later"))
+
+    def key(at: Column) -> Column:
+        return F.coalesce(window(at).bitwiseAND(hash_bits) + at, F.lit(0))
+
+    place_bits = F.length(F.bin(F.size(words)))
+    other_bits = F.call_function("shiftleft", F.lit(-1).cast("long"), place_bits)
+    pairs = F.transform(F.filter(counting_to(F.size(keys) - 1), is_like_next), places)
+    repeats = F.filter(pairs, lambda pair: window(pair["earlier"]) == window(pair["later"]))
+    return (
+        rows.withColumn("hash_bits", other_bits)
+        .withColumn("keys", F.sort_array(F.transform(counting_to(F.size(words) - 2), key)))
+        .withColumn("repeats", repeats)
+        .withColumn("repeated", F.array_union("repeats.earlier", "repeats.later"))
+    )
 
-    def in_windows(own: Column) -> Column:
-        places = F.sequence(F.lit(0), count - 1)
-        hashes = F.transform(places, lambda at: F.xxhash64(own[at], own[at + 1], own[at + 2]))
-        return let(F.sort_array(F.arrays_zip(hashes, places)), covered)
 
-    return F.when(count > 1, let(words, in_windows)).otherwise(0)
+def _covered_words(windows: Column) -> Column:
+    second, third = F.transform(windows, lambda at: at + 1), F.transform(windows, lambda at: at + 2)
+    return F.size(F.array_distinct(F.concat(windows, second, third)))
