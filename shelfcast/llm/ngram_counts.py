@@ -4,6 +4,10 @@ Texts are grouped into blocks. A block adds up its own n-grams and sends each di
 shard that its hash names; the shard totals what it gets and answers in the same order. So an n-gram
 travels once per block however common it is, no key is hot, no count is pruned, and the model never
 has to fit in one place. N-grams are known by 64-bit hashes, and travel as packed arrays.
+
+With very many shards, a block would have only a few n-grams for each. So nobody asks more than
+``MAX_FAN_OUT`` others: pools in between add up the requests of many blocks for one range of hashes,
+ask on their behalf, and hand the answers back.
 """
 
 from __future__ import annotations
@@ -36,11 +40,13 @@ RETAINED, DELETED, SCORED_ONLY = range(3)
 # The hashes that stand for the padding before a text and for its end.
 _START, _END = np.uint64(1), np.uint64(2)
 _SHARD_NGRAMS = 2_000_000
+MAX_FAN_OUT = 512
+_COUNTS = ("trained", "retained")
 
 _BLOCKS = (
     "role int, n_tokens long, doc_ids array<long>, sizes binary, vocabulary binary, codes binary"
 )
-_REQUESTS = "shard int, block long, role int, hashes binary, counts binary"
+_REQUESTS = "shard int, block long, hashes binary, trained binary, retained binary, both boolean"
 _REPLIES = "block long, shard int, trained binary, retained binary, n_distinct long"
 
 
@@ -101,61 +107,111 @@ def count_ngrams(work: Workspace, blocks: DataFrame, max_order: int, token_count
     ``n_distinct`` adds up to the number of distinct n-grams in training.
     """
     shards = max(math.ceil(token_count / _SHARD_NGRAMS), shuffle_partitions(blocks))
+    steps = max(math.ceil(math.log(shards, MAX_FAN_OUT)), 1)
+    fan_out = math.ceil(shards ** (1 / steps))
     replies = []
     for order in range(1, max_order + 1):
-        requests = _requests(blocks, order, shards).repartitionById(shards, "shard")
-        answered = requests.groupBy("shard").applyInArrow(_answer, _REPLIES)
+        answered = _exchange(_first_requests(blocks, order, fan_out), fan_out, fan_out, steps)
         replies.append(work.hold(answered, "counts").withColumn("order", F.lit(order)))
     return reduce(DataFrame.unionByName, replies)
 
 
 def counts_by_token(tokens: Tokens, replies: pa.Table, order: int, column: str) -> np.ndarray:
     """For each token of a block, the count of the n-gram that ends with it."""
-    packed = replies.filter(pc.field("order") == order).sort_by("shard")[column].to_pylist()
-    counts = np.concatenate([unpack(part) for part in packed], dtype=np.float64)
+    counts = _joined(replies.filter(pc.field("order") == order), column)
     return counts[np.unique(tokens.ngrams(order), return_inverse=True)[1]]
 
 
-def _requests(blocks: DataFrame, order: int, shards: int) -> DataFrame:
+def _first_requests(blocks: DataFrame, order: int, shards: int) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
                 (block,) = batch.slice(row, 1).to_pylist()
-                hashes, counts = np.unique(Tokens.of(block).ngrams(order), return_counts=True)
-                asked, starts = np.unique(((hashes >> 32) * shards) >> 32, return_index=True)
-                yield pa.record_batch(
-                    {
-                        "shard": asked.astype(np.int32),
-                        "block": np.full(len(asked), block["block"]),
-                        "role": np.full(len(asked), block["role"], np.int32),
-                        "hashes": [part.tobytes() for part in np.split(hashes, starts[1:])],
-                        "counts": [pack(part) for part in np.split(counts, starts[1:])],
-                    }
-                )
+                hashes, own = np.unique(Tokens.of(block).ngrams(order), return_counts=True)
+                role = block["role"]
+                counts = [own * (role != SCORED_ONLY), own * (role == RETAINED)]
+                yield _requests(block["block"], hashes, counts, shards, both=role == DELETED)
 
     return blocks.drop("doc_ids").mapInArrow(ask, _REQUESTS)
 
 
+def _exchange(requests: DataFrame, shards: int, fan_out: int, steps: int) -> DataFrame:
+    """Answer requests that address ``shards`` ranges of hashes, through ``steps - 1`` pools."""
+    if steps == 1:
+        by_shard = requests.repartitionById(shards, "shard").groupBy("shard")
+        return by_shard.applyInArrow(_answer, _REPLIES)
+
+    def ask_further(pooled: pa.Table) -> pa.Table:
+        hashes, asked = _distinct_ngrams(pooled)
+        counts, asker = _added_up(pooled, asked), pooled["pool"][0].as_py()
+        return pa.table(_requests(asker, hashes, counts, shards * fan_out, both=True))
+
+    per_shard = fan_out ** (steps - 1)
+    pool = F.col("shard") * per_shard + F.pmod(F.xxhash64("block"), F.lit(per_shard))
+    pools = requests.withColumn("pool", pool).groupBy("pool")
+    further = pools.applyInArrow(ask_further, _REQUESTS)
+    answers = _exchange(further, shards * fan_out, fan_out, steps - 1)
+    return pools.cogroup(answers.groupBy("block")).applyInArrow(_hand_back, _REPLIES)
+
+
+def _requests(
+    asker: int, hashes: np.ndarray, counts: list[np.ndarray], shards: int, both: bool
+) -> pa.RecordBatch:
+    """Cut rising hashes by shard. ``both`` asks for the retained counts too."""
+    asked, starts = np.unique(((hashes >> 32) * shards) >> 32, return_index=True)
+    packed = ([pack(part) for part in np.split(own, starts[1:])] for own in counts)
+    return pa.record_batch(
+        {
+            "shard": asked.astype(np.int32),
+            "block": np.full(len(asked), asker),
+            "hashes": [part.tobytes() for part in np.split(hashes, starts[1:])],
+            **dict(zip(_COUNTS, packed, strict=True)),
+            "both": np.full(len(asked), both),
+        }
+    )
+
+
 def _answer(requests: pa.Table) -> pa.Table:
-    roles = requests["role"].to_numpy()
-    sizes = pc.binary_length(requests["hashes"]).to_numpy() // 8
+    _, asked = _distinct_ngrams(requests)
+    trained, retained = _added_up(requests, asked)
+    return _replies(requests, asked, trained, retained, np.count_nonzero(trained))
+
+
+def _hand_back(requests: pa.Table, answers: pa.Table) -> pa.Table:
+    _, asked = _distinct_ngrams(requests)
+    trained, retained = (_joined(answers, column) for column in _COUNTS)
+    return _replies(requests, asked, trained, retained, pc.sum(answers["n_distinct"]).as_py())
+
+
+def _distinct_ngrams(requests: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes in order, and the place among them of each that was asked for."""
     hashes = np.frombuffer(b"".join(requests["hashes"].to_pylist()), np.uint64)
-    counts = np.concatenate([unpack(part) for part in requests["counts"].to_pylist()])
-    ngram = np.unique(hashes, return_inverse=True)[1]
-    trained = np.bincount(ngram, counts * np.repeat(roles != SCORED_ONLY, sizes))
-    retained = np.bincount(ngram, counts * np.repeat(roles == RETAINED, sizes))
-
-    asked = np.split(ngram, bounds_of(sizes)[1:-1])
-    for_deleted = [
-        pack(retained[own]) if role == DELETED else None
-        for own, role in zip(asked, roles, strict=True)
-    ]
+    return np.unique(hashes, return_inverse=True)
+
+
+def _added_up(requests: pa.Table, asked: np.ndarray) -> list[np.ndarray]:
+    sent = ([unpack(part) for part in requests[column].to_pylist()] for column in _COUNTS)
+    return [np.bincount(asked, np.concatenate(parts)) for parts in sent]
+
+
+def _joined(replies: pa.Table, column: str) -> np.ndarray:
+    packed = replies.sort_by("shard")[column].to_pylist()
+    return np.concatenate([unpack(part) for part in packed], dtype=np.float64)
+
+
+def _replies(
+    requests: pa.Table, asked: np.ndarray, trained: np.ndarray, retained: np.ndarray, distinct: int
+) -> pa.Table:
+    sizes = pc.binary_length(requests["hashes"]).to_numpy() // 8
+    parts = np.split(asked, bounds_of(sizes)[1:-1])
+    wanted = zip(parts, requests["both"].to_pylist(), strict=True)
+    if_wanted = [pack(retained[part]) if both else None for part, both in wanted]
     return pa.table(
         {
             "block": requests["block"],
             "shard": requests["shard"],
-            "trained": [pack(trained[own]) for own in asked],
-            "retained": pa.array(for_deleted, pa.binary()),
-            "n_distinct": np.count_nonzero(trained) * (np.arange(len(asked)) == 0),
+            "trained": [pack(trained[part]) for part in parts],
+            "retained": pa.array(if_wanted, pa.binary()),
+            "n_distinct": distinct * (np.arange(len(parts)) == 0),
         }
     )

@@ -4,7 +4,8 @@ Texts are grouped into blocks, and a block becomes its distinct words and the nu
 its texts. Each word goes to the shard that its hash names, once per block however common it is, so
 no word is hot. A shard works out its distinct words and answers in the order it was asked. All this
 travels as packed arrays, which take less room than the texts; a row per word would take many times
-as much.
+as much. For a large corpus the shards form teams that each serve a share of the blocks, and a word
+is worked out once per team.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ _POOLED = (
 _TEXTS = "doc_id long, ids array<int>"
 # A shard pools this many bytes of packed requests at a time, about a million words.
 _POOL_BYTES = 6 << 20
+# A block asks no more shards than this, so that it has many words for each in any corpus.
+MAX_FAN_OUT = 256
 # No UTF-8 text holds this byte.
 _SEPARATOR = b"\xff"
 
@@ -46,6 +49,7 @@ def ids_by_word(
     ``encode_words`` turns an array of words, as bytes, into an array of their arrays of ids.
     """
     shards = shuffle_partitions(docs)
+    fan_out = min(shards, MAX_FAN_OUT)
 
     def number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32
@@ -55,7 +59,8 @@ def ids_by_word(
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, words in zip(batch["block"], batch["words"], strict=True):
-                yield _requests(block.as_py(), _unpack_words(words.as_py()), shards)
+                team = xxhash.xxh32_intdigest(str(block).encode()) % (shards // fan_out)
+                yield _requests(block.as_py(), _unpack_words(words.as_py()), team, fan_out)
 
     def answer_all(word_ids: Column) -> Column:
         def answer(request: Column) -> Column:
@@ -100,13 +105,13 @@ def _numbered(block: int, texts: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
-def _requests(block: int, words: list[bytes], shards: int) -> pa.RecordBatch:
-    order, owners = _by_shard(words, shards)
+def _requests(block: int, words: list[bytes], team: int, fan_out: int) -> pa.RecordBatch:
+    order, owners = _by_shard(words, fan_out)
     asked, starts = np.unique(owners, return_index=True)
     parts = np.split(np.array(words, object)[order], starts)[1:]
     return pa.record_batch(
         {
-            "shard": asked.astype(np.int32),
+            "shard": (team * fan_out + asked).astype(np.int32),
             "block": np.full(len(asked), block),
             "words": pa.array(map(_pack_words, parts), pa.binary()),
         }

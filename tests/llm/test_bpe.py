@@ -7,7 +7,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from shelfcast.llm import bpe
+from shelfcast.llm import bpe, word_exchange
 from shelfcast.llm.queries import token_round_trip
 from shelfcast.llm.tokenizing import SPLIT_PATTERN, tokenizer_file
 from tests.llm.corpus import by_id, documents, prose, sample_texts, words
@@ -23,7 +23,8 @@ def library(ranks):
     return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-def test_odd_texts_encode_as_in_the_library_and_decode_to_themselves(spark, ranks, library):
+def test_odd_texts_encode_as_in_the_library_and_decode_back(spark, ranks, library, monkeypatch):
+    monkeypatch.setattr(word_exchange, "MAX_FAN_OUT", 3)
     chance = random.Random(1)
     alphabet = "ab't s1.!é\n\t\x00\x1c\x85\xa0 ﻿�ж中😀́"
     texts = [None, "", " ", "a", "it's  <|endoftext|>\r\n", "aaaaaaa", prose(1, 30_000)]

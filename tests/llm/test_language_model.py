@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.llm import language_model
+from shelfcast.llm import language_model, ngram_counts
 from shelfcast.llm.language_model import fit_mixture_weights, score_documents
 from shelfcast.llm.queries import language_model_scores
 from tests.llm.corpus import by_id, documents, lower_words, prose, sample_texts
@@ -24,7 +24,9 @@ def events(text):
     ]
 
 
-def test_scores_equal_a_brute_force_model_with_the_same_weights(spark, monkeypatch):
+@pytest.mark.parametrize("fan_out", [2, 512])
+def test_scores_equal_a_brute_force_model_with_the_same_weights(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(ngram_counts, "MAX_FAN_OUT", fan_out)
     chance, fitted = random.Random(1), []
     texts = [" ".join(chance.choices("abcdeFÉ", k=chance.randint(0, 12))) for _ in range(150)]
     texts += [None, "", "new words only", "a b " * 5_000]
