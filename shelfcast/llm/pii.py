@@ -188,7 +188,7 @@ def _signals(kind: Kind, before: Column, span: Column, after: Column) -> Column:
         "assigned": before.rlike(r"[:=]\W*+\z"),
     }
     if kind.layout:
-        observed["layout"] = span.rlike(rf"\A(?:{kind.layout})\z")
+        observed["layout"] = span.rlike(rf"\A(?:{kind.layout})\z") & ~observed["inside_word"]
     if kind.checksum:
         observed["checksum"] = kind.checksum(span)
     if kind.listed:
