@@ -8,14 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.sources.scratch import stage, staged
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    # Nothing reads a step's shuffle files once its table is written.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Tasks work on a few MB of text at a time, so larger batches would only take memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 class Workspace(ExitStack):
     """Tables in the cluster's shared folder, so that a lost executor costs no finished step.
 
-    Nothing reads a step's shuffle files once its table is written. So inside the ``with`` block,
-    Spark is told to free them then, and not at some later garbage collection.
+    The session has ``_STEP_SETTINGS`` inside the ``with`` block, and its own again afterwards.
     """
 
     def __init__(self, spark: SparkSession) -> None:
@@ -23,8 +27,9 @@ class Workspace(ExitStack):
         self._conf = spark.conf
 
     def __enter__(self) -> Workspace:
-        self.callback(self._conf.set, _FREE_SHUFFLES, self._conf.get(_FREE_SHUFFLES))
-        self._conf.set(_FREE_SHUFFLES, "true")
+        for name, value in _STEP_SETTINGS.items():
+            self.callback(self._conf.set, name, self._conf.get(name))
+            self._conf.set(name, value)
         return self
 
     def hold(self, frame: DataFrame, label: str) -> DataFrame:
