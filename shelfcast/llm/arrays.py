@@ -120,3 +120,10 @@ def split_words(texts: pa.Array) -> Words:
     vocabulary = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
     sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
     return Words(vocabulary, coded.indices.to_numpy(), bounds_of(sizes))
+
+
+def word_spans(text: str) -> np.ndarray:
+    """The start and exclusive end, in code points, of each word that ``split_words`` finds."""
+    codes = np.frombuffer(f" {text} ".encode("utf-32-le"), np.uint32)
+    is_space = (codes == 0x20) | ((codes >= 0x09) & (codes <= 0x0D))
+    return np.flatnonzero(is_space[1:] != is_space[:-1]).reshape(-1, 2)

@@ -111,6 +111,33 @@ def best_chains(runs: Sequence[Run], seed_words: int) -> Iterator[list[Run]]:
             yield chain[::-1]
 
 
+def close_alignments(
+    words: list, source: list, chain: Sequence[Run], min_words: int, min_identity: float
+) -> Iterator[Alignment]:
+    """A chain's alignments that are long and close enough.
+
+    One with too many edits is split at its widest gap, since a part of it may still be close.
+    """
+    waiting = [chain]
+    while waiting:
+        chain = waiting.pop()
+        for aligned in align_chain(words, source, chain):
+            if aligned.end - aligned.start < min_words:
+                continue
+            if aligned.identity >= min_identity:
+                yield aligned
+                continue
+            runs = [run for run in chain if aligned.start <= run.at < aligned.end]
+            if gaps := [_gap(left, right) for left, right in pairwise(runs)]:
+                # Among equal gaps the middle one is taken, which keeps regular chains cheap.
+                widest = max(range(len(gaps)), key=lambda n: (gaps[n], -abs(2 * n - len(gaps))))
+                waiting += [runs[: widest + 1], runs[widest + 1 :]]
+
+
+def _gap(left: Run, right: Run) -> int:
+    return max(right.at - left.at, right.source_at - left.source_at) - left.reach
+
+
 def align_chain(words: list, source: list, chain: Sequence[Run]) -> Iterator[Alignment]:
     """Align the words between a chain's seeds, and beyond its ends for as long as that pays.
 

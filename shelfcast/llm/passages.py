@@ -2,28 +2,20 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
-from dataclasses import dataclass
 from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shelfcast.llm.arrays import (
-    extend_hash,
-    run_starts,
-    scramble,
-    split_words,
-    text_blocks,
-    window_hashes,
-)
-from shelfcast.llm.chaining import Run, align_chain, best_chains, diagonal_runs
+from shelfcast.llm.arrays import split_words, text_blocks, word_spans
+from shelfcast.llm.chaining import Run, best_chains, close_alignments, diagonal_runs
 from shelfcast.llm.expressions import WORD, id_and_text, replace_spans, unused_name
-from shelfcast.llm.skew import filter_by_ids, join_counted, salted, shuffle_partitions
+from shelfcast.llm.hidden_passages import hidden_passages
+from shelfcast.llm.seeds import Matching, shared_seeds, text_seeds
+from shelfcast.llm.skew import filter_by_ids, salted, shuffle_partitions, with_text
 from shelfcast.llm.workspace import Workspace
 from shelfcast.operators.joins import SALT, broadcast_if_few
 
@@ -44,50 +36,28 @@ _PASSAGES = pa.schema(
 )
 
 
-@dataclass(frozen=True)
-class Matching:
-    """A passage has ``min_words`` or more, and at least ``min_identity`` of them need no edit.
-
-    A seed is a run of ``seed_words`` with the smallest hash among ``window`` consecutive ones.
-    Equal stretches of ``seed_words + window - 1`` words therefore always share a seed.
-    """
-
-    min_words: int = 50
-    min_identity: float = 0.8
-    seed_words: int = 8
-    window: int = 12
-
-    @property
-    def min_reach(self) -> int:
-        """Chains that reach less far are not aligned. Unedited passages reach twice as far."""
-        return max(self.min_words - self.seed_words - 2 * (self.window - 1), 0) // 2
-
-    @property
-    def margin(self) -> int:
-        """How many words beyond its outermost seeds a chain can be extended."""
-        return 4 * (self.seed_words + self.window)
-
-
 def find_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """One row per passage of a document that also stands in a document with a smaller id.
 
     ``start`` and ``end`` are code points of the text, from 0 and end exclusive. ``first_word`` and
     ``n_words`` give the same range in words, and the ``source_`` columns the range that it repeats.
-    Passages from different sources may overlap. Words are split at ASCII white space, with A to Z
-    lower-cased. Null, blank and short texts and rows without an id have no passages, and neither
-    do repeats within one document. Rows that share an id should share their text.
+    Passages may overlap. Words are split at ASCII white space, with A to Z lower-cased. Null, blank
+    and short texts and rows without an id have no passages, and neither do repeats within one
+    document. Rows that share an id should share their text.
 
     Each seed is matched with its first occurrence in the corpus only. So a passage in a million
     documents makes a million chains rather than a million squared, and its first copy has none.
+    Where seeds lead to scattered quotations instead, an exact check follows. Of ``min_words`` that
+    repeat word for word, only scraps shorter than the seeds' ``window`` can therefore stay uncut.
     """
     texts = id_and_text(docs).dropna()
     with Workspace(docs.sparkSession) as work:
-        with Workspace(docs.sparkSession) as seeding:
-            seeds = seeding.hold(_seeds(texts, matching), "seeds")
-            matches = join_counted(seeds, seeding.hold(_origins(seeds), "origins"), "seed")
-            chains = work.hold(_chains(matches, matching), "chains")
+        matches = shared_seeds(work, text_seeds(texts, matching))
+        chains = work.hold(_chains(matches, matching), "chains")
         evidence = _with_source_words(chains, texts, matching)
-        return work.keep(_align(filter_by_ids(texts, chains), evidence, matching), "passages")
+        evidence = with_text(evidence, filter_by_ids(texts, chains))
+        aligned = work.keep(_align(evidence, matching), "passages")
+        return aligned.unionByName(hidden_passages(work, texts, matches, aligned, matching))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -101,64 +71,6 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     return joined.select("docs.*", cuts).withColumn("text", text).drop(cuts)
 
 
-def _seeds(texts: DataFrame, matching: Matching) -> DataFrame:
-    def seed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
-            found = [select_seeds(own, matching) for own in split_words(block["text"]).by_text()]
-            hashes, places = zip(*found, strict=True)
-            yield pa.record_batch(
-                {
-                    "doc_id": np.repeat(block["doc_id"].to_numpy(), [len(own) for own in places]),
-                    "seed": np.concatenate(hashes).view(np.int64),
-                    "at": np.concatenate(places).astype(np.int32),
-                    "is_first": np.concatenate([run_starts(own) for own in hashes]),
-                }
-            )
-
-    return texts.mapInArrow(seed, "doc_id long, seed long, at int, is_first boolean")
-
-
-def select_seeds(words: np.ndarray, matching: Matching) -> tuple[np.ndarray, np.ndarray]:
-    """A text's seeds and their places, by winnowing (Schleimer, Wilkerson and Aiken, 2003).
-
-    A seed that recurs in the text also counts in a second form that says which recurrence it is.
-    That lets periodic passages line up, whose seeds would otherwise all point at one place.
-    Equal seeds are listed together, in the order of their places.
-    """
-    if len(words) < max(matching.min_words * matching.min_identity, matching.seed_words):
-        return np.empty(0, np.uint64), np.empty(0, np.int64)
-    hashes = window_hashes(words, matching.seed_words)
-    windows = np.lib.stride_tricks.sliding_window_view(hashes, min(matching.window, len(hashes)))
-    places = windows.argmin(axis=1) + np.arange(len(windows))
-    places = places[run_starts(places)]
-    # Within a run of one word every place is chosen, where one per window will do.
-    places = places[_places_in_runs(hashes)[places] % matching.window == 0]
-
-    places = places[np.argsort(hashes[places], kind="stable")]
-    seeds = hashes[places]
-    recurrence = _places_in_runs(seeds)
-    again = recurrence > 0
-    numbered = scramble(extend_hash(seeds[again], recurrence[again].astype(np.uint64)))
-    return np.concatenate([seeds, numbered]), np.concatenate([places, places[again]])
-
-
-def _places_in_runs(values: np.ndarray) -> np.ndarray:
-    """How many equal values directly precede each."""
-    places = np.arange(len(values))
-    return places - np.maximum.accumulate(places * run_starts(values))
-
-
-def _origins(seeds: DataFrame) -> DataFrame:
-    """The first occurrence and the ``count`` of each seed that several documents have."""
-    summary = seeds.groupBy("seed").agg(
-        F.min("doc_id").alias("source_id"),
-        F.min_by("at", F.when(F.col("is_first"), F.col("doc_id"))).alias("source_at"),
-        F.max("doc_id").alias("last"),
-        F.count("*").alias("count"),
-    )
-    return summary.where(F.col("source_id") < F.col("last")).drop("last")
-
-
 def _chains(matches: DataFrame, matching: Matching) -> DataFrame:
     # A document has at most two matches per word, which bounds these lists.
     pairs = (
@@ -210,17 +122,16 @@ def _with_source_words(chains: DataFrame, texts: DataFrame, matching: Matching)
     return by_doc.agg(F.collect_list("chain").alias("chains"))
 
 
-def _align(texts: DataFrame, evidence: DataFrame, matching: Matching) -> DataFrame:
+def _align(evidence: DataFrame, matching: Matching) -> DataFrame:
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             yield pa.RecordBatch.from_pylist(list(_passage_rows(block, matching)), _PASSAGES)
 
-    texts = texts.repartition(shuffle_partitions(texts), "doc_id")
-    once = texts.groupBy("doc_id").agg(F.max("text").alias("text"))
-    return once.join(evidence, "doc_id").mapInArrow(align, from_arrow_schema(_PASSAGES))
+    return evidence.mapInArrow(align, from_arrow_schema(_PASSAGES))
 
 
 def _passage_rows(block: pa.RecordBatch, matching: Matching) -> Iterator[dict]:
+    demands = (matching.min_words, matching.min_identity)
     stretches = split_words(block["chains"].flatten().field("stretch")).by_text()
     for doc, hashes in zip(block.to_pylist(), split_words(block["text"]).by_text(), strict=True):
         words, found = hashes.tolist(), set()
@@ -230,18 +141,16 @@ def _passage_rows(block: pa.RecordBatch, matching: Matching) -> Iterator[dict]:
             # Seeds can lie outside these texts only if an id has several texts.
             if runs[-1].reach >= min(len(words) - runs[-1].at, len(source) - runs[-1].source_at):
                 continue
-            for aligned in align_chain(words, source, runs):
-                is_long = aligned.end - aligned.start >= matching.min_words
-                if is_long and aligned.identity >= matching.min_identity:
-                    in_source = (aligned.source_start + offset, aligned.source_end + offset)
-                    found.add((*aligned[:2], chain["source_id"], *in_source, aligned.identity))
+            for aligned in close_alignments(words, source, runs, *demands):
+                in_source = (aligned.source_start + offset, aligned.source_end + offset)
+                found.add((*aligned[:2], chain["source_id"], *in_source, aligned.identity))
 
-        spans = [word.span() for word in re.finditer(WORD, doc["text"])] if found else []
+        spans = word_spans(doc["text"] if found else "")
         for start, end, source_id, source_start, source_end, identity in sorted(found):
             yield {
                 "doc_id": doc["doc_id"],
-                "start": spans[start][0],
-                "end": spans[end - 1][1],
+                "start": spans[start, 0],
+                "end": spans[end - 1, 1],
                 "first_word": start,
                 "n_words": end - start,
                 "source_id": source_id,

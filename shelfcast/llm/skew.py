@@ -62,3 +62,9 @@ def filter_by_ids(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> Da
     ids = ids.select("doc_id")
     listed = broadcast_if_few(ids, ids.count()).alias("listed")
     return docs.alias("docs").join(listed, F.col("docs.doc_id") == F.col("listed.doc_id"), how)
+
+
+def with_text(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add to one row per ``doc_id`` its ``text``: the greatest, if the id has several."""
+    texts = texts.repartition(shuffle_partitions(texts), "doc_id")
+    return texts.groupBy("doc_id").agg(F.max("text").alias("text")).join(rows, "doc_id")

@@ -16,6 +16,24 @@ def cut(spark, texts):
     return remove_passages(docs, passages), passages
 
 
+def covered_words(passages):
+    return {(p.doc_id, p.first_word + word) for p in passages for word in range(p.n_words)}
+
+
+def repeated_words(texts):
+    """By brute force, the words of all 50-word windows that an earlier text has too."""
+    first_seen, repeated = {}, set()
+    for doc_id, own in sorted(texts.items()):
+        for at in range(len(own) - 49):
+            if first_seen.setdefault(tuple(own[at : at + 50]), doc_id) != doc_id:
+                repeated.update((doc_id, word) for word in range(at, at + 50))
+    return repeated
+
+
+def assert_only_scraps(missed):
+    assert not [(n, at) for n, at in missed if all((n, at + step) in missed for step in range(12))]
+
+
 @settings(deadline=None, database=None)
 @given(st.text("abc", max_size=12), st.text("abc", max_size=12))
 def test_edit_distance_equals_the_full_table(ours, theirs):
@@ -76,6 +94,41 @@ def test_periodic_passages_and_second_copies_are_found(spark):
     assert found == [texts[0], ["b"], passage, ["c"], texts[4]]
 
 
+def test_a_passage_is_found_although_earlier_documents_quote_all_its_parts(spark):
+    passage = words(1, 30) + ["la"] * 25 + words(2, 35)
+    quotes = [[*words(100 + at, 40), *passage[at : at + 30], f"q{at}"] for at in range(0, 61, 10)]
+    holders = [[*words(200 + n, n), f"😀{n}", *passage, f"b{n}"] for n in range(15)]
+    cleaned, passages = cut(spark, quotes + holders)
+    found = [row.text.split() for _, row in sorted(by_id(cleaned).items())]
+    rest = [[*words(200 + n, n), f"😀{n}", f"b{n}"] for n in range(1, 15)]
+    assert found == [*quotes, holders[0], *rest]
+    assert {row[4:] for row in passages.collect()} == {(90, len(quotes), 1, 90, 1.0)}
+
+
+def test_a_close_passage_is_not_lost_with_the_loose_chain_around_it(spark):
+    source = words(1, 600)
+    copy = [f"x{at}" if at >= 120 and at % 36 < 12 else word for at, word in enumerate(source)]
+    copy[30], copy[60], copy[90] = "one", "two", "three"
+    _, passages = cut(spark, [source, copy])
+    assert set(range(120)) <= {word for _, word in covered_words(passages.collect())}
+    assert passages.where("identity < 0.8").isEmpty()
+
+
+def test_patchworks_keep_only_scraps_of_their_exact_repeats(spark):
+    chance, stock = random.Random(2), words(1, 1_500)
+
+    def excerpt(longest):
+        at = chance.randrange(len(stock))
+        return stock[at : at + chance.randint(20, longest)]
+
+    texts = [excerpt(45) + excerpt(45) for _ in range(150)]
+    texts += [excerpt(120) + words(n, 10) + excerpt(120) for n in range(100, 160)]
+    _, passages = cut(spark, texts)
+    repeated = repeated_words(dict(enumerate(texts)))
+    assert len(repeated) > 3_000
+    assert_only_scraps(repeated - covered_words(passages.collect()))
+
+
 def test_odd_rows(spark):
     long, other = " ".join(words(1, 50_000)), " ".join(words(2, 80))
     rows = [(1, None), (2, ""), (3, long), (4, f"{long}\nend"), (4, f"{long}\nend"), (None, long)]
@@ -97,15 +150,12 @@ def test_most_passages_with_one_edit_in_twenty_words_are_found(spark):
 
 
 def test_the_sample_loses_its_exact_repeats_and_only_close_matches_besides(spark, large_sample_dir):
-    first_seen, repeated = {}, set()
     texts = sample_texts(large_sample_dir)
-    for doc_id, own in sorted((n, lower_words(text)) for n, text in texts.items()):
-        for at in range(len(own) - 49):
-            if first_seen.setdefault(tuple(own[at : at + 50]), doc_id) != doc_id:
-                repeated.update((doc_id, word) for word in range(at, at + 50))
+    repeated = repeated_words({n: lower_words(text) for n, text in texts.items()})
     passages = find_repeated_passages(read_table(spark, large_sample_dir, "documents")).collect()
-    found = {(p.doc_id, p.first_word + word) for p in passages for word in range(p.n_words)}
+    found = covered_words(passages)
     assert len(found & repeated) > 0.995 * len(repeated)
+    assert_only_scraps(repeated - found)
     for p in passages:
         ours = lower_words(texts[p.doc_id][p.start : p.end])
         theirs = lower_words(texts[p.source_id])[p.source_first_word :][: p.source_n_words]
