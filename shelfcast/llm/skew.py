@@ -58,10 +58,21 @@ def join_counted(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
 
 
 def filter_by_ids(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
-    """Semi or anti join on ``doc_id``. The ids are counted; if few, the texts are not shuffled."""
-    ids = ids.select("doc_id")
-    listed = broadcast_if_few(ids, ids.count()).alias("listed")
-    return docs.alias("docs").join(listed, F.col("docs.doc_id") == F.col("listed.doc_id"), how)
+    """Semi or anti join on ``doc_id``. The ids are counted; if few, the texts are not shuffled.
+
+    Too many ids are packed into one bit mask per 64 neighbours and counted again, so that up to 64
+    times as many can be broadcast where documents are numbered closely.
+    """
+    own, other = F.col("docs.doc_id").cast("long"), F.col("listed.doc_id").cast("long")
+    listed, is_listed = ids.select("doc_id").alias("listed"), own == other
+    if (count := listed.count()) > BROADCAST_ROWS:
+        # A shift uses only the lowest six bits of its distance.
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), (other % 64).cast("int"))
+        blocks = listed.groupBy(F.shiftright(other, 6).alias("block"))
+        listed = blocks.agg(F.bit_or(bit).alias("mask")).alias("listed")
+        is_set = F.getbit("listed.mask", F.pmod(own, F.lit(64)).cast("int")) == 1
+        is_listed, count = (F.shiftright(own, 6) == F.col("listed.block")) & is_set, listed.count()
+    return docs.alias("docs").join(broadcast_if_few(listed, count), is_listed, how)
 
 
 def with_text(rows: DataFrame, texts: DataFrame) -> DataFrame:

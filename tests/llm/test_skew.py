@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
-from shelfcast.llm.skew import join_counted, with_group_values
-from tests.planning import spark_settings
+from shelfcast.llm.skew import filter_by_ids, join_counted, with_group_values
+from tests.planning import physical_plan, spark_settings
 
 MANY_TASKS = {
     "spark.sql.shuffle.partitions": "60",
@@ -33,3 +33,17 @@ def test_a_counted_hot_key_is_joined_where_its_rows_lie(spark):
     rows = with_hot_key(spark)
     with spark_settings(spark, MANY_TASKS):
         assert_spread_and_whole(join_counted(rows, rows.groupBy("key").count(), "key"))
+
+
+def test_over_a_million_close_ids_filter_texts_where_they_lie(spark):
+    extremes = spark.sql(f"VALUES ({-(2**63)}), ({2**63 - 1}), ({2**63 - 2}), (NULL)")
+    docs = spark.range(-900_000, 900_000).union(extremes).toDF("doc_id")
+    docs = docs.withColumns({"block": F.lit("mine"), "mask": F.lit("mine")})
+    is_listed = F.col("doc_id") % 3 != 0
+    ids = docs.where(is_listed | F.col("doc_id").isNull())
+    expected = {"left_semi": {True: 1_200_002}, "left_anti": {False: 600_001, None: 1}}
+    with spark_settings(spark, MANY_TASKS):
+        for how, counts in expected.items():
+            kept = filter_by_ids(docs, ids, how)
+            assert "BroadcastHashJoin" in physical_plan(kept) and kept.columns == docs.columns
+            assert dict(kept.groupBy(is_listed).count().collect()) == counts
