@@ -2,7 +2,7 @@
 
 A seed leads to its first occurrence, which may be a quotation too short to count. Seeds of such a
 passage still follow each other closely, and stay outside all aligned passages. Only around these
-seeds, in every document that has them, are windows of a whole passage's length compared.
+seeds, there and in all earlier documents, are windows of a whole passage's length compared.
 """
 
 from __future__ import annotations
@@ -42,7 +42,8 @@ def hidden_passages(
         return aligned.limit(0)
     ranges = work.hold(_window_ranges(work, matches, unexplained), "ranges")
     windows = _windows(with_text(ranges, filter_by_ids(texts, ranges)), matching.min_words)
-    return work.keep(_merged(shared_seeds(work, windows), matching.min_words), "passages")
+    repeated = shared_seeds(work, windows, asks=F.col("is_asked"))
+    return work.keep(_merged(repeated, matching.min_words), "passages")
 
 
 def _unexplained(matches: DataFrame, aligned: DataFrame, matching: Matching) -> DataFrame:
@@ -72,9 +73,12 @@ def _unexplained(matches: DataFrame, aligned: DataFrame, matching: Matching) ->
 def _window_ranges(work: Workspace, matches: DataFrame, unexplained: DataFrame) -> DataFrame:
     """Per document, the starts of the windows that it asks about or may be the source of."""
     wanted = unexplained.groupBy("seed", "count").agg(
-        F.max("furthest").alias("furthest"), F.min("nearest").alias("nearest")
+        F.max("furthest").alias("furthest"),
+        F.min("nearest").alias("nearest"),
+        F.max("doc_id").alias("last"),
     )
     holders = join_counted(matches["doc_id", "seed", "at"], work.hold(wanted, "wanted"), "seed")
+    holders = holders.where(F.col("doc_id") < F.col("last"))
 
     def starts(seeds: DataFrame, is_asked: bool) -> DataFrame:
         first = F.greatest(F.col("at") - F.col("furthest"), F.lit(0)).alias("first")
@@ -116,7 +120,7 @@ def _merged(windows: DataFrame, width: int) -> DataFrame:
     in_order = Window.partitionBy("doc_id", "source_id", "diagonal").orderBy("at")
     length = F.max(at) - F.min(at) + width
     return (
-        windows.where(F.col("is_asked") & (F.col("doc_id") > F.col("source_id")))
+        windows.where(F.col("doc_id") > F.col("source_id"))
         .withColumn("diagonal", at - F.col("source_at"))
         .withColumn("run", at - F.row_number().over(in_order))
         .groupBy("doc_id", "source_id", "diagonal", "run")

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import (
@@ -96,20 +96,23 @@ def _places_in_runs(values: np.ndarray) -> np.ndarray:
     return places - np.maximum.accumulate(places * run_starts(values))
 
 
-def shared_seeds(work: Workspace, seeds: DataFrame) -> DataFrame:
-    """The seeds that several documents have, with their first occurrence and their ``count``."""
+def shared_seeds(work: Workspace, seeds: DataFrame, asks: Column | None = None) -> DataFrame:
+    """The seeds that several documents have, with their first occurrence and their ``count``.
+
+    With ``asks``, the rows that do not satisfy it serve as first occurrences only.
+    """
+    asks = F.lit(True) if asks is None else asks
     with Workspace(seeds.sparkSession) as seeding:
         seeds = seeding.hold(seeds, "seeds")
-        origins = seeding.hold(_origins(seeds), "origins")
-        return work.hold(join_counted(seeds, origins, "seed"), "matches")
+        origins = seeding.hold(_origins(seeds, asks), "origins")
+        return work.hold(join_counted(seeds.where(asks), origins, "seed"), "matches")
 
 
-def _origins(seeds: DataFrame) -> DataFrame:
-    """The first occurrence and the ``count`` of each seed that several documents have."""
+def _origins(seeds: DataFrame, asks: Column) -> DataFrame:
     summary = seeds.groupBy("seed").agg(
         F.min("doc_id").alias("source_id"),
         F.min_by("at", F.when(F.col("is_first"), F.col("doc_id"))).alias("source_at"),
-        F.max("doc_id").alias("last"),
-        F.count("*").alias("count"),
+        F.max(F.when(asks, F.col("doc_id"))).alias("last"),
+        F.count_if(asks).alias("count"),
     )
     return summary.where(F.col("source_id") < F.col("last")).drop("last")
