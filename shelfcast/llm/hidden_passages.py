@@ -115,12 +115,18 @@ def _windows_of(doc: dict, words: np.ndarray, width: int) -> tuple[np.ndarray, .
 
 
 def _merged(windows: DataFrame, width: int) -> DataFrame:
-    """One passage for windows that follow each other in a document and in its source."""
-    at = F.col("at")
+    """One passage for windows that follow each other in a document and in its source.
+
+    In monotonous text every window has the same source. Passages that only lie between others are
+    left out: the first and last window of a stretch, and one per ``width`` words, cover all of it.
+    """
+    at, in_text = F.col("at"), Window.partitionBy("doc_id").orderBy("at")
+    is_inner = (F.lead(at).over(in_text) - F.lag(at).over(in_text)).eqNullSafe(2)
     in_order = Window.partitionBy("doc_id", "source_id", "diagonal").orderBy("at")
     length = F.max(at) - F.min(at) + width
     return (
         windows.where(F.col("doc_id") > F.col("source_id"))
+        .withColumn("is_needed", ~is_inner | (at % width == 0))
         .withColumn("diagonal", at - F.col("source_at"))
         .withColumn("run", at - F.row_number().over(in_order))
         .groupBy("doc_id", "source_id", "diagonal", "run")
@@ -132,6 +138,8 @@ def _merged(windows: DataFrame, width: int) -> DataFrame:
             F.min("source_at").alias("source_first_word"),
             length.alias("source_n_words"),
             F.lit(1.0).alias("identity"),
+            F.max("is_needed").alias("is_needed"),
         )
-        .drop("diagonal", "run")
+        .where("is_needed")
+        .drop("diagonal", "run", "is_needed")
     )

@@ -129,6 +129,12 @@ def test_patchworks_keep_only_scraps_of_their_exact_repeats(spark):
     assert_only_scraps(repeated - covered_words(passages.collect()))
 
 
+def test_monotonous_text_is_cut_whole_in_few_passages(spark):
+    cleaned, passages = cut(spark, [["a", *["la"] * 50, "b"], ["c", *["la"] * 1_000, "d"]])
+    assert by_id(cleaned)[1].text.split() == ["c", "d"]
+    assert passages.count() < 40
+
+
 def test_odd_rows(spark):
     long, other = " ".join(words(1, 50_000)), " ".join(words(2, 80))
     rows = [(1, None), (2, ""), (3, long), (4, f"{long}\nend"), (4, f"{long}\nend"), (None, long)]
