@@ -24,6 +24,7 @@ def text_blocks(
     batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES, column: str = "text"
 ) -> Iterator[pa.RecordBatch]:
     """Regroup rows into blocks that end with the first text to reach ``block_bytes``."""
+    release_memory()
     held, room = [], block_bytes
     for batch in batches:
         sizes = pc.binary_length(batch[column]).to_numpy()
@@ -37,6 +38,14 @@ def text_blocks(
                 held, room = [], block_bytes
     if held:
         yield pa.concat_batches(held)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back, or a reused Python worker keeps as much as any task of it needed."""
+    pa.default_memory_pool().release_unused()
+    # This trims the C heap, which NumPy and the tokenizers allocate from.
+    pa.system_memory_pool().release_unused()
 
 
 def bounds_of(sizes: np.ndarray | list[int]) -> np.ndarray:

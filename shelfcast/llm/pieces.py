@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from shelfcast.llm.arrays import as_lists, bounds_of, text_blocks
+from shelfcast.llm.arrays import as_lists, bounds_of, release_memory, text_blocks
 from shelfcast.llm.expressions import id_and_text
 from shelfcast.llm.tokenizing import split_chunks
 
@@ -42,6 +42,8 @@ def cut_pieces(
             ids, bounds = encoder.encode(block["text"])
             ids = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False)
             yield _pieces(block["doc_id"], ids, np.diff(bounds) + 1, capacity)
+        del encoder
+        release_memory()
 
     return id_and_text(docs).mapInArrow(cut, PIECES)
 
