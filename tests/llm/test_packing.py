@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from shelfcast.llm.bins import best_fit_decreasing, lower_bound
 from shelfcast.llm.packing import assemble_sequences, pack_pieces
-from shelfcast.llm.pieces import cut_pieces
+from shelfcast.llm.pieces import ChunkEncoder, cut_pieces
 from shelfcast.llm.queries import packing_plan
 from shelfcast.llm.tokenizing import SPLIT_PATTERN, split_chunks, tokenizer_file
 from tests.llm.corpus import documents, prose, sample_texts
@@ -74,6 +74,16 @@ def test_chunks_split_as_their_texts_do(texts):
         assert sum(apart, []) == regex.findall(SPLIT_PATTERN, text)
 
 
+@pytest.mark.parametrize("remembered", [0, 300, 10_000])
+def test_later_blocks_get_the_same_ids_whatever_is_remembered(ids_of, monkeypatch, remembered):
+    monkeypatch.setattr("shelfcast.llm.pieces._REMEMBERED_CHUNKS", remembered)
+    encoder = ChunkEncoder(tokenizer_file("byte_bpe_50k.json").read_text(encoding="utf-8"))
+    old, new = prose(1, 500), prose(2, 500)
+    for texts in ([""], [old], [new, "", old], [""], [old, new]):
+        ids, bounds = encoder.encode(pa.array(texts))
+        assert [[*own, 2] for own in np.split(ids, bounds[1:-1])] == list(map(ids_of, texts))
+
+
 def test_odd_documents_survive_cutting_packing_and_assembly(spark, ids_of):
     rows = [(1, None), (2, ""), (3, "a <|endoftext|>  b  c\n"), (4, prose(1, 20_000))]
     rows += [(None, "no id"), (5, "twice"), (5, "twice"), (6, " a" * 63)]
