@@ -12,7 +12,8 @@ import pyarrow.compute as pc
 import xxhash
 import zstandard
 
-BLOCK_BYTES = 4 << 20
+# Splitting a block into words takes over ten times its size in memory.
+BLOCK_BYTES = 1 << 20
 # What a row counts towards a block besides its text, so that blocks of empty texts end too.
 _ROW_BYTES = 128
 # Odd multipliers with well-spread bits, as in SplitMix64.

@@ -70,7 +70,7 @@ class ChunkEncoder:
         return ids.values.to_numpy(), ids.offsets.to_numpy()[chunks.bounds].astype(np.int64)
 
     def _ids_of(self, chunks: pa.StringArray) -> pa.ListArray:
-        places = pc.index_in(chunks, self._chunks).fill_null(-1).to_numpy().copy()
+        places = _places_among(chunks, self._chunks)
         is_new = places < 0
         places[is_new] = len(self._chunks) + np.arange(is_new.sum())
         new_chunks = chunks.filter(is_new)
@@ -92,6 +92,15 @@ class ChunkEncoder:
         return as_lists(np.searchsorted(bounds_of(self._token_bytes[ids]), chunk_bounds), ids)
 
 
+def _places_among(few: pa.Array, many: pa.Array) -> np.ndarray:
+    """Where each of few distinct values is among many, or -1. Only the few fill a hash table."""
+    among_few = pc.index_in(many, few).fill_null(-1).to_numpy()
+    shared = np.flatnonzero(among_few >= 0)
+    places = np.full(len(few), -1)
+    places[among_few[shared]] = shared
+    return places
+
+
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:
     counts = -(-sizes // capacity)
     owner = np.repeat(np.arange(len(sizes)), counts)

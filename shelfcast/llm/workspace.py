@@ -11,8 +11,8 @@ from shelfcast.sources.scratch import stage, staged
 _STEP_SETTINGS = {
     # Nothing reads a step's shuffle files once its table is written.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # Tasks work on a few MB of text at a time, so larger batches would only take memory.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    # Most tasks work on 1 MB of text at a time, so larger batches would only take memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
 }
 
 
