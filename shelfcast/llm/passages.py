@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import pyarrow as pa
@@ -11,16 +11,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfcast.llm.arrays import split_words, text_blocks, word_spans
-from shelfcast.llm.chaining import Run, best_chains, close_alignments, diagonal_runs
+from shelfcast.llm.chaining import Alignment, Run, best_chains, close_alignments, diagonal_runs
 from shelfcast.llm.expressions import WORD, id_and_text, replace_spans, unused_name
 from shelfcast.llm.hidden_passages import hidden_passages
+from shelfcast.llm.seed_search import searched_alignments
 from shelfcast.llm.seeds import Matching, shared_seeds, text_seeds
-from shelfcast.llm.skew import filter_by_ids, salted, shuffle_partitions, with_text
+from shelfcast.llm.short_seeds import SHARED_RUNS, short_seed_runs
+from shelfcast.llm.skew import filter_by_ids, shuffle_partitions, with_text
 from shelfcast.llm.workspace import Workspace
-from shelfcast.operators.joins import SALT, broadcast_if_few
+from shelfcast.operators.joins import BROADCAST_ROWS, SALT, broadcast_if_few
 
-_RUN = pa.struct({name: pa.int32() for name in Run._fields})
-_CHAINS = pa.schema({"doc_id": pa.int64(), "source_id": pa.int64(), "runs": pa.list_(_RUN)})
+_Aligner = Callable[[list, list, list[Run], Matching], Iterator[Alignment]]
 _PASSAGES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -49,15 +50,23 @@ def find_repeated_passages(docs: DataFrame, matching: Matching = Matching()) ->
     documents makes a million chains rather than a million squared, and its first copy has none.
     Where seeds lead to scattered quotations instead, an exact check follows. Of ``min_words`` that
     repeat word for word, only scraps shorter than the seeds' ``window`` can therefore stay uncut.
+
+    Edits can spoil all of these seeds. What is still uncut is therefore seeded again at every word,
+    with seeds so short that each passage keeps several. One of them that leads to the source is
+    enough, so an edited passage is missed only if all of them first occur somewhere else.
     """
     texts = id_and_text(docs).dropna()
     with Workspace(docs.sparkSession) as work:
         matches = shared_seeds(work, text_seeds(texts, matching))
         chains = work.hold(_chains(matches, matching), "chains")
-        evidence = _with_source_words(chains, texts, matching)
-        evidence = with_text(evidence, filter_by_ids(texts, chains))
-        aligned = work.keep(_align(evidence, matching), "passages")
-        return aligned.unionByName(hidden_passages(work, texts, matches, aligned, matching))
+        evidence = _with_words(chains, texts, matching.margin)
+        aligned = work.keep(_align(evidence, matching, _chain_alignments), "passages")
+        found = aligned.unionByName(hidden_passages(work, texts, matches, aligned, matching))
+    with Workspace(docs.sparkSession) as work:
+        runs = work.hold(short_seed_runs(texts, found, matching), "runs")
+        evidence = _with_words(runs, texts, matching.search_words)
+        edited = work.keep(_align(evidence, matching, searched_alignments), "passages")
+        return found.unionByName(edited)
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -83,9 +92,9 @@ def _chains(matches: DataFrame, matching: Matching) -> DataFrame:
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_pylist(list(_chain_rows(batch, matching)), _CHAINS)
+            yield pa.RecordBatch.from_pylist(list(_chain_rows(batch, matching)), SHARED_RUNS)
 
-    return pairs.mapInArrow(chain, from_arrow_schema(_CHAINS))
+    return pairs.mapInArrow(chain, from_arrow_schema(SHARED_RUNS))
 
 
 def _chain_rows(pairs: pa.RecordBatch, matching: Matching) -> Iterator[dict]:
@@ -99,21 +108,32 @@ def _chain_rows(pairs: pa.RecordBatch, matching: Matching) -> Iterator[dict]:
                 yield pair | {"runs": [tuple(run) for run in runs]}
 
 
-def _with_source_words(chains: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
-    """Per document, its chains, each with the stretch of its source that it can be aligned to."""
-    chains = salted(chains, "doc_id")
-    wanted = chains.groupBy(F.col("source_id").alias("doc_id")).agg(F.collect_set(SALT).alias(SALT))
+def _with_words(chains: DataFrame, texts: DataFrame, margin: int) -> DataFrame:
+    return with_text(_with_source_words(chains, texts, margin), filter_by_ids(texts, chains))
+
+
+def _with_source_words(chains: DataFrame, texts: DataFrame, margin: int) -> DataFrame:
+    """Per document, its chains, each with the stretch of its source that it can be aligned to.
+
+    A source's text is shuffled once, and once more for each quarter of a task's share of chains.
+    """
+    share = chains.count() // min(4 * shuffle_partitions(chains), BROADCAST_ROWS) + 1
+    wanted = chains.groupBy("source_id").count()
+    hot = F.broadcast(wanted.where(F.col("count") > share))
+    salts = F.coalesce(F.ceil(F.col("count") / share), F.lit(1))
+    chains = chains.join(hot, "source_id", "left").withColumn(SALT, F.pmod(F.hash("doc_id"), salts))
     sources = (
-        filter_by_ids(texts, wanted)
-        .join(wanted, "doc_id")
-        .select(F.col("doc_id").alias("source_id"), F.explode(SALT).alias(SALT), "text")
+        filter_by_ids(texts, wanted.select(F.col("source_id").alias("doc_id")))
+        .withColumnRenamed("doc_id", "source_id")
+        .join(hot, "source_id", "left")
+        .select("source_id", F.explode(F.sequence(F.lit(0), salts - 1)).alias(SALT), "text")
         .repartition(shuffle_partitions(chains), "source_id", SALT)
         .groupBy("source_id", SALT)
         .agg(F.regexp_extract_all(F.max("text"), F.lit(WORD), 0).alias("words"))
     )
-    first, last = F.element_at("runs", 1), F.element_at("runs", -1)
-    offset = F.greatest(first["source_at"] - matching.margin, F.lit(0))
-    length = last["source_at"] + last["reach"] + matching.margin - offset
+    last = F.array_max(F.transform("runs", lambda run: run["source_at"] + run["reach"]))
+    offset = F.greatest(F.array_min("runs.source_at") - margin, F.lit(0))
+    length = last + margin - offset
     stretch = F.array_join(F.slice("words", offset + 1, length), " ")
     chain = F.struct("source_id", "runs", offset.alias("offset"), stretch.alias("stretch"))
     joined = sources.hint("merge").join(chains, ["source_id", SALT])
@@ -122,16 +142,22 @@ def _with_source_words(chains: DataFrame, texts: DataFrame, matching: Matching)
     return by_doc.agg(F.collect_list("chain").alias("chains"))
 
 
-def _align(evidence: DataFrame, matching: Matching) -> DataFrame:
+def _chain_alignments(
+    words: list, source: list, chain: list[Run], matching: Matching
+) -> Iterator[Alignment]:
+    return close_alignments(words, source, chain, matching.min_words, matching.min_identity)
+
+
+def _align(evidence: DataFrame, matching: Matching, aligner: _Aligner) -> DataFrame:
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
-            yield pa.RecordBatch.from_pylist(list(_passage_rows(block, matching)), _PASSAGES)
+            rows = list(_passage_rows(block, matching, aligner))
+            yield pa.RecordBatch.from_pylist(rows, _PASSAGES)
 
     return evidence.mapInArrow(align, from_arrow_schema(_PASSAGES))
 
 
-def _passage_rows(block: pa.RecordBatch, matching: Matching) -> Iterator[dict]:
-    demands = (matching.min_words, matching.min_identity)
+def _passage_rows(block: pa.RecordBatch, matching: Matching, aligner: _Aligner) -> Iterator[dict]:
     stretches = split_words(block["chains"].flatten().field("stretch")).by_text()
     for doc, hashes in zip(block.to_pylist(), split_words(block["text"]).by_text(), strict=True):
         words, found = hashes.tolist(), set()
@@ -139,9 +165,9 @@ def _passage_rows(block: pa.RecordBatch, matching: Matching) -> Iterator[dict]:
             source, offset = next(stretches).tolist(), chain["offset"]
             runs = [Run(**run | {"source_at": run["source_at"] - offset}) for run in chain["runs"]]
             # Seeds can lie outside these texts only if an id has several texts.
-            if runs[-1].reach >= min(len(words) - runs[-1].at, len(source) - runs[-1].source_at):
+            if any(r.reach >= min(len(words) - r.at, len(source) - r.source_at) for r in runs):
                 continue
-            for aligned in close_alignments(words, source, runs, *demands):
+            for aligned in aligner(words, source, runs, matching):
                 in_source = (aligned.source_start + offset, aligned.source_end + offset)
                 found.add((*aligned[:2], chain["source_id"], *in_source, aligned.identity))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,6 +22,9 @@ from shelfcast.llm.arrays import (
 from shelfcast.llm.skew import join_counted
 from shelfcast.llm.workspace import Workspace
 
+# Allowance for floating-point error where a share of the words is compared with a count.
+ROUNDING = 1e-6
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -37,7 +41,7 @@ class Matching:
 
     @property
     def min_reach(self) -> int:
-        """Chains that reach less far are not aligned. Unedited passages reach twice as far."""
+        """Shorter chains are left to the short seeds. Unedited passages reach twice as far."""
         return max(self.min_words - self.seed_words - 2 * (self.window - 1), 0) // 2
 
     @property
@@ -45,6 +49,23 @@ class Matching:
         """How many words beyond its outermost seeds a chain can be extended."""
         return 4 * (self.seed_words + self.window)
 
+    @property
+    def short_seed_words(self) -> int:
+        """Every passage has this many unedited words in a row, wherever its edits fall."""
+        stretches = self.min_words * (1 - self.min_identity) + 1
+        longest = math.ceil(self.min_words * self.min_identity / stretches - ROUNDING)
+        return max(min(longest, self.seed_words), 1)
+
+    @property
+    def search_words(self) -> int:
+        """Around a short seed, all alignments of up to this many words are considered."""
+        return 2 * self.min_words
+
+    @property
+    def search_edits(self) -> int:
+        """The most edits that a passage of ``search_words`` can have."""
+        return int(self.search_words * (1 - self.min_identity) + ROUNDING)
+
 
 def text_seeds(texts: DataFrame, matching: Matching) -> DataFrame:
     """Each text's seeds, the word ``at`` which they start, and whether that is their first."""
@@ -80,17 +101,17 @@ def select_seeds(words: np.ndarray, matching: Matching) -> tuple[np.ndarray, np.
     places = places[run_starts(places)]
     # Within a run of one word every place is chosen, where one per window and the last will do.
     is_last = np.roll(run_starts(hashes[places]), -1)
-    places = places[is_last | (_places_in_runs(hashes)[places] % matching.window == 0)]
+    places = places[is_last | (places_in_runs(hashes)[places] % matching.window == 0)]
 
     places = places[np.argsort(hashes[places], kind="stable")]
     seeds = hashes[places]
-    recurrence = _places_in_runs(seeds)
+    recurrence = places_in_runs(seeds)
     again = recurrence > 0
     numbered = scramble(extend_hash(seeds[again], recurrence[again].astype(np.uint64)))
     return np.concatenate([seeds, numbered]), np.concatenate([places, places[again]])
 
 
-def _places_in_runs(values: np.ndarray) -> np.ndarray:
+def places_in_runs(values: np.ndarray) -> np.ndarray:
     """How many equal values directly precede each."""
     places = np.arange(len(values))
     return places - np.maximum.accumulate(places * run_starts(values))

@@ -1,9 +1,11 @@
 import random
+from itertools import combinations
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from shelfcast.llm import short_seeds
 from shelfcast.llm.chaining import GAP_COST, chain_scores, diagonal_runs, edit_distance
 from shelfcast.llm.passages import find_repeated_passages, remove_passages
 from shelfcast.llm.queries import read_table, text_without_repeats
@@ -30,6 +32,13 @@ def repeated_words(texts):
     return repeated
 
 
+def has_close_passage(ours, theirs):
+    """By brute force, whether 50 words or more between two equal ones align at identity 0.8."""
+    equal = [(i, j) for i, a in enumerate(ours) for j, b in enumerate(theirs) if a == b]
+    ranges = ((ours[i : k + 1], theirs[j : m + 1]) for (i, j), (k, m) in combinations(equal, 2))
+    return any(len(a) >= 50 and 5 * edit_distance(a, b) <= max(len(a), len(b)) for a, b in ranges)
+
+
 def assert_only_scraps(missed):
     assert not [(n, at) for n, at in missed if all((n, at + step) in missed for step in range(12))]
 
@@ -155,6 +164,53 @@ def test_most_passages_with_one_edit_in_twenty_words_are_found(spark):
     assert sum(row.n_words for row in passages.collect()) > 0.9 * 60 * 120
 
 
+def test_short_edited_passages_are_found_exactly_where_brute_force_finds_them(spark, monkeypatch):
+    monkeypatch.setattr(short_seeds, "_BUCKET_BYTES", 50_000)
+    chance, texts = random.Random(3), {}
+    for n in range(1, 301):
+        source = [f"w{n}.{at}" for at in range(chance.randint(50, 100 if n % 2 else 55))]
+        copy = list(source)
+        edits = round(len(source) * chance.uniform(0.1, 0.2))
+        for at in sorted(chance.sample(range(len(source)), edits), reverse=True):
+            copy[at : at + 1] = chance.choice([[], ["new"], ["new", source[at]]])
+        texts[-n] = [*words(n, 15), *source, *words(n + 300, 15)]
+        texts[n] = [*words(n + 600, n % 20), *copy, *words(n + 900, n % 7)]
+    passages = cut(spark, [(n, " ".join(own)) for n, own in texts.items()])[1].collect()
+    expected = {n for n in range(1, 301) if has_close_passage(texts[n], texts[-n])}
+    assert 200 < len(expected) < 300
+    assert {p.doc_id for p in passages} == expected
+    for p in passages:
+        ours = texts[p.doc_id][p.first_word :][: p.n_words]
+        theirs = texts[p.source_id][p.source_first_word :][: p.source_n_words]
+        assert len(ours) >= 50 and 5 * edit_distance(ours, theirs) <= max(len(ours), len(theirs))
+
+
+def test_ten_edits_in_fifty_words_are_found_wherever_they_fall_but_not_eleven(spark):
+    layouts = [[*range(4, 45, 5), 47], range(1, 11), range(20, 30), range(39, 49), range(1, 21, 2)]
+    layouts.append(range(4, 48, 4))
+    sources = [words(n, 50) for n in range(len(layouts))]
+    copies = [
+        ["x" if at in edited else word for at, word in enumerate(source)]
+        for source, edited in zip(sources, layouts, strict=True)
+    ]
+    cleaned, _ = cut(spark, sources + copies)
+    found = [row.text.split() for _, row in sorted(by_id(cleaned).items())]
+    assert found == [*sources, [], [], [], [], [], copies[-1]]
+
+
+def test_one_seed_that_leads_to_the_source_is_enough(spark):
+    source = words(1, 54)
+    copy = ["x" if at % 5 == 4 else word for at, word in enumerate(source)]
+    quotes = [[*words(2, 40), *source[:25]], [*source[29:], *words(3, 40)]]
+    _, passages = cut(spark, [*quotes, source, copy])
+    assert [(p.doc_id, p.source_id, p.n_words) for p in passages.collect()] == [(3, 2, 54)]
+
+
+def test_an_edited_run_of_one_word_is_found_behind_a_short_one(spark):
+    texts = [[*words(1, 40), *["la"] * 5], ["la"] * 55, [*["la"] * 30, "x", *["la"] * 20]]
+    assert by_id(cut(spark, texts)[0])[2].text == ""
+
+
 def test_the_sample_loses_its_exact_repeats_and_only_close_matches_besides(spark, large_sample_dir):
     texts = sample_texts(large_sample_dir)
     repeated = repeated_words({n: lower_words(text) for n, text in texts.items()})
