@@ -28,7 +28,7 @@ STOP_WORDS = (
 )
 
 # Marks that prose does not double or leave standing alone.
-_MARKS = "!#$%&*=|~"
+_MARKS = "!#$%&*+/<=>?@^_|~"
 _FIRST_GOOD_SHARE = 0.8
 
 
@@ -39,8 +39,8 @@ def measure_documents(docs: DataFrame) -> DataFrame:
     characters among ``#*$%&|<>``, ``n_dup_lines`` the lines with a word that equal an earlier
     line, and ``n_repeat_words`` the words within a three-word window that occurs more than once.
     """
-    # Regular expressions and arrays of strings would take several times as long as the plain
-    # searches and the 64-bit word hashes that are used here.
+    # Plain searches and 64-bit word hashes are several times as fast as regular expressions and
+    # arrays of strings, so they are used wherever they give the same counts.
     text, parts, words, lines = map(F.col, ("text", "parts", "words", "lines"))
     spaced = F.when(_has_any(text, "\t\v\f\r"), F.translate(text, "\t\v\f\r", "    "))
     between_spaces = F.split(F.replace(spaced.otherwise(text), F.lit("\n"), F.lit(" ")), " ")
@@ -51,8 +51,8 @@ def measure_documents(docs: DataFrame) -> DataFrame:
         F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
         F.length(text).alias("n_chars"),
         _occurrences(text, "#*$%&|<>").alias("n_symbols"),
-        _occurrences(text, "AEIO").alias("n_capital_vowels"),
-        _occurrences(text, ".,;?").alias("n_sentence_marks"),
+        F.regexp_count(text, F.lit(r"\p{Lu}{2,}+")).alias("n_shouted_words"),
+        F.regexp_count(text, F.lit(r"[.,;:?!](?<![.,;:?!]{2})(?!\S)")).alias("n_sentence_marks"),
         F.when(_has_any(text, _MARKS), F.regexp_count(text, F.lit(stray_marks))).alias("stray"),
     )
     split = split.withColumn("words", F.array_remove(parts, F.xxhash64(F.lit(""))))
@@ -65,9 +65,9 @@ def measure_documents(docs: DataFrame) -> DataFrame:
         "n_repeat_words": _covered_words(F.col("repeated")),
         "n_lines": F.size(lines),
         "n_distinct_words": F.size(F.array_distinct(words)),
-        "n_stutters": F.size(F.filter("repeats", lambda at: at["later"] == at["earlier"] + 1)),
+        "n_doubled_words": F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
         "n_stop_words": F.size(F.array_intersect(words, stop_words)),
-        "n_capital_vowels": F.col("n_capital_vowels"),
+        "n_shouted_words": F.col("n_shouted_words"),
         "n_sentence_marks": F.col("n_sentence_marks"),
         "n_stray_marks": F.coalesce("stray", F.lit(0)),
     }
@@ -92,16 +92,14 @@ def rule_votes() -> dict[str, Column]:
     length, marks = per_word("word_chars"), per_word("n_sentence_marks")
     # The vocabulary of prose grows faster than the square root of its length.
     richness = F.try_divide("n_distinct_words", F.sqrt("n_words"))
-    # A word in capitals has about two capital vowels.
-    shouted = per_word("n_capital_vowels") / 2
-    unusual = per_word("n_stray_marks") + per_word("n_stutters") + shouted
+    unusual = sum(map(per_word, ["n_stray_marks", "n_shouted_words", "n_doubled_words"]))
     return {
         "ordinary_words": at_most(unusual, 0.1, 0.3),
-        "stutters": at_most(per_word("n_stutters"), 0.05, 0.2),
+        "doubled_words": at_most(per_word("n_doubled_words"), 0.05, 0.2),
         "word_length": vote(length.between(3.5, 8), ~length.between(3, 10)),
         "symbols": at_most(per_word("n_symbols"), 0.02, 0.1),
         "stray_marks": at_most(per_word("n_stray_marks"), 0.02, 0.1),
-        "shouting": at_most(shouted, 0.1, 0.3),
+        "shouting": at_most(per_word("n_shouted_words"), 0.1, 0.3),
         "repeated_lines": at_most(F.try_divide("n_dup_lines", "n_lines"), 0.1, 0.3),
         "repeated_phrases": at_most(per_word("n_repeat_words"), 0.2, 0.5),
         "vocabulary": vote(richness >= 5, is_long & (richness < 3.5)),

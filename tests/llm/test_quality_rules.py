@@ -27,6 +27,26 @@ def test_counts_worked_out_by_hand(spark):
     assert [row[1:6] for row in rows] == list(counts.values())
 
 
+def test_rules_see_all_capitals_all_marks_and_words_that_are_only_doubled(spark):
+    # Deliberately corrupted texts, made up for the test.
+    plain = prose(1, 90).split()
+    broken = {
+        "ЭТО ОЧЕНЬ ГРОМКИЙ ТЕКСТ": "shouting",
+        "ΠΟΛΥ ΔΥΝΑΤΟ ΚΕΙΜΕΝΟ": "shouting",
+        **{" ".join(word + mark * 3 for word in plain): "stray_marks" for mark in "+/<>?@^_"},
+        **{" ".join(np.repeat(plain, times)): "doubled_words" for times in (2, 3)},
+    }
+    judged = judge_by_rules(documents(spark, [*broken, prose(1, 90)]))
+    *rows, sound = judged.sort("doc_id").collect()
+    assert [rule for row, rule in zip(rows, broken.values()) if rule not in row.failed_rules] == []
+    assert sound.failed_rules == []
+
+
+def test_sentence_marks_are_single_marks_that_end_a_word(spark):
+    rows = measure_documents(documents(spark, ["Look: it works!", "1.5 a,b so..."])).collect()
+    assert [row.n_sentence_marks for row in rows] == [2, 0]
+
+
 def test_accuracies_by_class_are_recovered_from_votes_alone():
     chance = np.random.default_rng(1)
     accuracy = np.array([[0.5, 0.98], [0.9, 0.9], [0.7, 0.95], [0.6, 0.6], [0.8, 0.99]])
