@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.sources.scratch import stage
+from shelfcast.sources.scratch import stage_counted
 
 # The most rows to broadcast. Callers pass a few numeric columns, so this is about 100 MB in memory.
 BROADCAST_ROWS = 1_000_000
@@ -26,8 +26,7 @@ def as_lookup(frame: DataFrame, label: str) -> DataFrame:
     A small one is broadcast. A large one is read from storage and shuffled afresh, which lets
     adaptive execution split a hot key; it cannot do so for a join directly above an aggregate.
     """
-    staged = stage(frame, label)
-    return broadcast_if_few(staged, staged.count())
+    return broadcast_if_few(*stage_counted(frame, label))
 
 
 def fan_out(

@@ -8,7 +8,8 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -39,6 +40,13 @@ def stage(frame: DataFrame, label: str) -> DataFrame:
     return _write_and_scan(frame, TemporaryFolder(shared_folder(frame.sparkSession), label))
 
 
+def stage_counted(frame: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """Like ``stage``, with the number of rows. The tasks that write them also count them."""
+    written = Observation()
+    scan = stage(frame.observe(written, F.count("*").alias("rows")), label)
+    return scan, written.get["rows"]
+
+
 @contextmanager
 def staged(frame: DataFrame, label: str) -> Iterator[DataFrame]:
     """Like ``stage``, for the length of a block: for steps that are repeated many times."""
