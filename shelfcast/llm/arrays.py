@@ -60,6 +60,25 @@ def as_lists(bounds: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def as_binaries(bounds: np.ndarray, data: np.ndarray) -> pa.BinaryArray:
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of strings or binaries without nulls, end to end, and their bounds."""
+    values = values.cast(pa.binary())
+    _, offsets, data = values.buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(values) + 1, 4 * values.offset).astype(np.int64)
+    return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of several ranges, end to end."""
+    bounds = bounds_of(sizes)
+    return np.repeat(starts - bounds[:-1], sizes) + np.arange(bounds[-1])
+
+
 def as_rows(matrix: np.ndarray) -> pa.ListArray:
     return as_lists(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
 
@@ -83,6 +102,12 @@ def run_starts(ordered: np.ndarray) -> np.ndarray:
     return marks
 
 
+def places_in_runs(values: np.ndarray) -> np.ndarray:
+    """How many equal values directly precede each."""
+    places = np.arange(len(values))
+    return places - np.maximum.accumulate(places * run_starts(values))
+
+
 def distinct(values: np.ndarray) -> np.ndarray:
     """The values in order, each once. For hashes, sorting is faster than ``np.unique``."""
     ordered = np.sort(values)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import (
     extend_hash,
+    places_in_runs,
     run_starts,
     scramble,
     split_words,
@@ -111,12 +112,6 @@ def select_seeds(words: np.ndarray, matching: Matching) -> tuple[np.ndarray, np.
     return np.concatenate([seeds, numbered]), np.concatenate([places, places[again]])
 
 
-def places_in_runs(values: np.ndarray) -> np.ndarray:
-    """How many equal values directly precede each."""
-    places = np.arange(len(values))
-    return places - np.maximum.accumulate(places * run_starts(values))
-
-
 def shared_seeds(work: Workspace, seeds: DataFrame, asks: Column | None = None) -> DataFrame:
     """The seeds that several documents have, with their first occurrence and their ``count``.
 

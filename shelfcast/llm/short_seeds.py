@@ -22,6 +22,7 @@ from shelfcast.llm.arrays import (
     distinct,
     extend_hash,
     pack,
+    places_in_runs,
     run_starts,
     scramble,
     split_words,
@@ -30,7 +31,7 @@ from shelfcast.llm.arrays import (
     window_hashes,
 )
 from shelfcast.llm.chaining import Run, diagonal_runs
-from shelfcast.llm.seeds import ROUNDING, Matching, places_in_runs
+from shelfcast.llm.seeds import ROUNDING, Matching
 from shelfcast.operators.joins import broadcast_if_few
 
 _RUN = pa.struct({name: pa.int32() for name in Run._fields})
