@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import bpe
+from shelfcast.llm import bpe, lexical_search
 from shelfcast.llm.html_extraction import extract_main_text
+from shelfcast.llm.infilling import fill_in_middle, restore
 from shelfcast.llm.language_model import score_documents
 from shelfcast.llm.near_duplicates import find_near_duplicates
 from shelfcast.llm.packing import pack_pieces
@@ -16,6 +17,7 @@ from shelfcast.llm.pii import find_pii
 from shelfcast.llm.pii_kinds import KINDS
 from shelfcast.llm.quality_classifier import score_quality
 from shelfcast.llm.quality_rules import judge_by_rules
+from shelfcast.llm.repeated_windows import remove_repeated_windows
 from shelfcast.llm.tokenizing import tokenizer_file
 from shelfcast.llm.top_k import quantize, search_top_k
 from shelfcast.operators.joins import broadcast_if_few
@@ -150,6 +152,29 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every benchmark item, the twenty documents that match its terms best under BM25."""
+    index = lexical_search.build_index(read_table(spark, data_dir, "documents"))
+    return lexical_search.search(index, read_table(spark, data_dir, "benchmark"), k=20)
+
+
+def bytes_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses and keeps when 50 bytes that an earlier one has are removed."""
+    return remove_repeated_windows(read_table(spark, data_dir, "documents"), width=50).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def infilling_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fill-in-the-middle form and cuts, with digests of output and original."""
+    examples = restore(fill_in_middle(read_table(spark, data_dir, "documents")))
+    return examples.drop("output", "restored").withColumnRenamed("n_chars", "n")
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Folds by the checksum of the id's digits, which any other tool can reproduce."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % of == fold

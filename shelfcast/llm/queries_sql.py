@@ -84,3 +84,55 @@ SELECT doc_id, n_shingles, min(other) AS component_id, doc_id = min(other) AS ke
 FROM sizes JOIN reached USING (doc_id)
 GROUP BY doc_id, n_shingles
 """
+
+
+def _term_counts(table: str, key: str) -> str:
+    lowered = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+    terms = rf"regexp_extract_all({lowered}, '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')"
+    listed = f"SELECT {key}, unnest({terms}) AS term FROM {table}"
+    return f"SELECT {key}, term, count(*) AS tf FROM ({listed}) GROUP BY ALL"
+
+
+HIGHEST_BM25_SCORES = f"""
+WITH postings AS MATERIALIZED ({_term_counts("documents", "doc_id")}), norms AS (
+    SELECT doc_id, 75 + 25 * sum(tf) * count(*) OVER () // sum(sum(tf)) OVER () AS m
+    FROM postings GROUP BY doc_id
+), weights AS (
+    SELECT term,
+        floor(1000 * ln((2 * (SELECT count(*) FROM norms) + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM postings GROUP BY term
+), scored AS (
+    SELECT item_id, doc_id,
+        sum(asked.tf * w * (1000000000 * p.tf // (1000 * p.tf + 12 * m)))::BIGINT AS score
+    FROM ({_term_counts("benchmark", "item_id")}) asked
+    JOIN postings p USING (term) JOIN weights USING (term) JOIN norms USING (doc_id)
+    GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+    doc_id, score
+FROM scored
+WHERE score > 0
+QUALIFY rank <= 20
+"""
+
+INFILLING_DIGESTS = """
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS text, length(coalesce(text, '')) AS n,
+        [('0x' || substr(sha256('1:' || doc_id), 8 * k + 1, 8))::BIGINT FOR k IN range(4)] AS h
+    FROM documents
+), cut AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS a,
+        greatest(h[1] % (n + 1), h[2] % (n + 1)) AS b,
+        '<P>' || substr(text, 1, a) AS p, '<M>' || substr(text, a + 1, b - a) AS m,
+        '<S>' || substr(text, b + 1) AS s,
+        CASE WHEN n = 0 OR regexp_matches(text, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+             WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+)
+SELECT doc_id, n, form, if(form = 'plain', NULL, a) AS prefix_chars,
+    if(form = 'plain', NULL, b - a) AS middle_chars,
+    sha256(CASE form WHEN 'psm' THEN p || s || m WHEN 'spm' THEN s || p || m ELSE text END)
+        AS output_sha256,
+    sha256(text) AS restored_sha256
+FROM cut
+"""

@@ -66,7 +66,8 @@ def sample_texts(data_dir: str) -> dict[int, str]:
     return dict(zip(table["doc_id"].to_pylist(), table["text"].to_pylist(), strict=True))
 
 
-def run_sql(data_dir: str, table: str, sql: str) -> pa.Table:
+def run_sql(data_dir: str, tables: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
-        connection.register(table, pq.read_table(Path(data_dir, f"{table}.parquet")))
+        for table in tables.split():
+            connection.register(table, pq.read_table(Path(data_dir, f"{table}.parquet")))
         return pa.table(connection.sql(sql))
