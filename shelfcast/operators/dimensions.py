@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfcast.columns import CATEGORY, CITY, FIRST_SALE, ITEM, MAJOR_CATEGORY, MONTH, SHOP
 from shelfcast.functions.text import city_name, first_word, pool_unless
 from shelfcast.operators.checks import require_unique
+from shelfcast.operators.codes import NAME_COLUMNS, CodeBook, Dictionaries
 from shelfcast.operators.encoding import add_codes, pool_and_code
 from shelfcast.operators.joins import as_lookup
 from shelfcast.parallel import together
@@ -54,26 +55,40 @@ class Dimensions:
         shops: ``shop_id``, ``city_name`` and ``city``.
         categories: ``item_category_id``, ``major_name`` and ``major_category``.
         items: ``item_id``, ``item_category_id`` and ``major_category``.
+        names: What the codes of ``city`` and ``major_category`` stand for.
     """
 
     shops: DataFrame
     categories: DataFrame
     items: DataFrame
+    names: Dictionaries
 
     @classmethod
-    def prepare(cls, listings: Listings, settings: Settings = DEFAULTS) -> Dimensions:
-        """Code the lists. Fails if one of them repeats an id."""
+    def prepare(
+        cls, listings: Listings, settings: Settings = DEFAULTS, book: CodeBook | None = None
+    ) -> Dimensions:
+        """Code the lists, in sorted order or by a saved model's ``book``, which may grow by this.
+
+        Fails if one of the lists repeats an id.
+        """
         keyed = {SHOP: listings.shops, ITEM: listings.items, CATEGORY: listings.categories}
 
+        def coded(rows: DataFrame, feature: str) -> DataFrame:
+            return as_lookup(book.recode(rows, feature) if book else rows, feature)
+
         def categories_and_items() -> tuple[DataFrame, DataFrame]:
-            categories = as_lookup(major_categories(listings.categories, settings), "categories")
+            categories = coded(major_categories(listings.categories, settings), MAJOR_CATEGORY)
             items = listings.items.join(categories, CATEGORY, "left")
             # Spark overrates the size of a join, and would broadcast the sales instead of this.
             return categories, stage(items.select(ITEM, CATEGORY, MAJOR_CATEGORY), "items")
 
         _, shops, (categories, items) = together(
             lambda: require_unique(keyed),
-            lambda: as_lookup(shop_cities(listings.shops), "shops"),
+            lambda: coded(shop_cities(listings.shops), CITY),
             categories_and_items,
         )
-        return cls(shops, categories, items)
+        names = {
+            feature: rows.select(NAME_COLUMNS[feature], feature).dropna().distinct()
+            for feature, rows in {CITY: shops, MAJOR_CATEGORY: categories}.items()
+        }
+        return cls(shops, categories, items, book.dictionaries() if book else names)

@@ -26,6 +26,7 @@ from shelfcast.columns import (
 from shelfcast.functions.numeric import clip, ratio_or_zero, row_mean
 from shelfcast.functions.periods import month_of_year
 from shelfcast.operators.cleaning import clean, merge_shops
+from shelfcast.operators.codes import CodeBook
 from shelfcast.operators.dimensions import Dimensions, first_sales
 from shelfcast.operators.history import SalesHistory
 from shelfcast.operators.totals import monthly_totals, stage_closed_months
@@ -76,13 +77,20 @@ class FeatureBuilder:
 
     @classmethod
     def from_inputs(
-        cls, inputs: Inputs, settings: Settings = DEFAULTS, months: Collection[int] | None = None
+        cls,
+        inputs: Inputs,
+        settings: Settings = DEFAULTS,
+        months: Collection[int] | None = None,
+        book: CodeBook | None = None,
     ) -> FeatureBuilder:
-        """Clean and total the raw sales, reading them once. ``months`` defaults to all."""
+        """Clean and total the raw sales, reading them once. ``months`` defaults to all.
+
+        Rows that a saved model is to score must be coded by its ``book``.
+        """
         sales = clean(inputs.sales, settings)
         totals, dimensions = together(
             lambda: stage_closed_months(monthly_totals(sales), settings.forecast_month),
-            lambda: Dimensions.prepare(inputs.listings, settings),
+            lambda: Dimensions.prepare(inputs.listings, settings, book),
         )
         return cls.from_totals(totals, dimensions, inputs.pairs, settings, months)
 
