@@ -20,6 +20,12 @@ def require_numbers(rows: DataFrame, columns: Sequence[str]) -> None:
         raise DataError(f"missing or not numeric: {', '.join(unfit)}")
 
 
+def require_unchanged(recorded: Mapping[str, str], current: Mapping[str, str], owner: str) -> None:
+    """Fail unless all current settings or fingerprints are those that were recorded."""
+    if changed := [name for name, value in current.items() if recorded.get(name) != value]:
+        raise DataError(f"{owner} was made with other {', '.join(changed)}")
+
+
 def require_unique(tables: Mapping[str, DataFrame]) -> None:
     """Fail if a table repeats a value of the key column that it is listed under.
 

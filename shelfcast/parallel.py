@@ -1,9 +1,10 @@
-"""Submitting independent Spark jobs side by side, so that small ones do not idle the cluster."""
+"""How many jobs and tasks run side by side."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -16,3 +17,20 @@ def together(*steps: Callable[[], Any], at_once: int = 5) -> list[Any]:
     with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
+
+
+@contextmanager
+def with_parallelism(spark: SparkSession, tasks: int) -> Iterator[None]:
+    """Divide the session's scans and shuffles among so many tasks, for the length of a block."""
+    names = ("spark.sql.shuffle.partitions", "spark.sql.files.minPartitionNum")
+    before = {name: spark.conf.get(name, None) for name in names}
+    for name in names:
+        spark.conf.set(name, tasks)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -85,6 +85,10 @@ class TemporaryFolder:
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
 
+    def keep(self) -> None:
+        """Let the folder outlive the application, unless it is removed on request."""
+        self._system.cancelDeleteOnExit(self._path)
+
     def remove(self) -> None:
         self._system.delete(self._path, True)
         self._system.cancelDeleteOnExit(self._path)
