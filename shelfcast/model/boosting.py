@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.columns import MONTH, PREDICTION, UNITS
+from shelfcast.columns import CELL_KEY, MONTH, PREDICTION, UNITS
 from shelfcast.errors import DataError
 from shelfcast.functions.numeric import clip
-from shelfcast.model.encoder import VECTOR, FeatureEncoder
+from shelfcast.model.encoder import FeatureEncoder
+from shelfcast.model.ensembles import LABEL, Ensemble
+from shelfcast.model.growth import POSITION, Booster, Progress, in_fixed_order
+from shelfcast.operators.codes import Dictionaries
 from shelfcast.parallel import together
 from shelfcast.settings import Boosting
 from shelfcast.sources.files import Location
 from shelfcast.sources.scratch import shared_folder
 
+# Trees see features in single precision, so the last bits of a sum cannot move a split.
+_PRECISION = "float"
+
 
 @dataclass(frozen=True)
 class DemandModel:
@@ -32,17 +37,20 @@ class DemandModel:
         return self.trees.getNumTrees
 
     def predict(
-        self, rows: DataFrame, column: str = PREDICTION, cap: float | None = None
+        self, rows: DataFrame, column: str = PREDICTION, cap: float | None = None, leaves: str = ""
     ) -> DataFrame:
-        """Add a prediction to every row, limited to [0, cap] if a cap is given."""
-        scored = self.trees.copy().setPredictionCol(column).transform(self.encoder.transform(rows))
+        """Add a prediction to every row, limited to [0, cap] if a cap is given.
+
+        If ``leaves`` names a column, that gets a vector of the leaf reached in each tree.
+        """
+        trees = self.trees.copy().setPredictionCol(column).setLeafCol(leaves)
+        scored = trees.transform(self.encoder.transform(rows, _PRECISION))
         prediction = F.col(column) if cap is None else clip(F.col(column), cap)
-        return scored.select(*rows.columns, prediction.alias(column))
+        return scored.select(*rows.columns, prediction.alias(column), *filter(None, [leaves]))
 
-    def error_curve(self, rows: DataFrame) -> list[float]:
+    def error_curve(self, rows: DataFrame) -> Sequence[float]:
         """The RMSE on labelled rows after each round, from one pass over them."""
-        errors = self.trees.evaluateEachIteration(_examples(self.encoder, rows), "squared")
-        return [math.sqrt(error) for error in errors]
+        return Ensemble.of(self.trees).error_curve(_examples(self.encoder, rows))
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the squared error that the splits remove."""
@@ -51,18 +59,11 @@ class DemandModel:
 
     def first_rounds(self, rounds: int) -> DemandModel:
         """The model as it was after ``rounds`` trees."""
-        if rounds >= self.rounds:
-            return self
-        # PySpark cannot assemble a model from trees, but the JVM class behind it can.
-        jvm, full = self.encoder.dictionary.sparkSession._jvm, self.trees._java_obj
-        shortened = jvm.org.apache.spark.ml.regression.GBTRegressionModel(
-            full.uid(), full.trees()[:rounds], full.treeWeights()[:rounds], full.numFeatures()
-        )
-        return replace(self, trees=GBTRegressionModel(shortened.copy(full.extractParamMap())))
+        return replace(self, trees=Ensemble.of(self.trees)[:rounds].model)
 
     def save(self, folder: Location) -> None:
-        self.trees.save((folder / "trees").path)
-        self.encoder.save(folder)
+        trees = folder / "trees"
+        together(lambda: self.trees.save(trees.path), lambda: self.encoder.save(folder))
 
     @classmethod
     def load(cls, folder: Location) -> DemandModel:
@@ -71,22 +72,17 @@ class DemandModel:
 
 @dataclass(frozen=True)
 class Fit:
-    """A fitted model and how it came about.
+    """The model of the best round, and how it came about.
 
-    Attributes:
-        valid_curve: The validation RMSE up to the stopping round; empty without patience.
-        stopped: The model at the stopping round, with the trees after the best one.
+    The curves hold the RMSE after each round up to the stopping round. ``valid_curve`` is empty if
+    the fit had no validation rows.
     """
 
     model: DemandModel
     boosting: Boosting
     train: TrainingSet
-    valid_curve: Sequence[float] = ()
-    stopped: DemandModel | None = None
-
-    def train_curve(self) -> list[float]:
-        """The training RMSE up to the stopping round, from one more pass over the rows."""
-        return (self.stopped or self.model).error_curve(self.train.rows)
+    train_curve: Sequence[float]
+    valid_curve: Sequence[float]
 
     @property
     def figures(self) -> dict[str, int]:
@@ -100,87 +96,55 @@ class Fit:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Labelled rows that have been counted and indexed, ready for one fit or several.
+    """Labelled rows that have been counted, indexed and ordered, ready for one fit or several.
 
-    The rows should come from a stored table. Boosting reads them more than once and matches rows
-    to their errors by position, so a part that is read again must come back in the same order.
+    A fit that continues from its stored residuals has no need of the ``examples``.
     """
 
-    rows: DataFrame
+    examples: DataFrame | None
     encoder: FeatureEncoder
     row_count: int
     label_mean: float
     last_month: int
 
     @classmethod
-    def prepare(cls, rows: DataFrame, features: Sequence[str]) -> TrainingSet:
+    def prepare(
+        cls, rows: DataFrame, features: Sequence[str], names: Dictionaries | None = None
+    ) -> TrainingSet:
+        """``rows`` hold each cell once; ``names`` say what their codes stand for."""
         (row_count, label_mean, last_month), encoder = together(
             lambda: rows.agg(F.count("*"), F.avg(UNITS), F.max(MONTH)).first(),
-            lambda: FeatureEncoder.fit(rows, features),
+            lambda: FeatureEncoder.fit(rows, features, names),
         )
         if not row_count:
             raise DataError("there are no rows to train on")
         for name, count in encoder.category_counts.items():
             if count > row_count:
                 raise DataError(f"Spark's trees need more training rows than {name} has values")
-        return cls(rows, encoder, row_count, label_mean, last_month)
+        slots, label = encoder.slots(_PRECISION).alias("slots"), F.col(UNITS).cast("double")
+        narrow = encoder.with_indexes(rows).select(*CELL_KEY, slots, label.alias(LABEL))
+        examples = in_fixed_order(narrow, row_count)
+        examples = examples.select(POSITION, encoder.vector(F.col("slots")), LABEL)
+        return cls(examples, encoder, row_count, label_mean, last_month)
 
     def fit(self, boosting: Boosting, valid: DataFrame | None = None) -> Fit:
-        """Grow the trees. With patience, ``valid`` picks the last one to keep, and nothing else."""
-        if boosting.patience is not None and (valid is None or valid.isEmpty()):
+        """Grow the trees. With patience, ``valid`` says when to stop and which trees to keep."""
+        scratch = shared_folder(self.examples.sparkSession)
+        progress = self.booster(boosting, valid).run(Progress(self.examples), scratch)
+        return self.finish(boosting, progress)
+
+    def booster(self, boosting: Boosting, valid: DataFrame | None) -> Booster:
+        examples = None if valid is None or valid.isEmpty() else _examples(self.encoder, valid)
+        if examples is None and boosting.patience is not None:
             raise DataError("there are no validation rows to choose the number of rounds with")
-        # Spark cuts the lineage of long fits with checkpoints, if it has a folder for them.
-        shared_folder(self.rows.sparkSession)
-        if boosting.patience is None:
-            return Fit(self._grow(boosting), boosting, self)
-        budgets = trial_budgets(boosting.max_rounds, boosting.patience)
-        for rounds in budgets if boosting.trial_fits else budgets[-1:]:
-            model = self._grow(replace(boosting, max_rounds=rounds))
-            curve = model.error_curve(valid)
-            best, last = stopping_rounds(curve, boosting.patience)
-            if last - best >= boosting.patience:
-                break
-        return Fit(model.first_rounds(best), boosting, self, curve[:last], model.first_rounds(last))
-
-    def _grow(self, boosting: Boosting) -> DemandModel:
-        learner = GBTRegressor(
-            lossType="squared",
-            maxIter=boosting.max_rounds,
-            # Spark grows trees level by level; this is the deepest that respects the leaf limit.
-            maxDepth=int(math.log2(boosting.max_leaves)),
-            # Spark fits each tree to the gradient, which is twice the remaining error.
-            stepSize=boosting.learning_rate / 2,
-            subsamplingRate=boosting.row_fraction,
-            featureSubsetStrategy=str(float(boosting.feature_fraction)),
-            minInstancesPerNode=boosting.min_leaf_rows,
-            maxBins=max([boosting.max_bins, *self.encoder.category_counts.values()]),
-            seed=boosting.seed,
-        )
-        return DemandModel(self.encoder, learner.fit(_examples(self.encoder, self.rows)))
-
-
-def trial_budgets(max_rounds: int, patience: int) -> list[int]:
-    """The numbers of rounds to fit in turn, until patience runs out within one of them.
-
-    Spark cannot continue a fit, but with one seed a longer fit repeats the trees of a shorter one.
-    Growing fourfold, the trials cost at most a third extra, and an early stop saves the rest.
-    """
-    budgets = [max_rounds]
-    while budgets[0] // 4 >= 2 * patience:
-        budgets.insert(0, budgets[0] // 4)
-    return budgets
-
+        most_categories = max(self.encoder.category_counts.values())
+        return Booster(boosting, self.row_count, most_categories, examples)
 
-def stopping_rounds(errors: Sequence[float], patience: int) -> tuple[int, int]:
-    """The best round and the round at which patience runs out, both counted from 1."""
-    best = 1
-    for number, error in enumerate(errors, 1):
-        if error < errors[best - 1]:
-            best = number
-        if number - best >= patience:
-            return best, number
-    return best, len(errors)
+    def finish(self, boosting: Boosting, progress: Progress) -> Fit:
+        model = DemandModel(self.encoder, progress.trees[: progress.best_round(boosting)].model)
+        return Fit(model, boosting, self, progress.train_curve, progress.valid_curve)
 
 
 def _examples(encoder: FeatureEncoder, rows: DataFrame) -> DataFrame:
-    return encoder.transform(rows).select(VECTOR, F.col(UNITS).cast("double").alias("label"))
+    vector = encoder.vector(encoder.slots(_PRECISION))
+    return encoder.with_indexes(rows).select(vector, F.col(UNITS).cast("double").alias(LABEL))

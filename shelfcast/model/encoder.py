@@ -6,10 +6,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import CATEGORICAL_FEATURES
+from shelfcast.operators.codes import CodeBook, Dictionaries
 from shelfcast.operators.encoding import sorted_dictionary
 from shelfcast.operators.joins import broadcast_if_few
 from shelfcast.sources.files import Location
@@ -38,14 +39,18 @@ class FeatureEncoder:
         features: The names of the vector's slots, in order.
         dictionary: ``feature_name``, ``value`` and ``code``, counted from 0 for each feature.
         sizes: The number of values per feature, which is also the index of null and unseen ones.
+        names: The cities and major categories behind those features' values, where known.
     """
 
     features: tuple[str, ...]
     dictionary: DataFrame
     sizes: Mapping[str, int]
+    names: Dictionaries
 
     @classmethod
-    def fit(cls, train: DataFrame, features: Sequence[str]) -> FeatureEncoder:
+    def fit(
+        cls, train: DataFrame, features: Sequence[str], names: Dictionaries | None = None
+    ) -> FeatureEncoder:
         combinations = train.select(*CATEGORICAL_FEATURES).distinct()
         columns = [F.col(name).cast("bigint").alias(name) for name in CATEGORICAL_FEATURES]
         values = combinations.unpivot([], columns, "feature_name", "value")
@@ -56,29 +61,39 @@ class FeatureEncoder:
             F.when(F.col("feature_name") > name, size).otherwise(0) for name, size in sizes.items()
         )
         dictionary = numbered.withColumn("code", F.col("code") - earlier_values)
-        return cls(tuple(features), dictionary, sizes)
+        return cls(tuple(features), dictionary, sizes, names or {})
 
     @property
     def category_counts(self) -> dict[str, int]:
         """How many indexes each of the five categorical slots can hold."""
         return {name: size + 1 for name, size in self.sizes.items()}
 
-    def transform(self, rows: DataFrame) -> DataFrame:
+    def transform(self, rows: DataFrame, precision: str = "double") -> DataFrame:
         """Add the five index columns and the vector. No row is dropped, whatever it lacks."""
+        return self.with_indexes(rows).select("*", self.vector(self.slots(precision)))
+
+    def with_indexes(self, rows: DataFrame) -> DataFrame:
         for name, index in INDEX_COLUMNS.items():
             entries = self.dictionary.filter(F.col("feature_name") == name)
             codes = entries.selectExpr(f"value AS {name}", f"code AS {index}")
             rows = rows.join(broadcast_if_few(codes, self.sizes[name]), name, "left")
-        rows = rows.fillna({index: self.sizes[name] for name, index in INDEX_COLUMNS.items()})
+        return rows.fillna({index: self.sizes[name] for name, index in INDEX_COLUMNS.items()})
+
+    def slots(self, precision: str) -> Column:
+        """The features of an indexed row as an array of ``float`` or ``double``, without nulls."""
         slots = ", ".join(
-            f"coalesce(double({INDEX_COLUMNS.get(name, name)}), {_MISSING.get(name, 0)})"
-            for name in self.features
+            f"{precision}(coalesce(double({INDEX_COLUMNS.get(n, n)}), {_MISSING.get(n, 0)}))"
+            for n in self.features
         )
-        vector = array_to_vector(F.expr(f"array({slots})"))
-        return rows.select("*", vector.alias(VECTOR, metadata=self._slot_attributes()))
+        return F.expr(f"array({slots})")
+
+    def vector(self, slots: Column) -> Column:
+        vector = array_to_vector(slots.cast("array<double>"))
+        return vector.alias(VECTOR, metadata=self._slot_attributes())
 
     def save(self, folder: Location) -> None:
         self.dictionary.hint("rebalance").write.parquet((folder / "dictionary").path)
+        self.code_book(folder).start(self.names)
         (folder / "encoder.json").create_json({"features": self.features, "sizes": self.sizes})
 
     @classmethod
@@ -86,7 +101,13 @@ class FeatureEncoder:
         saved = (folder / "encoder.json").read_json()
         reader = folder.spark.read.schema(_DICTIONARY_SCHEMA)
         dictionary = reader.parquet((folder / "dictionary").path)
-        return cls(tuple(saved["features"]), dictionary, saved["sizes"])
+        names = cls.code_book(folder).dictionaries()
+        return cls(tuple(saved["features"]), dictionary, saved["sizes"], names)
+
+    @staticmethod
+    def code_book(folder: Location) -> CodeBook:
+        """The names of the encoder that was saved in a folder, and all that were added since."""
+        return CodeBook(folder / "names")
 
     def _slot_attributes(self) -> dict:
         """Spark ML's column metadata, which tells trees which slots are categorical."""

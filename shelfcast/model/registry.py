@@ -6,6 +6,8 @@ from collections.abc import Mapping
 
 from shelfcast.errors import DataError
 from shelfcast.model.boosting import DemandModel
+from shelfcast.model.encoder import FeatureEncoder
+from shelfcast.operators.codes import CodeBook
 from shelfcast.sources.files import Journal, Location
 
 STAGING, PRODUCTION = "Staging", "Production"
@@ -27,12 +29,24 @@ class ModelRegistry:
         """The registry that the jobs writing to an output folder share."""
         return cls(out / "models")
 
-    def register(self, model: DemandModel, metrics: Mapping[str, float] | None = None) -> int:
-        """Save a model as the next version, marked Staging, and return its number."""
+    def register(
+        self,
+        model: DemandModel,
+        metrics: Mapping[str, float] | None = None,
+        run_id: str | None = None,
+    ) -> int:
+        """Save a model as the next version, marked Staging, and return its number.
+
+        If the run has saved its model before, that version's number is returned instead.
+        """
+        run_ids = [entry.get("run_id") for entry in self._state()[1]["versions"]]
+        if run_id and run_id in run_ids:
+            return run_ids.index(run_id) + 1
         target = self._folder.new_child("model")
         model.save(target)
         number, state = self._state()
-        state["versions"].append({"folder": target.name, "metrics": dict(metrics or {})})
+        entry = {"folder": target.name, "metrics": dict(metrics or {}), "run_id": run_id}
+        state["versions"].append(entry)
         state["marks"][STAGING] = len(state["versions"])
         self._journal.add(number + 1, state)
         return len(state["versions"])
@@ -62,7 +76,14 @@ class ModelRegistry:
 
     def load(self, version: int | str) -> DemandModel:
         """Load a version, given by number or by mark, from storage alone."""
-        return DemandModel.load(self._folder / self._entry(self._state()[1], version)["folder"])
+        return DemandModel.load(self.folder(version))
+
+    def code_book(self, version: int | str) -> CodeBook:
+        """The codes that rows must have for a version to score them. New names are added to it."""
+        return FeatureEncoder.code_book(self.folder(version))
+
+    def folder(self, version: int | str) -> Location:
+        return self._folder / self._entry(self._state()[1], version)["folder"]
 
     def _state(self) -> tuple[int, dict]:
         number, state = self._journal.latest()

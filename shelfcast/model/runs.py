@@ -28,6 +28,11 @@ class Run(NamedTuple):
     model_version: int | None = None
     train_curve: Sequence[float] = ()
     valid_curve: Sequence[float] = ()
+    run_id: str | None = None
+
+
+def new_run_id() -> str:
+    return uuid.uuid4().hex
 
 
 def runs_table(out: Location) -> Table:
@@ -35,10 +40,10 @@ def runs_table(out: Location) -> Table:
 
 
 def log_runs(out: Location, *runs: Run) -> list[str]:
-    """Append the runs and return their new ids. Call this last, so a stopped job records none."""
+    """Append the runs and return their ids. Call this last, so a stopped job records none."""
     rows = [
         (
-            uuid.uuid4().hex,
+            run.run_id or new_run_id(),
             run.predictor,
             run.model_version,
             {name: str(value) for name, value in run.settings.items()},
@@ -53,14 +58,19 @@ def log_runs(out: Location, *runs: Run) -> list[str]:
     return [run_id for run_id, *_ in rows]
 
 
-def read_curve(out: Location, run_id: str) -> DataFrame:
-    """A recorded run's errors by round, each row with the run's main figures.
-
-    ``train_rmse`` is null if the run did not record it.
-    """
+def is_logged(out: Location, run_id: str) -> bool:
     table = runs_table(out)
-    if not table.exists() or (run := table.read().filter(F.col("run_id") == run_id)).isEmpty():
-        raise DataError(f"{table.location.path} holds no run {run_id}")
+    return table.exists() and not table.read().filter(F.col("run_id") == run_id).isEmpty()
+
+
+def read_run(out: Location, run_id: str) -> Run:
+    """A run's record. Its settings come back as texts."""
+    return Run(*_record(out, run_id).select(*Run._fields).first())
+
+
+def read_curve(out: Location, run_id: str) -> DataFrame:
+    """A recorded run's errors by round, each row with the run's main figures."""
+    run = _record(out, run_id)
     return run.select("*", F.posexplode("valid_curve").alias("place", "valid_rmse")).selectExpr(
         "place + 1 AS round_no",
         "get(train_curve, place) AS train_rmse",
@@ -73,3 +83,9 @@ def read_curve(out: Location, run_id: str) -> DataFrame:
         "int(metrics.rounds) AS logged_rounds",
         "metrics.rmse AS logged_rmse",
     )
+
+
+def _record(out: Location, run_id: str) -> DataFrame:
+    if not is_logged(out, run_id):
+        raise DataError(f"{runs_table(out).location.path} holds no run {run_id}")
+    return runs_table(out).read().filter(F.col("run_id") == run_id)

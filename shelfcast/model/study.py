@@ -10,22 +10,33 @@ from pyspark.sql import DataFrame
 from shelfcast.functions.periods import in_months
 from shelfcast.model.boosting import Fit, TrainingSet
 from shelfcast.model.runs import Run
+from shelfcast.operators.codes import CodeBook, Dictionaries
 from shelfcast.operators.features import FeatureBuilder
 from shelfcast.settings import Boosting, Settings
+from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.scratch import stage
 
+# The entry of a run's settings that says among how many tasks its shuffles were divided.
+PARALLELISM = "parallelism"
+
 
 @dataclass(frozen=True)
 class Study:
-    """Stored feature ``rows`` and the settings that they were built with."""
+    """Stored feature ``rows``, with the settings and coded ``names`` that they were built with."""
 
     rows: DataFrame
     settings: Settings
+    names: Dictionaries | None = None
 
     @classmethod
     def build(cls, builder: FeatureBuilder) -> Study:
         rows = builder.rows(builder.settings.labelled_months)
-        return cls(stage(rows, "features"), builder.settings)
+        return cls(stage(rows, "features"), builder.settings, builder.dimensions.names)
+
+    @classmethod
+    def from_inputs(cls, inputs: Inputs, settings: Settings, book: CodeBook | None = None) -> Study:
+        months = settings.labelled_months
+        return cls.build(FeatureBuilder.from_inputs(inputs, settings, months, book))
 
     @property
     def validation(self) -> DataFrame:
@@ -38,13 +49,14 @@ class Study:
         """The rows before a month, by default the validation month."""
         end = self.settings.validation_month if before is None else before
         rows = self.months(range(self.settings.warmup_months, end))
-        return TrainingSet.prepare(rows, self.settings.features)
+        return TrainingSet.prepare(rows, self.settings.features, self.names)
 
     def fit(self, boosting: Boosting) -> Fit:
-        """Fit on the training months; the validation rows only pick the last round to keep."""
+        """Fit on the training months; the validation rows only say when to stop."""
         return self.training_set().fit(boosting, self.validation)
 
     def run(self, fit: Fit, metrics: dict, version: int | None = None, **notes: object) -> Run:
         """The record of a fit for the runs table, with all the settings that shaped it."""
+        notes[PARALLELISM] = self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
         settings = asdict(self.settings) | asdict(fit.boosting) | notes
-        return Run("boosted_trees", settings, metrics, version, valid_curve=fit.valid_curve)
+        return Run("boosted_trees", settings, metrics, version, fit.train_curve, fit.valid_curve)

@@ -7,11 +7,14 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.columns import CELL_KEY, UNITS
+from shelfcast.model.registry import PRODUCTION, ModelRegistry
 from shelfcast.model.study import Study
 from shelfcast.operators.cleaning import clean
+from shelfcast.operators.codes import CodeBook
 from shelfcast.operators.features import FeatureBuilder
 from shelfcast.operators.totals import monthly_totals
 from shelfcast.settings import Settings
+from shelfcast.sources.files import Location
 from shelfcast.sources.inputs import Inputs, read_input
 from shelfcast.sources.scratch import stage
 
@@ -29,10 +32,21 @@ def read_units(spark: SparkSession, data_dir: str, settings: Settings) -> DataFr
     return stage(read_totals(spark, data_dir, settings).select(*CELL_KEY, UNITS), "units")
 
 
+def read_code_book(spark: SparkSession, model_dir: str | None) -> CodeBook | None:
+    """That of the model in production under ``model_dir``, if a folder is given."""
+    if not model_dir:
+        return None
+    return ModelRegistry.under(Location(spark, str(model_dir))).code_book(PRODUCTION)
+
+
 def read_builder(
-    spark: SparkSession, data_dir: str, settings: Settings, months: Collection[int] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings,
+    months: Collection[int] | None = None,
+    book: CodeBook | None = None,
 ) -> FeatureBuilder:
-    return FeatureBuilder.from_inputs(Inputs.read(spark, data_dir), settings, months)
+    return FeatureBuilder.from_inputs(Inputs.read(spark, data_dir), settings, months, book)
 
 
 def read_features(
@@ -42,5 +56,7 @@ def read_features(
     return read_builder(spark, data_dir, settings, months).rows()
 
 
-def read_study(spark: SparkSession, data_dir: str, settings: Settings) -> Study:
-    return Study.build(read_builder(spark, data_dir, settings, settings.labelled_months))
+def read_study(
+    spark: SparkSession, data_dir: str, settings: Settings, book: CodeBook | None = None
+) -> Study:
+    return Study.from_inputs(Inputs.read(spark, data_dir), settings, book)

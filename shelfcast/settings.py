@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from ast import literal_eval
 from collections.abc import Mapping
-from dataclasses import dataclass, field, replace
+from dataclasses import asdict, dataclass, field, fields, replace
 
 from shelfcast.columns import CATEGORICAL_FEATURES, feature_names
 
@@ -94,8 +95,8 @@ class Boosting:
 
     Attributes:
         max_rounds: The most trees to fit.
-        patience: Rounds without a better validation error after which later rounds no longer
-            count. ``None`` keeps every tree and never looks at validation rows.
+        patience: Rounds without a better validation error after which the fit ends, and falls
+            back to its best round. With ``None``, validation rows decide nothing.
         max_leaves: Upper limit of leaves per tree.
         learning_rate: Share of the remaining error that each tree after the first corrects.
         row_fraction: Share of the rows that each tree sees.
@@ -103,8 +104,8 @@ class Boosting:
         min_leaf_rows: The fewest rows in a leaf.
         max_bins: The most thresholds tried for a numeric feature.
         seed: Seed of the row and feature draws.
-        trial_fits: Whether to fit a quarter of the rounds first. That saves the rest if patience
-            runs out within it, and is wasted if not, because Spark cannot continue a fit.
+        save_every: Rounds after which the remaining errors are written down. A fit that is
+            interrupted loses no more than these.
     """
 
     max_rounds: int = 1500
@@ -116,16 +117,29 @@ class Boosting:
     min_leaf_rows: int = 20
     max_bins: int = 255
     seed: int = 42
-    trial_fits: bool = False
+    save_every: int = 25
 
     def __post_init__(self) -> None:
         _require(self.max_rounds >= 1, "max_rounds must be at least 1")
         _require(self.patience is None or self.patience >= 1, "patience must be at least 1")
+        _require(self.save_every >= 1, "save_every must be at least 1")
         _require(self.max_leaves >= 2, "max_leaves must be at least 2")
         for name in ("learning_rate", "row_fraction", "feature_fraction"):
             _require(0 < getattr(self, name) <= 1, f"{name} must lie in (0, 1]")
 
 
+def as_texts(settings: Settings | Boosting) -> dict[str, str]:
+    """Each setting as text, for a record. Lists from a config file are spelled like tuples."""
+    values = asdict(settings).items()
+    return {name: str(tuple(value) if isinstance(value, list) else value) for name, value in values}
+
+
+def from_texts[Kind: (Settings, Boosting)](kind: type[Kind], texts: Mapping[str, str]) -> Kind:
+    """The settings that a record spells. Entries that belong to something else are ignored."""
+    readers = {own.name: str if own.type == "str" else literal_eval for own in fields(kind)}
+    return kind(**{name: read(texts[name]) for name, read in readers.items()})
+
+
 DEFAULTS = Settings()
 FULL_BOOSTING = Boosting()
 

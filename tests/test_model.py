@@ -9,8 +9,9 @@ import pytest
 from shelfcast import Boosting
 from shelfcast.columns import CATEGORICAL_FEATURES, UNITS
 from shelfcast.errors import DataError
-from shelfcast.model.boosting import TrainingSet, stopping_rounds, trial_budgets
+from shelfcast.model.boosting import TrainingSet
 from shelfcast.model.evaluation import evaluate
+from shelfcast.model.growth import stopping_rounds
 from shelfcast.model.intervals import add_intervals
 from shelfcast.model.registry import PRODUCTION, STAGING, ModelRegistry
 from shelfcast.plans.reading import read_study
@@ -49,8 +50,7 @@ def test_patience_counts_from_the_last_strict_gain(errors, expected):
     assert stopping_rounds(errors, patience=2) == expected
 
 
-def test_short_trials_come_first_and_change_no_result(study, fit):
-    assert (trial_budgets(1500, 150), trial_budgets(10, 3)) == ([375, 1500], [10])
+def test_a_longer_fit_starts_with_the_trees_of_a_shorter_one(study, fit):
     longer = fit.train.fit(replace(SMALL, max_rounds=8, patience=1), study.validation)
     shorter = fit.model.error_curve(study.validation)
     assert longer.valid_curve[:4] == pytest.approx(shorter[: len(longer.valid_curve)])
