@@ -3,6 +3,7 @@
 from shelfcast.plans.features_sql import FEATURE_TABLE
 from shelfcast.plans.ingest_sql import PARSED_CATALOG_LINES
 from shelfcast.plans.preparation_sql import CLEAN_LOADED_SALES
+from shelfcast.settings import DEFAULTS
 
 MERGED_CATALOG = f"""
 WITH winners AS (
@@ -48,3 +49,29 @@ WHERE o.month_id IS NULL
    OR abs(o.item_cnt_month_time_gap3 - n.item_cnt_month_time_gap3) > 1e-9
    OR o.passed_month IS DISTINCT FROM n.passed_month
 """
+
+
+def feature_changes(old: str, new: str) -> str:
+    """The rows that differ between two statements of the feature table."""
+    changed = " + ".join(
+        f"coalesce(abs(o.{name}::DOUBLE - n.{name}::DOUBLE) > 1e-9, "
+        f"(o.{name} IS NULL) <> (n.{name} IS NULL))::INT"
+        for name in DEFAULTS.features
+    )
+
+    def shown(side: str, outcome: str, count: str) -> str:
+        return f"""
+        SELECT {side}.month_id, {side}.shop_id, {side}.item_id, {side}.id, '{outcome}' AS outcome,
+               {count} AS changed_features, {side}.item_category_id, {side}.major_category,
+               {side}.passed_month,
+               {side}.shop_id_item_category_idby_avg_sold_count_time_gap1 AS shop_category_mean
+        """
+
+    same_row = """o.month_id = n.month_id AND o.shop_id = n.shop_id AND o.item_id = n.item_id
+                  AND o.id IS NOT DISTINCT FROM n.id"""
+    return f"""
+    WITH o AS MATERIALIZED ({old}), n AS MATERIALIZED ({new})
+    {shown("n", "updated", changed)} FROM n JOIN o ON {same_row} WHERE changed_features > 0
+    UNION ALL {shown("n", "inserted", "NULL")} FROM n ANTI JOIN o ON {same_row}
+    UNION ALL {shown("o", "deleted", "NULL")} FROM o ANTI JOIN n ON {same_row}
+    """
