@@ -3,7 +3,8 @@
 The grid is many times larger than the sales in it, so it is built without a shuffle. Means over it
 come from sums of sales and counts of shops and items. To build its rows, the sales are divided into
 buckets of items; each task expands its own items to the month's shops and joins them to the sales
-of the same bucket. However much an item sells, it holds at most one row per month and shop.
+of the same bucket. However much an item sells, it holds at most one row per month and shop. In a
+large chain the shops are divided too; see ``layouts``.
 """
 
 from __future__ import annotations
@@ -18,12 +19,14 @@ from pyspark.sql import functions as F
 from shelfcast.columns import ITEM, MONTH, PAIR_ID, SHOP, UNITS, mean_name
 from shelfcast.functions.numeric import or_zero
 from shelfcast.functions.periods import in_months
-from shelfcast.operators.joins import as_lookup, broadcast_if_few, fan_out, look_up
+from shelfcast.operators.joins import are_few, broadcast_if_few, fan_out, look_up
 from shelfcast.operators.lags import lag_column, lag_table
+from shelfcast.operators.layouts import BUCKET, Layout, Strips, Tiles, attach
 from shelfcast.parallel import together
-from shelfcast.sources.scratch import stage
+from shelfcast.sources.scratch import stage_counted
 
-BUCKET = "item_bucket"
+# Spark plans a single partition differently; with two, small inputs run the usual plan.
+_MIN_BUCKETS = 2
 
 # Grid rows per task: enough to be worth a task, and few enough to sort with little spilling.
 MIN_BUCKET_ROWS = 100_000
@@ -33,14 +36,6 @@ MAX_BUCKET_ROWS = 4_000_000
 MAX_FILES_PER_MONTH = 1_000
 
 
-def attach(rows: DataFrame, table: DataFrame, *more_keys: str) -> DataFrame:
-    """Left join by item, and further keys, two frames from ``Grid.by_item`` without moving either.
-
-    The item comes first because a sort is fastest when its first key has many values.
-    """
-    return rows.join(table.hint("merge"), [ITEM, *more_keys, BUCKET], "left")
-
-
 def check_key_lists(key_lists: Sequence[Sequence[str]]) -> None:
     for keys in key_lists:
         if len(keys) not in (2, 3) or keys[0] != MONTH or len(set(keys)) < len(keys):
@@ -67,18 +62,29 @@ class Grid:
         self._shop_attributes = shop_attributes
         self._item_attributes = item_attributes
 
-    @cached_property
+    @classmethod
+    def part_of(cls, sales: DataFrame, shops: DataFrame, shop_months: int, buckets: int) -> Grid:
+        """Some items' sales from a larger grid, whose active ``shops`` are known."""
+        grid = cls(sales)
+        grid._counted_shops, grid.bucket_count = (shops, shop_months), max(buckets, _MIN_BUCKETS)
+        return grid
+
+    @property
     def shops(self) -> DataFrame:
         """Each month's active shops with their attributes."""
-        shops = self.sales.select(MONTH, SHOP).distinct()
-        if self._shop_attributes is not None:
-            shops = shops.join(self._shop_attributes, SHOP, "left")
-        return stage(shops, "active-shops")
+        return self._counted_shops[0]
 
-    @cached_property
+    @property
     def shop_months(self) -> int:
         """The number of rows in ``shops``, which decides whether they are broadcast."""
-        return self.shops.count()
+        return self._counted_shops[1]
+
+    @cached_property
+    def _counted_shops(self) -> tuple[DataFrame, int]:
+        shops = self.sales.select(MONTH, SHOP).distinct()
+        if self._shop_attributes is not None:
+            shops = shops.join(self._shop_attributes, SHOP, "left")
+        return stage_counted(shops, "active-shops")
 
     @cached_property
     def bucket_count(self) -> int:
@@ -88,43 +94,40 @@ class Grid:
         rows = months.agg(F.sum("rows")).first()[0] or 1
         cores = self.sales.sparkSession.sparkContext.defaultParallelism
         in_whole_waves = cores * math.ceil(rows / MAX_BUCKET_ROWS / cores)
-        # Spark plans a single partition differently; with two, small inputs run the usual plan.
-        return max(min(in_whole_waves, math.ceil(rows / MIN_BUCKET_ROWS)), 2)
+        return max(min(in_whole_waves, math.ceil(rows / MIN_BUCKET_ROWS)), _MIN_BUCKETS)
 
     def by_item(self, rows: DataFrame) -> DataFrame:
-        """Send rows to their item's bucket. Groupings and joins that include it need no shuffle.
+        """Send rows to their item's bucket. Groupings and joins that include it need no shuffle."""
+        return Strips(self.bucket_count).place(rows)
 
-        Spark would reshuffle hash-partitioned rows for each join on more keys than the item, but
-        keeps rows in partitions that were assigned by number.
-        """
-        bucket = F.pmod(F.xxhash64(ITEM), F.lit(self.bucket_count)).cast("int")
-        return rows.withColumn(BUCKET, bucket).repartitionById(self.bucket_count, BUCKET)
+    def layout(self, *lookup_sizes: int) -> Layout:
+        """Where to build cells that are joined to tables without items, of so many rows each."""
+        if all(map(are_few, (self.shop_months, *lookup_sizes))):
+            return Strips(self.bucket_count)
+        return Tiles.cut(self.shops.drop(MONTH).distinct(), self.bucket_count)
 
     def for_monthly_files(self, rows: DataFrame) -> DataFrame:
         """Arrange finished rows of this grid for being stored in a table divided by month."""
         return rows.hint("rebalance", MONTH) if self.bucket_count > MAX_FILES_PER_MONTH else rows
 
-    def expand(self, rows: DataFrame, shop_side: DataFrame, on: Sequence[str]) -> DataFrame:
-        """Pair rows about items with ``self.shops``, or with a summary of it, in the same month."""
-        return fan_out(rows, shop_side, on, self.shop_months)
-
     def with_shop_attributes(self, sales: DataFrame) -> DataFrame:
         return sales.join(broadcast_if_few(self.shops, self.shop_months), [MONTH, SHOP])
 
     def cells(self, measures: Sequence[str]) -> DataFrame:
         """Every cell with its attributes and measures, which are 0 where nothing sold."""
-        sold = self.by_item(self.sales.select(MONTH, SHOP, ITEM, *measures))
-        return self._filled(sold, measures)
+        layout, sold = self.layout(), self.sales.select(MONTH, SHOP, ITEM, *measures)
+        return self._filled(layout, sold, measures).drop(layout.column)
 
     def lagged_cells(
         self, measure: str, offsets: Collection[int], months: Collection[int] | None = None
     ) -> DataFrame:
         """The cells of ``months`` with a measure and its earlier values, 0 where there is none."""
-        distances = {0, *offsets}
-        series = [SHOP, ITEM, BUCKET]
-        lags = lag_table(self.by_item(self.sales), [measure], series, distances, months)
+        distances, layout = {0, *offsets}, self.layout()
+        series = [SHOP, ITEM, layout.column]
+        lags = lag_table(layout.place(self.sales), [measure], series, distances, months)
         names = [lag_column(measure, distance) for distance in distances]
-        return self._filled(lags, names, months).withColumn(measure, F.col(lag_column(measure, 0)))
+        cells = self._filled(layout, lags, names, months).drop(layout.column)
+        return cells.withColumn(measure, F.col(lag_column(measure, 0)))
 
     def shop_counts(self, keys: Sequence[str] = ()) -> DataFrame:
         """``shop_count``: the active shops per month and non-null value of the shop attributes."""
@@ -154,28 +157,30 @@ class Grid:
         items, shops = self._item_counts(item_keys), self.shop_counts(shop_keys)
         sold = self._sold_units(keys)
         if ITEM in keys:
-            groups = self.expand(self.by_item(items), shops, [MONTH])
+            groups = fan_out(self.by_item(items), shops, [MONTH], self.shop_months)
             filled = attach(groups, self.by_item(sold), MONTH, *(k for k in keys if k != ITEM))
         else:
-            filled = self.expand(items, shops, [MONTH]).join(sold, [MONTH, *keys], "left")
+            groups = fan_out(items, shops, [MONTH], self.shop_months)
+            filled = groups.join(sold, [MONTH, *keys], "left")
         return _with_means(filled, keys, F.col("shop_count") * F.col("item_count"))
 
-    def add_means(self, cells: DataFrame, key_lists: Sequence[Sequence[str]]) -> DataFrame:
-        """Add to rows of this grid the mean units of their groups; null where a key is null.
+    def cells_with_means(self, key_lists: Sequence[Sequence[str]]) -> DataFrame:
+        """Every cell with its units and the mean units of its groups; null where a key is null.
 
         Each key list is ``month_id`` followed by one or two shop or item columns.
         """
         check_key_lists(key_lists)
         means = [self.sold_means(keys[1:]).drop("cell_count") for keys in key_lists]
-        lookups = together(*(partial(as_lookup, frame, "means") for frame in means))
-        for keys, lookup in zip(key_lists, lookups, strict=True):
+        lookups, layout = self._laid_out(means)
+        cells = self._filled(layout, self.sales.select(MONTH, SHOP, ITEM, UNITS), [UNITS])
+        for keys, (lookup, _) in zip(key_lists, lookups, strict=True):
             has_keys = F.col(keys[1]).isNotNull() & F.col(keys[-1]).isNotNull()
             cells = (
-                cells.join(lookup, list(keys), "left")
+                layout.join(cells, lookup, [*keys[1:], MONTH])
                 .withColumn(mean_name(keys[1:]), F.when(has_keys, or_zero("mean_units")))
                 .drop("mean_units")
             )
-        return cells
+        return cells.drop(layout.column)
 
     def series_lags(
         self,
@@ -194,39 +199,49 @@ class Grid:
         def lags_of(name: str, keys: Sequence[str]) -> DataFrame:
             months = range(pair_month + 1)
             lags = lag_table(self.sold_means(keys), ["mean_units"], keys, offsets, months)
-            lags = lags.toDF(*(column.replace("mean_units", name) for column in lags.columns))
-            return self.by_item(stage(lags, "lags")) if ITEM in keys else as_lookup(lags, "lags")
+            return lags.toDF(*(column.replace("mean_units", name) for column in lags.columns))
 
-        tables = [lags_of(name, keys) for name, keys in series.items()]
+        lookups, layout = self._laid_out([lags_of(name, keys) for name, keys in series.items()])
+        cells = self._bare_cells(layout)
+        for keys, (lags, _) in zip(series.values(), lookups, strict=True):
+            cells = layout.join(cells, lags, [*keys, MONTH])
 
-        def with_lags(rows: DataFrame) -> DataFrame:
-            for keys, lags in zip(series.values(), tables, strict=True):
-                others = [MONTH, *(key for key in keys if key != ITEM)]
+        def describe(rows: DataFrame) -> DataFrame:
+            if self._shop_attributes is not None:
+                rows = rows.join(self._shop_attributes, SHOP, "left")
+            rows = self.by_item(rows.withColumn(MONTH, F.lit(pair_month)))
+            rows = self._with_item_attributes(rows)
+            for keys, (lags, size) in zip(series.values(), lookups, strict=True):
                 if ITEM in keys:
-                    rows = attach(rows, lags, *others)
+                    rows = attach(rows, self.by_item(lags), MONTH, *(k for k in keys if k != ITEM))
                 else:
-                    rows = rows.join(lags, others, "left")
-            return rows.fillna(0, subset=names).drop(BUCKET)
-
-        def describe(keys: DataFrame) -> DataFrame:
-            if self._shop_attributes is not None:
-                keys = keys.join(self._shop_attributes, SHOP, "left")
-            rows = self.by_item(keys.withColumn(MONTH, F.lit(pair_month)))
-            return with_lags(self._with_item_attributes(rows))
+                    rows = rows.join(broadcast_if_few(lags, size), [MONTH, *keys], "left")
+            return rows.drop(BUCKET)
 
         future = look_up(pairs, [ITEM, SHOP], PAIR_ID, describe)
-        return with_lags(self._bare_cells()).unionByName(future, allowMissingColumns=True)
+        rows = cells.drop(layout.column).unionByName(future, allowMissingColumns=True)
+        return rows.fillna(0, subset=names)
+
+    def _laid_out(self, tables: Sequence[DataFrame]) -> tuple[list[tuple[DataFrame, int]], Layout]:
+        """The tables, computed once and counted, and a layout for joining the cells to them."""
+        lookups = together(*(partial(stage_counted, table, "lookup") for table in tables))
+        return lookups, self.layout(*(size for table, size in lookups if ITEM not in table.columns))
 
     def _filled(
-        self, values: DataFrame, names: Sequence[str], months: Collection[int] | None = None
+        self,
+        layout: Layout,
+        values: DataFrame,
+        names: Sequence[str],
+        months: Collection[int] | None = None,
     ) -> DataFrame:
-        cells = attach(self._bare_cells(months), values, MONTH, SHOP)
-        return cells.fillna(0, subset=list(names)).drop(BUCKET)
+        cells = layout.join(self._bare_cells(layout, months), values, [ITEM, MONTH, SHOP])
+        return cells.fillna(0, subset=list(names))
 
-    def _bare_cells(self, months: Collection[int] | None = None) -> DataFrame:
+    def _bare_cells(self, layout: Layout, months: Collection[int] | None = None) -> DataFrame:
         sales = self.sales if months is None else self.sales.filter(in_months(months))
         items = self.by_item(sales).select(MONTH, ITEM, BUCKET).distinct()
-        return self.expand(self._with_item_attributes(items), self.shops, [MONTH])
+        items = layout.place(self._with_item_attributes(items))
+        return layout.join(items, self.shops, [MONTH], "inner")
 
     def _with_item_attributes(self, rows: DataFrame) -> DataFrame:
         if self._item_attributes is None:

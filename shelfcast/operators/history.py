@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from dataclasses import dataclass, replace
-from functools import partial
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,13 +12,13 @@ from shelfcast import columns as c
 from shelfcast.columns import CATEGORY, CITY, ITEM, MEASURES, MONTH, PAIR_ID, SHOP, UNITS
 from shelfcast.functions.periods import in_months
 from shelfcast.operators.dimensions import Dimensions, add_first_sale
-from shelfcast.operators.grid import BUCKET, Grid, attach
-from shelfcast.operators.joins import as_lookup, broadcast_if_few, look_up
+from shelfcast.operators.grid import Grid
+from shelfcast.operators.joins import broadcast_if_few, look_up
 from shelfcast.operators.lags import lag_column, lag_table, source_months
+from shelfcast.operators.layouts import BUCKET, Layout, Strips, attach
 from shelfcast.parallel import together
 from shelfcast.settings import Settings
-from shelfcast.sources.files import Location
-from shelfcast.sources.scratch import stage
+from shelfcast.sources.scratch import stage, stage_counted
 
 # Each lagged measure in terms of the joined lag tables, for an offset of k months. The shop counts
 # are null for a month in which the shop itself sold nothing: it then has no cell to look back at,
@@ -34,9 +33,6 @@ _LAG_EXPRESSIONS = {
 # Stands for "no city" while rows are joined by city. Real codes start at 0.
 _NO_CITY = -1
 
-_BY_ITEM = ("totals", "items")
-_LOOKUPS = ("shops", "shop_lags", "category_lags")
-
 
 @dataclass(frozen=True)
 class SalesHistory:
@@ -51,15 +47,16 @@ class SalesHistory:
         shops: The city of each listed shop.
         items: The attributes and first month of each listed item.
         shop_lags: Per month and shop, the active shops of the chain and city in earlier months.
-        category_lags: Per month, shop and category, the mean units in earlier months.
+        category_lags: Per month, shop and category, the mean units in earlier months. Both come
+            with their number of rows.
     """
 
     grid: Grid
     totals: DataFrame
     shops: DataFrame
     items: DataFrame
-    shop_lags: DataFrame
-    category_lags: DataFrame
+    shop_lags: tuple[DataFrame, int]
+    category_lags: tuple[DataFrame, int]
     months: frozenset[int]
     offsets: tuple[int, ...]
 
@@ -79,68 +76,38 @@ class SalesHistory:
         items = add_first_sale(dimensions.items, first_months, settings.forecast_month)
         grid = Grid(totals, shops, dimensions.items)
 
-        def shop_lags() -> DataFrame:
+        def shop_lags() -> tuple[DataFrame, int]:
             counts = {
                 "chain_shops": F.count("*").over(Window.partitionBy(MONTH)),
                 "city_shops": F.count("*").over(Window.partitionBy(MONTH, CITY)),
             }
             lags = lag_table(grid.shops.withColumns(counts), list(counts), [SHOP], offsets, months)
-            return broadcast_if_few(stage(lags, "shop-lags"), grid.shop_months * len(offsets))
+            return stage_counted(lags, "shop-lags")
 
-        def category_lags() -> DataFrame:
+        def category_lags() -> tuple[DataFrame, int]:
             means = grid.sold_means([SHOP, CATEGORY])
             lags = lag_table(means, ["mean_units"], [SHOP, CATEGORY], offsets, months)
-            return as_lookup(lags, "category-lags")
+            return stage_counted(lags, "category-lags")
 
         *lookups, _ = together(
             lambda: stage(items, "items"), shop_lags, category_lags, lambda: grid.bucket_count
         )
         return cls(grid, totals, shops, *lookups, frozenset(months), offsets)
 
-    def save(self, folder: Location) -> None:
-        """Write the history into a new folder, for answering many small lookups."""
-
-        def write(name: str) -> None:
-            getattr(self, name).write.parquet((folder / name).path)
-
-        together(*(partial(write, name) for name in (*_BY_ITEM, *_LOOKUPS)))
-        shape = {"months": sorted(self.months), "offsets": self.offsets}
-        (folder / "history.json").create_json(shape | {"buckets": self.grid.bucket_count})
-
-    @classmethod
-    def load(cls, folder: Location) -> SalesHistory:
-        def read(name: str) -> DataFrame:
-            rows = folder.spark.read.parquet((folder / name).path)
-            return rows if name in _BY_ITEM else broadcast_if_few(rows, rows.count())
-
-        saved, names = (folder / "history.json").read_json(), (*_BY_ITEM, *_LOOKUPS)
-        frames = dict(zip(names, together(*(partial(read, name) for name in names)), strict=True))
-        grid = Grid(frames["totals"], frames["shops"], frames["items"])
-        grid.bucket_count = saved["buckets"]
-        months, offsets = frozenset(saved["months"]), tuple(saved["offsets"])
-        return cls(grid, months=months, offsets=offsets, **frames)
-
-    def of_items(self, items: DataFrame) -> SalesHistory:
-        """The part of the history that rows about the given ``item_id`` values need."""
-        wanted = broadcast_if_few(items.select(ITEM).distinct(), items.count())
-        return replace(
-            self,
-            totals=self.totals.join(wanted, ITEM, "left_semi"),
-            items=self.items.join(wanted, ITEM, "left_semi"),
-        )
-
     def grid_rows(self, months: Collection[int]) -> DataFrame:
         """Every cell of ``months`` with its own measures, attributes and lags; ``id`` is null."""
-        grid = self.grid
-        item_lags, city_lags, cell_lags = self._item_side_lags(months, own_month=True)
-        shops = grid.shops.fillna({CITY: _NO_CITY})
+        layout = self.grid.layout(*(size for _, size in self._shop_side.values()))
+        item_lags, city_lags, cell_lags = self._item_side_lags(layout, months, own_month=True)
+        shops = layout.place(self.grid.shops).fillna({CITY: _NO_CITY})
 
         rows = item_lags.filter(F.col(lag_column("item_units", 0)).isNotNull())
-        rows = attach(rows, grid.by_item(self.items))
-        rows = grid.expand(rows, shops.select(MONTH, CITY).distinct(), [MONTH])
-        rows = attach(rows, city_lags, MONTH, CITY)
-        rows = grid.expand(rows, shops, [MONTH, CITY]).replace(_NO_CITY, None, CITY)
-        rows = attach(rows, cell_lags, MONTH, SHOP)
+        rows = layout.place(attach(rows, self.grid.by_item(self.items)))
+        rows = layout.join(rows, shops.drop(SHOP).distinct(), [MONTH], "inner")
+        rows = layout.join(rows, city_lags, [ITEM, MONTH, CITY])
+        rows = layout.join(rows, shops, [MONTH, CITY], "inner").replace(_NO_CITY, None, CITY)
+        rows = layout.join(rows, cell_lags, [ITEM, MONTH, SHOP])
+        for keys, (lags, _) in self._shop_side.items():
+            rows = layout.join(rows, lags, keys)
         own = {name: F.col(lag_column(name, 0)) for name in MEASURES}
         return self._finish(rows.withColumns({PAIR_ID: F.lit(None).cast("bigint"), **own}))
 
@@ -149,7 +116,8 @@ class SalesHistory:
 
         The month's own measures are 0.
         """
-        item_lags, city_lags, cell_lags = self._item_side_lags([month], own_month=False)
+        strips = Strips(self.grid.bucket_count)
+        item_lags, city_lags, cell_lags = self._item_side_lags(strips, [month], own_month=False)
         own = {name: F.lit(0).cast(self.totals.schema[name].dataType) for name in MEASURES}
 
         def describe(rows: DataFrame) -> DataFrame:
@@ -159,11 +127,17 @@ class SalesHistory:
             rows = attach(rows, city_lags.drop(MONTH), CITY)
             return attach(rows, cell_lags.drop(MONTH), SHOP)
 
-        rows = look_up(pairs, [ITEM, SHOP], PAIR_ID, describe)
-        return self._finish(rows.withColumns({MONTH: F.lit(month), **own}))
+        rows = look_up(pairs, [ITEM, SHOP], PAIR_ID, describe).withColumn(MONTH, F.lit(month))
+        for keys, lags in self._shop_side.items():
+            rows = rows.join(broadcast_if_few(*lags), list(keys), "left")
+        return self._finish(rows.withColumns(own))
+
+    @property
+    def _shop_side(self) -> dict[tuple[str, ...], tuple[DataFrame, int]]:
+        return {(MONTH, SHOP): self.shop_lags, (MONTH, SHOP, CATEGORY): self.category_lags}
 
     def _item_side_lags(
-        self, months: Collection[int], own_month: bool
+        self, layout: Layout, months: Collection[int], own_month: bool
     ) -> tuple[DataFrame, DataFrame, DataFrame]:
         if not self.months.issuperset(months):
             raise ValueError(f"this history covers only the months {sorted(self.months)}")
@@ -171,15 +145,14 @@ class SalesHistory:
         totals = self.grid.by_item(self.totals)
         by_item = totals.withColumnRenamed(UNITS, "item_units")
         by_city = self.grid.with_shop_attributes(totals).withColumnRenamed(UNITS, "city_units")
+        by_cell = layout.place(self.totals)
         return (
             lag_table(by_item, ["item_units"], [ITEM, BUCKET], offsets, months),
             lag_table(by_city, ["city_units"], [ITEM, CITY, BUCKET], self.offsets, months),
-            lag_table(totals, MEASURES, [ITEM, SHOP, BUCKET], offsets, months),
+            lag_table(by_cell, MEASURES, [ITEM, SHOP, layout.column], offsets, months),
         )
 
     def _finish(self, rows: DataFrame) -> DataFrame:
-        rows = rows.join(self.shop_lags, [MONTH, SHOP], "left")
-        rows = rows.join(self.category_lags, [MONTH, SHOP, CATEGORY], "left")
         lags = [
             f"coalesce({_LAG_EXPRESSIONS[measure].format(k=offset)}, 0) AS {name}"
             for measure in c.LAGGED_MEASURES

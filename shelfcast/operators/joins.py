@@ -15,9 +15,13 @@ MAX_SALTS = 256
 SALT = "salt"
 
 
+def are_few(row_count: int) -> bool:
+    return row_count <= BROADCAST_ROWS
+
+
 def broadcast_if_few(frame: DataFrame, row_count: int) -> DataFrame:
     """Mark a frame of at most ``row_count`` rows for broadcast, if that is few enough."""
-    return F.broadcast(frame) if row_count <= BROADCAST_ROWS else frame
+    return F.broadcast(frame) if are_few(row_count) else frame
 
 
 def as_lookup(frame: DataFrame, label: str) -> DataFrame:
@@ -37,7 +41,7 @@ def fan_out(
     If there are too many partners to broadcast, ``rows`` are salted by their contents and the
     partners are repeated once per salt.
     """
-    if partner_count <= BROADCAST_ROWS:
+    if are_few(partner_count):
         return rows.join(F.broadcast(partners), list(on))
     salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
     salted = rows.withColumn("share", F.pmod(F.hash(*rows.columns), F.lit(salts)))

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import clip, or_zero
@@ -47,21 +48,36 @@ def describe_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return per_column(rows, columns, statistics, "column_name")
 
 
-def count_values(rows: DataFrame) -> DataFrame:
-    """Rows, filled values, exact distinct values and, for text, characters of each column."""
+class WriteReport:
+    """Counts the values of a frame while it is written, and its distinct values afterwards.
 
-    def counts(name: str, kind: str) -> Column:
-        length = or_zero(F.sum(F.length(name))) if kind == "string" else F.lit(None).cast("bigint")
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count(name).alias("filled_count"),
-            F.count_distinct(name).alias("distinct_count"),
-            length.alias("text_length"),
-        )
+    Attributes:
+        rows: The frame to write in place of the given one.
+    """
+
+    def __init__(self, rows: DataFrame) -> None:
+        def counts(name: str, kind: str) -> Column:
+            length = or_zero(F.sum(F.length(name))) if kind == "string" else F.lit(None)
+            return F.array(F.count("*"), F.count(name), length.cast("bigint")).alias(name)
+
+        self._seen = Observation()
+        self.rows = rows.observe(self._seen, *(counts(*column) for column in rows.dtypes))
+
+    def by_column(self, stored: DataFrame) -> DataFrame:
+        """Rows, filled values, exact distinct values and, for text, characters of each column.
+
+        Only the distinct values take a pass over the ``stored`` rows, and only if they are used.
+        """
+
+        def line(name: str, seen: Sequence[int | None]) -> DataFrame:
+            rows, filled, length = (F.lit(count).cast("bigint") for count in seen)
+            return stored.agg(F.count_distinct(name).alias("distinct_count")).select(
+                F.lit(name).alias("column_name"),
+                *(rows.alias("row_count"), filled.alias("filled_count"), "distinct_count"),
+                length.alias("text_length"),
+            )
 
-    wide = rows.agg(F.array(*(counts(*column) for column in rows.dtypes)).alias("summaries"))
-    return wide.select(F.inline("summaries"))
+        return reduce(DataFrame.union, (line(*column) for column in self._seen.get.items()))
 
 
 def correlations(rows: DataFrame, columns: Sequence[str], target: str) -> DataFrame:

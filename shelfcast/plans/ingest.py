@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import MONTH
 from shelfcast.operators.narrowing import fit_types, narrow
-from shelfcast.operators.profiling import count_values
+from shelfcast.operators.profiling import WriteReport
 from shelfcast.parallel import together
 from shelfcast.sources.csv_folder import read_csv_folder
 from shelfcast.sources.csv_lines import CATALOG_LINE, SALES_LINE, LineFormat, quarantined
@@ -30,13 +30,14 @@ def load_csv_folder(
     """
     out = output_folder(spark, out_dir)
     tables = read_csv_folder(Location(spark, str(data_dir)), layout)
-    writes = (partial(Table(out / name).prepare_replacement, rows) for name, rows in tables.items())
+    reports = {name: WriteReport(rows) for name, rows in tables.items()}
+    writes = (partial(Table(out / n).prepare_replacement, own.rows) for n, own in reports.items())
     stored = [commit() for commit in together(*writes)]
-    reports = (
-        count_values(table.read()).select(F.lit(table.location.name).alias("table_name"), "*")
-        for table in stored
+    lines = (
+        report.by_column(table.read()).select(F.lit(name).alias("table_name"), "*")
+        for (name, report), table in zip(reports.items(), stored, strict=True)
     )
-    return reduce(DataFrame.union, reports)
+    return reduce(DataFrame.union, lines)
 
 
 def ingest_sales_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

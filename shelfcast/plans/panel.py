@@ -101,7 +101,7 @@ def mean_encode_panel(
     cities = shop_cities(read_input(spark, data_dir, "shops")).select(SHOP, CITY)
     items = read_input(spark, data_dir, "catalog_items").select(ITEM, CATEGORY)
     grid = Grid(read_units(spark, data_dir, settings), cities, items)
-    encoded = grid.add_means(grid.cells([UNITS]), key_lists)
+    encoded = grid.cells_with_means(key_lists)
     return encoded.select(*CELL_KEY, UNITS, *(c.mean_name(keys[1:]) for keys in key_lists))
 
 

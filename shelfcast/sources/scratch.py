@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -40,11 +40,16 @@ def stage(frame: DataFrame, label: str) -> DataFrame:
     return _write_and_scan(frame, TemporaryFolder(shared_folder(frame.sparkSession), label))
 
 
-def stage_counted(frame: DataFrame, label: str) -> tuple[DataFrame, int]:
-    """Like ``stage``, with the number of rows. The tasks that write them also count them."""
+def counting(frame: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
+    """The frame, and a way to learn its number of rows once it is written, without another job."""
     written = Observation()
-    scan = stage(frame.observe(written, F.count("*").alias("rows")), label)
-    return scan, written.get["rows"]
+    return frame.observe(written, F.count("*").alias("rows")), lambda: written.get["rows"]
+
+
+def stage_counted(frame: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """Like ``stage``, with the number of rows."""
+    counted, row_count = counting(frame)
+    return stage(counted, label), row_count()
 
 
 @contextmanager

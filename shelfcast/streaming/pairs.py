@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.columns import PAIR_ID
 from shelfcast.operators.cleaning import merge_shops
+from shelfcast.operators.codes import CodeBook
 from shelfcast.operators.features import FeatureBuilder, finish_features
-from shelfcast.operators.history import SalesHistory
+from shelfcast.operators.stored_history import StoredHistory
+from shelfcast.plans.reading import read_code_book
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.files import Journal, Location
 from shelfcast.sources.inputs import Inputs, Listings, read_input, stream_input
@@ -23,14 +25,18 @@ def stream_pair_features(
     files_per_batch: int = FILES_PER_BATCH,
     refresh: bool = False,
     settings: Settings = DEFAULTS,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Append the forecast month's features of each arriving pair, from stored history.
 
     The history is built from the sales and lists on the first start, and again only on ``refresh``
-    or with other settings. Pairs that were answered before keep their rows.
+    or with other settings. Pairs that were answered before keep their rows. A batch reads only the
+    shards of the history that hold its items. With ``model_dir``, cities and major categories get
+    the codes of the model in production there.
     """
     out, month = output_folder(spark, out_dir), settings.forecast_month
-    history = _stored_history(out / "history", data_dir, settings, refresh)
+    book = read_code_book(spark, model_dir)
+    history = _stored_history(out / "history", data_dir, settings, book, refresh)
     features = Table(out / "pair_features")
 
     def store(batch: DataFrame, delivery: Delivery) -> None:
@@ -44,14 +50,15 @@ def stream_pair_features(
 
 
 def _stored_history(
-    folder: Location, data_dir: str, settings: Settings, refresh: bool
-) -> SalesHistory:
+    folder: Location, data_dir: str, settings: Settings, book: CodeBook | None, refresh: bool
+) -> StoredHistory:
     spark, journal = folder.spark, Journal(folder / "_journal")
     number, saved = journal.latest()
-    if refresh or saved.get("settings") != repr(settings):
+    recipe = [repr(settings), book and book.folder.path]
+    if refresh or saved.get("recipe") != recipe:
         inputs = Inputs(read_input(spark, data_dir, "daily_sales"), Listings.read(spark, data_dir))
-        target = folder.new_child("history")
-        FeatureBuilder.from_inputs(inputs, settings, [settings.forecast_month]).history.save(target)
-        saved = {"folder": target.name, "settings": repr(settings)}
+        builder = FeatureBuilder.from_inputs(inputs, settings, [settings.forecast_month], book)
+        StoredHistory.write(builder.history, target := folder.new_child("history"))
+        saved = {"folder": target.name, "recipe": recipe}
         journal.add(number + 1, saved)
-    return SalesHistory.load(folder / saved["folder"])
+    return StoredHistory.open(folder / saved["folder"])

@@ -1,5 +1,6 @@
 """Looking at how Spark would run a frame, and under other settings."""
 
+import uuid
 from contextlib import contextmanager
 
 
@@ -17,3 +18,16 @@ def spark_settings(spark, settings):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+@contextmanager
+def jobs_started(spark):
+    """Yields a list that afterwards holds the ids of the Spark jobs that the block started."""
+    context, group, ids = spark.sparkContext, uuid.uuid4().hex, []
+    context.setJobGroup(group, "counted by a test")
+    try:
+        yield ids
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    ids += context.statusTracker().getJobIdsForGroup(group)
