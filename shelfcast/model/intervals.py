@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import PREDICTION, UNITS
 from shelfcast.functions.numeric import clip
-from shelfcast.operators.profiling import QUANTILE_ACCURACY
+from shelfcast.operators.profiling import quantiles
 from shelfcast.sources.scratch import stage
 
 # From the cap downwards, each band holds predictions half as large; the last takes all the rest.
 BANDS = 9
+# Quantiles are asked for in millionths.
+_LEVELS = 1_000_000
 
 
 def add_intervals(
@@ -33,10 +35,17 @@ def add_intervals(
     if not 0 < coverage < 1:
         raise ValueError("coverage must lie strictly between 0 and 1")
     prediction, band = F.col(PREDICTION), _band(cap).alias("band")
-    errors = stage(held_out.select(band, (F.col(UNITS) - prediction).alias("error")), "errors")
-    sizes = dict(errors.groupBy("band").count().collect())
-    ranges = [_error_range(number, sizes.get(number, 0), coverage, cap) for number in range(BANDS)]
-    found = errors.agg(F.count("*"), *ranges).first()[1:]
+    errors = held_out.select(band, (F.col(UNITS) - prediction).alias("value"))
+    errors = stage(errors.groupBy("band", "value").count(), "errors")
+    sizes = dict(errors.groupBy("band").sum("count").collect())
+    levels = [_levels(sizes.get(number, 0), coverage) for number in range(BANDS)]
+    wanted = sorted({0, *(level for own in levels for level in own)})
+    rows = quantiles(errors, ["band"], wanted, _LEVELS).collect()
+    values = {(row.band, row.level): row.quantile_value for row in rows}
+    found = [
+        [values[number, level] for level in own] or [-float(cap), float(cap)]
+        for number, own in enumerate(levels)
+    ]
 
     def of_band(values: list) -> Column:
         return F.lit(values)[_band(cap).cast("int")]
@@ -51,13 +60,10 @@ def add_intervals(
     )
 
 
-def _error_range(band: int, size: int, coverage: float, cap: float) -> Column:
+def _levels(size: int, coverage: float) -> list[int]:
+    """The quantiles that bound a band of so many errors; none if these are too few."""
     rank = math.floor(round((size + 1) * (1 - coverage) / 2, 9))
-    if not rank:
-        return F.lit([-float(cap), float(cap)])
-    shares = [(rank - 0.5) / size, (size - rank + 0.5) / size]
-    own = F.when(F.col("band") == band, F.col("error"))
-    return F.percentile_approx(own, shares, QUANTILE_ACCURACY)
+    return [place * _LEVELS // size for place in (rank, size + 1 - rank) if rank]
 
 
 def _band(cap: float) -> Column:
