@@ -12,14 +12,16 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfcast.llm.arrays import split_words, text_blocks, word_spans
 from shelfcast.llm.chaining import Alignment, Run, best_chains, close_alignments, diagonal_runs
-from shelfcast.llm.expressions import WORD, id_and_text, replace_spans, unused_name
+from shelfcast.llm.expressions import id_and_text, replace_spans, unused_name
 from shelfcast.llm.hidden_passages import hidden_passages
+from shelfcast.llm.screening import screened
 from shelfcast.llm.seed_search import searched_alignments
 from shelfcast.llm.seeds import Matching, shared_seeds, text_seeds
 from shelfcast.llm.short_seeds import SHARED_RUNS, short_seed_runs
-from shelfcast.llm.skew import filter_by_ids, shuffle_partitions, with_text
+from shelfcast.llm.skew import shuffle_partitions
+from shelfcast.llm.stretches import with_stretches
 from shelfcast.llm.workspace import Workspace
-from shelfcast.operators.joins import BROADCAST_ROWS, SALT, broadcast_if_few
+from shelfcast.operators.joins import broadcast_if_few
 
 _Aligner = Callable[[list, list, list[Run], Matching], Iterator[Alignment]]
 _PASSAGES = pa.schema(
@@ -59,12 +61,13 @@ def find_repeated_passages(docs: DataFrame, matching: Matching = Matching()) ->
     with Workspace(docs.sparkSession) as work:
         matches = shared_seeds(work, text_seeds(texts, matching))
         chains = work.hold(_chains(matches, matching), "chains")
-        evidence = _with_words(chains, texts, matching.margin)
+        evidence = with_stretches(chains, texts, matching.margin)
         aligned = work.keep(_align(evidence, matching, _chain_alignments), "passages")
         found = aligned.unionByName(hidden_passages(work, texts, matches, aligned, matching))
     with Workspace(docs.sparkSession) as work:
         runs = work.hold(short_seed_runs(texts, found, matching), "runs")
-        evidence = _with_words(runs, texts, matching.search_words)
+        runs = work.hold(screened(work, runs, texts, matching), "runs")
+        evidence = with_stretches(runs, texts, matching.search_words)
         edited = work.keep(_align(evidence, matching, searched_alignments), "passages")
         return found.unionByName(edited)
 
@@ -108,40 +111,6 @@ def _chain_rows(pairs: pa.RecordBatch, matching: Matching) -> Iterator[dict]:
                 yield pair | {"runs": [tuple(run) for run in runs]}
 
 
-def _with_words(chains: DataFrame, texts: DataFrame, margin: int) -> DataFrame:
-    return with_text(_with_source_words(chains, texts, margin), filter_by_ids(texts, chains))
-
-
-def _with_source_words(chains: DataFrame, texts: DataFrame, margin: int) -> DataFrame:
-    """Per document, its chains, each with the stretch of its source that it can be aligned to.
-
-    A source's text is shuffled once, and once more for each quarter of a task's share of chains.
-    """
-    share = chains.count() // min(4 * shuffle_partitions(chains), BROADCAST_ROWS) + 1
-    wanted = chains.groupBy("source_id").count()
-    hot = F.broadcast(wanted.where(F.col("count") > share))
-    salts = F.coalesce(F.ceil(F.col("count") / share), F.lit(1))
-    chains = chains.join(hot, "source_id", "left").withColumn(SALT, F.pmod(F.hash("doc_id"), salts))
-    sources = (
-        filter_by_ids(texts, wanted.select(F.col("source_id").alias("doc_id")))
-        .withColumnRenamed("doc_id", "source_id")
-        .join(hot, "source_id", "left")
-        .select("source_id", F.explode(F.sequence(F.lit(0), salts - 1)).alias(SALT), "text")
-        .repartition(shuffle_partitions(chains), "source_id", SALT)
-        .groupBy("source_id", SALT)
-        .agg(F.regexp_extract_all(F.max("text"), F.lit(WORD), 0).alias("words"))
-    )
-    last = F.array_max(F.transform("runs", lambda run: run["source_at"] + run["reach"]))
-    offset = F.greatest(F.array_min("runs.source_at") - margin, F.lit(0))
-    length = last + margin - offset
-    stretch = F.array_join(F.slice("words", offset + 1, length), " ")
-    chain = F.struct("source_id", "runs", offset.alias("offset"), stretch.alias("stretch"))
-    joined = sources.hint("merge").join(chains, ["source_id", SALT])
-    by_doc = joined.select("doc_id", chain.alias("chain"))
-    by_doc = by_doc.repartition(shuffle_partitions(chains), "doc_id").groupBy("doc_id")
-    return by_doc.agg(F.collect_list("chain").alias("chains"))
-
-
 def _chain_alignments(
     words: list, source: list, chain: list[Run], matching: Matching
 ) -> Iterator[Alignment]:

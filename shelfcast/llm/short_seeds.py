@@ -1,15 +1,15 @@
 """Seeds so short that every passage keeps several unedited, taken at every word.
 
-A row per word would cost many times the texts' size, so these seeds travel packed: one row for
-each block of texts and bucket of hashes. Only those that match an earlier document become rows.
+A row per word would cost many times the texts' size, so these seeds travel in parcels, to
+buckets of hashes. Only those that match an earlier document become rows.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import batched, groupby, pairwise
-from operator import attrgetter, itemgetter
+from itertools import groupby, pairwise
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -18,16 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from shelfcast.llm import parcels
 from shelfcast.llm.arrays import (
     distinct,
     extend_hash,
-    pack,
     places_in_runs,
     run_starts,
     scramble,
     split_words,
     text_blocks,
-    unpack,
     window_hashes,
 )
 from shelfcast.llm.chaining import Run, diagonal_runs
@@ -39,15 +38,6 @@ SHARED_RUNS = pa.schema({"doc_id": pa.int64(), "source_id": pa.int64(), "runs":
 
 # There is one bucket for this much text, so a bucket's size does not grow with the corpus.
 _BUCKET_BYTES = 4 << 20
-_PARCELS = pa.schema(
-    {
-        "bucket": pa.int64(),
-        "is_recurrence": pa.bool_(),
-        "hashes": pa.binary(),
-        "doc_ids": pa.binary(),
-        "places": pa.binary(),
-    }
-)
 _MATCHES = pa.schema(
     {"doc_id": pa.int64(), "at": pa.int32(), "source_id": pa.int64(), "source_at": pa.int32()}
 )
@@ -87,19 +77,13 @@ def _matches(texts: DataFrame, covers: DataFrame, matching: Matching) -> DataFra
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = n_bytes // _BUCKET_BYTES + 1
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
-            parcels = _parcels(_block_seeds(block.sort_by("doc_id"), matching), buckets)
-            yield pa.RecordBatch.from_pylist(list(parcels), _PARCELS)
-
-    return (
-        texts.join(covers, "doc_id", "left")
-        .mapInArrow(send, from_arrow_schema(_PARCELS))
-        .repartition("bucket")
-        .sortWithinPartitions("bucket", "is_recurrence")
-        .mapInArrow(_match_buckets, from_arrow_schema(_MATCHES))
-        .repartition("doc_id")
-    )
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        seeds = (_block_seeds(block.sort_by("doc_id"), matching) for block in text_blocks(batches))
+        return parcels.in_blocks(_addressed(own, buckets) for own in seeds)
+
+    sent = parcels.to_parcels(texts.join(covers, "doc_id", "left"), send, 2 * buckets)
+    by_bucket = parcels.gathered(sent, F.shiftright("shard", 1), "shard")
+    return by_bucket.mapInArrow(_match_buckets, from_arrow_schema(_MATCHES)).repartition("doc_id")
 
 
 def _covered_seeds(covers: list | None, matching: Matching) -> list[tuple[int, int]]:
@@ -140,39 +124,25 @@ def _joined(parts: Iterable[_Seeds]) -> _Seeds:
     return _Seeds(*map(np.concatenate, zip(*parts, strict=True)))
 
 
-def _parcels(seeds: _Seeds, buckets: int) -> Iterator[dict]:
-    """Per bucket, the block's first occurrences, and apart from them the recurrences that ask."""
+def _addressed(seeds: _Seeds, buckets: int) -> pa.Table:
+    """A bucket has two shards: one for a block's first occurrences, one for recurrences that ask."""
     order = np.argsort(seeds.hashes)
     firsts = np.minimum.reduceat(order, np.flatnonzero(run_starts(seeds.hashes[order])))
     is_recurrence = np.ones(len(order), bool)
     is_recurrence[firsts] = False
-    keys = (seeds.hashes >> 32) % buckets * 2 + is_recurrence
-    sent = np.flatnonzero(~is_recurrence | (seeds.places & 1 == 1))
-    sent = sent[np.argsort(keys[sent].astype(np.min_scalar_type(2 * buckets)), kind="stable")]
-    seeds, keys = seeds.take(sent), keys[sent]
-    for start, stop in pairwise([*np.flatnonzero(run_starts(keys)).tolist(), len(keys)]):
-        bucket, recurs = divmod(int(keys[start]), 2)
-        yield {
-            "bucket": bucket,
-            "is_recurrence": bool(recurs),
-            "hashes": seeds.hashes[start:stop].astype(np.uint32).tobytes(),
-            "doc_ids": pack(seeds.doc_ids[start:stop].view(np.uint64)),
-            "places": pack(seeds.places[start:stop]),
-        }
-
-
-def _opened(parcel: dict) -> _Seeds:
-    doc_ids, places = (unpack(parcel[name]) for name in ("doc_ids", "places"))
-    hashes = np.frombuffer(parcel["hashes"], np.uint32)
-    return _Seeds(hashes, doc_ids.astype(np.int64), places.astype(np.uint32))
+    shards = (seeds.hashes >> 32).astype(np.uint32) % np.uint32(buckets) * 2 + is_recurrence
+    narrow = _Seeds(seeds.hashes.astype(np.uint32), seeds.doc_ids, seeds.places.astype(np.uint32))
+    is_sent = ~is_recurrence | (narrow.places & 1 == 1)
+    return pa.table({"shard": shards, **narrow._asdict()}).filter(is_sent)
 
 
 def _match_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A bucket holds a seed once per block at most. Its recurrences only stream past."""
-    parcels = (parcel for batch in batches for parcel in batch.to_pylist())
-    for (_, is_recurrence), group in groupby(parcels, itemgetter("bucket", "is_recurrence")):
-        for some in batched(map(_opened, group), 256) if is_recurrence else [map(_opened, group)]:
-            seeds = _joined(some)
+    tables = (table for _, own in parcels.opened(batches) for table in own)
+    for shard, group in groupby(tables, lambda table: table["shard"][0].as_py()):
+        is_recurrence = shard & 1
+        for block in parcels.in_blocks(group) if is_recurrence else [pa.concat_tables(group)]:
+            seeds = _Seeds(*(block[name].to_numpy() for name in _Seeds._fields))
             if not is_recurrence:
                 origins, seeds = _split_origins(seeds)
             seeds = seeds.take(seeds.places & 1 == 1)

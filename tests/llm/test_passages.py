@@ -1,14 +1,18 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelfcast.llm import short_seeds
-from shelfcast.llm.chaining import GAP_COST, chain_scores, diagonal_runs, edit_distance
+from shelfcast.llm.chaining import GAP_COST, Run, chain_scores, diagonal_runs, edit_distance
 from shelfcast.llm.passages import find_repeated_passages, remove_passages
 from shelfcast.llm.queries import read_table, text_without_repeats
+from shelfcast.llm.screening import could_be_passages
+from shelfcast.llm.seed_search import _best_passage
+from shelfcast.llm.seeds import Matching
 from tests.llm.corpus import by_id, documents, lower_words, sample_texts, words
 
 
@@ -66,6 +70,29 @@ def test_chain_scores_equal_those_from_all_pairs(matches):
     assert chain_scores(runs, 8)[0] == pytest.approx(expected)
 
 
+def with_edits(chance, source, share, new_word):
+    copy = list(source)
+    for at in sorted(chance.sample(range(len(source)), round(len(source) * share)), reverse=True):
+        copy[at : at + 1] = chance.choice([[], [new_word()], [new_word(), source[at]]])
+    return copy
+
+
+def test_screening_keeps_every_seed_that_lies_in_a_passage_and_few_others():
+    chance, matching, pairs = random.Random(4), Matching(), []
+
+    def sides():
+        source = chance.choices(range(30), k=chance.randint(0, 60))
+        copy = with_edits(chance, source, chance.uniform(0.1, 0.4), lambda: chance.randrange(30))
+        return ([*own, *chance.choices(range(30), k=120)][:120] for own in (copy, source))
+
+    for _ in range(600):
+        pairs.append([back[::-1] + ahead for back, ahead in zip(sides(), sides(), strict=True)])
+    is_passage = np.array([any(_best_passage(*pair, Run(120, 120, 0), matching)) for pair in pairs])
+    is_kept = could_be_passages(*np.array(pairs, np.uint8).swapaxes(0, 1), matching)
+    assert is_kept[is_passage].all() and is_passage.sum() > 100
+    assert is_kept[~is_passage].mean() < 0.4
+
+
 def test_a_passage_in_many_documents_stays_only_in_the_first(spark):
     passage, short = words(1, 50), words(2, 49)
     texts = [
