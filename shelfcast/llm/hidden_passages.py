@@ -20,6 +20,9 @@ from shelfcast.llm.seeds import Matching, shared_seeds
 from shelfcast.llm.skew import filter_by_ids, join_counted, with_text
 from shelfcast.llm.workspace import Workspace
 
+# A seed leads to this many holders besides its first. A common seed's are taken in groups.
+_NEIGHBOURS, _HOLDERS_AT_ONCE = 2, 1_000
+
 _WINDOWS = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -46,6 +49,23 @@ def hidden_passages(
     return work.keep(_merged(repeated, matching.min_words), "passages")
 
 
+def later_holders(matches: DataFrame, passages: DataFrame, matching: Matching) -> DataFrame:
+    """For each seed outside the passages, the nearest earlier documents that keep it uncut too.
+
+    These are further sources to try for an edited passage, which has no window that repeats word
+    for word. Returns ``doc_id``, ``at``, ``source_id`` and ``source_at``.
+    """
+    part = F.pmod(F.hash("doc_id"), F.ceil(F.col("count") / _HOLDERS_AT_ONCE))
+    in_order = Window.partitionBy("seed", part).orderBy("doc_id")
+    holder = F.struct(F.col("doc_id").alias("id"), "at")
+    nearest = F.array(*(F.lag(holder, back).over(in_order) for back in range(1, _NEIGHBOURS + 1)))
+    return (
+        _outside(matches.where("is_first"), passages, matching)
+        .withColumn("nearest", F.array_compact(nearest))
+        .select("doc_id", "at", F.inline("nearest").alias("source_id", "source_at"))
+    )
+
+
 def _unexplained(matches: DataFrame, aligned: DataFrame, matching: Matching) -> DataFrame:
     """Seeds outside the passages, with how far before them a repeated window could start.
 
@@ -64,10 +84,14 @@ def _unexplained(matches: DataFrame, aligned: DataFrame, matching: Matching) ->
         .withColumn("nearest", F.greatest(free_words - to_last - slack, F.lit(0)))
         .where(F.col("nearest") <= F.col("furthest"))
     )
-    covers = aligned.select(F.col("doc_id").alias("covered_id"), "first_word", "n_words")
-    is_inside = (at - F.col("first_word")).between(0, F.col("n_words") - matching.seed_words)
-    is_covered = (F.col("doc_id") == F.col("covered_id")) & is_inside
-    return seeds.join(covers, is_covered, "left_anti").drop("step", "stretch")
+    return _outside(seeds, aligned, matching).drop("step", "stretch")
+
+
+def _outside(seeds: DataFrame, passages: DataFrame, matching: Matching) -> DataFrame:
+    covers = passages.select(F.col("doc_id").alias("covered_id"), "first_word", "n_words")
+    place, last = F.col("at") - F.col("first_word"), F.col("n_words") - matching.seed_words
+    is_covered = (F.col("doc_id") == F.col("covered_id")) & place.between(0, last)
+    return seeds.join(covers, is_covered, "left_anti")
 
 
 def _window_ranges(work: Workspace, matches: DataFrame, unexplained: DataFrame) -> DataFrame:

@@ -13,15 +13,16 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from shelfcast.llm.arrays import split_words, text_blocks, word_spans
 from shelfcast.llm.chaining import Alignment, Run, best_chains, close_alignments, diagonal_runs
 from shelfcast.llm.expressions import id_and_text, replace_spans, unused_name
-from shelfcast.llm.hidden_passages import hidden_passages
+from shelfcast.llm.hidden_passages import hidden_passages, later_holders
 from shelfcast.llm.screening import screened
 from shelfcast.llm.seed_search import searched_alignments
 from shelfcast.llm.seeds import Matching, shared_seeds, text_seeds
 from shelfcast.llm.short_seeds import SHARED_RUNS, short_seed_runs
-from shelfcast.llm.skew import shuffle_partitions
+from shelfcast.llm.skew import filter_by_ids, shuffle_partitions
 from shelfcast.llm.stretches import with_stretches
 from shelfcast.llm.workspace import Workspace
 from shelfcast.operators.joins import broadcast_if_few
+from shelfcast.sources.scratch import stage
 
 _Aligner = Callable[[list, list, list[Run], Matching], Iterator[Alignment]]
 _PASSAGES = pa.schema(
@@ -46,7 +47,9 @@ def find_repeated_passages(docs: DataFrame, matching: Matching = Matching()) ->
     ``n_words`` give the same range in words, and the ``source_`` columns the range that it repeats.
     Passages may overlap. Words are split at ASCII white space, with A to Z lower-cased. Null, blank
     and short texts and rows without an id have no passages, and neither do repeats within one
-    document. Rows that share an id should share their text.
+    document. Repeated rows count once. An id with several different texts takes no part, because
+    a passage could not say which of them it is in. An empty table gives an empty one, and a task's
+    memory grows with the longest text.
 
     Each seed is matched with its first occurrence in the corpus only. So a passage in a million
     documents makes a million chains rather than a million squared, and its first copy has none.
@@ -55,17 +58,20 @@ def find_repeated_passages(docs: DataFrame, matching: Matching = Matching()) ->
 
     Edits can spoil all of these seeds. What is still uncut is therefore seeded again at every word,
     with seeds so short that each passage keeps several. One of them that leads to the source is
-    enough, so an edited passage is missed only if all of them first occur somewhere else.
+    enough. Long seeds that are still uncut lead to their nearest earlier holders as well. So an
+    edited passage is missed only if all its seeds first occur somewhere else, and each long one
+    that it has kept is also quoted more than once between the source and the copy.
     """
-    texts = id_and_text(docs).dropna()
+    texts = _with_one_text(id_and_text(docs).dropna())
     with Workspace(docs.sparkSession) as work:
         matches = shared_seeds(work, text_seeds(texts, matching))
         chains = work.hold(_chains(matches, matching), "chains")
         evidence = with_stretches(chains, texts, matching.margin)
         aligned = work.keep(_align(evidence, matching, _chain_alignments), "passages")
         found = aligned.unionByName(hidden_passages(work, texts, matches, aligned, matching))
+        further = work.keep(later_holders(matches, found, matching), "holders")
     with Workspace(docs.sparkSession) as work:
-        runs = work.hold(short_seed_runs(texts, found, matching), "runs")
+        runs = work.hold(short_seed_runs(texts, found, further, matching), "runs")
         runs = work.hold(screened(work, runs, texts, matching), "runs")
         evidence = with_stretches(runs, texts, matching.search_words)
         edited = work.keep(_align(evidence, matching, searched_alignments), "passages")
@@ -83,6 +89,15 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     return joined.select("docs.*", cuts).withColumn("text", text).drop(cuts)
 
 
+def _with_one_text(texts: DataFrame) -> DataFrame:
+    repeated = texts.groupBy("doc_id").count().where("count > 1")
+    if repeated.isEmpty():
+        return texts
+    digests = filter_by_ids(texts, repeated).select("doc_id", F.xxhash64("text")).distinct()
+    ambiguous = stage(digests.groupBy("doc_id").count().where("count > 1"), "ambiguous")
+    return filter_by_ids(texts, ambiguous, "left_anti")
+
+
 def _chains(matches: DataFrame, matching: Matching) -> DataFrame:
     # A document has at most two matches per word, which bounds these lists.
     pairs = (
@@ -133,9 +148,6 @@ def _passage_rows(block: pa.RecordBatch, matching: Matching, aligner: _Aligner)
         for chain in doc["chains"]:
             source, offset = next(stretches).tolist(), chain["offset"]
             runs = [Run(**run | {"source_at": run["source_at"] - offset}) for run in chain["runs"]]
-            # Seeds can lie outside these texts only if an id has several texts.
-            if any(r.reach >= min(len(words) - r.at, len(source) - r.source_at) for r in runs):
-                continue
             for aligned in aligner(words, source, runs, matching):
                 in_source = (aligned.source_start + offset, aligned.source_end + offset)
                 found.add((*aligned[:2], chain["source_id"], *in_source, aligned.identity))

@@ -54,12 +54,19 @@ class _Seeds(NamedTuple):
         return _Seeds(*(column[which] for column in self))
 
 
-def short_seed_runs(texts: DataFrame, passages: DataFrame, matching: Matching) -> DataFrame:
-    """Runs of short seeds outside ``passages``: one row per document and region of a source."""
+def short_seed_runs(
+    texts: DataFrame, passages: DataFrame, further: DataFrame, matching: Matching
+) -> DataFrame:
+    """Runs of short seeds outside ``passages``: one row per document and region of a source.
+
+    ``further`` has more matches to consider than those with the seeds' first occurrences.
+    """
     ranges = F.sort_array(F.collect_list(F.array("first_word", "n_words"))).alias("covers")
     covers = broadcast_if_few(passages.groupBy("doc_id").agg(ranges), passages.count())
     by_doc = (
         _matches(texts, covers, matching)
+        .unionByName(further)
+        .repartition("doc_id")
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("at", "source_id", "source_at")).alias("matches"))
         .join(covers, "doc_id", "left")
@@ -83,7 +90,7 @@ def _matches(texts: DataFrame, covers: DataFrame, matching: Matching) -> DataFra
 
     sent = parcels.to_parcels(texts.join(covers, "doc_id", "left"), send, 2 * buckets)
     by_bucket = parcels.gathered(sent, F.shiftright("shard", 1), "shard")
-    return by_bucket.mapInArrow(_match_buckets, from_arrow_schema(_MATCHES)).repartition("doc_id")
+    return by_bucket.mapInArrow(_match_buckets, from_arrow_schema(_MATCHES))
 
 
 def _covered_seeds(covers: list | None, matching: Matching) -> list[tuple[int, int]]:

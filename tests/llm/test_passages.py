@@ -177,8 +177,8 @@ def test_odd_rows(spark):
     rows += [(5, other), (6, other), (6, "~ another text under the same id")]
     cleaned, _ = cut(spark, rows)
     assert cleaned.columns == documents(spark, []).columns
-    found = [(row.doc_id, row.text) for row in cleaned.where("doc_id IS DISTINCT FROM 6").collect()]
-    expected = [*rows[:3], (4, "\nend"), (4, "\nend"), *rows[5:7]]
+    found = [(row.doc_id, row.text) for row in cleaned.collect()]
+    expected = [*rows[:3], (4, "\nend"), (4, "\nend"), *rows[5:]]
     assert sorted(found, key=str) == sorted(expected, key=str)
     assert cut(spark, [])[0].count() == 0
 
@@ -233,6 +233,40 @@ def test_one_seed_that_leads_to_the_source_is_enough(spark):
     assert [(p.doc_id, p.source_id, p.n_words) for p in passages.collect()] == [(3, 2, 54)]
 
 
+def test_an_edited_copy_is_found_although_all_parts_of_its_source_are_quoted(spark):
+    source = words(1, 200)
+    quotes = [[*words(100 + at, 40), *source[at : at + 30]] for at in range(0, 180, 10)]
+    later_quotes = [[*words(300 + at, 40), *source[at : at + 30]] for at in range(0, 200, 30)]
+    copy = ["x" if at % 25 == 12 else word for at, word in enumerate(source)]
+    _, passages = cut(spark, [*quotes, source, *later_quotes, copy])
+    assert [(p.source_id, p.n_words, p.identity) for p in passages.collect()] == [(18, 200, 0.96)]
+
+
+def test_recall_against_all_pairs_of_a_corpus_with_one_vocabulary(spark):
+    chance, vocabulary = random.Random(5), words(1, 400)
+
+    def draw(count=1):
+        return chance.choices(vocabulary, [1 / (5 + rank) for rank in range(400)], k=count)
+
+    def excerpt():
+        at, length = chance.randrange(len(stock) - 80), chance.choice([20, 35, 60, 70, 80])
+        share = chance.uniform(0, 0.15)
+        edited = with_edits(chance, stock[at : at + length], share, lambda: draw()[0])
+        return [*draw(15), *edited, *draw(15)]
+
+    def triples(text):
+        return set(zip(text, text[1:], text[2:]))
+
+    def is_close(ours, theirs):
+        return len(triples(ours) & triples(theirs)) > 5 and has_close_passage(ours, theirs)
+
+    stock = draw(2_500)
+    texts = [excerpt() for _ in range(200)]
+    expected = {n for n, own in enumerate(texts) if any(is_close(own, old) for old in texts[:n])}
+    found = {p.doc_id for p in cut(spark, texts)[1].collect()}
+    assert found <= expected and len(found) >= 0.98 * len(expected) > 40
+
+
 def test_an_edited_run_of_one_word_is_found_behind_a_short_one(spark):
     texts = [[*words(1, 40), *["la"] * 5], ["la"] * 55, [*["la"] * 30, "x", *["la"] * 20]]
     assert by_id(cut(spark, texts)[0])[2].text == ""
