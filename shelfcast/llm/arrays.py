@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Buffer, Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -128,12 +128,29 @@ def extend_hash(hashes: np.ndarray, following: np.ndarray) -> np.ndarray:
 def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
     """One hash for each run of ``width`` hashed words."""
     count = max(len(words) - width + 1, 0)
-    hashes = words[:count]
+    hashes = words[:count].copy()
     for shift in range(1, width):
-        hashes = extend_hash(hashes, words[shift : shift + count])
+        hashes *= _GOLDEN
+        hashes += words[shift : shift + count]
     return scramble(hashes)
 
 
+def sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of each ``width`` consecutive values."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = np.minimum(values[:-step], values[step:]), covered + step
+    return values
+
+
+def eight_bytes_from_each(data: Buffer) -> np.ndarray:
+    """The eight bytes from each place on, padded with zeros, as a number that sorts like them."""
+    padded = np.zeros(len(data) + 8, np.uint8)
+    padded[: len(data)] = np.frombuffer(data, np.uint8)
+    return np.ndarray(len(data), ">u8", padded, strides=(1,))
+
+
 class Words(NamedTuple):
     """The words of several texts, end to end. Words are known by 64-bit hashes."""
 
@@ -157,6 +174,37 @@ def split_words(texts: pa.Array) -> Words:
     return Words(vocabulary, coded.indices.to_numpy(), bounds_of(sizes))
 
 
+def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each word that ``split_words`` finds, and the texts' bounds among them.
+
+    This is several times faster, because it builds no vocabulary. Its hashes are not the same.
+    """
+    data, bounds = bytes_of(pc.ascii_lower(texts))
+    is_gap = np.ones(len(data) + 2, bool)
+    is_gap[1:-1] = (data == 0x20) | (data - 0x09 <= 0x0D - 0x09)
+    is_edge = is_gap[1:] != is_gap[:-1]
+    is_edge[bounds] = True
+    edges = np.flatnonzero(is_edge)
+    words = np.flatnonzero(~is_gap[edges + 1])
+    starts = edges[words]
+    lengths, chunks = edges[words + 1] - starts, eight_bytes_from_each(data)
+
+    def chunk(at: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
+        surplus_bits = (8 * np.maximum(8 - bytes_left, 0)).view(np.uint64)
+        return scramble(extend_hash(bytes_left.view(np.uint64), chunks[at] >> surplus_bits))
+
+    hashes, long = chunk(starts, lengths), np.flatnonzero(lengths > 8)
+    counts = (lengths[long] - 1) >> 3
+    owners, offsets = long.repeat(counts), 8 * spread(np.ones_like(counts), counts)
+    np.add.at(hashes, owners, chunk(starts[owners] + offsets, lengths[owners] - offsets))
+    return hashes, np.searchsorted(starts, bounds)
+
+
+def words_by_text(texts: pa.Array) -> Iterator[np.ndarray]:
+    hashes, bounds = hash_words(texts)
+    return (hashes[start:stop] for start, stop in pairwise(bounds.tolist()))
+
+
 def word_spans(text: str) -> np.ndarray:
     """The start and exclusive end, in code points, of each word that ``split_words`` finds."""
     codes = np.frombuffer(f" {text} ".encode("utf-32-le"), np.uint32)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import count, pairwise
 from typing import NamedTuple
 
 # A chain earns 1 for each word under its seeds and pays this for each word skipped in either text.
@@ -161,6 +161,10 @@ def align_chain(words: list, source: list, chain: Sequence[Run]) -> Iterator[Ali
 
 def edit_distance(ours: Sequence, theirs: Sequence) -> int:
     """Levenshtein distance, a whole column of the table at a time in bits (Myers, 1999)."""
+    for _ in ("start", "end"):
+        unequal = (n for n, (a, b) in enumerate(zip(ours, theirs)) if a != b)
+        shared = next(unequal, min(len(ours), len(theirs)))
+        ours, theirs = ours[shared:][::-1], theirs[shared:][::-1]
     places = {}
     for place, word in enumerate(ours):
         places[word] = places.get(word, 0) | 1 << place
@@ -190,29 +194,35 @@ def _extended(words: list, source: list, first: tuple, last: tuple, edits: int)
 def _extend(words: list, source: list, at: int, source_at: int, way: int) -> tuple[int, int, int]:
     """The best-scoring extension in one direction: words taken from each text, and its edits.
 
-    For each number of edits, ``front`` has the furthest word reached on every diagonal.
+    For each number of edits, ``front`` has the furthest word reached on every diagonal from
+    ``lowest`` on, or -2 where the score has dropped too far. This loop takes most of the time of
+    aligning, so it spells out what ``min`` and ``max`` would say.
     """
     room, source_room = (
         (len(words) - at, len(source) - source_at) if way > 0 else (at + 1, source_at + 1)
     )
-    best_score, best, front, edits = 0, (0, 0, 0), {0: 0}, 0
-    while front:
-        following = {}
-        for diagonal, taken in front.items():
-            limit = min(room, source_room - diagonal)
-            if taken > limit:
+    best_score, best, front, lowest, edits = 0, (0, 0, 0), [-2, -1, -2], -1, 0
+    while True:
+        following, first, cost = [], None, EDIT_COST * edits
+        for diagonal, taken, same, upper in zip(count(lowest + 1), front, front[1:], front[2:]):
+            taken = same + 1 if same >= taken else taken
+            taken = upper + 1 if upper >= taken else taken
+            limit = room if room < source_room - diagonal else source_room - diagonal
+            if not 0 <= taken <= limit:
                 continue
-            while (
-                taken < limit
-                and words[at + way * taken] == source[source_at + way * (taken + diagonal)]
-            ):
+            shifted = source_at + way * diagonal
+            while taken < limit and words[at + way * taken] == source[shifted + way * taken]:
                 taken += 1
-            score = min(taken, taken + diagonal) - EDIT_COST * edits
+            score = (taken + diagonal if diagonal < 0 else taken) - cost
             if score > best_score:
                 best_score, best = score, (taken, taken + diagonal, edits)
             if score > best_score - SCORE_DROP:
-                for turn, advance in ((0, 1), (-1, 1), (1, 0)):
-                    reached = max(following.get(diagonal + turn, 0), taken + advance)
-                    following[diagonal + turn] = reached
-        front, edits = following, edits + 1
-    return best
+                if first is None:
+                    first = diagonal
+                while first + len(following) < diagonal:
+                    following.append(-2)
+                following.append(taken)
+        edits += 1
+        if not following or min(room, source_room) - EDIT_COST * edits <= best_score:
+            return best
+        front, lowest = [-2, -2, *following, -2, -2], first - 2

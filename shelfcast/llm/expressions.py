@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 _SUM_BLOCK = 128
+# Spark finds a code point by walking to it. For more spans, splitting the text once is cheaper.
+_FEW_SPANS = 64
 
 
 def id_and_text(docs: DataFrame) -> DataFrame:
@@ -66,20 +68,21 @@ def replace_spans(text: Column, spans: Column, filler: Callable[[Column], Column
         chars, ordered, ends = state["chars"], state["ordered"], state["ends"]
 
         def between(start: Column, end: Column) -> Column:
-            return F.array_join(F.slice(chars, start + 1, end - start), "")
+            joined = F.array_join(F.slice(chars, start + 1, end - start), "")
+            return F.coalesce(joined, F.substring(text, start + 1, end - start))
 
         # With starts and ends sorted apart, text is uncovered where an end meets a later start.
         def up_to(span: Column, place: Column) -> Column:
             kept = F.concat(between(ends[place], span["start"]), filler(span))
             return F.when(span["start"] >= ends[place], kept)
 
-        tail = between(F.element_at(ends, -1), F.size(chars))
+        tail = between(F.element_at(ends, -1), F.length(text))
         return F.concat(F.array_join(F.transform(ordered, up_to), ""), tail)
 
     def if_any(found: Column) -> Column:
         ends = F.sort_array(F.array_prepend(F.transform(found, lambda span: span["end"]), 0))
         state = F.struct(
-            F.split(text, "").alias("chars"),
+            F.when(F.size(found) > _FEW_SPANS, F.split(text, "")).alias("chars"),
             F.sort_array(found).alias("ordered"),
             ends.alias("ends"),
         )

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shelfcast.llm.arrays import split_words, text_blocks, window_hashes, word_spans
+from shelfcast.llm.arrays import text_blocks, window_hashes, word_spans, words_by_text
 from shelfcast.llm.seeds import Matching, shared_seeds
 from shelfcast.llm.skew import filter_by_ids, join_counted, with_text
 from shelfcast.llm.workspace import Workspace
@@ -117,7 +117,7 @@ def _window_ranges(work: Workspace, matches: DataFrame, unexplained: DataFrame)
 def _windows(docs: DataFrame, width: int) -> DataFrame:
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
-            texts = zip(block.to_pylist(), split_words(block["text"]).by_text(), strict=True)
+            texts = zip(block.to_pylist(), words_by_text(block["text"]), strict=True)
             columns = zip(*(_windows_of(doc, words, width) for doc, words in texts), strict=True)
             yield pa.record_batch([np.concatenate(parts) for parts in columns], _WINDOWS)
 

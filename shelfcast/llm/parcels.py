@@ -87,9 +87,10 @@ def _divided(block: pa.Table, span: int, fan_out: int) -> Iterator[pa.RecordBatc
     ranges = block["shard"].to_numpy() // span
     digits = (ranges % fan_out).astype(np.uint16)
     order, rows = np.argsort(digits, kind="stable"), []
+    ordered = block.take(order)
     for start, stop in pairwise(bounds_of(np.bincount(digits)).tolist()):
         if start < stop:
-            records = block.take(order[start:stop])
+            records = ordered.slice(start, stop - start)
             first = int(ranges[order[start]]) * span
             rows.append({"shard": first, "size": records.nbytes, "parcel": _seal(records)})
     if rows:

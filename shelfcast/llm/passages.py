@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shelfcast.llm.arrays import split_words, text_blocks, word_spans
+from shelfcast.llm.arrays import text_blocks, word_spans, words_by_text
 from shelfcast.llm.chaining import Alignment, Run, best_chains, close_alignments, diagonal_runs
 from shelfcast.llm.expressions import id_and_text, replace_spans, unused_name
 from shelfcast.llm.hidden_passages import hidden_passages, later_holders
@@ -45,11 +45,13 @@ def find_repeated_passages(docs: DataFrame, matching: Matching = Matching()) ->
 
     ``start`` and ``end`` are code points of the text, from 0 and end exclusive. ``first_word`` and
     ``n_words`` give the same range in words, and the ``source_`` columns the range that it repeats.
-    Passages may overlap. Words are split at ASCII white space, with A to Z lower-cased. Null, blank
-    and short texts and rows without an id have no passages, and neither do repeats within one
-    document. Repeated rows count once. An id with several different texts takes no part, because
-    a passage could not say which of them it is in. An empty table gives an empty one, and a task's
-    memory grows with the longest text.
+    Passages may overlap. One that was traced to several sources names the earliest.
+
+    Words are split at ASCII white space, with A to Z lower-cased. Null, blank and short texts and
+    rows without an id have no passages, and neither do repeats within one document. Repeated rows
+    count once. An id with several different texts takes no part, because a passage could not say
+    which of them it is in. An empty table gives an empty one, and a task's memory grows with the
+    longest text.
 
     Each seed is matched with its first occurrence in the corpus only. So a passage in a million
     documents makes a million chains rather than a million squared, and its first copy has none.
@@ -142,8 +144,8 @@ def _align(evidence: DataFrame, matching: Matching, aligner: _Aligner) -> DataFr
 
 
 def _passage_rows(block: pa.RecordBatch, matching: Matching, aligner: _Aligner) -> Iterator[dict]:
-    stretches = split_words(block["chains"].flatten().field("stretch")).by_text()
-    for doc, hashes in zip(block.to_pylist(), split_words(block["text"]).by_text(), strict=True):
+    stretches = words_by_text(block["chains"].flatten().field("stretch"))
+    for doc, hashes in zip(block.to_pylist(), words_by_text(block["text"]), strict=True):
         words, found = hashes.tolist(), set()
         for chain in doc["chains"]:
             source, offset = next(stretches).tolist(), chain["offset"]
@@ -153,7 +155,8 @@ def _passage_rows(block: pa.RecordBatch, matching: Matching, aligner: _Aligner)
                 found.add((*aligned[:2], chain["source_id"], *in_source, aligned.identity))
 
         spans = word_spans(doc["text"] if found else "")
-        for start, end, source_id, source_start, source_end, identity in sorted(found):
+        earliest = {passage[:2]: passage for passage in sorted(found, reverse=True)}
+        for start, end, source_id, source_start, source_end, identity in sorted(earliest.values()):
             yield {
                 "doc_id": doc["doc_id"],
                 "start": spans[start, 0],

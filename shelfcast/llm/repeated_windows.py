@@ -30,15 +30,17 @@ from shelfcast.llm.arrays import (
     as_binaries,
     bounds_of,
     bytes_of,
+    eight_bytes_from_each,
     extend_hash,
     run_starts,
     scramble,
+    sliding_minima,
     spread,
     text_blocks,
 )
 from shelfcast.llm.expressions import id_and_text, let
 from shelfcast.llm.skew import shuffle_partitions
-from shelfcast.llm.suffix_sort import equal_groups, words_at_every_byte
+from shelfcast.llm.suffix_sort import equal_groups
 from shelfcast.llm.workspace import Workspace
 from shelfcast.operators.joins import broadcast_if_few
 from shelfcast.sources.scratch import stage_counted
@@ -160,16 +162,12 @@ def _sort(work: Workspace, stretches: DataFrame, wave: _Wave, small_bytes: float
 
 def _anchors(data: np.ndarray, width: int, anchor_bytes: int) -> np.ndarray:
     """The anchor of the window at each place."""
-    words, count = words_at_every_byte(data).astype(np.uint64), max(len(data) - anchor_bytes + 1, 0)
-    hashes = np.zeros(count, np.uint64)
-    for at in range(0, anchor_bytes, 8):
-        surplus_bits = 8 * max(at + 8 - anchor_bytes, 0)
-        hashes = extend_hash(hashes, words[at : at + count] >> surplus_bits)
-    smallest, covered = scramble(hashes), anchor_bytes
-    while covered < width:
-        step = min(covered - anchor_bytes + 1, width - covered)
-        smallest, covered = np.minimum(smallest[:-step], smallest[step:]), covered + step
-    return smallest
+    words = eight_bytes_from_each(data).astype(np.uint64)
+    count = max(len(data) - anchor_bytes + 1, 0)
+    hashes = words[:count] >> 8 * max(8 - anchor_bytes, 0)
+    for at in range(anchor_bytes - 8, 0, -8):
+        hashes = extend_hash(hashes, words[at : at + count])
+    return sliding_minima(scramble(hashes), width - anchor_bytes + 1)
 
 
 def _segments(block: pa.RecordBatch, wave: _Wave) -> pa.Table:
@@ -243,7 +241,7 @@ def _judge_windows(segments: pa.RecordBatch, width: int, is_part: bool) -> pa.Re
     """The runs of windows whose group has a smaller id; in part of a shard, the other runs too."""
     data, bounds = bytes_of(segments["text"])
     sizes = np.diff(bounds) - width + 1
-    members, is_first = equal_groups(words_at_every_byte(data), spread(bounds[:-1], sizes), width)
+    members, is_first = equal_groups(eight_bytes_from_each(data), spread(bounds[:-1], sizes), width)
     doc_ids, firsts = segments["doc_id"].to_numpy().repeat(sizes)[members], np.flatnonzero(is_first)
     smallest = np.minimum.reduceat(doc_ids, firsts).repeat(np.diff(firsts, append=len(members)))
     windows = bounds_of(sizes)

@@ -81,14 +81,16 @@ def _equal_ends(
     for edits in range(max_edits + 1):
         before = front.copy()
         for diagonal in range(-min(edits, room), min(edits, source_room) + 1):
-            limit, shifted = min(room, source_room - diagonal), source_at + way * diagonal
-            seen = before[diagonal]
-            taken = min(max(seen + 1, before[diagonal + 1] + 1, before[diagonal - 1]), limit)
+            limit = room if room < source_room - diagonal else source_room - diagonal
+            seen, lower, upper = before[diagonal], before[diagonal - 1], before[diagonal + 1]
+            taken, shifted = (seen if seen > upper else upper) + 1, source_at + way * diagonal
+            taken = lower if lower > taken else taken
             while taken < limit and words[at + way * taken] == source[shifted + way * taken]:
                 taken += 1
-            front[diagonal] = taken
-            for last in range(taken - 1, max(seen, -diagonal, 0) - 1, -1):
-                if words[at + way * last] == source[shifted + way * last]:
-                    ends.append((last + 1, last + 1 + diagonal, edits))
+            front[diagonal] = taken = limit if limit < taken else taken
+            while taken > seen and taken > 0 and taken > -diagonal:
+                taken -= 1
+                if words[at + way * taken] == source[shifted + way * taken]:
+                    ends.append((taken + 1, taken + 1 + diagonal, edits))
                     break
     return np.array(ends).T

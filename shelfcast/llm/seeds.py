@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import (
     extend_hash,
+    hash_words,
     places_in_runs,
     run_starts,
     scramble,
-    split_words,
+    sliding_minima,
+    spread,
     text_blocks,
     window_hashes,
 )
@@ -25,6 +27,8 @@ from shelfcast.llm.workspace import Workspace
 
 # Allowance for floating-point error where a share of the words is compared with a count.
 ROUNDING = 1e-6
+# The arrays for this much text fit a processor's cache.
+SEEDED_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -40,6 +44,11 @@ class Matching:
     seed_words: int = 8
     window: int = 12
 
+    @property
+    def shortest_source(self) -> int:
+        """The fewest words that a passage can be a copy of."""
+        return math.ceil(self.min_words * self.min_identity - ROUNDING)
+
     @property
     def min_reach(self) -> int:
         """Shorter chains are left to the short seeds. Unedited passages reach twice as far."""
@@ -72,44 +81,47 @@ def text_seeds(texts: DataFrame, matching: Matching) -> DataFrame:
     """Each text's seeds, the word ``at`` which they start, and whether that is their first."""
 
     def seed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
-            found = [select_seeds(own, matching) for own in split_words(block["text"]).by_text()]
-            hashes, places = zip(*found, strict=True)
-            yield pa.record_batch(
-                {
-                    "doc_id": np.repeat(block["doc_id"].to_numpy(), [len(own) for own in places]),
-                    "seed": np.concatenate(hashes).view(np.int64),
-                    "at": np.concatenate(places).astype(np.int32),
-                    "is_first": np.concatenate([run_starts(own) for own in hashes]),
-                }
-            )
+        for block in text_blocks(batches, SEEDED_AT_ONCE):
+            owners, seeds, at, is_first = select_seeds(*hash_words(block["text"]), matching)
+            columns = {"doc_id": block["doc_id"].take(owners), "seed": seeds.view(np.int64)}
+            yield pa.record_batch(columns | {"at": at.astype(np.int32), "is_first": is_first})
 
     return texts.mapInArrow(seed, "doc_id long, seed long, at int, is_first boolean")
 
 
-def select_seeds(words: np.ndarray, matching: Matching) -> tuple[np.ndarray, np.ndarray]:
-    """A text's seeds and their places, by winnowing (Schleimer, Wilkerson and Aiken, 2003).
+def select_seeds(
+    words: np.ndarray, bounds: np.ndarray, matching: Matching
+) -> tuple[np.ndarray, ...]:
+    """The seeds of several texts, by winnowing (Schleimer, Wilkerson and Aiken, 2003).
 
-    A seed that recurs in the text also counts in a second form that says which recurrence it is.
+    Returns the number of each seed's text, its hash, its place, and whether that is its first.
+
+    A seed that recurs in a text also counts in a second form that says which recurrence it is.
     That lets periodic passages line up, whose seeds would otherwise all point at one place.
-    Equal seeds are listed together, in the order of their places.
     """
-    if len(words) < max(matching.min_words * matching.min_identity, matching.seed_words):
-        return np.empty(0, np.uint64), np.empty(0, np.int64)
-    hashes = window_hashes(words, matching.seed_words)
-    windows = np.lib.stride_tricks.sliding_window_view(hashes, min(matching.window, len(hashes)))
-    places = windows.argmin(axis=1) + np.arange(len(windows))
-    places = places[run_starts(places)]
+    shortest = max(matching.shortest_source, matching.seed_words)
+    window, sizes = min(matching.window, shortest - matching.seed_words + 1), np.diff(bounds)
+    hashes, place_bits = window_hashes(words, matching.seed_words), len(words).bit_length()
+    # The high half of a hash decides, and among equals the earlier place.
+    keys = hashes >> 32 << place_bits | np.arange(len(hashes), dtype=np.uint64)
+    counts = np.where(sizes >= shortest, sizes - matching.seed_words - window + 2, 0)
+    chosen = sliding_minima(keys, window)[spread(bounds[:-1], counts)]
+    places = chosen[run_starts(chosen)].view(np.int64) & (1 << place_bits) - 1
+    owners = np.searchsorted(bounds, places, "right") - 1
+    seeds, at = hashes[places], places - bounds[owners]
+
     # Within a run of one word every place is chosen, where one per window and the last will do.
-    is_last = np.roll(run_starts(hashes[places]), -1)
-    places = places[is_last | (places_in_runs(hashes)[places] % matching.window == 0)]
-
-    places = places[np.argsort(hashes[places], kind="stable")]
-    seeds = hashes[places]
-    recurrence = places_in_runs(seeds)
-    again = recurrence > 0
-    numbered = scramble(extend_hash(seeds[again], recurrence[again].astype(np.uint64)))
-    return np.concatenate([seeds, numbered]), np.concatenate([places, places[again]])
+    in_text = extend_hash(seeds, owners.view(np.uint64))
+    in_run = np.minimum(places_in_runs(in_text), places_in_runs(places - np.arange(len(places))))
+    kept = np.flatnonzero(np.roll(run_starts(in_text), -1) | (in_run % window == 0))
+    kept = kept[np.argsort(in_text[kept], kind="stable")]
+    recurrence = np.full(len(places), -1)
+    recurrence[kept] = places_in_runs(in_text[kept])
+
+    kept, again = np.flatnonzero(recurrence >= 0), np.flatnonzero(recurrence > 0)
+    numbered = scramble(extend_hash(seeds[again], recurrence[again].view(np.uint64)))
+    both, is_first = np.append(kept, again), np.append(recurrence[kept] == 0, recurrence[again] > 0)
+    return owners[both], np.append(seeds[kept], numbered), at[both], is_first
 
 
 def shared_seeds(work: Workspace, seeds: DataFrame, asks: Column | None = None) -> DataFrame:

@@ -1,15 +1,13 @@
 """Seeds so short that every passage keeps several unedited, taken at every word.
 
-A row per word would cost many times the texts' size, so these seeds travel in parcels, to
-buckets of hashes. Only those that match an earlier document become rows.
+A row per word would cost many times the texts' size, so these seeds travel in parcels to buckets of
+hashes, and their matches in parcels to buckets of documents. Only runs of matches become rows.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import groupby, pairwise
-from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -20,17 +18,19 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfcast.llm import parcels
 from shelfcast.llm.arrays import (
+    as_lists,
     distinct,
     extend_hash,
+    hash_words,
     places_in_runs,
     run_starts,
     scramble,
-    split_words,
+    spread,
     text_blocks,
     window_hashes,
 )
-from shelfcast.llm.chaining import Run, diagonal_runs
-from shelfcast.llm.seeds import ROUNDING, Matching
+from shelfcast.llm.chaining import Run
+from shelfcast.llm.seeds import ROUNDING, SEEDED_AT_ONCE, Matching
 from shelfcast.operators.joins import broadcast_if_few
 
 _RUN = pa.struct({name: pa.int32() for name in Run._fields})
@@ -38,8 +38,10 @@ SHARED_RUNS = pa.schema({"doc_id": pa.int64(), "source_id": pa.int64(), "runs":
 
 # There is one bucket for this much text, so a bucket's size does not grow with the corpus.
 _BUCKET_BYTES = 4 << 20
+# A passage that is known travels with the matches, as so many words ``covered`` from ``at``.
 _MATCHES = pa.schema(
-    {"doc_id": pa.int64(), "at": pa.int32(), "source_id": pa.int64(), "source_at": pa.int32()}
+    {name: pa.int64() for name in ("doc_id", "source_id")}
+    | {name: pa.int32() for name in ("at", "source_at", "covered")}
 )
 
 
@@ -59,86 +61,72 @@ def short_seed_runs(
 ) -> DataFrame:
     """Runs of short seeds outside ``passages``: one row per document and region of a source.
 
-    ``further`` has more matches to consider than those with the seeds' first occurrences.
+    Each seed is matched with its first occurrence, if that is in an earlier document. ``further``
+    has more matches to consider.
     """
-    ranges = F.sort_array(F.collect_list(F.array("first_word", "n_words"))).alias("covers")
-    covers = broadcast_if_few(passages.groupBy("doc_id").agg(ranges), passages.count())
-    by_doc = (
-        _matches(texts, covers, matching)
-        .unionByName(further)
-        .repartition("doc_id")
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("at", "source_id", "source_at")).alias("matches"))
-        .join(covers, "doc_id", "left")
-    )
-
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_pylist(list(_run_rows(batch, matching)), SHARED_RUNS)
-
-    return by_doc.mapInArrow(runs, from_arrow_schema(SHARED_RUNS))
-
-
-def _matches(texts: DataFrame, covers: DataFrame, matching: Matching) -> DataFrame:
-    """Each uncovered seed with its first occurrence, if that is in an earlier document."""
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = n_bytes // _BUCKET_BYTES + 1
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-        seeds = (_block_seeds(block.sort_by("doc_id"), matching) for block in text_blocks(batches))
-        return parcels.in_blocks(_addressed(own, buckets) for own in seeds)
-
-    sent = parcels.to_parcels(texts.join(covers, "doc_id", "left"), send, 2 * buckets)
-    by_bucket = parcels.gathered(sent, F.shiftright("shard", 1), "shard")
-    return by_bucket.mapInArrow(_match_buckets, from_arrow_schema(_MATCHES))
+    def seed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        blocks = (block.sort_by("doc_id") for block in text_blocks(batches, SEEDED_AT_ONCE))
+        return parcels.in_blocks(_addressed(_seeds(block, matching), buckets) for block in blocks)
 
+    def by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        for block in parcels.in_blocks(pa.table(batch).cast(_MATCHES) for batch in batches):
+            shards = scramble(block["doc_id"].to_numpy().view(np.uint64)) % np.uint64(buckets)
+            yield block.append_column("shard", pa.array(shards.astype(np.uint32)))
 
-def _covered_seeds(covers: list | None, matching: Matching) -> list[tuple[int, int]]:
-    """The ranges of places at which all of a seed's words lie in passages."""
-    merged = []
-    for first_word, n_words in covers or ():
-        if not merged or first_word > merged[-1][1]:
-            merged.append([first_word, first_word])
-        merged[-1][1] = max(merged[-1][1], first_word + n_words)
-    return [(start, end - matching.short_seed_words + 1) for start, end in merged]
-
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_runs(pa.concat_tables(own), matching) for _, own in parcels.opened(batches))
 
-def _block_seeds(block: pa.RecordBatch, matching: Matching) -> _Seeds:
-    words, width = split_words(block["text"]), matching.short_seed_words
-    sizes = np.diff(words.bounds)
+    ranges = F.collect_list(F.array("first_word", "n_words")).alias("covers")
+    covers = broadcast_if_few(passages.groupBy("doc_id").agg(ranges), passages.count())
+    seeds = parcels.to_parcels(texts.join(covers, "doc_id", "left"), seed, 2 * buckets)
+    seeds = parcels.gathered(seeds, F.shiftright("shard", 1), "shard")
+    matches = parcels.to_parcels(seeds, lambda own: by_document(_match_buckets(own)), buckets)
+    known = passages.select("doc_id", "source_id", "first_word", F.lit(0), "n_words")
+    known = further.withColumn("covered", F.lit(0)).select(_MATCHES.names).union(known)
+    both = matches.union(parcels.to_parcels(known, by_document, buckets))
+    return parcels.gathered(both, F.col("shard")).mapInArrow(runs, from_arrow_schema(SHARED_RUNS))
+
+
+def _covered_seeds(starts: np.ndarray, lengths: np.ndarray, matching: Matching) -> np.ndarray:
+    """The places at which all of a seed's words lie in the given ranges, which may overlap."""
+    order = np.argsort(starts)
+    starts, ends = starts[order], np.maximum.accumulate((starts + lengths)[order])
+    is_apart = np.append(True, starts[1:] > ends[:-1])[: len(starts)]
+    sizes = ends[np.roll(is_apart, -1)] - starts[is_apart] - matching.short_seed_words + 1
+    return spread(starts[is_apart], np.maximum(sizes, 0))
+
+
+def _seeds(block: pa.RecordBatch, matching: Matching) -> _Seeds:
+    (words, bounds), width = hash_words(block["text"]), matching.short_seed_words
+    sizes, covers = np.diff(bounds), block["covers"]
+    firsts, lengths = covers.flatten().flatten().to_numpy().reshape(-1, 2).T
+    firsts = firsts + bounds[covers.value_parent_indices().to_numpy()]
     asks = np.repeat(sizes >= matching.min_words, sizes)
-    for (start, stop), covers in zip(pairwise(words.bounds), block["covers"].to_pylist()):
-        for first, end in _covered_seeds(covers, matching):
-            asks[start:stop][first:end] = False
-    at = np.arange(len(asks)) - np.repeat(words.bounds[:-1], sizes)
-    can_be_source = sizes >= max(matching.min_words * matching.min_identity - ROUNDING, width)
-    counts = np.where(can_be_source, sizes - width + 1, 0)
-    starts = np.flatnonzero(at < np.repeat(counts, sizes))
-    hashes = window_hashes(words.vocabulary[words.codes], width)[starts]
-    doc_ids = np.repeat(block["doc_id"].to_numpy().astype(np.int64), counts)
-    return _with_numbered(_Seeds(hashes, doc_ids, (2 * at + asks)[starts]))
-
+    asks[_covered_seeds(firsts, lengths, matching)] = False
 
-def _with_numbered(seeds: _Seeds) -> _Seeds:
-    """In a run of one word, seeds also count with their number, which leads to a run as long."""
-    numbers = np.minimum(places_in_runs(seeds.hashes), seeds.places >> 1).astype(np.uint64)
-    again = np.flatnonzero(numbers)
-    hashes = scramble(extend_hash(seeds.hashes[again], numbers[again]))
-    return _joined([seeds, seeds.take(again)._replace(hashes=hashes)])
-
-
-def _joined(parts: Iterable[_Seeds]) -> _Seeds:
-    return _Seeds(*map(np.concatenate, zip(*parts, strict=True)))
+    counts = np.where(sizes >= max(matching.shortest_source, width), sizes - width + 1, 0)
+    starts = spread(bounds[:-1], counts)
+    hashes, at = window_hashes(words, width)[starts], starts - bounds[:-1].repeat(counts)
+    places = (2 * at + asks[starts]).astype(np.uint32)
+    seeds = _Seeds(hashes, block["doc_id"].to_numpy().repeat(counts), places)
+    # In a run of one word, seeds also count with their number, which leads to a run as long.
+    again = np.flatnonzero(~run_starts(hashes) & (at > 0))
+    numbers = places_in_runs(again - np.arange(len(again))) + 1
+    numbered = scramble(extend_hash(hashes[again], numbers.view(np.uint64)))
+    return _Seeds(*map(np.append, seeds, seeds.take(again)._replace(hashes=numbered)))
 
 
 def _addressed(seeds: _Seeds, buckets: int) -> pa.Table:
-    """A bucket has two shards: one for a block's first occurrences, one for recurrences that ask."""
+    """A bucket has two shards: for the first occurrences in a block, and for asking recurrences."""
     order = np.argsort(seeds.hashes)
     firsts = np.minimum.reduceat(order, np.flatnonzero(run_starts(seeds.hashes[order])))
     is_recurrence = np.ones(len(order), bool)
     is_recurrence[firsts] = False
     shards = (seeds.hashes >> 32).astype(np.uint32) % np.uint32(buckets) * 2 + is_recurrence
-    narrow = _Seeds(seeds.hashes.astype(np.uint32), seeds.doc_ids, seeds.places.astype(np.uint32))
+    narrow = seeds._replace(hashes=seeds.hashes.astype(np.uint32))
     is_sent = ~is_recurrence | (narrow.places & 1 == 1)
     return pa.table({"shard": shards, **narrow._asdict()}).filter(is_sent)
 
@@ -154,8 +142,9 @@ def _match_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 origins, seeds = _split_origins(seeds)
             seeds = seeds.take(seeds.places & 1 == 1)
             sources = origins.take(np.searchsorted(origins.hashes, seeds.hashes))
-            columns = [seeds.doc_ids, seeds.places >> 1, sources.doc_ids, sources.places >> 1]
-            yield pa.record_batch(columns, _MATCHES).filter(sources.doc_ids < seeds.doc_ids)
+            places = [seeds.places >> 1, sources.places >> 1, np.zeros_like(seeds.places)]
+            matches = pa.record_batch([seeds.doc_ids, sources.doc_ids, *places], _MATCHES)
+            yield matches.filter(sources.doc_ids < seeds.doc_ids)
 
 
 def _split_origins(seeds: _Seeds) -> tuple[_Seeds, _Seeds]:
@@ -167,46 +156,58 @@ def _split_origins(seeds: _Seeds) -> tuple[_Seeds, _Seeds]:
     return seeds.take(order[is_first]), seeds.take(order[~is_first])
 
 
-def _run_rows(docs: pa.RecordBatch, matching: Matching) -> Iterator[dict]:
-    lists = docs["matches"]
-    matches = np.stack([column.to_numpy() for column in lists.values.flatten()], axis=1)
-    rows = docs.select(["doc_id", "covers"]).to_pylist()
-    for doc, (start, stop) in zip(rows, pairwise(lists.offsets.to_pylist()), strict=True):
-        own, by_source = matches[start:stop], defaultdict(set)
-        covered = [np.arange(*bounds) for bounds in _covered_seeds(doc["covers"], matching)]
-        places = distinct(np.concatenate([own[:, 0], *covered]))
-        is_possible = _could_be_in_passage(places, matching)[np.searchsorted(places, own[:, 0])]
-        for at, source_id, source_at in own[is_possible].tolist():
-            by_source[source_id].add((at, source_at))
-        for source_id, pairs in by_source.items():
-            runs = diagonal_runs(pairs, matching.short_seed_words)
-            for region in _regions(runs, 2 * matching.search_words):
-                yield {"doc_id": doc["doc_id"], "source_id": source_id, "runs": region}
+def _runs(bucket: pa.Table, matching: Matching) -> pa.RecordBatch:
+    """The rows of ``SHARED_RUNS`` for the matches of some documents."""
+    doc_ids, source_ids, at, source_at, covered = (bucket[n].to_numpy() for n in _MATCHES.names)
+    places = _numbers(doc_ids) << 32 | at
+    matches, passages = np.flatnonzero(covered == 0), np.flatnonzero(covered)
+    cut = _covered_seeds(places[passages], covered[passages], matching)
+    repeated = distinct(np.append(places[matches], cut))
+    is_possible = _could_be_in_passage(repeated, matching)
+    matches = matches[is_possible[np.searchsorted(repeated, places[matches])]]
+
+    # Matches that follow each other closely on one diagonal form a run.
+    pairs = _numbers(places[matches] >> 32 << 32 | _numbers(source_ids[matches]))
+    diagonals = (pairs << 32) + (at - source_at)[matches]
+    order = np.lexsort((at[matches], diagonals))
+    matches, pairs, is_first = matches[order], pairs[order], run_starts(diagonals[order])
+    is_first[1:] |= np.diff(at[matches]) > matching.short_seed_words
+    runs, pairs = matches[is_first], pairs[is_first]
+    reaches = at[matches[np.roll(is_first, -1)]] - at[runs]
+
+    # Runs that lie close in the source form a region, whose words then have to be fetched once.
+    starts = pairs << 32 | source_at[runs]
+    order = np.argsort(starts, kind="stable")
+    runs, reaches, starts = runs[order], reaches[order], starts[order]
+    gaps = starts[1:] - np.maximum.accumulate(starts + reaches)[:-1]
+    regions = np.flatnonzero(np.append(True, gaps > 2 * matching.search_words)[: len(runs)])
+    listed = pa.StructArray.from_arrays([at[runs], source_at[runs], reaches], Run._fields)
+    lists = as_lists(np.append(regions, len(runs)), listed)
+    return pa.record_batch([doc_ids[runs[regions]], source_ids[runs[regions]], lists], SHARED_RUNS)
+
+
+def _numbers(values: np.ndarray) -> np.ndarray:
+    """Small numbers that are equal where the values are."""
+    return pa.array(values).dictionary_encode().indices.to_numpy().astype(np.int64)
 
 
 def _could_be_in_passage(places: np.ndarray, matching: Matching) -> np.ndarray:
-    """Which of a text's repeated seeds, whatever their sources, lie densely enough for a passage.
+    """Which repeated seeds, whatever their sources, lie densely enough for a passage.
+
+    ``places`` are sorted, and have the number of their text in the upper half.
 
     An edit spoils at most ``width`` seeds, so a passage of n words keeps at least
     ``n * density - width + 1`` (Jokinen and Ukkonen, 1991). None of them is ruled out here.
     """
-    width, ranks = matching.short_seed_words, np.arange(len(places))
+    width, is_possible = matching.short_seed_words, np.zeros(len(places), bool)
     density = 1 - width * (1 - matching.min_identity)
     fewest = matching.min_words * density - width + 1 - ROUNDING
-    if len(places) < fewest:
-        return np.zeros(len(places), bool)
-    lag = places * density - ranks
-    least_from = np.minimum.accumulate(lag[::-1])[::-1]
-    stops = np.searchsorted(least_from, lag + width * (1 - density) + ROUNDING)
-    return ranks < np.maximum.accumulate(np.where(stops - ranks >= fewest, stops, 0))
-
-
-def _regions(runs: list[Run], max_gap: int) -> list[list[tuple]]:
-    """Group the runs that lie close in the source, whose words then have to be fetched once."""
-    regions, end = [], 0
-    for run in sorted(runs, key=attrgetter("source_at")):
-        if not regions or run.source_at - end > max_gap:
-            regions.append([])
-        regions[-1].append(tuple(run))
-        end = max(end, run.source_at + run.reach)
-    return regions
+    for start, stop in pairwise([*np.flatnonzero(run_starts(places >> 32)).tolist(), len(places)]):
+        if stop - start >= fewest:
+            ranks = np.arange(stop - start)
+            lag = (places[start:stop] - places[start]) * density - ranks
+            least_from = np.minimum.accumulate(lag[::-1])[::-1]
+            stops = np.searchsorted(least_from, lag + (width * (1 - density) + ROUNDING))
+            stops[stops - ranks < fewest] = 0
+            is_possible[start:stop] = ranks < np.maximum.accumulate(stops)
+    return is_possible

@@ -2,28 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Buffer
-
 import numpy as np
 
 from shelfcast.llm.arrays import run_starts
 
-_WORD_BYTES = 8
-
-
-def words_at_every_byte(data: Buffer) -> np.ndarray:
-    """The eight bytes from each place on, padded with zeros, as a number that sorts like them."""
-    padded = np.zeros(len(data) + _WORD_BYTES, np.uint8)
-    padded[: len(data)] = np.frombuffer(data, np.uint8)
-    return np.ndarray(len(data), ">u8", padded, strides=(1,))
-
 
 def equal_groups(
     words: np.ndarray, starts: np.ndarray, depth: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The suffixes that share their first ``depth`` bytes with another, and where groups begin.
 
-    ``starts`` are the suffixes' places in ``words_at_every_byte``; each must have ``depth`` bytes.
+    ``starts`` are the suffixes' places in ``eight_bytes_from_each``; each needs ``depth`` bytes.
     The first result indexes ``starts``, in the order of the suffixes. The second marks each suffix
     that differs from the one before it.
 

@@ -2,7 +2,8 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfcast.llm.arrays import text_blocks
+from shelfcast.llm.arrays import text_blocks, words_by_text
+from tests.llm.corpus import lower_words
 
 
 def batch_of(texts):
@@ -21,3 +22,13 @@ def test_blocks_keep_whole_texts_in_order_and_only_their_last_overflows(lengths)
 def test_blocks_of_empty_texts_end_too():
     sizes = list(map(len, text_blocks([batch_of([""] * 1_000)], 2_000)))
     assert sum(sizes) == 1_000 and max(sizes) < 100
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.lists(st.sampled_from([*"aA \t\0\x1cÉé", "abcdefgh"])).map("".join)))
+def test_hashed_words_are_equal_exactly_where_the_words_are(texts):
+    expected = [lower_words(text) for text in texts]
+    found = [own.tolist() for own in words_by_text(pa.array(["x", *texts]).slice(1))]
+    assert list(map(len, found)) == list(map(len, expected))
+    pairs = set(zip(sum(found, []), sum(expected, []), strict=True))
+    assert len(pairs) == len(dict(pairs)) == len({word for _, word in pairs})

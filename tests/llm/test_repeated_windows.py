@@ -12,9 +12,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shelfcast.llm import parcels, repeated_windows
+from shelfcast.llm.arrays import eight_bytes_from_each
 from shelfcast.llm.queries import bytes_without_repeats
 from shelfcast.llm.repeated_windows import remove_repeated_windows
-from shelfcast.llm.suffix_sort import equal_groups, words_at_every_byte
+from shelfcast.llm.suffix_sort import equal_groups
 from tests.llm.corpus import documents, prose, sample_texts
 
 
@@ -45,7 +46,7 @@ def assert_as_by_brute_force(spark, rows, width=50, partitions=4, **options):
 def test_radix_passes_order_suffixes_to_their_depth_and_no_further(parts, depth):
     data = b"".join(parts)
     windows = [data[at : at + depth] for at in range(len(data) - depth + 1)]
-    members, is_first = equal_groups(words_at_every_byte(data), np.arange(len(windows)), depth)
+    members, is_first = equal_groups(eight_bytes_from_each(data), np.arange(len(windows)), depth)
     expected = sorted((own, at) for at, own in enumerate(windows) if windows.count(own) > 1)
     assert members.tolist() == [at for _, at in expected]
     assert is_first.tolist() == [windows.index(own) == at for own, at in expected]
