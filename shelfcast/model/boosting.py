@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfcast.columns import CELL_KEY, MONTH, PREDICTION, UNITS
 from shelfcast.errors import DataError
 from shelfcast.functions.numeric import clip
-from shelfcast.model.encoder import FeatureEncoder
+from shelfcast.model.encoder import VECTOR, FeatureEncoder
 from shelfcast.model.ensembles import LABEL, Ensemble
 from shelfcast.model.growth import POSITION, Booster, Progress, in_fixed_order
 from shelfcast.operators.codes import Dictionaries
@@ -123,8 +124,8 @@ class TrainingSet:
                 raise DataError(f"Spark's trees need more training rows than {name} has values")
         slots, label = encoder.slots(_PRECISION).alias("slots"), F.col(UNITS).cast("double")
         narrow = encoder.with_indexes(rows).select(*CELL_KEY, slots, label.alias(LABEL))
-        examples = in_fixed_order(narrow, row_count)
-        examples = examples.select(POSITION, encoder.vector(F.col("slots")), LABEL)
+        ordered = in_fixed_order(narrow, row_count)
+        examples = _compressed(ordered.select(POSITION, encoder.vector(F.col("slots")), LABEL))
         return cls(examples, encoder, row_count, label_mean, last_month)
 
     def fit(self, boosting: Boosting, valid: DataFrame | None = None) -> Fit:
@@ -148,3 +149,10 @@ class TrainingSet:
 def _examples(encoder: FeatureEncoder, rows: DataFrame) -> DataFrame:
     vector = encoder.vector(encoder.slots(_PRECISION))
     return encoder.with_indexes(rows).select(vector, F.col(UNITS).cast("double").alias(LABEL))
+
+
+def _compressed(examples: DataFrame) -> DataFrame:
+    """The vectors without their zeros, about half of the values. Every tree checks each value."""
+    assembler = VectorAssembler(inputCols=[VECTOR], outputCol="compressed")
+    vector = F.col("compressed").alias(VECTOR, metadata=examples.schema[VECTOR].metadata)
+    return assembler.transform(examples).select(POSITION, vector, LABEL)
