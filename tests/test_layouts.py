@@ -95,8 +95,8 @@ def test_one_large_lookup_is_enough_to_choose_tiles(spark, sparse_dir, monkeypat
 
 
 def test_a_lookup_of_one_item_reads_one_shard(spark, sparse_dir, out_dir):
-    history, folder = read_builder(spark, sparse_dir, DEFAULTS, [34]).history, Location(spark, out_dir)
-    StoredHistory.write(history, folder)
+    history = read_builder(spark, sparse_dir, DEFAULTS, [34]).history
+    StoredHistory.write(history, folder := Location(spark, out_dir))
     assert sum(name.startswith(SHARD) for name in (folder / "totals").names()) == 16
 
     stored = StoredHistory.open(folder)

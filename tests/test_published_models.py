@@ -174,7 +174,10 @@ def test_contributions_that_miss_the_prediction_are_refused(spark, trained, regi
         base, credits = true_credits(*arguments)
         return base + 1e-4, credits
 
-    with patch.object(explanations, "_leaf_credits", shifted), pytest.raises(DataError, match="miss"):
+    with (
+        patch.object(explanations, "_leaf_credits", shifted),
+        pytest.raises(DataError, match="miss its prediction"),
+    ):
         forecasting.explain_forecasts(spark, trained, out_dir)
 
 
