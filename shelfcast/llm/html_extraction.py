@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -30,9 +31,15 @@ _FURNITURE_WORDS = tags(
 )
 # Class names that describe the article's topic or layout, such as "tag-cookies" or "has-sidebar".
 _DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:tag|category|has|no|with|without)[-_]\S*")
+# The elements and words that stand for the article, and those that page builders use for anything.
+_HOMES = tags("article main")
+_CONTENT_WORDS = _HOMES | tags("content entry page post story")
+_VAGUE_WORDS = tags("widget")
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Under a name that leaves it open whether a block is furniture, density counts this much.
+_DOUBT = 0.5
 # A further region must have this share of the best one's density sum.
 _REGION_SHARE = 0.3
 # Inside the article, a sparse block of several links with this share of link text is a menu.
@@ -45,7 +52,8 @@ def extract_main_text(pages: DataFrame, html: str = "html", output: str = "text"
     Blocks keep their order and are joined by line feeds; ``<br>`` ends a block too. Character
     references are decoded and white space inside a block becomes one space. A page that is null,
     empty or all furniture gives the empty text. Rows are independent of each other, so repeated
-    rows stay repeated and nothing is shuffled. Time is linear in a page's length.
+    rows stay repeated, an empty table stays empty, and nothing is shuffled. Time is linear in a
+    page's length.
     """
 
     @F.arrow_udf("string")
@@ -69,7 +77,10 @@ class Measures:
 
 def main_text(html: str) -> str:
     nodes = parse(html)
-    measures = measure(nodes)
+    furniture, doubtful = _marked(nodes)
+    measures = measure(nodes, furniture)
+    if confirmed := _off_the_article(nodes, measures, doubtful):
+        measures = measure(nodes, furniture | confirmed)
     return "\n".join(_blocks(nodes, measures, *_regions(nodes, measures)))
 
 
@@ -86,9 +97,14 @@ def composite_density(node: Measures, body: Measures) -> float:
     return node.chars / tag_count * math.log(max(plainness, 1), base)
 
 
-def measure(nodes: list[Node]) -> dict[int, Measures]:
-    """The measures of all nodes outside furniture, by number and in page order."""
-    measures = {number: Measures() for number in _outside_furniture(nodes)}
+def measure(nodes: list[Node], furniture: Collection[int] = ()) -> dict[int, Measures]:
+    """The measures of all nodes outside the given subtrees, by number and in page order."""
+    measures, number = {}, 0
+    while number < len(nodes):
+        if number in furniture:
+            number = nodes[number].end
+        else:
+            measures[number], number = Measures(), number + 1
     for number, own in reversed(measures.items()):
         node = nodes[number]
         if not node.tag:
@@ -121,31 +137,43 @@ def measure(nodes: list[Node]) -> dict[int, Measures]:
     return measures
 
 
-def _regions(nodes: list[Node], measures: dict[int, Measures]) -> tuple[list[int], float]:
-    """The subtrees that make up the article, in page order, and the density threshold.
+def densest_path(nodes: list[Node], measures: dict[int, Measures]) -> tuple[list[int], float]:
+    """The nodes from that with the largest density sum up to the body, and their lowest density."""
+    path = _path_to_body(nodes, max(measures, key=lambda number: measures[number].density_sum))
+    return path, min(measures[number].density for number in path)
 
-    The subtree with the largest density sum is content, and so is the rest of an ``article``
-    element around it. The lowest density on its path to the body is the threshold: where the page
-    marks no article, the path's side branches are content if they are that dense and weighty.
-    """
-    best = max(measures, key=lambda number: measures[number].density_sum)
-    path = [best]
+
+def _path_to_body(nodes: list[Node], number: int) -> list[int]:
+    path = [number]
     while path[-1]:
         path.append(nodes[path[-1]].parent)
-    threshold = min(measures[number].density for number in path)
-    for number in path:
-        if {nodes[number].tag, nodes[number].attributes.get("role")} & {"article", "main"}:
-            return [number], threshold
+    return path
+
 
-    above = set(path[1:])
+def _regions(nodes: list[Node], measures: dict[int, Measures]) -> tuple[list[int], float]:
+    """The subtrees that make up the article, in page order, and the density threshold.
+
+    The subtree with the largest density sum is content, and the lowest density on its path to the
+    body is the threshold. The path's side branches are content if they are that dense, and weighty.
+    Within an ``article`` element they need no weight, and only plain divisions need the density.
+    """
+    path, threshold = densest_path(nodes, measures)
+    best, above = path[0], set(path[1:])
+    article = next((number for number in path if nodes[number].tag == "article"), best)
     least_sum = _REGION_SHARE * measures[best].density_sum
     regions = [best]
     for number, own in measures.items():
-        is_side_branch = nodes[number].parent in above and number not in above and number != best
-        if is_side_branch and own.density >= threshold and own.density_sum >= least_sum:
+        node, is_dense = nodes[number], own.density >= threshold
+        if node.parent not in above or number in above or number == best:
+            continue
+        if node.parent >= article:
+            regions += [number] if is_dense or node.tag != "div" else []
+        elif is_dense and own.density_sum >= least_sum:
             regions.append(number)
     regions.sort()
-    return [*_headline(nodes, measures, regions[0]), *regions], threshold
+    starts_an_article = nodes[article].tag == "article" and regions[0] >= article
+    headline = _headline(nodes, measures, regions[0])
+    return [n for n in headline if n > article or not starts_an_article] + regions, threshold
 
 
 def _headline(nodes: list[Node], measures: dict[int, Measures], region: int) -> list[int]:
@@ -160,8 +188,11 @@ def _headline(nodes: list[Node], measures: dict[int, Measures], region: int) ->
 def _blocks(
     nodes: list[Node], measures: dict[int, Measures], regions: list[int], threshold: float
 ) -> Iterator[str]:
+    blocks, block_ends, number = [[]], set(), 0
     for region in regions:
-        blocks, block_ends, number = [[]], set(), region
+        if region != number:
+            blocks.append([])
+        number = region
         while number < nodes[region].end:
             node, own = nodes[number], measures.get(number)
             if number in block_ends or node.tag in BLOCKS or node.tag == "br":
@@ -173,7 +204,7 @@ def _blocks(
             else:
                 blocks[-1].append(node.text)
                 number += 1
-        yield from filter(None, (" ".join("".join(runs).split()) for runs in blocks))
+    return filter(None, (" ".join("".join(runs).split()) for runs in blocks))
 
 
 def _is_menu(block: Measures, threshold: float) -> bool:
@@ -181,18 +212,62 @@ def _is_menu(block: Measures, threshold: float) -> bool:
     return mostly_links and block.density <= threshold
 
 
-def _outside_furniture(nodes: list[Node]) -> Iterator[int]:
-    wrappers = _wrappers(nodes)
-    number, article_end = 0, 0
-    while number < len(nodes):
-        node = nodes[number]
-        if number not in wrappers and _is_furniture(node, in_article=number < article_end):
-            number = node.end
-            continue
-        if node.tag == "article":
-            article_end = max(article_end, node.end)
-        yield number
-        number += 1
+def _marked(nodes: list[Node]) -> tuple[set[int], dict[int, set[str]]]:
+    """The subtrees that are furniture by their markup, and those in doubt with their telling names.
+
+    Names say nothing about words within a line of text. If the page has elements for its article,
+    a name leaves doubt only around or inside these, and unmarked ones are believed first.
+    """
+    wrappers, furniture, named = _wrappers(nodes), set(), {}
+    lines = {node.parent for node in nodes if node.text.strip()}
+    homes, unmarked_articles, home_end, marked_end = [], [], 0, 0
+    for number, node in enumerate(nodes):
+        if node.tag and number not in wrappers:
+            # The article's own header, with its headline, is content.
+            allowed = {"header"} if number < home_end else set()
+            is_in_line = node.tag not in BLOCKS and node.parent in lines
+            if _is_furniture_element(node, allowed):
+                furniture.add(number)
+            elif not is_in_line and (names := _telling_names(node, allowed)):
+                named[number] = names
+        if number in furniture or number in named:
+            marked_end = max(marked_end, node.end)
+        if _is_home(node):
+            homes.append(number)
+            home_end = max(home_end, node.end)
+            unmarked_articles += [number] if node.tag == "article" and number >= marked_end else []
+
+    near = _around_or_inside(nodes, unmarked_articles or homes or [0]) if named else ()
+    doubtful = {n: own for n, own in named.items() if n in near and _leaves_doubt(nodes[n], own)}
+    return furniture | named.keys() - doubtful.keys(), doubtful
+
+
+def _off_the_article(
+    nodes: list[Node], measures: dict[int, Measures], doubtful: dict[int, set[str]]
+) -> set[int]:
+    """The doubtful blocks that density does not clear.
+
+    It clears the names that are on the densest region's path, or together hold its bulk.
+    """
+    trust, held = {-1: 1.0}, Counter()
+    for number in measures:
+        trust[number] = _DOUBT if number in doubtful else trust[nodes[number].parent]
+    best = max(measures, key=lambda number: trust[number] * measures[number].density_sum)
+    for number in doubtful.keys() & measures.keys():
+        if number < nodes[best].end and best < nodes[number].end:
+            held.update(dict.fromkeys(doubtful[number], measures[number].chars))
+    cleared = {name for name, chars in held.items() if 2 * chars > measures[best].chars}
+    return {number for number, names in doubtful.items() if not names & cleared}
+
+
+def _around_or_inside(nodes: list[Node], homes: list[int]) -> set[int]:
+    near = set()
+    for home in homes:
+        if home not in near:
+            near.update(range(home, nodes[home].end))
+            while (home := nodes[home].parent) >= 0 and home not in near:
+                near.add(home)
+    return near
 
 
 def _wrappers(nodes: list[Node]) -> set[int]:
@@ -216,16 +291,37 @@ def _wrappers(nodes: list[Node]) -> set[int]:
     return wrappers
 
 
-def _is_furniture(node: Node, in_article: bool) -> bool:
-    """Whether the markup says so. An article's own header, with its headline, is content."""
-    marks = {node.tag} & _FURNITURE_TAGS
+def _is_home(node: Node) -> bool:
+    return node.tag in _HOMES or node.attributes.get("role") in _HOMES
+
+
+def _is_furniture_element(node: Node, allowed: set[str]) -> bool:
     if found := node.attributes:
         if "hidden" in found or found.get("aria-hidden") == "true":
             return True
         if found.get("role") in _FURNITURE_ROLES or _INVISIBLE.search(found.get("style", "")):
             return True
-        # The id of a heading is an anchor made from its words.
-        names = f"{found.get('class', '')} {'' if node.tag in HEADINGS else found.get('id', '')}"
-        words = _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", names))
-        marks |= _FURNITURE_WORDS.intersection(map(str.lower, words))
-    return bool(marks - {"header"} if in_article else marks)
+    return node.tag in _FURNITURE_TAGS and node.tag not in allowed
+
+
+def _names(node: Node) -> dict[str, list[str]]:
+    """The words of each class name and id. A heading's id is only an anchor made from its text."""
+    if not (found := node.attributes):
+        return {}
+    names = f"{found.get('class', '')} {'' if node.tag in HEADINGS else found.get('id', '')}"
+    telling = _DESCRIPTIVE_CLASS.sub("", names).split()
+    return {name: [word.lower() for word in _NAME_WORD.findall(name)] for name in telling}
+
+
+def _telling_names(node: Node, allowed: set[str]) -> set[str]:
+    names = _names(node).items()
+    return {name for name, words in names if _FURNITURE_WORDS.intersection(words) - allowed}
+
+
+def _leaves_doubt(node: Node, telling: set[str]) -> bool:
+    """Whether the node is also called content, or its names only mention furniture in passing."""
+    names = _names(node)
+    others = {word for name in names.keys() - telling for word in names[name]}
+    outer = {word for name in telling for word in (names[name][0], names[name][-1])}
+    is_content = _is_home(node) or others & _CONTENT_WORDS
+    return bool(is_content) or not outer & _FURNITURE_WORDS - _VAGUE_WORDS

@@ -1,13 +1,16 @@
 """All pages here are made up for the tests."""
 
 import html
+import math
 import re
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from shelfcast.llm.dom import parse
-from shelfcast.llm.html_extraction import extract_main_text, main_text, measure
+from shelfcast.llm.html_extraction import densest_path, extract_main_text, main_text, measure
 from shelfcast.llm.queries import page_main_text
 from tests.llm.corpus import words
 
@@ -63,6 +66,75 @@ def test_a_wrapper_is_not_taken_for_furniture():
     assert main_text(f"<div class='has-sidebar tag-cookies'><p>{FIRST}</div>") == FIRST
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<article class='post comments-open'><h2>Title</h2>{text}</article>"
+        "<section id=comments><article><p>{other}<p>{other}</article></section>",
+        "<div class=content-sidebar-wrap><article><h2>Title</h2>{text}</article>"
+        "<div class=widget><p>{other}</div></div>",
+        "<article><h2>Title</h2><div class=builder-widget-container>{text}</div></article>",
+        "<div><h2>Title</h2><div class=builder-widget-container><p>{first}</div>"
+        "<div class=builder-widget-container><p>{second}</div><div class=x-share-y>Post it</div>",
+        "<main><header><h1>Title</h1></header>{text}</main>",
+        "<main><div><h1>Title</h1>{text}</div><div><h3>More</h3><ul>{links}</ul></div>"
+        "<div>Buy <a href=x>this</a> now</div></main>",
+        "<article><h1>Title</h1><div>{text}</div><div>Buy <a href=x>this</a> now</div></article>",
+        "<article><h1>Title</h1>{text}<div class=post-comments><p>{other}{other}</div></article>",
+        "<main><article><h2>Title</h2>{text}</article><article class=comment><p>{other}{other}",
+    ],
+)
+def test_density_decides_where_names_and_elements_mislead(page):
+    parts = {"first": FIRST, "second": SECOND, "other": OTHER * 3, "links": LINKS}
+    page = page.format(text=f"<p>{FIRST}<p>{SECOND}</p>", **parts)
+    assert main_text(page) == f"Title\n{FIRST}\n{SECOND}"
+
+
+def test_an_article_keeps_its_short_sections_and_the_named_words_of_its_sentences():
+    page = (
+        "<h1>Site</h1><article>By <b>A</b>nn<section><p>" + "<p>".join([FIRST] * 6) + "</section>"
+        "<section><h2>End</h2><p>See <a class=related href=x>this study</a> too.</section>"
+    )
+    assert main_text(page) == "\n".join(["By Ann", *[FIRST] * 6, "End", "See this study too."])
+
+
+@settings(deadline=None, database=None)
+@given(st.recursive(st.tuples(st.integers(1, 99), st.integers(0, 40)), st.lists, max_leaves=20))
+def test_densities_sums_and_threshold_equal_a_recursive_computation(tree):
+    def markup(node):
+        if isinstance(node, list):
+            return f"<div>{''.join(map(markup, node))}</div>"
+        return f"<p>{'x' * node[0]}<a href=y>{'y' * node[1]}</a></p>"
+
+    def counts(node):
+        if isinstance(node, tuple):
+            return [sum(node), 1, node[1], 1]
+        return [sum(own) for own in zip([0, len(node), 0, 0], *map(counts, node))]
+
+    def density(node):
+        (chars, tags, linked, links), (all_chars, _, all_linked, _) = counts(node), counts(tree)
+        if not chars:
+            return 0
+        base = chars * linked / (chars - linked) + chars * max(all_linked, 1) / all_chars
+        plainness = chars / max(linked, 1) * tags / links
+        return chars / tags * math.log(plainness) / math.log(math.log(base + math.e + 1))
+
+    def walk(node, lowest):
+        lowest = min(lowest, density(node))
+        children = node if isinstance(node, list) else []
+        yield density(node), sum(map(density, children or [node])), lowest
+        for child in children:
+            yield from walk(child, lowest)
+
+    nodes, expected = parse(markup(tree)), list(walk([tree], math.inf))
+    blocks = {n: own for n, own in measure(nodes).items() if nodes[n].tag not in ("", "a")}
+    for own, (wanted, wanted_sum, _) in zip(blocks.values(), expected, strict=True):
+        assert (own.density, own.density_sum) == pytest.approx((wanted, wanted_sum))
+    path, threshold = densest_path(nodes, measure(nodes))
+    _, best_sum, lowest = expected[list(blocks).index(path[0])]
+    assert (best_sum, threshold) == pytest.approx((max(row[1] for row in expected), lowest))
+
+
 def test_blocks_references_and_white_space():
     page = (
         "<ARTICLE><p title='a > b'> Fish\n\t&amp; <b>chi</b>ps &#8364;3 &lt;p&gt; 1 < 2<br>next"
