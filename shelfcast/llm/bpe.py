@@ -20,7 +20,7 @@ from shelfcast.llm.word_exchange import ids_by_word
 
 # The low bits of a token's CRC choose its part of the rank map.
 _BUCKET_MASK = (1 << 16) - 1
-# From this length on, a step of the fold applies its merge everywhere in the word.
+# From this length on, a step of the fold makes many merges at once. The ids are the same.
 _LONG_WORD_BYTES = 2_000
 
 
@@ -38,8 +38,10 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], block_bytes: int = 12 <<
 
     Each match of ``SPLIT_PATTERN`` is a word. A word that is a token is that token. In any other,
     the adjacent pieces that form the lowest-ranked token are merged, leftmost first, until none do.
-    A null or empty text has no ids, and ids may be null or repeated. ``block_bytes`` is how much
-    text a task holds at once.
+    A null or empty text has no ids, and ids may be null or repeated. An empty table gives an empty
+    one. ``block_bytes`` is how much text a task holds at once, unless one text is longer. A word
+    takes its length times its number of distinct merges, which is slow only for a varied run of
+    many thousand letters.
     """
 
     def encode_words(words: Column) -> Column:
@@ -126,25 +128,53 @@ def _merge_rank_by_rank(word: Column, rank_map: Column) -> Column:
     """The same pieces in as many steps as the word needs distinct merges, however long it is.
 
     The state spells the pieces in hexadecimal, each in brackets, so that one ``replace`` merges all
-    occurrences of a pair from left to right. That agrees with merging them one by one because a
-    trained vocabulary ranks every token after its parts.
+    occurrences of a pair from left to right. That equals merging them one by one unless another
+    pair has the same rank, or the new token and a neighbour could have a lower one. In those cases
+    a step merges only the leftmost occurrence.
     """
 
     def piece_of(spelled: Column) -> Column:
         return F.unhex(F.translate(spelled, "<>", ""))
 
-    def ranked(pair: Column) -> Column:
-        return F.struct(_rank(piece_of(pair), rank_map).alias("rank"), pair.alias("pair"))
+    def rank_of(spelled: Column) -> Column:
+        return _rank(piece_of(spelled), rank_map)
+
+    def merge(spelled: Column, pairs: Column, ranks: Column) -> Column:
+        def merge_pair(best: Column) -> Column:
+            def preempts(other: Column, place: Column) -> Column:
+                before, after = halves(other)
+                return (
+                    ((ranks[place] == rank) & (other != pair))
+                    | F.when(after == left, rank_of(F.concat(before, pair)) < rank)
+                    | F.when(before == right, rank_of(F.concat(pair, after)) < rank)
+                )
+
+            rank, pair = best["rank"], best["pair"]
+            (left, right), token = halves(pair), F.replace(pair, F.lit("><"))
+            is_contested = F.exists(F.transform(pairs, preempts), lambda found: found)
+            is_contested |= rank_of(F.concat(pair, pair)) < rank
+            leftmost = F.overlay(spelled, token, F.position(pair, spelled), F.length(pair))
+            return F.when(is_contested, leftmost).otherwise(F.replace(spelled, pair, token))
+
+        lowest = F.array_min(ranks)
+        first = F.get(pairs, F.array_position(ranks, lowest).cast("int") - 1)
+        return let(F.struct(lowest.alias("rank"), first.alias("pair")), merge_pair)
+
+    def halves(pair: Column) -> tuple[Column, Column]:
+        bare = F.btrim(pair, F.lit("<>"))
+        return F.substring_index(bare, ">", 1), F.substring_index(bare, "<", -1)
 
     def step(state: Column, _: Column) -> Column:
-        def merge(pair: Column) -> Column:
-            merged = F.coalesce(F.replace(spelled, pair, F.replace(pair, F.lit("><"))), spelled)
-            return F.struct(merged.alias("spelled"), pair.isNull().alias("done"))
+        def of_pairs(pairs: Column) -> Column:
+            return let(F.transform(pairs, rank_of), lambda ranks: merge(spelled, pairs, ranks))
+
+        def following(merged: Column) -> Column:
+            now = F.coalesce(merged, spelled)
+            return F.struct(now.alias("spelled"), merged.isNull().alias("done"))
 
         spelled = state["spelled"]
         pairs = F.array_distinct(F.regexp_extract_all(spelled, F.lit(r"(?=(<\w+><\w+>))"), 1))
-        merges = F.filter(F.transform(pairs, ranked), lambda pair: pair["rank"].isNotNull())
-        return F.when(state["done"], state).otherwise(let(F.array_min(merges)["pair"], merge))
+        return F.when(state["done"], state).otherwise(let(let(pairs, of_pairs), following))
 
     def pieces(state: Column) -> Column:
         return F.transform(F.split(state["spelled"], "><"), piece_of)

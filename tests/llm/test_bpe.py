@@ -18,9 +18,13 @@ def ranks():
     return bpe.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
 
 
+def library_for(ranks):
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
 @pytest.fixture(scope="module")
 def library(ranks):
-    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return library_for(ranks)
 
 
 def test_odd_texts_encode_as_in_the_library_and_decode_back(spark, ranks, library, monkeypatch):
@@ -50,6 +54,23 @@ def test_the_lowest_rank_merges_first_and_a_whole_token_needs_no_merges(spark):
     assert ids.select(bpe.decode(F.col("ids"), ranks)).collect() == [(b"xyz!",), (None,)]
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_any_order_of_ranks_gives_the_librarys_ids_for_short_and_long_words(
+    spark, monkeypatch, seed
+):
+    chance, ranks = random.Random(seed), {bytes([byte]): byte for byte in range(256)}
+    drawn = ["".join(chance.choices("ab", k=chance.randint(2, 5))) for _ in range(30)]
+    tokens = dict.fromkeys(drawn if seed else ["aba", "ab"])
+    ranks |= {token.encode(): rank for rank, token in enumerate(tokens, 256)}
+    texts = ["ab" * 999, "ab" * 1_000]
+    if seed:
+        monkeypatch.setattr(bpe, "_LONG_WORD_BYTES", 20)
+        texts = ["".join(chance.choices("ab", k=chance.randint(1, 80))) for _ in range(300)]
+    library = library_for(ranks)
+    found = [row.ids for row in sorted(bpe.encode(documents(spark, texts), ranks).collect())]
+    assert found == library.encode_ordinary_batch(texts)
+
+
 def test_the_sample_has_the_digests_of_the_library(spark, sample_dir, library):
     found = by_id(token_round_trip(spark, sample_dir))
     for doc_id, text in sample_texts(sample_dir).items():
