@@ -7,6 +7,8 @@ bounded by the labelers, not by the data.
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -53,7 +55,7 @@ def fit_shared_accuracies(
     accuracy as it is. No labeler is taken to be worse than chance.
     """
     model = LabelModel(0.5, np.full((votes.shape[1], 2), _FIRST_ACCURACY))
-    for _ in range(max_rounds):
+    for _ in _rounds(max_rounds, "the labelers' accuracies"):
         right, cast = _expected_votes(votes, counts, model.posterior(votes))
         accuracy = _accuracy(right.sum(1, keepdims=True), cast.sum(1, keepdims=True))
         before, model = model, LabelModel(0.5, np.maximum(accuracy, 0.5).repeat(2, axis=1))
@@ -77,7 +79,7 @@ def fit_class_accuracies(
     a common fault could pass for a class of good rows. A rule worse than chance is ignored.
     """
     positive = np.where((votes < 0).sum(1) > 1, 0.0, 1.0)
-    for _ in range(max_rounds):
+    for _ in _rounds(max_rounds, "the rules' accuracies"):
         accuracy = _accuracy(*_expected_votes(votes, counts, positive))
         accuracy[:, 1] = np.maximum(accuracy[:, 1], 1 - max_false_alarms)
         accuracy[:, 0] = np.maximum(accuracy[:, 0], 1 - accuracy[:, 1])
@@ -89,6 +91,12 @@ def fit_class_accuracies(
     return model
 
 
+def _rounds(limit: int, estimates: str) -> Iterator[int]:
+    """The rounds of a fit that breaks off once it has converged. If it never does, say so."""
+    yield from range(limit)
+    logging.getLogger(__name__).warning("%s have not converged in %d rounds", estimates, limit)
+
+
 def _expected_votes(
     votes: np.ndarray, counts: np.ndarray, positive: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -108,7 +116,7 @@ def fit_logistic(
 ) -> np.ndarray:
     """Ridge-penalised logistic weights for probabilities as targets, by Newton's method."""
     weights = np.zeros(features.shape[1])
-    for _ in range(200):
+    for _ in _rounds(200, "the classifier's weights"):
         fitted = sigmoid(features @ weights)
         gradient = features.T @ (counts * (fitted - targets)) + penalty * weights
         curvature = (features.T * (counts * fitted * (1 - fitted))) @ features

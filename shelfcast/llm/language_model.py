@@ -44,7 +44,6 @@ def score_documents(
     is_training: Column,
     order: int = 3,
     deleted_share: float = 0.1,
-    max_rounds: int = 30,
     tolerance: float = 1e-4,
     block_bytes: int = 6 << 20,
 ) -> DataFrame:
@@ -62,6 +61,7 @@ def score_documents(
     that occur in training, ``train_tokens``, the text's log10 probability as ``score``, and as
     ``base_score`` the same under add-half unigrams. A null or empty text is its end alone. Repeated
     rows count once each, and a null ``is_training`` is false. Without training rows, scores are 0.
+    An empty table gives an empty one, and a text longer than ``block_bytes`` is a block of its own.
     """
     is_deleted = F.pmod(F.xxhash64("doc_id"), F.lit(1_000)) < 1_000 * deleted_share
     role = F.when(is_training, F.when(is_deleted, DELETED).otherwise(RETAINED))
@@ -84,7 +84,7 @@ def score_documents(
 
         with Workspace(docs.sparkSession) as fitting:
             events = fitting.hold(_deleted_events(blocks, replies, retained, order), "events")
-            weights = fit_mixture_weights(events, order, max_rounds, tolerance)
+            weights = fit_mixture_weights(events, order, tolerance)
 
         def score(block: dict, answers: pa.Table) -> pa.Table:
             return _score_block(block, answers, trained, weights)
@@ -94,18 +94,18 @@ def score_documents(
     return scores.select(*scores.columns[:4], train_tokens, "base_score", "score")
 
 
-def fit_mixture_weights(
-    events: DataFrame, order: int, max_rounds: int, tolerance: float
-) -> np.ndarray:
+def fit_mixture_weights(events: DataFrame, order: int, tolerance: float) -> np.ndarray:
     """Weights by bucket and order, from rows of ``bucket``, estimates ``p0``... and a count ``n``.
 
     Each round is one aggregation. Orders whose context is unseen get no weight, so that every
     mixture adds up to 1. One imagined token per weight keeps the others above 0.
     """
+    if tolerance <= 0:
+        raise ValueError("tolerance must be positive")
     orders = np.arange(order + 1)
     usable = orders <= np.repeat(orders, _COUNT_BUCKETS)[:, None]
     weights, likelihood = usable / usable.sum(axis=1, keepdims=True), -np.inf
-    for _ in range(max_rounds):
+    while True:
         table = F.from_json(F.lit(str(weights.ravel().tolist())), "array<double>")
         row = F.col("bucket") * (order + 1)
         parts = [table[row + k] * F.col(f"p{k}") for k in range(order + 1)]

@@ -23,7 +23,10 @@ _PLACED = (
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int, partition_pieces: int = 100_000, max_exchanges: int = 4
+    pieces: DataFrame,
+    capacity: int,
+    partition_pieces: int = 100_000,
+    max_exchanges: float = math.inf,
 ) -> DataFrame:
     """Give each piece a ``sequence_id`` and a gapless ``offset``, in few sequences.
 
@@ -35,8 +38,8 @@ def pack_pieces(
     ``partition_pieces``, and each is packed by best-fit decreasing. A partition that meets its
     lower bound is optimal, and its pieces are ``certified``. Partitions with a gap keep their full
     sequences and exchange the rest, which are dealt anew and repacked wherever that saves a
-    sequence. This ends when an exchange saves none or only one partition is left. Only lengths are
-    shuffled while packing.
+    sequence. This ends when an exchange saves none or only one partition is left, unless the caller
+    sets ``max_exchanges``. Only lengths are shuffled while packing.
     """
     pieces = pieces.drop(*_PLACE)
     row = unused_name(pieces, "row")
@@ -77,10 +80,10 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def _pack_and_exchange(
-    work: Workspace, loose: DataFrame, capacity: int, partition_pieces: int, max_exchanges: int
+    work: Workspace, loose: DataFrame, capacity: int, partition_pieces: int, max_exchanges: float
 ) -> DataFrame:
     settled = []
-    for _ in range(max_exchanges + 1):
+    while len(settled) <= max_exchanges:
         piece_count, sequences = loose.agg(F.count("*"), F.count_if(F.col("offset") == 0)).first()
         if not piece_count:
             break

@@ -60,11 +60,34 @@ def test_scores_equal_a_brute_force_model_with_the_same_weights(spark, monkeypat
         assert row.score == pytest.approx(sum(math.log10(probability(token)) for token in own))
 
 
+def test_the_weights_are_fitted_to_deleted_texts_as_the_others_predict_them(spark, monkeypatch):
+    chance, found = random.Random(3), Counter()
+    texts = [" ".join(chance.choices("abcdefgh", k=chance.randint(0, 9))) for _ in range(80)]
+    docs = documents(spark, texts)
+
+    def remember(frame, *arguments):
+        for *event, count in frame.collect():
+            found[tuple(event)] += count
+        return fit_mixture_weights(frame, *arguments)
+
+    monkeypatch.setattr(language_model, "fit_mixture_weights", remember)
+    score_documents(docs, F.col("doc_id") < 70, deleted_share=0.3, tolerance=1)
+    deleted = set(by_id(docs.where("doc_id < 70 AND pmod(xxhash64(doc_id), 1000) < 300")))
+    retained = [token for n in set(range(70)) - deleted for token in events(texts[n])]
+    counts = Counter(event for token in retained for event in token)
+    contexts, expected = Counter(context for context, _ in counts.elements()), Counter()
+    for token in (token for n in deleted for token in events(texts[n])):
+        seen = [context for context, _ in token if contexts[context]]
+        estimates = (counts[event] / max(contexts[event[0]], 1) for event in token)
+        expected[len(seen) * 24 + contexts[seen[-1]].bit_length() - 1, 1 / 10, *estimates] += 1
+    assert found == expected and len(deleted) > 10
+
+
 def test_weights_converge_to_the_mixture_that_made_the_events(spark):
     # Two tokens under 0.25 x (0.5, 0.5) + 0.75 x (0.9, 0.1), in one bucket of a unigram model.
     rows = [(24, 0.5, 0.9, 800_000), (24, 0.5, 0.1, 200_000)]
     frame = spark.createDataFrame(rows, "bucket int, p0 double, p1 double, n long").coalesce(1)
-    weights = fit_mixture_weights(frame.cache(), order=1, max_rounds=40, tolerance=1e-6)
+    weights = fit_mixture_weights(frame.cache(), order=1, tolerance=1e-6)
     assert weights[24] == pytest.approx([0.25, 0.75], abs=0.01)
     assert weights[0].tolist() == [1, 0] and weights[25].tolist() == [0.5, 0.5]
 

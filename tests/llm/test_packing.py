@@ -36,6 +36,19 @@ def sequence_count(rows, capacity):
     return len(sequences)
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(1, 30), max_size=60))
+def test_best_fit_decreasing_fills_bins_like_trying_each_of_them(lengths):
+    filled = []
+    for length in sorted(lengths, reverse=True):
+        fullest = max((used for used in filled if used + length <= 30), default=0)
+        if fullest:
+            filled.remove(fullest)
+        filled.append(fullest + length)
+    bins, _ = best_fit_decreasing(np.array(lengths, np.int64), 30)
+    assert sorted(np.bincount(bins, lengths)) == sorted(filled)
+
+
 def fewest_bins(lengths, capacity, bins=()):
     if not lengths:
         return len(bins)

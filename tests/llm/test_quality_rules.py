@@ -1,11 +1,13 @@
+import math
 import re
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 
-from shelfcast.llm import queries, queries_sql
+from shelfcast.llm import quality_rules, queries, queries_sql
 from shelfcast.llm.label_model import fit_class_accuracies
-from shelfcast.llm.quality_rules import judge_by_rules, measure_documents
+from shelfcast.llm.quality_rules import judge_by_rules, measure_documents, rule_votes
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import by_id, documents, junk, prose, run_sql
 from tests.planning import physical_plan
@@ -58,6 +60,39 @@ def test_accuracies_by_class_are_recovered_from_votes_alone():
     assert abs(model.prior - 0.75) < 0.02
 
 
+def test_posteriors_equal_expectation_maximisation_row_by_row(spark):
+    texts = [f"{prose(n, 5 + n % 60)} {junk(n, n % 3 * (n % 40))}" for n in range(150)]
+    judged = judge_by_rules(documents(spark, texts))
+    rows = judged.select("quality_probability", *rule_votes().values()).fillna(0).collect()
+    votes = [row[1:] for row in rows]
+
+    def accuracy(rule, right_vote, weights):
+        cast = [(own[rule], weight) for own, weight in zip(votes, weights) if own[rule]]
+        right = sum(weight for vote, weight in cast if vote == right_vote)
+        return min(max((right + 8) / (sum(weight for _, weight in cast) + 10), 0.01), 0.999)
+
+    def likelihood(own, right_vote, accuracies):
+        return math.prod(a if v == right_vote else 1 - a for v, a in zip(own, accuracies) if v)
+
+    good, rules = [float(own.count(-1) <= 1) for own in votes], range(len(votes[0]))
+    for _ in range(300):
+        on_good = [max(accuracy(rule, 1, good), 0.9) for rule in rules]
+        on_bad = [max(accuracy(r, -1, [1 - p for p in good]), 1 - on_good[r]) for r in rules]
+        prior = (sum(good) + 10 * quality_rules._FIRST_GOOD_SHARE) / (len(good) + 10)
+        odds = [likelihood(own, 1, on_good) / likelihood(own, -1, on_bad) for own in votes]
+        good = [prior * ratio / (prior * ratio + 1 - prior) for ratio in odds]
+    assert [row.quality_probability for row in rows] == pytest.approx(good, abs=1e-6)
+    assert any(0.05 < p < 0.95 for p in good)
+
+
+def test_a_fit_that_runs_out_of_rounds_says_so(caplog):
+    votes, counts = np.array([[1, 1, -1], [-1, -1, 1]]), np.array([50, 40])
+    fit_class_accuracies(votes, counts, prior=0.5)
+    assert not caplog.text
+    fit_class_accuracies(votes, counts, prior=0.5, max_rounds=1)
+    assert "have not converged in 1 rounds" in caplog.text
+
+
 def test_one_failed_rule_does_not_sink_good_prose(spark):
     rows = [(n, junk(n // 5, 100 + n) if n % 5 == 0 else prose(n, 100 + n)) for n in range(200)]
     refrain = prose(1, 300).replace("\n", "\nAgain.\n")
