@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that its predecessor kept, and the folder of the input
-tables. All but the last return the columns of ``documents``.
+tables. All but the last return the columns of ``documents``, whatever further ones it has and
+whatever they are called. Every stage reads texts of any length whole, and turns an empty table into
+an empty one.
 """
 
 from __future__ import annotations
@@ -20,29 +22,41 @@ from shelfcast.llm.workspace import Workspace
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier rejects, and rows without an id, which nothing could refer to."""
+    """Drop what the classifier rejects, and rows without an id, which nothing could refer to.
+
+    A null text is scored like an empty one. Rows that share an id all go if one is rejected.
+    """
     docs = docs.where(F.col("doc_id").isNotNull())
     scores = score_quality(docs, queries.quality_training_labels(spark, sf_dir))
     return filter_by_ids(docs, scores.where(F.col("score") < queries.QUALITY_CUTOFF), "left_anti")
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, keep the document with the smallest id."""
+    """Of each group of exact and near copies, keep the document with the smallest id.
+
+    Null and blank texts are copies of nothing, and stay.
+    """
     return drop_near_duplicates(docs, threshold=0.8, shingle_words=5)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each long passage only in the first document that has it. Every row stays."""
+    """Leave each long passage only in the first document that has it. Every row stays.
+
+    Null and short texts stay as they are, and so do the different texts of one id.
+    """
     return _recounted(remove_passages(docs, find_repeated_passages(docs)))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put placeholders in place of personal data. Every row stays."""
+    """Put placeholders in place of personal data. Every row stays, and null stays null."""
     return _recounted(redact_pii(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a training sequence."""
+    """One row per piece of a document, with its token ids and its place in a training sequence.
+
+    A null or empty text is its end token alone, and repeated rows are packed once each.
+    """
     return pack_pieces(queries.token_pieces(docs), queries.SEQUENCE_TOKENS)
 
 

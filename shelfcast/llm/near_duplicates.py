@@ -47,7 +47,8 @@ def find_near_duplicates(
 
     A text of fewer words than a shingle is one shingle. Null and blank texts have none and are
     linked with nothing. Rows that share an id are one document with several texts. A row without
-    an id is kept and has no component.
+    an id is kept and has no component. An empty table gives an empty one, and a task's memory
+    grows with the longest text.
     """
     hasher = MinHasher(threshold, shingle_words, miss_rate)
     texts = id_and_text(docs)

@@ -101,7 +101,8 @@ def find_pii(docs: DataFrame, classifier: SpanClassifier | None = None) -> DataF
     """One row per row of ``docs``: ``doc_id`` and ``spans``, as ``SpanClassifier.spans`` has them.
 
     Without a classifier, one is fitted to ``docs``. Null and empty texts have no spans. Spans of
-    different kinds may overlap. Ids play no part, so they may be null or repeated.
+    different kinds may overlap. Ids play no part, so they may be null or repeated. Texts of any
+    length are searched whole, and an empty table gives an empty one.
     """
     classifier = classifier or fit_span_classifier(docs)
     return id_and_text(docs).select("doc_id", classifier.spans(F.col("text")).alias("spans"))

@@ -70,7 +70,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
     ``labels`` has ``doc_id`` and ``quality``, 0 or 1. All of them are learned from, so leave out
     those meant for evaluation. Only the text enters a score; a null text is scored as an empty one.
     Null labels and labels without a document are ignored, and several for one id are averaged.
-    Without any label nothing speaks against a document, and every score is 1. Texts are read once.
+    Without any label nothing speaks against a document, and every score is 1. Texts of any length
+    are read whole, and once. An empty table gives an empty one.
     """
     known = labels.select("doc_id", "quality").dropna().groupBy("doc_id")
     targets = known.agg(F.avg(F.col("quality").cast("double")).alias("label"))

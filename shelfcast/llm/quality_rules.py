@@ -121,8 +121,8 @@ def judge_by_rules(docs: DataFrame, rules: Mapping[str, Column] | None = None) -
     """The rows of ``measure_documents``, with ``failed_rules`` and ``quality_probability``.
 
     ``rules`` vote on the measured columns, by default as ``rule_votes`` does. A text without words
-    has probability 0. Ids play no part, so they may be null or repeated. Texts are read once and
-    are never shuffled.
+    has probability 0. Ids play no part, so they may be null or repeated. Texts of any length are
+    read once and are never shuffled. An empty table gives an empty one.
     """
     rules = {name: F.coalesce(vote, F.lit(0)) for name, vote in (rules or rule_votes()).items()}
     measured = stage(measure_documents(docs), "measures")

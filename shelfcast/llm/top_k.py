@@ -48,7 +48,7 @@ def search_top_k(
     meets every candidate but those with its own id, so a score can be zero or negative. Ties go to
     the smaller ``vec_id``. Rows with a null id or null terms take no part, a repeated candidate id
     counts once with its best score, and rows that share a query id are ranked together. Scores
-    beyond 64 bits become the nearest that fit.
+    beyond 64 bits become the nearest that fit. If either frame is empty, so is the result.
 
     Both sides are dealt by id into blocks of at most about ``tile_rows``, and each task scores one
     block against another, so neither side has to fit anywhere. Only ``k`` hits per query leave a

@@ -27,6 +27,21 @@ def test_violators_are_pooled_by_their_weight():
     assert scores.tolist() == pytest.approx([0, 0.5, 1]) and labels.tolist() == [0, 0.25, 1]
 
 
+def test_the_curve_has_the_levels_of_the_max_min_formula():
+    chance = np.random.default_rng(3)
+    scores, rows = np.sort(chance.random(40)), chance.integers(1, 9, 40)
+    labels = (scores + chance.random(40)) / 2
+    expected = [
+        max(
+            min(np.average(labels[start:end], weights=rows[start:end]) for end in range(n + 1, 41))
+            for start in range(n + 1)
+        )
+        for n in range(40)
+    ]
+    levels = isotonic_curve(list(zip(scores, labels, rows, strict=True)))[1]
+    assert levels.tolist() == pytest.approx(sorted(set(expected)))
+
+
 def test_statistics_of_a_text_worked_out_by_hand(spark):
     rows = by_id(document_statistics(documents(spark, ["Go go 1!\nGo go 1!", None])))
     found = dict(zip(STATISTICS, np.square(rows[0].statistics), strict=True))
