@@ -13,6 +13,7 @@ from shelfcast.operators.profiling import WriteReport
 from shelfcast.parallel import together
 from shelfcast.sources.csv_folder import read_csv_folder
 from shelfcast.sources.csv_lines import CATALOG_LINE, SALES_LINE, LineFormat, quarantined
+from shelfcast.sources.csv_records import MAX_RECORD_BYTES
 from shelfcast.sources.files import Location
 from shelfcast.sources.inputs import CORE_TABLES, SCHEMAS, read_input
 from shelfcast.sources.scratch import stage, summary_frame
@@ -20,16 +21,21 @@ from shelfcast.sources.tables import Table, output_folder
 
 
 def load_csv_folder(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, layout: str = "tables"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    layout: str = "tables",
+    max_record_bytes: int = MAX_RECORD_BYTES,
 ) -> DataFrame:
     """Store the five CSV inputs as typed tables and report, per column, what arrived.
 
     Every other batch job accepts ``out_dir`` as its input folder afterwards. A missing file, a
-    wrong header or a malformed record fails the job. All five tables then stay as they were,
-    because none is switched over until all are written.
+    wrong header or a malformed record fails the job, and so does a record of several lines that is
+    longer than ``max_record_bytes``. All five tables then stay as they were, because none is
+    switched over until all are written.
     """
     out = output_folder(spark, out_dir)
-    tables = read_csv_folder(Location(spark, str(data_dir)), layout)
+    tables = read_csv_folder(Location(spark, str(data_dir)), layout, max_record_bytes)
     reports = {name: WriteReport(rows) for name, rows in tables.items()}
     writes = (partial(Table(out / n).prepare_replacement, own.rows) for n, own in reports.items())
     stored = [commit() for commit in together(*writes)]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfcast.errors import DataError
 from shelfcast.functions.numeric import nan_to_null
 from shelfcast.parallel import together
-from shelfcast.sources.csv_records import read_fields, toggles_quotes
+from shelfcast.sources.csv_records import MAX_RECORD_BYTES, read_fields, toggles_quotes
 from shelfcast.sources.files import Location
 from shelfcast.sources.inputs import CORE_TABLES, SCHEMAS, conform, ddl
 
@@ -52,7 +52,9 @@ LAYOUTS: dict[str, Mapping[str, CsvFile]] = {
 _HEADER_SPELLINGS = {"date": "sale_date", "ID": "id"}
 
 
-def read_csv_folder(folder: Location, layout: str = "tables") -> dict[str, DataFrame]:
+def read_csv_folder(
+    folder: Location, layout: str = "tables", max_record_bytes: int = MAX_RECORD_BYTES
+) -> dict[str, DataFrame]:
     """The five tables, typed and renamed, with empty text and NaN as null.
 
     A missing file fails here; a wrong header or a malformed record fails when the rows are read.
@@ -61,11 +63,14 @@ def read_csv_folder(folder: Location, layout: str = "tables") -> dict[str, DataF
     missing = [file.name for file in files.values() if not (folder / file.name).size()]
     if missing:
         raise DataError(f"missing or empty in {folder.path}: {', '.join(missing)}")
-    reads = (partial(_read, folder / name, table, head) for table, (name, head) in files.items())
+    reads = (
+        partial(_read, folder / name, table, header, max_record_bytes)
+        for table, (name, header) in files.items()
+    )
     return dict(zip(files, together(*reads), strict=True))
 
 
-def _read(source: Location, table: str, header: str) -> DataFrame:
+def _read(source: Location, table: str, header: str, max_record_bytes: int) -> DataFrame:
     columns = SCHEMAS[table]
     fields = {name: columns[_HEADER_SPELLINGS.get(name, name)] for name in header.split(",")}
     if source.spark.read.text(source.path).filter(toggles_quotes(F.col("value"))).isEmpty():
@@ -73,7 +78,7 @@ def _read(source: Location, table: str, header: str) -> DataFrame:
         as_read = {name: "string" if kind == "double" else kind for name, kind in fields.items()}
         rows = source.spark.read.schema(ddl(as_read)).options(**DIALECT, **_STRICT).csv(source.path)
     else:
-        rows = read_fields(source, list(fields))
+        rows = read_fields(source, list(fields), max_record_bytes)
     unparsed = [name for name, kind in rows.dtypes if kind != fields[name]]
     numbers = {name: _number(name, fields[name]) for name in unparsed}
     return conform(rows.withColumns(numbers).withColumnsRenamed(_HEADER_SPELLINGS), table, columns)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from shelfcast.errors import DataError
@@ -18,6 +18,9 @@ from shelfcast.sources.csv_lines import TEXT_FIELD, unquote
 from shelfcast.sources.files import Location
 from shelfcast.sources.scratch import stage
 
+# The lines of a record meet in one row. Two stray quotes would make one of everything between them.
+MAX_RECORD_BYTES = 8 << 20
+
 _SPLIT = ["file", "split"]
 
 
@@ -26,15 +29,18 @@ def toggles_quotes(line: Column) -> Column:
     return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
 
 
-def read_fields(source: Location, header: Sequence[str]) -> DataFrame:
+def read_fields(
+    source: Location, header: Sequence[str], max_record_bytes: int = MAX_RECORD_BYTES
+) -> DataFrame:
     """The records below each file's header, as text columns. Empty fields are null.
 
-    An unclosed quote fails here; a wrong header or a malformed record when the rows are read.
+    An unclosed quote fails here, and so does a record of several lines that is longer than
+    ``max_record_bytes``. A wrong header or a malformed record fails when the rows are read.
     """
     record, fields = F.col("record"), F.col("fields")
     field_and_comma = F.lit(rf"\G({TEXT_FIELD}),")
     parts = F.regexp_extract_all(F.concat(record, F.lit(",")), field_and_comma)
-    records = _records(source).filter(record != "").withColumn("fields", parts)
+    records = _records(source, max_record_bytes).filter(record != "").withColumn("fields", parts)
 
     is_whole = (F.size(fields) == len(header)) & (F.array_join(fields, ",") == record)
     is_header = F.lower(F.replace(record, F.lit('"'))) == ",".join(header).lower()
@@ -45,13 +51,14 @@ def read_fields(source: Location, header: Sequence[str]) -> DataFrame:
     return records.filter(is_data).select(*values)
 
 
-def _records(source: Location) -> DataFrame:
+def _records(source: Location, max_record_bytes: int) -> DataFrame:
     """``file``, ``record`` without its line end, and whether it ``is_first`` in its file."""
     lines = source.spark.read.text(source.path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("serial"),
         toggles_quotes(F.col("value")).cast("bigint").alias("toggles"),
+        (F.octet_length("value") + 1).alias("bytes"),
         "value",
     )
     lines = stage(lines, "lines")
@@ -62,16 +69,26 @@ def _records(source: Location) -> DataFrame:
     lines = lines.withColumns({"toggles_before": toggles_before, "is_first": is_first})
 
     is_part = (F.col("toggles") == 1) | (F.col("toggles_before") % 2 == 1)
+    parts = lines.filter(is_part).groupBy("file", F.shiftright("toggles_before", 1))
+    _require_short(parts, max_record_bytes)
     in_order = F.sort_array(F.collect_list(F.struct("split", "serial", "value")))["value"]
-    joined = (
-        lines.filter(is_part)
-        .groupBy("file", F.shiftright("toggles_before", 1))
-        .agg(F.array_join(in_order, "\n").alias("value"), F.bool_or("is_first").alias("is_first"))
+    joined = parts.agg(
+        F.array_join(in_order, "\n").alias("value"), F.bool_or("is_first").alias("is_first")
     )
     columns = ["file", F.regexp_replace("value", r"\r\z", "").alias("record"), "is_first"]
     return lines.filter(~is_part).select(*columns).union(joined.select(*columns))
 
 
+def _require_short(parts: GroupedData, max_record_bytes: int) -> None:
+    """Measure the records from their lines' lengths, before any of their text is gathered."""
+    sizes = parts.agg(F.sum("bytes").alias("bytes"), F.count("*").alias("lines"))
+    if long := sizes.filter(F.col("bytes") > max_record_bytes).first():
+        raise DataError(
+            f"{long.file} has a record of {long.lines} lines and {long.bytes} bytes; "
+            "look for stray quotes, or raise max_record_bytes"
+        )
+
+
 def _earlier_toggles(lines: DataFrame) -> DataFrame:
     """For each split, the lines that open or close quotes in the splits before it."""
     splits = lines.groupBy(*_SPLIT).agg(F.sum("toggles").alias("own"))

@@ -101,6 +101,23 @@ def test_a_file_with_quoted_line_breaks_is_read_in_many_splits(spark, tmp_path):
     assert sorted((int(row.id), row.name) for row in rows.collect()) == list(enumerate(names))
 
 
+def test_lines_between_stray_quotes_are_measured_before_they_are_joined(spark, tmp_path):
+    record = '"opened,0\n' + "plain é,1\n" * 500 + 'closed",2\n'
+    source = Location(spark, write_csv(tmp_path / "csv", {"shops.csv": f"name,id\n{record}z,3\n"}))
+    size = len(record.encode())
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        with pytest.raises(DataError, match=f"502 lines and {size} bytes"):
+            read_fields(source, ["name", "id"], max_record_bytes=size - 1)
+        rows = read_fields(source, ["name", "id"], max_record_bytes=size)
+    assert sorted(rows.collect()) == [(record[1:-4], "2"), ("z", "3")]
+
+
+def test_a_load_takes_its_own_limit_for_records(spark, tmp_path):
+    folder = write_csv(tmp_path / "csv", EXPORT)
+    with pytest.raises(DataError, match="shops.csv has a record of 3 lines"):
+        ingest.load_csv_folder(spark, folder, layout="export", max_record_bytes=10)
+
+
 def test_sales_lines_are_stored_once_and_bad_ones_set_aside(spark, tmp_path, out_dir):
     folder = write_inputs(tmp_path, sales_csv_lines=numbered_lines(SALES_LINES))
     for _ in range(2):
