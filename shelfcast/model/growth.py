@@ -2,7 +2,10 @@
 
 Spark's boosted trees cannot do either, and their random draws follow the cluster's partitions. Here
 each round fits one tree to the residuals, and every block of rounds ends with the residuals written
-down. Three things make the model a function of the rows, the settings and the seed alone:
+down. Reading and binning the rows costs several times as much as growing a tree, so rounds with a
+small learning rate, which hardly change the residuals, are grown together as one forest.
+
+Three things make the model a function of the rows, the settings and the seed alone:
 
 - Rows are divided and ordered by their key, into a number of parts that follows only their count.
 - Features have single precision, which hides the order in which their sums were taken.
@@ -33,6 +36,8 @@ _MIN_PART_ROWS, _MAX_PART_ROWS = 20_000, 400_000
 _PART_MULTIPLE = 8
 # Steps per unit. Sums of squares stay exact up to 2³³, that is for billions of rows.
 _GRID = 1024
+# What one task may hold in split statistics, however many trees are grown together.
+_HISTOGRAM_MB = 32
 
 
 @dataclass(frozen=True)
@@ -62,6 +67,13 @@ class Progress:
             return len(self.trees)
         return stopping_rounds(self.valid_curve, boosting.patience)[0]
 
+    def cut(self, boosting: Boosting) -> Progress:
+        """Without the trees, and their validation errors, that come after the stopping round."""
+        if boosting.patience is None:
+            return self
+        _, last = stopping_rounds(self.valid_curve, boosting.patience)
+        return replace(self, trees=self.trees[:last], valid_curve=self.valid_curve[:last])
+
 
 def stopping_rounds(errors: Sequence[float], patience: int) -> tuple[int, int]:
     """The best round and the round at which patience runs out, both counted from 1."""
@@ -119,7 +131,7 @@ class Booster:
         save: Callable[[Progress, TemporaryFolder | None], None] = lambda progress, written: None,
         max_blocks: int | None = None,
     ) -> Progress:
-        """Grow blocks of ``save_every`` rounds until the stopping round, and not one round beyond.
+        """Grow blocks of ``save_every`` rounds up to the group that has the stopping round.
 
         Unless a block is the last, its residuals go into a new folder under ``folder``, which
         replaces that of the block before once ``save`` has been told. A lost executor thus costs a
@@ -148,33 +160,55 @@ class Booster:
         return rows.repartitionById(part_count(self.row_count), part).sortWithinPartitions(POSITION)
 
     def _grow_block(self, start: Progress) -> Progress:
-        progress, block = start, Ensemble()
-        while due := min(progress.rounds_due(self.boosting), self.boosting.save_every - len(block)):
-            for _ in range(due):
-                number = len(start.trees) + len(block) + 1
-                block += self._grow_tree(start.residuals, block, number)
-            trees = start.trees + block
-            errors = () if self.valid is None else trees.error_curve(self.valid)[-due:]
-            progress = replace(progress, trees=trees, valid_curve=progress.valid_curve + errors)
+        boosting, earlier = self.boosting, len(start.trees)
+        groups, progress, block = _joint_groups(boosting, earlier), start, Ensemble()
+        while due := min(progress.rounds_due(boosting), boosting.save_every - len(block)):
+            wanted = len(block) + due
+            while len(block) < wanted:
+                block += self._grow_trees(start.residuals, block, next(groups))
+            trees, known = start.trees + block, progress.valid_curve
+            errors = () if self.valid is None else trees.error_curve(self.valid)[len(known) :]
+            progress = replace(progress, trees=trees, valid_curve=known + errors).cut(boosting)
+            block = progress.trees[earlier:]
         train_curve = start.train_curve + block.error_curve(start.residuals)
         residuals = block.residuals(start.residuals)
         return replace(progress, residuals=residuals, train_curve=train_curve)
 
-    def _grow_tree(self, rows: DataFrame, block: Ensemble, number: int) -> Ensemble:
-        """The tree of round ``number``, fitted to what ``block`` leaves of the rows' labels."""
-        boosting, position = self.boosting, F.col(POSITION)
-        draw = F.xxhash64(position, F.lit(boosting.seed), F.lit(number)) / 2.0**64 + 0.5
-        # Spark's trees refuse fewer rows than categories, which a draw from few rows might give.
-        drawn = rows.filter((draw <= boosting.row_fraction) | (position < self.most_categories))
+    def _grow_trees(self, rows: DataFrame, block: Ensemble, rounds: range) -> Ensemble:
+        """The trees of some rounds, all fitted to what ``block`` leaves of the rows' labels."""
+        boosting, is_alone = self.boosting, len(rounds) == 1
         learner = RandomForestRegressor(
-            numTrees=1,
+            numTrees=len(rounds),
             bootstrap=False,
+            subsamplingRate=1.0 if is_alone else boosting.row_fraction,
             # Spark grows trees level by level; this is the deepest that respects the leaf limit.
             maxDepth=int(math.log2(boosting.max_leaves)),
             featureSubsetStrategy=str(float(boosting.feature_fraction)),
             minInstancesPerNode=boosting.min_leaf_rows,
             maxBins=max(boosting.max_bins, self.most_categories),
-            seed=(boosting.seed * 1_000_003 + number) % 2**63,
+            maxMemoryInMB=_HISTOGRAM_MB,
+            seed=(boosting.seed * 1_000_003 + rounds.start) % 2**63,
         )
-        examples = block.residuals(drawn).withColumn(LABEL, F.rint(F.col(LABEL) * _GRID) / _GRID)
-        return Ensemble.of(learner.fit(examples), boosting.learning_rate if number > 1 else 1.0)
+        examples = block.residuals(self._drawn(rows, rounds.start) if is_alone else rows)
+        forest = learner.fit(examples.withColumn(LABEL, F.rint(F.col(LABEL) * _GRID) / _GRID))
+        return Ensemble.of(forest, boosting.learning_rate if rounds.start > 1 else 1.0)
+
+    def _drawn(self, rows: DataFrame, number: int) -> DataFrame:
+        """The rows of a round that is fitted alone, so that the learner never reads the others."""
+        position = F.col(POSITION)
+        draw = F.xxhash64(position, F.lit(self.boosting.seed), F.lit(number)) / 2.0**64 + 0.5
+        # Spark's trees refuse fewer rows than categories, which a draw from few rows might give.
+        return rows.filter((draw <= self.boosting.row_fraction) | (position < self.most_categories))
+
+
+def _joint_groups(boosting: Boosting, earlier: int) -> Iterator[range]:
+    """The rounds of the block after ``earlier`` ones, in the groups that are fitted together.
+
+    Groups follow from the settings alone, so validation rows never shape a tree. The very first
+    tree has full weight, and is a group of its own.
+    """
+    first, end = earlier + 1, min(earlier + boosting.save_every, boosting.max_rounds) + 1
+    if first == 1:
+        yield range(1, first := 2)
+    for start in range(first, end, boosting.joint_rounds):
+        yield range(start, min(start + boosting.joint_rounds, end))

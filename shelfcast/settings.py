@@ -106,6 +106,9 @@ class Boosting:
         seed: Seed of the row and feature draws.
         save_every: Rounds after which the remaining errors are written down. A fit that is
             interrupted loses no more than these.
+        joint_step: Rounds between two saves are fitted to the same remaining error, from one
+            reading of the rows, while their learning rates add up to no more than this. Each tree
+            still draws its own rows and features. With 0, every round is fitted on its own.
     """
 
     max_rounds: int = 1500
@@ -118,6 +121,7 @@ class Boosting:
     max_bins: int = 255
     seed: int = 42
     save_every: int = 25
+    joint_step: float = 0.125
 
     def __post_init__(self) -> None:
         _require(self.max_rounds >= 1, "max_rounds must be at least 1")
@@ -126,6 +130,12 @@ class Boosting:
         _require(self.max_leaves >= 2, "max_leaves must be at least 2")
         for name in ("learning_rate", "row_fraction", "feature_fraction"):
             _require(0 < getattr(self, name) <= 1, f"{name} must lie in (0, 1]")
+        _require(0 <= self.joint_step <= 1, "joint_step must lie in [0, 1]")
+
+    @property
+    def joint_rounds(self) -> int:
+        """The most rounds that are fitted to the same remaining error."""
+        return max(1, int(self.joint_step / self.learning_rate))
 
 
 def as_texts(settings: Settings | Boosting) -> dict[str, str]:
