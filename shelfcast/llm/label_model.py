@@ -51,14 +51,19 @@ def fit_shared_accuracies(
     """One accuracy per labeler, with a given share of positive rows.
 
     This suits labelers that vote one way or abstain, whose votes cannot reveal that share. They are
-    fitted at even odds, so that a vote which nobody seconds or opposes leaves its labeler's
-    accuracy as it is. No labeler is taken to be worse than chance.
+    fitted at even odds, and no labeler is taken to be worse than chance.
+
+    A vote that nobody seconds or opposes counts at the first accuracy. Judged by its own labeler,
+    it would only slow the fit, the more the larger the corpus. Left out, it would let a few
+    conflicts discredit a labeler that is otherwise never opposed.
     """
+    alone = counts * (np.count_nonzero(votes, axis=1) == 1)
+    untested = (votes != 0).T @ alone
     model = LabelModel(0.5, np.full((votes.shape[1], 2), _FIRST_ACCURACY))
     for _ in _rounds(max_rounds, "the labelers' accuracies"):
-        right, cast = _expected_votes(votes, counts, model.posterior(votes))
-        accuracy = _accuracy(right.sum(1, keepdims=True), cast.sum(1, keepdims=True))
-        before, model = model, LabelModel(0.5, np.maximum(accuracy, 0.5).repeat(2, axis=1))
+        right, cast = _expected_votes(votes, counts - alone, model.posterior(votes))
+        accuracy = _accuracy(right.sum(1) + untested * _FIRST_ACCURACY, cast.sum(1) + untested)
+        before, model = model, LabelModel(0.5, np.maximum(accuracy, 0.5)[:, None].repeat(2, axis=1))
         if np.abs(model.accuracy - before.accuracy).max() < _TOLERANCE:
             break
     return LabelModel(prior, model.accuracy)
@@ -122,6 +127,7 @@ def fit_logistic(
         curvature = (features.T * (counts * fitted * (1 - fitted))) @ features
         step = np.linalg.solve(curvature + penalty * np.eye(len(weights)), gradient)
         weights -= step / max(np.abs(step).max(), 1)
-        if np.abs(step).max() < _TOLERANCE:
+        # With billions of rows, rounding keeps the step itself from ever becoming this small.
+        if gradient @ step < _TOLERANCE:
             break
     return weights

@@ -7,7 +7,7 @@ from hashlib import sha256
 import numpy as np
 import pytest
 
-from shelfcast.llm.label_model import fit_shared_accuracies
+from shelfcast.llm.label_model import fit_logistic, fit_shared_accuracies, sigmoid
 from shelfcast.llm.pii import find_pii, fit_span_classifier, redact_pii
 from shelfcast.llm.queries import personal_data_spans, read_table
 from tests.llm.corpus import by_id, documents, prose, sample_texts
@@ -50,6 +50,23 @@ def test_reliabilities_are_recovered_from_votes_alone():
     np.testing.assert_allclose(model.accuracy[:, 1], accuracies, atol=0.02)
 
 
+@pytest.mark.parametrize("scale", [1, 300, 10**6])
+def test_rare_conflicts_neither_stall_the_fit_nor_discredit_a_labeler(caplog, scale):
+    votes, counts = np.array([[1, 0], [1, -1]]), np.array([1_300, 2]) * scale
+    model = fit_shared_accuracies(votes, counts, prior=0.3, max_rounds=50)
+    assert not caplog.records
+    assert model.accuracy[0, 1] == pytest.approx(0.8, abs=0.001) and model.accuracy[1, 1] < 0.75
+
+
+def test_the_classifier_converges_on_billions_of_spans(caplog):
+    features = np.column_stack([np.arange(8)[:, None] >> np.arange(3) & 1, np.ones(8)])
+    targets, counts = sigmoid(features @ [1.4, -0.7, 2.1, -0.8]), np.full(8, 0.01)
+    counts[[3, 5]] = 4e10, 7e9
+    weights = fit_logistic(features, targets, counts)
+    assert not caplog.records
+    np.testing.assert_allclose(sigmoid(features @ weights)[[3, 5]], targets[[3, 5]], atol=1e-9)
+
+
 def test_strict_spans_equal_plain_regular_expressions(spark, classifier):
     chance = random.Random(1)
     parts = ["a@b.c", "@", ".", "-", " ", "+", "_", "(1)", "0", "255", "256", "10.0.01.1"]
