@@ -20,8 +20,10 @@ from shelfcast.llm.word_exchange import ids_by_word
 
 # The low bits of a token's CRC choose its part of the rank map.
 _BUCKET_MASK = (1 << 16) - 1
-# From this length on, a step of the fold makes many merges at once. The ids are the same.
-_LONG_WORD_BYTES = 2_000
+# A word is taken this many bytes at a time, since a merge costs as much as it has pieces around it.
+_STRETCH_BYTES = 32
+# The pieces at the end of a stretch that are always merged anew with the next one.
+_OPEN_PIECES = 2
 
 
 def read_ranks(path: str | Path) -> dict[bytes, int]:
@@ -39,9 +41,8 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], block_bytes: int = 12 <<
     Each match of ``SPLIT_PATTERN`` is a word. A word that is a token is that token. In any other,
     the adjacent pieces that form the lowest-ranked token are merged, leftmost first, until none do.
     A null or empty text has no ids, and ids may be null or repeated. An empty table gives an empty
-    one. ``block_bytes`` is how much text a task holds at once, unless one text is longer. A word
-    takes its length times its number of distinct merges, which is slow only for a varied run of
-    many thousand letters.
+    one. ``block_bytes`` is how much text a task holds at once, unless one text is longer. Words of
+    any length follow the same rule, in time about proportional to their bytes.
     """
 
     def encode_words(words: Column) -> Column:
@@ -61,9 +62,8 @@ def decode(ids: Column, ranks: Mapping[bytes, int]) -> Column:
 def concatenate(ids: Column, pieces: Mapping[int, bytes]) -> Column:
     """The ids' binary pieces, end to end."""
     listed = [_base64(pieces.get(number, b"")) for number in range(max(pieces) + 1)]
-    # Spark joins only strings in linear time. Casts between binary and string leave bytes alone.
     table = F.from_json(F.lit(json.dumps(listed)), "array<binary>").cast("array<string>")
-    return F.array_join(F.transform(ids, lambda number: F.get(table, number)), "").cast("binary")
+    return _end_to_end(F.transform(ids, lambda number: F.get(table, number)))
 
 
 def _rank_map(ranks: Mapping[bytes, int]) -> Column:
@@ -82,16 +82,51 @@ def _rank(piece: Column, rank_map: Column) -> Column:
 
 def _encode_word(word: Column, rank_map: Column) -> Column:
     def unless_token(rank: Column) -> Column:
-        pieces = F.when(F.length(word) < _LONG_WORD_BYTES, _merge_one_by_one(word, rank_map))
-        pieces = pieces.otherwise(_merge_rank_by_rank(word, rank_map))
+        parts = _independent_parts(word, rank_map)
+        pieces = F.flatten(F.transform(parts, lambda part: _merge(part, rank_map)))
         merged = F.transform(pieces, lambda piece: _rank(piece, rank_map))
         return F.when(rank.isNull(), merged).otherwise(F.array(rank))
 
     return let(_rank(word, rank_map), unless_token)
 
 
-def _merge_one_by_one(word: Column, rank_map: Column) -> Column:
-    """A word's final pieces. The state also has the rank of each piece joined with the next."""
+def _independent_parts(word: Column, rank_map: Column) -> Column:
+    """A word cut into short parts, at places that none of its merges crosses.
+
+    Whatever the ranks, pieces are final exactly if the bytes of every two neighbours merge into
+    those two. So the last part is merged together with the next stretch, and if its first piece
+    comes out as it was, all earlier cuts stand. Otherwise twice as many parts are reopened.
+    """
+
+    def extend(parts: Column, start: Column) -> Column:
+        def reopen_after(kept: Column) -> Column:
+            def if_cuts_stand(pieces: Column) -> Column:
+                stand = (kept == 0) | (pieces[0] == _merge(parts[kept], rank_map)[0])
+                return F.when(stand, F.concat(F.slice(parts, 1, kept), _closed_and_open(pieces)))
+
+            reopened = _end_to_end(F.slice(parts, kept + 1, F.size(parts)))
+            stretch = F.substring(word, start, _STRETCH_BYTES)
+            return let(_merge(F.concat(reopened, stretch), rank_map), if_cuts_stand)
+
+        def attempt(found: Column, doublings: Column) -> Column:
+            kept = F.greatest(F.size(parts) - F.pow(2, doublings).cast("int"), F.lit(0))
+            return F.coalesce(found, let(kept, reopen_after))
+
+        attempts = F.sequence(F.lit(0), F.ceil(F.log2(F.size(parts) + 1)))
+        return F.aggregate(attempts, F.lit(None).cast("array<binary>"), attempt)
+
+    later_starts = F.array_remove(F.sequence(F.lit(1), F.length(word), F.lit(_STRETCH_BYTES)), 1)
+    return F.aggregate(later_starts, F.array(F.substring(word, 1, _STRETCH_BYTES)), extend)
+
+
+def _closed_and_open(pieces: Column) -> Column:
+    closed = F.greatest(F.size(pieces) - _OPEN_PIECES, F.lit(0))
+    halves = F.slice(pieces, 1, closed), F.slice(pieces, closed + 1, _OPEN_PIECES)
+    return F.array_remove(F.array(*map(_end_to_end, halves)), F.lit(b""))
+
+
+def _merge(data: Column, rank_map: Column) -> Column:
+    """The final pieces of some bytes. The state also ranks each piece joined with the next."""
 
     def joined_rank(pieces: Column, place: Column) -> Column:
         return _rank(F.concat(pieces[place], F.get(pieces, place + 1)), rank_map)
@@ -120,68 +155,15 @@ def _merge_one_by_one(word: Column, rank_map: Column) -> Column:
         start = F.struct(pieces.alias("pieces"), ranks.alias("ranks"))
         return F.aggregate(pieces, start, step, lambda state: state["pieces"])
 
-    places = F.sequence(F.lit(1), F.length(word))
-    return let(F.transform(places, lambda place: F.substring(word, place, 1)), fold)
-
-
-def _merge_rank_by_rank(word: Column, rank_map: Column) -> Column:
-    """The same pieces in as many steps as the word needs distinct merges, however long it is.
-
-    The state spells the pieces in hexadecimal, each in brackets, so that one ``replace`` merges all
-    occurrences of a pair from left to right. That equals merging them one by one unless another
-    pair has the same rank, or the new token and a neighbour could have a lower one. In those cases
-    a step merges only the leftmost occurrence.
-    """
-
-    def piece_of(spelled: Column) -> Column:
-        return F.unhex(F.translate(spelled, "<>", ""))
-
-    def rank_of(spelled: Column) -> Column:
-        return _rank(piece_of(spelled), rank_map)
-
-    def merge(spelled: Column, pairs: Column, ranks: Column) -> Column:
-        def merge_pair(best: Column) -> Column:
-            def preempts(other: Column, place: Column) -> Column:
-                before, after = halves(other)
-                return (
-                    ((ranks[place] == rank) & (other != pair))
-                    | F.when(after == left, rank_of(F.concat(before, pair)) < rank)
-                    | F.when(before == right, rank_of(F.concat(pair, after)) < rank)
-                )
-
-            rank, pair = best["rank"], best["pair"]
-            (left, right), token = halves(pair), F.replace(pair, F.lit("><"))
-            is_contested = F.exists(F.transform(pairs, preempts), lambda found: found)
-            is_contested |= rank_of(F.concat(pair, pair)) < rank
-            leftmost = F.overlay(spelled, token, F.position(pair, spelled), F.length(pair))
-            return F.when(is_contested, leftmost).otherwise(F.replace(spelled, pair, token))
-
-        lowest = F.array_min(ranks)
-        first = F.get(pairs, F.array_position(ranks, lowest).cast("int") - 1)
-        return let(F.struct(lowest.alias("rank"), first.alias("pair")), merge_pair)
-
-    def halves(pair: Column) -> tuple[Column, Column]:
-        bare = F.btrim(pair, F.lit("<>"))
-        return F.substring_index(bare, ">", 1), F.substring_index(bare, "<", -1)
-
-    def step(state: Column, _: Column) -> Column:
-        def of_pairs(pairs: Column) -> Column:
-            return let(F.transform(pairs, rank_of), lambda ranks: merge(spelled, pairs, ranks))
+    def single_bytes(own: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.length(own)), lambda at: F.substring(own, at, 1))
 
-        def following(merged: Column) -> Column:
-            now = F.coalesce(merged, spelled)
-            return F.struct(now.alias("spelled"), merged.isNull().alias("done"))
+    return let(let(data, single_bytes), fold)
 
-        spelled = state["spelled"]
-        pairs = F.array_distinct(F.regexp_extract_all(spelled, F.lit(r"(?=(<\w+><\w+>))"), 1))
-        return F.when(state["done"], state).otherwise(let(let(pairs, of_pairs), following))
 
-    def pieces(state: Column) -> Column:
-        return F.transform(F.split(state["spelled"], "><"), piece_of)
-
-    single_bytes = F.regexp_replace(F.hex(word), "..", "<$0>")
-    start = F.struct(single_bytes.alias("spelled"), F.lit(False).alias("done"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(word)), start, step, pieces)
+def _end_to_end(pieces: Column) -> Column:
+    # Spark joins only strings in linear time. Casts between binary and string leave bytes alone.
+    return F.array_join(pieces.cast("array<string>"), "").cast("binary")
 
 
 def _base64(data: bytes) -> str:

@@ -1,6 +1,9 @@
 import random
 from collections import Counter
+from functools import partial
 from hashlib import sha256
+from itertools import pairwise
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -8,6 +11,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from shelfcast.llm import bpe, word_exchange
+from shelfcast.llm.expressions import let
 from shelfcast.llm.queries import token_round_trip
 from shelfcast.llm.tokenizing import SPLIT_PATTERN, tokenizer_file
 from tests.llm.corpus import by_id, documents, prose, sample_texts, words
@@ -54,23 +58,45 @@ def test_the_lowest_rank_merges_first_and_a_whole_token_needs_no_merges(spark):
     assert ids.select(bpe.decode(F.col("ids"), ranks)).collect() == [(b"xyz!",), (None,)]
 
 
-@pytest.mark.parametrize("seed", range(3))
+@pytest.mark.parametrize(("seed", "stretch"), [(0, 32), (1, 1), (2, 5), (3, 32)])
 def test_any_order_of_ranks_gives_the_librarys_ids_for_short_and_long_words(
-    spark, monkeypatch, seed
+    spark, monkeypatch, seed, stretch
 ):
     chance, ranks = random.Random(seed), {bytes([byte]): byte for byte in range(256)}
     drawn = ["".join(chance.choices("ab", k=chance.randint(2, 5))) for _ in range(30)]
     tokens = dict.fromkeys(drawn if seed else ["aba", "ab"])
     ranks |= {token.encode(): rank for rank, token in enumerate(tokens, 256)}
     texts = ["ab" * 999, "ab" * 1_000]
-    if seed:
-        monkeypatch.setattr(bpe, "_LONG_WORD_BYTES", 20)
-        texts = ["".join(chance.choices("ab", k=chance.randint(1, 80))) for _ in range(300)]
+    lengths = [1_999, 2_001, *(chance.randint(1, 80) for _ in range(300))]
+    texts += ["".join(chance.choices("ab", k=length)) for length in lengths]
+    monkeypatch.setattr(bpe, "_STRETCH_BYTES", stretch)
     library = library_for(ranks)
     found = [row.ids for row in sorted(bpe.encode(documents(spark, texts), ranks).collect())]
     assert found == library.encode_ordinary_batch(texts)
 
 
+def test_a_words_last_byte_can_move_every_cut_before_it(spark, monkeypatch):
+    # Later pairs merge first, so whether the first letter stays alone depends on the word's end.
+    pairs = [(first + second).encode() for first, second in pairwise(ascii_lowercase)]
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    ranks |= {pair: rank for rank, pair in enumerate(reversed(pairs), 256)}
+    texts = [ascii_lowercase[:length] for length in range(1, 27)]
+    monkeypatch.setattr(bpe, "_STRETCH_BYTES", 3)
+    found = [row.ids for row in sorted(bpe.encode(documents(spark, texts), ranks).collect())]
+    assert found == library_for(ranks).encode_ordinary_batch(texts)
+    assert not set(found[-1]) & set(found[-2])
+
+
+def test_a_long_word_of_varied_letters_is_merged_in_short_parts(spark, ranks, library):
+    word = "".join(random.Random(4).choices(ascii_lowercase, k=48_000))
+    docs = documents(spark, [word])
+    assert bpe.encode(docs, ranks).first().ids == library.encode_ordinary(word)
+    parts = let(bpe._rank_map(ranks), partial(bpe._independent_parts, F.col("text").cast("binary")))
+    [(found,)] = docs.select(parts).collect()
+    assert b"".join(found) == word.encode()
+    assert max(map(len, found)) <= 10 * bpe._STRETCH_BYTES
+
+
 def test_the_sample_has_the_digests_of_the_library(spark, sample_dir, library):
     found = by_id(token_round_trip(spark, sample_dir))
     for doc_id, text in sample_texts(sample_dir).items():
