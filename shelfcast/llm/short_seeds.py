@@ -7,7 +7,7 @@ hashes, and their matches in parcels to buckets of documents. Only runs of match
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -31,13 +31,18 @@ from shelfcast.llm.arrays import (
 )
 from shelfcast.llm.chaining import Run
 from shelfcast.llm.seeds import ROUNDING, SEEDED_AT_ONCE, Matching
-from shelfcast.operators.joins import broadcast_if_few
+from shelfcast.llm.skew import shuffle_partitions
+from shelfcast.operators.joins import as_lookup, broadcast_if_few
 
 _RUN = pa.struct({name: pa.int32() for name in Run._fields})
 SHARED_RUNS = pa.schema({"doc_id": pa.int64(), "source_id": pa.int64(), "runs": pa.list_(_RUN)})
 
 # There is one bucket for this much text, so a bucket's size does not grow with the corpus.
 _BUCKET_BYTES = 4 << 20
+# A common seed can recur without end, so a bucket has a lane for about this many recurrences.
+_LANE_SEEDS = 2_000_000
+# The share of texts from which the lanes are estimated. It decides where seeds meet, not whether.
+_SAMPLED_SHARE = 0.01
 # A passage that is known travels with the matches, as so many words ``covered`` from ``at``.
 _MATCHES = pa.schema(
     {name: pa.int64() for name in ("doc_id", "source_id")}
@@ -67,29 +72,67 @@ def short_seed_runs(
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = n_bytes // _BUCKET_BYTES + 1
 
-    def seed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-        blocks = (block.sort_by("doc_id") for block in text_blocks(batches, SEEDED_AT_ONCE))
-        return parcels.in_blocks(_addressed(_seeds(block, matching), buckets) for block in blocks)
-
     def by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         for block in parcels.in_blocks(pa.table(batch).cast(_MATCHES) for batch in batches):
             shards = scramble(block["doc_id"].to_numpy().view(np.uint64)) % np.uint64(buckets)
             yield block.append_column("shard", pa.array(shards.astype(np.uint32)))
 
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        lanes = (_match_lane(own, group < buckets) for group, own in parcels.opened(batches))
+        return by_document(chain.from_iterable(lanes))
+
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_runs(pa.concat_tables(own), matching) for _, own in parcels.opened(batches))
 
     ranges = F.collect_list(F.array("first_word", "n_words")).alias("covers")
     covers = broadcast_if_few(passages.groupBy("doc_id").agg(ranges), passages.count())
-    seeds = parcels.to_parcels(texts.join(covers, "doc_id", "left"), seed, 2 * buckets)
-    seeds = parcels.gathered(seeds, F.shiftright("shard", 1), "shard")
-    matches = parcels.to_parcels(seeds, lambda own: by_document(_match_buckets(own)), buckets)
+    seeds = _seeds_in_lanes(texts.join(covers, "doc_id", "left"), buckets, matching)
+    matches = parcels.to_parcels(seeds, match, buckets)
     known = passages.select("doc_id", "source_id", "first_word", F.lit(0), "n_words")
     known = further.withColumn("covered", F.lit(0)).select(_MATCHES.names).union(known)
     both = matches.union(parcels.to_parcels(known, by_document, buckets))
     return parcels.gathered(both, F.col("shard")).mapInArrow(runs, from_arrow_schema(SHARED_RUNS))
 
 
+def _seeds_in_lanes(texts: DataFrame, buckets: int, matching: Matching) -> DataFrame:
+    """Gathered parcels of all seeds. The groups below ``buckets`` are each bucket's first lane.
+
+    A crowded bucket's recurrences are dealt to several lanes, which all get its first occurrences.
+    """
+
+    def addressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        blocks = (block.sort_by("doc_id") for block in text_blocks(batches, SEEDED_AT_ONCE))
+        return parcels.in_blocks(_addressed(_seeds(block, matching), buckets) for block in blocks)
+
+    def recurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in addressed(batches):
+            shards = block["shard"].to_numpy().astype(np.int64)
+            reached, counts = np.unique(shards[shards & 1 == 1] >> 1, return_counts=True)
+            yield pa.record_batch({"bucket": reached, "seeds": counts})
+
+    # A common seed also occurs first once per block. Lanes grow alike, so that copying those to
+    # every lane never costs more than the recurrences themselves.
+    lane_seeds = _LANE_SEEDS + buckets * _BUCKET_BYTES // SEEDED_AT_ONCE
+    loads = texts.sample(_SAMPLED_SHARE, seed=0).mapInArrow(recurrences, "bucket long, seeds long")
+    needed = F.ceil(F.sum("seeds") / (_SAMPLED_SHARE * lane_seeds)).alias("lanes")
+    crowded = as_lookup(loads.groupBy("bucket").agg(needed).where("lanes > 1"), "crowded-buckets")
+
+    own_lanes = (
+        F.when(F.isnull("lanes"), F.array(F.lit(0)))
+        .when(F.col("shard") % 2 == 1, F.array(F.pmod(F.xxhash64("parcel"), "lanes")))
+        .otherwise(F.sequence(F.lit(0), F.col("lanes") - 1))
+    )
+    dealt = (
+        parcels.to_parcels(texts, addressed, 2 * buckets)
+        .withColumn("bucket", F.shiftright("shard", 1))
+        .join(crowded, "bucket", "left")
+        .withColumn("lane", F.explode(own_lanes))
+    )
+    tasks = shuffle_partitions(texts)
+    to_next_task = (buckets // tasks + 1) * tasks + 1
+    return parcels.gathered(dealt, F.col("bucket") + F.col("lane") * to_next_task, "shard")
+
+
 def _covered_seeds(starts: np.ndarray, lengths: np.ndarray, matching: Matching) -> np.ndarray:
     """The places at which all of a seed's words lie in the given ranges, which may overlap."""
     order = np.argsort(starts)
@@ -131,15 +174,19 @@ def _addressed(seeds: _Seeds, buckets: int) -> pa.Table:
     return pa.table({"shard": shards, **narrow._asdict()}).filter(is_sent)
 
 
-def _match_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A bucket holds a seed once per block at most. Its recurrences only stream past."""
-    tables = (table for _, own in parcels.opened(batches) for table in own)
+def _match_lane(tables: Iterator[pa.Table], is_first_lane: bool) -> Iterator[pa.RecordBatch]:
+    """A lane holds a seed once per block at most. Its recurrences only stream past.
+
+    The occurrences that all lanes of a bucket hold get their matches from the first.
+    """
     for shard, group in groupby(tables, lambda table: table["shard"][0].as_py()):
         is_recurrence = shard & 1
         for block in parcels.in_blocks(group) if is_recurrence else [pa.concat_tables(group)]:
             seeds = _Seeds(*(block[name].to_numpy() for name in _Seeds._fields))
             if not is_recurrence:
                 origins, seeds = _split_origins(seeds)
+                if not is_first_lane:
+                    continue
             seeds = seeds.take(seeds.places & 1 == 1)
             sources = origins.take(np.searchsorted(origins.hashes, seeds.hashes))
             places = [seeds.places >> 1, sources.places >> 1, np.zeros_like(seeds.places)]

@@ -1,12 +1,14 @@
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from shelfcast.llm import short_seeds
+from shelfcast.llm import parcels, short_seeds
 from shelfcast.llm.chaining import GAP_COST, Run, chain_scores, diagonal_runs, edit_distance
 from shelfcast.llm.passages import find_repeated_passages, remove_passages
 from shelfcast.llm.queries import read_table, text_without_repeats
@@ -272,6 +274,30 @@ def test_an_edited_run_of_one_word_is_found_behind_a_short_one(spark):
     assert by_id(cut(spark, texts)[0])[2].text == ""
 
 
+def test_a_seed_at_a_third_of_all_words_is_split_among_tasks_with_equal_runs(spark, monkeypatch):
+    texts = [" ".join(words(n, 30) + ["again"] * 33 + words(n + 500, 30)) for n in range(240)]
+    docs, matching = documents(spark, texts).repartition(24), Matching()
+    passages = spark.createDataFrame([], "doc_id long, source_id long, first_word int, n_words int")
+    further = spark.createDataFrame([], "doc_id long, source_id long, at int, source_at int")
+
+    def runs():
+        found = short_seeds.short_seed_runs(docs, passages, further, matching).collect()
+        return sorted((row.doc_id, row.source_id, sorted(row.runs)) for row in found)
+
+    in_one_lane = runs()
+    assert {doc_id for doc_id, *_ in in_one_lane} == set(range(1, 240))
+    monkeypatch.setattr(short_seeds, "_LANE_SEEDS", 900)
+    monkeypatch.setattr(short_seeds, "_SAMPLED_SHARE", 0.5)
+    assert runs() == in_one_lane
+
+    uncut = docs.withColumn("covers", F.lit(None).cast("array<array<int>>"))
+    dealt, recurrences = short_seeds._seeds_in_lanes(uncut, 8, matching), Counter()
+    for task, parcel in dealt.select(F.spark_partition_id(), "parcel").collect():
+        recurrences[task] += sum(shard % 2 for shard in parcels._open(parcel)["shard"].to_pylist())
+    assert recurrences.total() >= 240 * 29
+    assert max(recurrences.values()) < 0.35 * recurrences.total()
+
+
 def test_the_sample_loses_its_exact_repeats_and_only_close_matches_besides(spark, large_sample_dir):
     texts = sample_texts(large_sample_dir)
     repeated = repeated_words({n: lower_words(text) for n, text in texts.items()})
