@@ -17,7 +17,7 @@ from shelfcast.operators.grid import Grid, check_key_lists
 from shelfcast.operators.joins import as_lookup
 from shelfcast.operators.lags import add_lags, lag_column
 from shelfcast.operators.totals import monthly_totals, stage_closed_months
-from shelfcast.plans.reading import read_clean_sales, read_totals, read_units
+from shelfcast.plans.reading import read_clean_sales, read_totals, read_units, with_tasks_for_sales
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.inputs import read_input
 from shelfcast.sources.scratch import stage
@@ -38,7 +38,8 @@ def monthly_panel(
 ) -> DataFrame:
     """Store every cell of the grid, zeros included, followed by the pairs to forecast."""
     totals = read_totals(spark, data_dir, settings)
-    grid = Grid(stage_closed_months(totals, settings.forecast_month))
+    with with_tasks_for_sales(spark, data_dir):
+        grid = Grid(stage_closed_months(totals, settings.forecast_month))
     pairs = merge_shops(read_input(spark, data_dir, "forecast_pairs"), settings)
     future = pairs.withColumn(MONTH, F.lit(settings.forecast_month))
     panel = grid.cells(MEASURES).unionByName(future, allowMissingColumns=True)
@@ -123,7 +124,8 @@ def period_lags(
     totals = monthly_totals(read_clean_sales(spark, data_dir, settings), series)
     totals = totals.select(MONTH, *series, measure)
     if set(series) == {SHOP, ITEM}:
-        lagged = Grid(stage(totals, "totals")).lagged_cells(measure, offsets)
+        with with_tasks_for_sales(spark, data_dir):
+            lagged = Grid(stage(totals, "totals")).lagged_cells(measure, offsets)
     else:
         lagged = add_lags(totals, measure, series, offsets)
     names = {lag_column(measure, k): lag_column(_SHORT_NAMES[measure], k) for k in offsets}
@@ -148,13 +150,13 @@ def attribute_series_lags(
     _require_among([key for keys in series for key in keys], _KEY_NAMES)
     named = {"_".join(_KEY_NAMES[key] for key in keys): list(keys) for keys in series}
     totals = read_totals(spark, data_dir, settings).select(*CELL_KEY, F.col(measure).alias(UNITS))
-    grid = Grid(
-        stage_closed_months(totals, settings.forecast_month),
-        as_lookup(shop_cities(read_input(spark, data_dir, "shops")).select(SHOP, CITY), "shops"),
-        read_input(spark, data_dir, "catalog_items").select(ITEM, CATEGORY),
-    )
+    shops = read_input(spark, data_dir, "shops")
+    cities = as_lookup(shop_cities(shops).select(SHOP, CITY), "shops")
+    items = read_input(spark, data_dir, "catalog_items").select(ITEM, CATEGORY)
     pairs = merge_shops(read_input(spark, data_dir, "forecast_pairs"), settings)
-    lagged = grid.series_lags(named, offsets, pairs, settings.forecast_month)
+    with with_tasks_for_sales(spark, data_dir):
+        grid = Grid(stage_closed_months(totals, settings.forecast_month), cities, items)
+        lagged = grid.series_lags(named, offsets, pairs, settings.forecast_month)
     lags = [lag_column(name, offset) for name in named for offset in offsets]
     return lagged.select(*c.ROW_KEY, CATEGORY, CITY, *lags)
 
