@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import clip, or_zero
 from shelfcast.operators.joins import MAX_SALTS, SALT
+from shelfcast.operators.moments import column_moments
 
 Statistics = Callable[[Column], Mapping[str, Column]]
 
@@ -82,14 +83,13 @@ class WriteReport:
 
 def correlations(rows: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
     """Pearson's correlation of each column with a filled target; null if either is constant."""
-
-    def statistics(value: Column) -> dict[str, Column]:
-        other = F.when(value.isNotNull(), F.col(target))
-        ratio = F.try_divide(F.covar_pop(value, other), _spread(value) * _spread(other))
-        return {"row_count": F.count(value), "correlation": ratio}
-
-    result = per_column(rows, columns, statistics, "feature_name")
-    return result.withColumn("correlation", clip(F.col("correlation"), high=1, low=-1))
+    names = rows.sparkSession.range(1).select(F.explode(F.lit(list(columns))).alias("name"))
+    ratio = F.try_divide("covariance", F.col("spread") * F.col("target_spread"))
+    return names.join(column_moments(rows, columns, target=target), "name", "left").select(
+        F.col("name").alias("feature_name"),
+        or_zero("filled").alias("row_count"),
+        clip(ratio, high=1, low=-1).alias("correlation"),
+    )
 
 
 def drift(rows: DataFrame, columns: Sequence[str], group: str, baseline: str) -> DataFrame:
