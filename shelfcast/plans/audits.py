@@ -12,9 +12,11 @@ from shelfcast.operators import audits
 from shelfcast.operators.cleaning import KEPT, clean, cleaning_outcome, merge_shops
 from shelfcast.operators.joins import broadcast_if_few
 from shelfcast.operators.profiling import quantiles, value_counts
+from shelfcast.parallel import with_tasks_for
 from shelfcast.plans.reading import read_clean_sales, read_units
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.inputs import Inputs, read_input, read_loaded_sales
+from shelfcast.sources.scratch import stage
 from shelfcast.sources.tables import Table, output_folder
 
 
@@ -45,7 +47,9 @@ def panel_reconciliation(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Account for each month's rows and units, from the raw sales to the capped label."""
-    return audits.reconcile(read_input(spark, data_dir, "daily_sales"), settings)
+    sales = read_input(spark, data_dir, "daily_sales")
+    with with_tasks_for(sales):
+        return stage(audits.reconcile(sales, settings), "reconciliation")
 
 
 def forecast_pair_coverage(
