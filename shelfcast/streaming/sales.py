@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +10,7 @@ from shelfcast.functions.periods import in_months
 from shelfcast.operators import upserts
 from shelfcast.operators.cleaning import clean, is_clean
 from shelfcast.operators.joins import broadcast_if_few
+from shelfcast.parallel import SHORT_SCANS, with_settings, with_tasks_for
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.csv_lines import MALFORMED, SALES_LINE, quarantined
 from shelfcast.sources.inputs import read_input, stream_input
@@ -55,7 +54,13 @@ def stream_monthly_sales(
     """Keep the totals per month, shop and item current; a late row counts in its own month."""
     totals = Table(output_folder(spark, out_dir) / "streamed_totals", MONTH)
     sales = clean(stream_input(spark, data_dir, "daily_sales", files_per_batch), settings)
-    drain(sales.drop("sale_date"), totals, partial(upserts.add_to_totals, totals))
+
+    def store(batch: DataFrame, delivery: Delivery) -> None:
+        with with_tasks_for(batch):
+            upserts.add_to_totals(totals, batch, delivery)
+
+    with with_settings(spark, SHORT_SCANS):
+        drain(sales.drop("sale_date"), totals, store)
     return upserts.stored_totals(totals).drop("load_count")
 
 
