@@ -85,6 +85,12 @@ def test_without_broadcasts_no_shuffle_holds_the_cells(spark, sparse_dir, withou
     assert not any("Broadcast" in node.nodeName() for node in nodes)
 
 
+def test_the_lags_of_an_item_series_are_never_shuffled(spark, sparse_dir):
+    nodes = executed_nodes(panel.attribute_series_lags(spark, sparse_dir).filter("id IS NULL"))
+    shuffled = [node.output().toString() for node in nodes if node.nodeName() == "Exchange"]
+    assert shuffled and not any("item_city_lag" in own and "item_bucket" in own for own in shuffled)
+
+
 def test_one_large_lookup_is_enough_to_choose_tiles(spark, sparse_dir, monkeypatch):
     expected = read_features(spark, sparse_dir, DEFAULTS, [33]).toArrow()
     monkeypatch.setattr(joins, "BROADCAST_ROWS", SHOPS * len(MONTHS))
