@@ -95,19 +95,18 @@ def correlations(rows: DataFrame, columns: Sequence[str], target: str) -> DataFr
 def drift(rows: DataFrame, columns: Sequence[str], group: str, baseline: str) -> DataFrame:
     """Each column's distribution per group, and its mean's shift in baseline deviations."""
 
-    def statistics(value: Column) -> dict[str, Column]:
-        return {
-            "null_share": (F.count("*") - F.count(value)) / F.count("*"),
-            "zero_share": F.count_if(value == 0) / F.count("*"),
-            "mean_value": F.avg(value),
-            "std_value": _spread(value),
-        }
-
     def of_baseline(name: str) -> Column:
         value = F.when(F.col(group) == baseline, F.col(name))
         return F.max(value).over(Window.partitionBy("feature_name"))
 
-    summary = per_column(rows, columns, statistics, "feature_name", [group])
+    summary = column_moments(rows, columns, group).select(
+        F.col("name").alias("feature_name"),
+        F.col("group").alias(group),
+        ((F.col("rows") - F.col("filled")) / F.col("rows")).alias("null_share"),
+        (F.col("zeros") / F.col("rows")).alias("zero_share"),
+        F.col("mean").alias("mean_value"),
+        F.col("spread").alias("std_value"),
+    )
     shift = F.try_divide(F.col("mean_value") - of_baseline("mean_value"), of_baseline("std_value"))
     measures = summary.drop("feature_name", group).columns
     return summary.select("feature_name", group, *measures, shift.alias("mean_shift"))
@@ -167,8 +166,3 @@ def first_rows_sideways(
     return lines.select(
         "column_name", *(value.alias(f"row_{number}") for number, value in enumerate(places, 1))
     )
-
-
-def _spread(value: Column) -> Column:
-    """The population standard deviation, exactly 0 for equal values whatever the rounding."""
-    return F.when(F.min(value) == F.max(value), 0.0).otherwise(F.stddev_pop(value))

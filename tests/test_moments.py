@@ -32,3 +32,16 @@ def test_correlations_are_merged_from_blocks(rows):
     assert set(correlations(rows.limit(0), NAMES, "label").collect()) == {
         (name, 0, None) for name in NAMES
     }
+
+
+def test_drift_is_merged_from_blocks(rows):
+    result = drift(rows, NAMES, "kind", "base")
+    assert "stddev_pop" not in physical_plan(result)
+    found = {row[:2]: row[2:6] for row in result.collect()}
+    assert len(found) == 3 * len(NAMES) and found["constant", "late"][3] == 0
+    for name in NAMES:
+        shares = (F.avg(F.col(name).eqNullSafe(value).cast("int")) for value in (None, 0))
+        figures = rows.groupBy("kind").agg(*shares, F.avg(name), F.stddev_pop(name))
+        for kind, *expected in figures.collect():
+            close = [value and pytest.approx(value, rel=1e-7) for value in expected]
+            assert list(found[name, kind]) == close
