@@ -40,7 +40,9 @@ def repeated_sales_impact(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Find the cells whose units, and perhaps label, are inflated by repeated sales rows."""
-    return audits.repeat_impact(read_input(spark, data_dir, "daily_sales"), settings)
+    sales = read_input(spark, data_dir, "daily_sales")
+    with with_tasks_for(sales):
+        return stage(audits.repeat_impact(sales, settings), "repeats")
 
 
 def panel_reconciliation(
