@@ -11,7 +11,7 @@ from shelfcast.columns import CATEGORY, ITEM, MONTH, SHOP
 from shelfcast.functions.numeric import or_zero
 from shelfcast.functions.text import first_word
 from shelfcast.operators.checks import require_unique
-from shelfcast.operators.cleaning import is_clean
+from shelfcast.operators.cleaning import clean, is_clean
 from shelfcast.operators.dimensions import (
     add_first_sale,
     first_sales,
@@ -19,6 +19,7 @@ from shelfcast.operators.dimensions import (
     shop_cities,
 )
 from shelfcast.operators.encoding import pool_and_code, sorted_dictionary
+from shelfcast.parallel import with_tasks_for
 from shelfcast.plans.reading import read_clean_sales
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.inputs import read_input
@@ -30,7 +31,9 @@ def clean_sales(
 ) -> DataFrame:
     """Store the daily sales without returns and outliers, under merged shop ids, by month."""
     table = Table(output_folder(spark, out_dir) / "clean_sales", MONTH)
-    return table.replace(read_clean_sales(spark, data_dir, settings)).read()
+    sales = read_input(spark, data_dir, "daily_sales")
+    with with_tasks_for(sales):
+        return table.replace(clean(sales, settings)).read()
 
 
 def prepare_shops(spark: SparkSession, data_dir: str) -> DataFrame:
