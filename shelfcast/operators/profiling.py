@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import clip, or_zero
 from shelfcast.operators.joins import MAX_SALTS, SALT
-from shelfcast.operators.moments import column_moments
+from shelfcast.operators.moments import block_counts, column_moments
 
 Statistics = Callable[[Column], Mapping[str, Column]]
 
@@ -116,9 +116,14 @@ def value_counts(
     rows: DataFrame, columns: Sequence[str], label: str, by: Sequence[str] = ()
 ) -> DataFrame:
     """How often each ``value`` occurs in each column, named under ``label``; not null or NaN."""
-    numbers = [F.col(name).cast("double") for name in columns]
-    values = rows.select(*by, F.posexplode(F.array(*numbers)).alias(label, "value"))
-    counted = values.dropna(subset="value").groupBy(*by, label, "value").count()
+    if by:
+        numbers = [F.col(name).cast("double") for name in columns]
+        values = rows.select(*by, F.posexplode(F.array(*numbers)).alias(label, "value"))
+        counted = values.dropna(subset="value").groupBy(*by, label, "value").count()
+    else:
+        values = block_counts(rows, columns).withColumnRenamed("place", label)
+        by_value = values.dropna(subset="value").groupBy(label, "value")
+        counted = by_value.agg(F.sum("count").alias("count"))
     return counted.withColumn(label, F.lit(list(columns))[F.col(label)])
 
 

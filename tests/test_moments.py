@@ -45,3 +45,10 @@ def test_drift_is_merged_from_blocks(rows):
         for kind, *expected in figures.collect():
             close = [value and pytest.approx(value, rel=1e-7) for value in expected]
             assert list(found[name, kind]) == close
+
+
+def test_values_are_counted_without_a_row_for_each(rows):
+    result = value_counts(rows, NAMES[1:], "name")
+    assert "Generate" not in physical_plan(result)
+    gappy = rows.dropna(subset="gappy").groupBy(F.lit("gappy"), "gappy").count().collect()
+    assert set(result.collect()) == {("constant", 0.1, 200_000), *gappy}
