@@ -13,6 +13,7 @@ ONE_SPLIT = Boosting(max_rounds=1, patience=None, max_leaves=2)
 JOBS = [
     forecasting.explain_forecasts,
     forecasting.forecast_intervals,
+    training.retrain_and_promote,
 ]
 
 
