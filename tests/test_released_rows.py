@@ -14,6 +14,7 @@ JOBS = [
     forecasting.explain_forecasts,
     forecasting.forecast_intervals,
     training.retrain_and_promote,
+    training.train_evaluate_log,
 ]
 
 
