@@ -20,3 +20,25 @@ def test_the_lags_of_items_cities_and_cells_share_one_shuffle_of_the_totals(spar
     rows.collect()
     lines = physical_plan(rows).partition("== Initial Plan ==")[0].splitlines()
     assert sum("FileScan" in line and "item_cnt_month#" in line for line in lines) == 1
+
+
+def test_tables_are_compressed_with_zstd(spark, out_dir):
+    Table(Location(spark, out_dir)).replace(spark.range(9, numPartitions=1))
+    [file] = Path(out_dir).rglob("*.parquet")
+    assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
+
+
+@pytest.mark.parametrize("job", [features.model_datasets])
+def test_many_totals_are_sent_to_their_buckets_by_more_tasks(spark, awkward_dir, monkeypatch, job):
+    tasks, write = [], Table._write
+
+    def noted(table, rows, *more):
+        if "passed_month" in rows.columns:
+            tasks.append(int(spark.conf.get("spark.sql.shuffle.partitions")))
+        return write(table, rows, *more)
+
+    total_count = read_builder(spark, awkward_dir, DEFAULTS).totals.count()
+    monkeypatch.setattr(parallel, "TASK_ROWS", total_count // 12)
+    monkeypatch.setattr(Table, "_write", noted)
+    job(spark, awkward_dir)
+    assert tasks[0] >= 10
