@@ -28,7 +28,7 @@ def test_tables_are_compressed_with_zstd(spark, out_dir):
     assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
 
 
-@pytest.mark.parametrize("job", [features.model_datasets])
+@pytest.mark.parametrize("job", [features.model_datasets, maintenance.append_feature_month])
 def test_many_totals_are_sent_to_their_buckets_by_more_tasks(spark, awkward_dir, monkeypatch, job):
     tasks, write = [], Table._write
 
