@@ -22,6 +22,16 @@ def test_the_lags_of_items_cities_and_cells_share_one_shuffle_of_the_totals(spar
     assert sum("FileScan" in line and "item_cnt_month#" in line for line in lines) == 1
 
 
+@pytest.mark.parametrize("chain", [14, 15, 34])
+def test_a_grid_gets_enough_buckets_whatever_its_ids(spark, monkeypatch, chain):
+    monkeypatch.setattr(grid, "MIN_BUCKET_ROWS", 10_000)
+    monkeypatch.setattr(grid, "MAX_BUCKET_ROWS", 10_000)
+    sold = spark.range(20_000).selectExpr(
+        "0 AS month_id", f"{chain * 500} + id % 500 AS shop_id", f"{chain * 20_000} + id AS item_id"
+    )
+    assert 500 * 20_000 / grid.Grid(sold).bucket_count < 12_000
+
+
 def test_tables_are_compressed_with_zstd(spark, out_dir):
     Table(Location(spark, out_dir)).replace(spark.range(9, numPartitions=1))
     [file] = Path(out_dir).rglob("*.parquet")
