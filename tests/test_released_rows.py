@@ -12,6 +12,7 @@ from shelfcast.sources.files import TemporaryFolder
 ONE_SPLIT = Boosting(max_rounds=1, patience=None, max_leaves=2)
 JOBS = [
     experiments.compare_feature_variants,
+    experiments.rolling_model_backtest,
     forecasting.explain_forecasts,
     forecasting.forecast_intervals,
     training.retrain_and_promote,
