@@ -1,5 +1,8 @@
 """What a pass over the stored training rows costs, and that its shortcuts are exact."""
 
+import time
+from pathlib import Path
+
 import numpy as np
 import pytest
 
@@ -64,3 +67,25 @@ def test_every_row_finds_its_leaf_however_many_there_are(leaf_count):
     values = np.random.default_rng(0).permutation(leaf_count)
     means, places = tree(0, leaf_count).leaves(lambda slot: Coded.of(values))
     np.testing.assert_array_equal(np.take(means, places), values)
+
+
+def test_passes_leave_no_shuffle_files_to_the_garbage_collector(spark, monkeypatch):
+    disks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    train, held = training_set(spark, 600), []
+    to_arrow = type(train.examples).toArrow
+
+    def shuffle_files():
+        return {file for own in disks.localDirsString() for file in Path(own).rglob("shuffle_*")}
+
+    def holding(frame):
+        held.append(frame)
+        return to_arrow(frame)
+
+    monkeypatch.setattr(type(train.examples), "toArrow", holding)
+    before = shuffle_files()
+    assert train.fit(ONE_SPLIT).model.rounds == 1 and held
+    # Executors remove the files in the background.
+    deadline = time.monotonic() + 5
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert shuffle_files() <= before
